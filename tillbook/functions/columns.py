@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,11 +14,21 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_present(values: Iterable[ColumnOrName]) -> Column:
     """True where none of the values is null."""
     return reduce(and_, map(F.isnotnull, values))
 
 
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold in a row; null if one of them is null."""
+    return reduce(add, (condition.cast("int") for condition in conditions))
+
+
 def named(values: dict[str, ColumnOrName]) -> list[Column]:
     """The values as columns called by their keys."""
     return [as_column(value).alias(name) for name, value in values.items()]
@@ -27,3 +37,8 @@ def named(values: dict[str, ColumnOrName]) -> list[Column]:
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
     return F.struct(*named(fields))
+
+
+def one_row_each(records: Iterable[Column]) -> Column:
+    """A generator that gives a row for each of the records, with a column for each field."""
+    return F.inline(F.array(*records))

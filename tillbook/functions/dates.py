@@ -106,3 +106,14 @@ def hour_start(moment: ColumnOrName) -> Column:
 def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Complete 24-hour periods from `start` to `end`, which is not the number of midnights crossed."""
     return F.extract(F.lit("DAY"), as_column(end) - as_column(start)).cast("long")
+
+
+def is_swappable(moment: ColumnOrName) -> Column:
+    """True where exchanging day and month gives another real date."""
+    return (F.day(moment) <= 12) & (F.day(moment) != F.month(moment))
+
+
+def swap_day_and_month(moment: ColumnOrName) -> Column:
+    """The same time of day with day and month exchanged; null unless `is_swappable`."""
+    other_day = F.make_date(F.year(moment), F.least(F.day(moment), F.lit(12)), F.month(moment))
+    return F.when(is_swappable(moment), F.timestamp_add("DAY", F.datediff(other_day, moment), moment))

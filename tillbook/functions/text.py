@@ -18,13 +18,14 @@ STANDARD_CATEGORIES = tuple(CATEGORY_SPELLINGS)
 
 # Every Unicode white space character, and the separators U+001C to U+001F.
 WHITESPACE = (
-    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0 "
-    "               　"
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 TOKEN_LENGTH = 20
 
-_UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_UNCASED_RUN = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase} ]+"
+_WORD_BREAK = "\x1f "
 
 
 def strip_whitespace(text: ColumnOrName) -> Column:
@@ -40,10 +41,11 @@ def lower_case(text: ColumnOrName) -> Column:
 def title_case(text: ColumnOrName) -> Column:
     """Strip, and capitalise each run of cased letters: `men's usb-c` becomes `Men'S Usb-C`.
 
-    `initcap` starts a word only after a space, so every uncased character is lent one for the call.
+    `initcap` starts a word only after a space, so each run of other uncased characters is lent a marked
+    one for the call. A mark that the text holds itself is split by the loan, and so survives.
     """
-    spaced = F.regexp_replace(strip_whitespace(text), _UNCASED, "$0 ")
-    return F.regexp_replace(F.initcap(spaced), " ( ?)", "$1")
+    spaced = F.regexp_replace(strip_whitespace(text), _UNCASED_RUN, f"$0{_WORD_BREAK}")
+    return F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
 
 
 def standardize_category(

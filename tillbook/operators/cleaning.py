@@ -10,13 +10,14 @@ from tillbook.functions.dates import date_names, date_parts, is_weekend, normali
 from tillbook.functions.money import net_revenue
 from tillbook.functions.text import hash_token, lower_case, standardize_category, strip_whitespace, title_case
 from tillbook.operators.feeds import drop_exact_duplicates
-from tillbook.operators.pricing import impute_from_dimension
-from tillbook.schemas import FACT
+from tillbook.operators.pricing import impute_from_dimension, sheet_order
 
 SUCCESSFUL = "successful"
 FAILED = "failed"
 
 CONTACT_COLUMNS = ("email", "phone")
+CALENDAR_COLUMNS = ("year", "month", "month_name", "quarter", "day_of_week", "is_weekend")
+FEATURE_COLUMNS = ("revenue", *CALENDAR_COLUMNS)
 
 TEXT_RULES: dict[str, Callable[[ColumnOrName], Column]] = {
     "product_name": title_case,
@@ -24,6 +25,20 @@ TEXT_RULES: dict[str, Callable[[ColumnOrName], Column]] = {
     "customer_name": strip_whitespace,
     "city": strip_whitespace,
 }
+REPAIR_RULES = TEXT_RULES | {"transaction_date": normalize_date, "category": standardize_category}
+
+# The raw columns behind each fact column that is not made from its namesake alone.
+RAW_INPUTS = {
+    "price": ("price", "product_id"),
+    "revenue": ("price", "product_id", "quantity", "discount"),
+    **{f"{name}_masked": (name,) for name in CONTACT_COLUMNS},
+    **dict.fromkeys(CALENDAR_COLUMNS, ("transaction_date",)),
+}
+
+
+def raw_inputs(columns: Sequence[str]) -> list[str]:
+    """The raw columns that the given fact columns are computed from."""
+    return list(dict.fromkeys(raw for name in columns for raw in RAW_INPUTS.get(name, (name,))))
 
 
 def has_status(status: str = SUCCESSFUL) -> Column:
@@ -39,6 +54,11 @@ def has_valid_discount(lo: float = 0, hi: float = 1) -> Column:
     return F.col("discount").between(lo, hi)
 
 
+def has_invalid_discount(lo: float = 0, hi: float = 1) -> Column:
+    """True for a discount that is present but out of range."""
+    return ~has_valid_discount(lo, hi) & ~F.isnan("discount")
+
+
 def fails(rule: Column) -> Column:
     """True where a rule is false or, for a null value, cannot be decided."""
     return ~F.coalesce(rule, F.lit(False))
@@ -61,7 +81,7 @@ def keep_valid_discount(rows: DataFrame, lo: float = 0, hi: float = 1) -> DataFr
 
 def invalid_discounts(rows: DataFrame, lo: float = 0, hi: float = 1) -> DataFrame:
     """The rows whose discount is present but out of range."""
-    return rows.where(~has_valid_discount(lo, hi) & ~F.isnan("discount"))
+    return rows.where(has_invalid_discount(lo, hi))
 
 
 def valid_sales(raw: DataFrame) -> DataFrame:
@@ -71,38 +91,52 @@ def valid_sales(raw: DataFrame) -> DataFrame:
 
 def mask_pii(rows: DataFrame, columns: Sequence[str] = CONTACT_COLUMNS) -> DataFrame:
     """Replace each contact column by its pseudonym `<column>_masked`."""
+    if not columns:
+        return rows
     return rows.withColumns({f"{name}_masked": hash_token(name) for name in columns}).drop(*columns)
 
 
 def repair(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """Fill prices, read dates, standardise categories and text, and mask contacts. No row is dropped."""
-    if products is not None:
-        sheet_order = "row_no" if "row_no" in products.columns else None
-        sales = impute_from_dimension(sales, products, order_by=sheet_order)
-    repairs = {name: rule(name) for name, rule in TEXT_RULES.items()}
-    repairs["transaction_date"] = normalize_date("transaction_date")
-    repairs["category"] = standardize_category("category")
-    return mask_pii(sales.withColumns(repairs))
+    """Fill prices, read dates, standardise categories and text, and mask contacts. No row is dropped.
+
+    `sales` may hold any of the raw columns, and each gets the repair that belongs to it.
+    """
+    present = sales.columns
+    if products is not None and "price" in present:
+        sales = impute_from_dimension(sales, products, order_by=sheet_order(products))
+    repaired = sales.withColumns({name: rule(name) for name, rule in REPAIR_RULES.items() if name in present})
+    return mask_pii(repaired, [name for name in CONTACT_COLUMNS if name in present])
 
 
-def clean_transactions(raw: DataFrame, products: DataFrame | None = None) -> DataFrame:
+def clean_transactions(
+    raw: DataFrame, products: DataFrame | None = None, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Valid, de-duplicated, standardised and pseudonymised sales. Without `products`, no price is filled.
 
     Copies are judged on the raw values and the source, before any repair: a sale that both systems
     report, or that was retyped in another spelling, stays twice. Equal rows pass or fail the validity
-    rules together, so those run first, at the scan.
+    rules together, so those run first, at the scan. `keep` narrows the result to some raw columns.
     """
-    return repair(drop_exact_duplicates(valid_sales(raw)), products)
+    return repair(drop_exact_duplicates(valid_sales(raw), keep), products)
 
 
-def add_features(clean: DataFrame) -> DataFrame:
-    """Add net revenue and the calendar columns."""
-    features = date_parts("transaction_date") | date_names("transaction_date")
-    features["is_weekend"] = is_weekend(features["day_of_week"])
-    features["revenue"] = net_revenue("price", "quantity", "discount")
-    return clean.withColumns({name: features[name] for name in FACT.names if name in features})
+def add_features(clean: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Add net revenue and the calendar columns, or those of them that `columns` names."""
+    features = {}
+    if "revenue" in columns:
+        features["revenue"] = net_revenue("price", "quantity", "discount")
+    if any(name in columns for name in CALENDAR_COLUMNS):
+        features |= date_parts("transaction_date") | date_names("transaction_date")
+        features["is_weekend"] = is_weekend(features["day_of_week"])
+    return clean.withColumns({name: features[name] for name in FEATURE_COLUMNS if name in columns})
 
 
-def sales_fact(raw: DataFrame, products: DataFrame) -> DataFrame:
-    """The table that every report reads: one row per clean sale, with revenue and calendar features."""
-    return add_features(clean_transactions(raw, products))
+def sales_fact(raw: DataFrame, products: DataFrame | None, columns: Sequence[str] | None = None) -> DataFrame:
+    """The table that every report reads: one row per clean sale, with revenue and calendar features.
+
+    Spark cannot prune columns through a whole-row distinct. Naming the `columns` that a report needs
+    gives the same rows from a much narrower shuffle.
+    """
+    if not columns:
+        return add_features(clean_transactions(raw, products))
+    return add_features(clean_transactions(raw, products, raw_inputs(columns)), columns).select(*columns)

@@ -1,15 +1,17 @@
 """Combining the raw feeds, and deciding when two raw rows are the same row."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.functions.columns import record
+from tillbook.functions.columns import named, quoted
 from tillbook.operators.shaping import stack
 from tillbook.schemas import DATE_CELL
 
+DIGEST = ("digest_high", "digest_low")
+
 
 def tag_source(rows: DataFrame, name: str) -> DataFrame:
     """Add the lineage column `source`."""
@@ -21,38 +23,65 @@ def union_sources(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return stack(tag_source(rows, name) for name, rows in feeds.items())
 
 
-def _null_if_missing(value: Column, kind: T.DataType) -> Column:
+def _plain_values(path: str, kind: T.DataType) -> list[str]:
+    """SQL for the values that a column holds, one per field if it is a struct, with NaN as null."""
     if isinstance(kind, T.StructType):
-        fields = {field.name: _null_if_missing(value[field.name], field.dataType) for field in kind}
-        return F.when(F.greatest(F.lit(False), *map(F.isnotnull, fields.values())), record(**fields))
-    if isinstance(kind, (T.DoubleType, T.FloatType)):
-        return F.nanvl(value, F.lit(None))
-    return value
+        return [_null_if_missing(f"{path}.{quoted(field.name)}", field.dataType) for field in kind]
+    return [f"nanvl({path}, NULL)" if isinstance(kind, (T.DoubleType, T.FloatType)) else path]
+
+
+def _null_if_missing(path: str, kind: T.DataType) -> str:
+    values = _plain_values(path, kind)
+    if not isinstance(kind, T.StructType):
+        return values[0]
+    any_set = " OR ".join(f"{value} IS NOT NULL" for value in values)
+    fields = ", ".join(f"{value} AS {quoted(name)}" for name, value in zip(kind.names, values))
+    return f"if({any_set}, struct({fields}), NULL)"
 
 
 def missing_as_null(rows: DataFrame) -> DataFrame:
     """Give missing values one form: NaN, and a cell with no field set, become null."""
-    kinds = (T.DoubleType, T.FloatType, T.StructType)
-    affected = [field for field in rows.schema if isinstance(field.dataType, kinds)]
-    return rows.withColumns({field.name: _null_if_missing(F.col(field.name), field.dataType) for field in affected})
+    names = [(quoted(field.name), field.dataType) for field in rows.schema]
+    return rows.selectExpr(*(f"{_null_if_missing(name, kind)} AS {name}" for name, kind in names))
+
+
+def row_digest(schema: T.StructType, columns: Iterable[str]) -> dict[str, Column]:
+    """A 128-bit digest of the columns in two halves, named as in `DIGEST`. Missing values are equal.
+
+    Among a trillion rows, the chance that two different ones share a digest is about 1 in 10^15.
+    """
+    values = [value for name in sorted(columns) for value in _plain_values(quoted(name), schema[name].dataType)]
+    # The hash skips nulls, so it is also told where they are.
+    inputs = ", ".join(f"{value}, {value} IS NULL" for value in values)
+    return {name: F.expr(f"xxhash64({seed}, {inputs})") for seed, name in enumerate(DIGEST)}
+
+
+def _comparable(rows: DataFrame, keep: Sequence[str] | None) -> DataFrame:
+    """The `keep` columns, with a digest standing in for the others."""
+    others = [] if keep is None else [name for name in rows.columns if name not in keep]
+    if others:
+        rows = rows.select(*keep, *named(row_digest(rows.schema, others)))
+    return missing_as_null(rows)
 
 
-def drop_exact_duplicates(rows: DataFrame) -> DataFrame:
+def drop_exact_duplicates(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Keep one of each set of rows that are equal in every column, missing values being equal.
 
     Each task collapses its own copies before the shuffle, so a row sent a billion times is no hot key.
+    `keep` names the columns to return. The others still tell rows apart, but only their digest is shuffled.
     """
-    return missing_as_null(rows).distinct()
+    return _comparable(rows, keep).distinct().drop(*DIGEST)
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
+def count_copies(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """The rows of `drop_exact_duplicates`, with the number of `copies` that each stands for."""
-    return missing_as_null(rows).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    comparable = _comparable(rows, keep)
+    return comparable.groupBy(*map(quoted, comparable.columns)).agg(F.count("*").alias("copies")).drop(*DIGEST)
 
 
 def spread_date_cell(rows: DataFrame) -> DataFrame:
     """Show the date cell as the columns `date_num`, `date_text` and `date_ts`, in its place."""
     fields = [f"transaction_date.{name} AS date_{name}" for name in DATE_CELL.names]
-    columns = [f"`{name}`" for name in rows.columns]
+    columns = [quoted(name) for name in rows.columns]
     place = rows.columns.index("transaction_date")
     return rows.selectExpr(*columns[:place], *fields, *columns[place + 1 :])

@@ -3,22 +3,17 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_present
 from tillbook.operators.ordering import SEQUENCE, SLICE, sorted_slices
-from tillbook.operators.shaping import stack
+from tillbook.operators.shaping import shuffle_width, stack
 
 # No key outside the busiest thousand can hold more than a thousandth of the rows.
 BUSY_KEYS = 1000
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the files behind `table` put its size within `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -43,19 +38,43 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     def with_splits(side: DataFrame) -> DataFrame:
         return side.withColumn("_key", F.xxhash64(*keys)).join(splits, "_key", "left").fillna(1, ["_splits"])
 
-    spread = with_splits(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_splits"))
+    # The partition number spreads equal rows too and, unlike a random number, is the same when a task is retried.
+    spread = with_splits(rows).withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_splits"))
     copies = with_splits(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
     joined = spread.drop("_key", "_splits").join(copies.drop("_key", "_splits"), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a table with few rows per key: by broadcast if it is small enough, else salted."""
-    if fits_broadcast(table):
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    no_larger_than: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows` to a table with few rows per key: by broadcast if it is small enough, else salted.
+
+    Spark sizes a join's result as the product of its sides. For such a `table`, `no_larger_than` names
+    an input that has at least as many rows, and that input's size decides.
+    """
+    if fits_broadcast(table if no_larger_than is None else no_larger_than):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
+def with_summary(
+    rows: DataFrame, name: str, aggregate: Column, by: Sequence[str] = (), over: DataFrame | None = None
+) -> DataFrame:
+    """Add to every row an aggregate of the whole table, or of `over`, without moving the rows.
+
+    `by` gives each of a fixed handful of non-null groups its own value.
+    """
+    summary = (rows if over is None else over).groupBy(*by).agg(aggregate.alias(name))
+    if by:
+        return rows.join(F.broadcast(summary), list(by), "left")
+    return rows.withColumn(name, summary.scalar())
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,

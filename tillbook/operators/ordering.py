@@ -23,11 +23,18 @@ def largest_first(measure: str, key: str) -> list[Column]:
 
 
 def sort_by_measure(report: DataFrame, measure: str, key: str) -> DataFrame:
+    """Sort a report of any size by descending measure, ties by key."""
     return report.orderBy(*largest_first(measure, key))
 
 
+def sort_short(report: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort a report of a few rows without the sampling pass and the shuffle of `orderBy`."""
+    return report.coalesce(1).sortWithinPartitions(*order)
+
+
 def sort_by_period(report: DataFrame) -> DataFrame:
-    return report.orderBy("year", "month")
+    """Put a report with one row per month in calendar order."""
+    return sort_short(report, "year", "month")
 
 
 def with_position(report: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
@@ -86,14 +93,22 @@ def ordinal_rank(rows: DataFrame, value: str, tie_break: str, name: str = "rank"
     return number_rows(rows, [value, tie_break], name)
 
 
-def running_totals(rows: DataFrame, order: Sequence[ColumnOrName], **values: ColumnOrName) -> DataFrame:
-    """Add, under each given name, the sum of a non-null value over this row and all before it."""
+def running_totals(rows: DataFrame, order: Sequence[ColumnOrName], **values: Column) -> DataFrame:
+    """Add, under each given name, the sum of a non-null value over this row and all before it.
+
+    The sum over all rows is added as `<name>_total`.
+    """
     sliced = sorted_slices(rows.withColumns(values), order)
     subtotals = sliced.groupBy(SLICE).agg(*(F.sum(name).alias(name) for name in values))
-    carried = subtotals.select(SLICE, F.struct(*(_sum_of_earlier_slices(n).alias(n) for n in values)).alias("_carried"))
+    carried = subtotals.select(
+        SLICE,
+        F.struct(*(_sum_of_earlier_slices(name).alias(name) for name in values)).alias("_carried"),
+        *(F.sum(name).over(Window.partitionBy()).alias(f"{name}_total") for name in values),
+    )
     so_far = Window.partitionBy(SLICE).orderBy(SEQUENCE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sliced.join(F.broadcast(carried), SLICE)
-        .withColumns({name: F.col("_carried")[name] + F.sum(name).over(so_far) for name in values})
+        sliced.withColumns({name: F.sum(name).over(so_far) for name in values})
+        .join(F.broadcast(carried), SLICE)
+        .withColumns({name: F.col(name) + F.col("_carried")[name] for name in values})
         .drop(SLICE, SEQUENCE, "_carried")
     )

@@ -2,22 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import net_revenue, total
 from tillbook.operators.feeds import missing_as_null
 from tillbook.operators.joins import as_of_join, fits_broadcast, lookup, salted_join
+from tillbook.operators.shaping import last_per_key
 
-SHEET_ORDER = ("row_no",)
+SHEET_ORDER = ("workbook_id", "row_no")
 UPDATE_ORDER = ("changed_at", "update_id")
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in `order`, as a whole: a null in it is not filled from an earlier row."""
-    others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+def sheet_order(products: DataFrame) -> list[str]:
+    """The columns that order a product sheet: its row number, after the workbook if it came from several."""
+    return [name for name in SHEET_ORDER if name in products.columns]
 
 
 def current_products(entries: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -25,20 +24,19 @@ def current_products(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     return last_per_key(missing_as_null(entries).where(F.isnotnull("product_id")), ["product_id"], order)
 
 
-def dimension_values(
-    dimension: DataFrame, key: str = "product_id", value: str = "price", order_by: str | None = "row_no"
-) -> DataFrame:
-    """One row per key with its value as `listed`, taken from the key's last row in `order_by`.
-
-    Without an order, rows that disagree about a key's value fail the job.
-    """
+def _listed_values(dimension: DataFrame, key: str, value: str, order_by: Sequence[str]) -> DataFrame:
     entries = missing_as_null(dimension).where(F.isnotnull(key))
     if order_by:
-        listed = F.max_by(value, order_by)
+        listed = F.max_by(value, order_by[0] if len(order_by) == 1 else F.struct(*order_by))
     else:
         conflict = F.raise_error(F.format_string(f"conflicting {value} values for {key} %s", key))
         listed = F.when(F.min(value) != F.max(value), conflict).otherwise(F.max(value))
-    return entries.groupBy(key).agg(listed.alias("listed"))
+    return entries.groupBy(key).agg(listed.alias(f"list_{value}"))
+
+
+def list_prices(products: DataFrame) -> DataFrame:
+    """Each product's `list_price`: the price in its last row of the sheet, even if that is missing."""
+    return _listed_values(products, "product_id", "price", sheet_order(products))
 
 
 def impute_from_dimension(
@@ -46,27 +44,30 @@ def impute_from_dimension(
     dimension: DataFrame,
     key: str = "product_id",
     value: str = "price",
-    order_by: str | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Fill a null `value` from the dimension. Unknown keys keep their null, and no row is added or lost.
 
+    A key's last row in `order_by` counts. Without an order, rows that disagree about a key fail the job.
+
     A dimension that is too large to broadcast is joined only to the rows that need it, so the bulk of
     the table is not shuffled for the lookup.
     """
-    listed = dimension_values(dimension, key, value, order_by)
+    listed = _listed_values(dimension, key, value, order_by)
     if fits_broadcast(listed):
         joined = rows.join(F.broadcast(listed), key, "left")
     else:
         wanting = F.isnull(value) & F.isnotnull(key)
         looked_up = salted_join(rows.where(wanting), listed, [key])
         joined = looked_up.unionByName(rows.where(~wanting), allowMissingColumns=True)
-    return joined.withColumn(value, F.coalesce(value, "listed")).select(*rows.columns)
+    return joined.withColumn(value, F.coalesce(value, f"list_{value}")).select(*rows.columns)
 
 
 def price_origins(raw: DataFrame, products: DataFrame) -> DataFrame:
     """Every raw row's price after filling, and whether it is the row's own, the catalog's or missing."""
     rows = missing_as_null(raw.select("source", "transaction_id", "product_id", "price"))
-    filled = impute_from_dimension(rows.withColumn("_own", F.isnotnull("price")), products, order_by="row_no")
+    rows = rows.withColumn("_own", F.isnotnull("price"))
+    filled = impute_from_dimension(rows, products, order_by=sheet_order(products))
     origin = F.when(F.col("_own"), "own").when(F.isnotnull("price"), "catalog").otherwise("missing")
     return filled.withColumn("price_origin", origin).drop("_own")
 
@@ -75,14 +76,14 @@ def prices_as_of(arrivals: DataFrame, products: DataFrame, updates: DataFrame) -
     """For each arrival without a price, the list price that was in force when it was received."""
     unpriced = missing_as_null(arrivals.select("arrival_id", "product_id", "received_at", "price"))
     unpriced = unpriced.where(F.isnull("price")).drop("price")
-    changes = missing_as_null(updates.select("product_id", *UPDATE_ORDER, "price"))
+    changes = missing_as_null(updates.select("product_id", *UPDATE_ORDER, "price")).distinct()
     matched = as_of_join(unpriced, changes, ["product_id"], "received_at", UPDATE_ORDER)
-    sheet = dimension_values(products).withColumn("in_sheet", F.lit(True))
+    sheet = list_prices(products).withColumn("in_sheet", F.lit(True))
     updated = F.isnotnull("event")
     return lookup(matched, sheet, ["product_id"]).select(
         "arrival_id",
         "product_id",
-        F.when(updated, F.col("event.price")).otherwise(F.col("listed")).alias("price"),
+        F.when(updated, F.col("event.price")).otherwise(F.col("list_price")).alias("price"),
         F.when(updated, "update").when(F.col("in_sheet"), "catalog").otherwise("unknown").alias("price_origin"),
         "event.update_id",
     )
@@ -93,16 +94,19 @@ def restate_filled_prices(sales: DataFrame, products: DataFrame, updates: DataFr
 
     `sales` are cleaned rows whose missing prices have not been filled yet.
     """
-    new = current_products(updates, UPDATE_ORDER).select("product_id", F.col("price").alias("new_price"))
-    old = dimension_values(products).withColumnRenamed("listed", "old_price")
-    changed = new.join(old, "product_id", "left").where(~F.equal_null("old_price", "new_price"))
+    new = current_products(updates.select("product_id", *UPDATE_ORDER, "price"), UPDATE_ORDER)
+    changed = (
+        new.join(list_prices(products), "product_id", "left")
+        .select("product_id", F.col("list_price").alias("old_price"), F.col("price").alias("new_price"))
+        .where(~F.equal_null("old_price", "new_price"))
+    )
     terms = sales.where(F.isnull("price")).groupBy("product_id", "quantity", "discount").count()
 
-    def revenue_at(price: str):
-        return total(net_revenue(price, "quantity", "discount") * F.col("count").cast("decimal(18,0)"))
+    def revenue_at(price: str) -> Column:
+        return total(net_revenue(price, "quantity", "discount") * F.col("count"))
 
     return (
-        lookup(terms, changed, ["product_id"], "inner")
+        lookup(terms, changed, ["product_id"], "inner", no_larger_than=new)
         .groupBy("product_id", "old_price", "new_price")
         .agg(
             F.sum("count").alias("row_count"),

@@ -9,6 +9,14 @@ from pyspark.sql import types as T
 
 from tillbook.functions.columns import all_present, named
 
+# The most rows that `repeat_rows` makes from one row in one place.
+REPEAT_CHUNK = 10_000
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def breakdown(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """Aggregate by `keys`, leaving out rows in which a key is null.
@@ -39,6 +47,25 @@ def breakdowns(rows: DataFrame, groupings: Mapping[str, Sequence[str]], **measur
     return grouped.withColumns({"grouping": F.coalesce(*names), "keyed": F.coalesce(*complete)}).drop("_grouping")
 
 
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row in `order`, as a whole: a null in it is not filled from an earlier row."""
+    others = [name for name in rows.columns if name not in keys]
+    last = F.max_by(F.struct(*others), F.struct(*order))
+    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+
+
+def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Repeat each row as often as its column `times` says, numbering the repeats from 1 as `repeat`.
+
+    The repeats are dealt out in chunks first, so no task has to make all of those of one row.
+    """
+    starts = F.sequence(F.lit(1).cast("long"), F.col(times), F.lit(chunk))
+    chunks = rows.where(F.col(times) > 0).withColumn("_start", F.explode(starts))
+    dealt = chunks.repartition(shuffle_width(rows))
+    repeats = F.sequence("_start", F.least(F.col(times), F.col("_start") + (chunk - 1)))
+    return dealt.withColumn("repeat", F.explode(repeats)).drop("_start")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, with columns aligned by name and null where a table lacks one."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
@@ -49,6 +76,11 @@ def labels(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Append a row of nulls, which makes `breakdowns` give its grand total even for an empty table."""
+    return stack([rows, rows.sparkSession.range(1, numPartitions=1).select()])
+
+
 def report_layout(report: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Select and order the columns that `headers` names, under their business headers."""
     return report.select(*headers).toDF(*headers.values())
@@ -57,4 +89,4 @@ def report_layout(report: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 def money_as_double(report: DataFrame) -> DataFrame:
     """Turn exact amounts into doubles for presentation, once all adding and comparing is done."""
     amounts = [field.name for field in report.schema if isinstance(field.dataType, T.DecimalType)]
-    return report.withColumns({name: F.col(name).cast("double") for name in amounts})
+    return report.withColumns({name: F.col(name).cast("double") for name in amounts}) if amounts else report

@@ -12,6 +12,7 @@ LONG = T.LongType()
 INT = T.IntegerType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
+BOOLEAN = T.BooleanType()
 TIMESTAMP = T.TimestampNTZType()
 
 # Money is held in exact cents, so that sums do not depend on how rows are partitioned.
@@ -57,6 +58,17 @@ PRODUCT_UPDATES = layout(update_id=LONG, changed_at=TIMESTAMP, **columns_of(PROD
 ARRIVALS = layout(arrival_id=LONG, received_at=TIMESTAMP, source=TEXT, **columns_of(FEED))
 WORKBOOKS = layout(workbook_id=LONG, file_name=TEXT, received_at=TIMESTAMP, content=T.BinaryType())
 
+# A feed row with its date cell spread over three plain columns, and the place in a workbook that it came from.
+_DATE_PLACE = FEED.names.index("transaction_date")
+WORKBOOK_ROWS = layout(
+    workbook_id=LONG,
+    source=TEXT,
+    row_no=LONG,
+    **columns_of(FEED[:_DATE_PLACE]),
+    **{f"date_{name}": kind for name, kind in columns_of(DATE_CELL).items()},
+    **columns_of(FEED[_DATE_PLACE + 1 :]),
+)
+
 FACT = layout(
     **(columns_of(FEED, without=("email", "phone")) | {"transaction_date": TIMESTAMP}),
     source=TEXT,
@@ -68,7 +80,7 @@ FACT = layout(
     month_name=TEXT,
     quarter=INT,
     day_of_week=TEXT,
-    is_weekend=T.BooleanType(),
+    is_weekend=BOOLEAN,
 )
 
 

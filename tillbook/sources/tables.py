@@ -1,11 +1,14 @@
 """Reading a landing folder, which holds each table as `<name>.parquet`: one file or a folder of files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook import schemas
 from tillbook.functions.dates import as_date_cell
+from tillbook.session import run_together
 from tillbook.storage import is_file, join_path
 
 LAYOUTS = {
@@ -51,9 +54,14 @@ def read_table(spark: SparkSession, folder: str, name: str, allow_missing: bool
     return conform(read_landed(spark, folder, name), LAYOUTS[name], name, allow_missing)
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str, allow_missing: bool = False) -> dict[str, DataFrame]:
+    """Several tables by name. Listing a table and reading its schema is a job, so they are opened side by side."""
+    return run_together(spark, {name: partial(read_table, spark, folder, name, allow_missing) for name in names})
+
+
 def read_feeds(spark: SparkSession, folder: str, allow_missing: bool = False) -> dict[str, DataFrame]:
     """The transaction feeds by name."""
-    return {name: read_table(spark, folder, name, allow_missing) for name in schemas.FEED_NAMES}
+    return read_tables(spark, folder, *schemas.FEED_NAMES, allow_missing=allow_missing)
 
 
 def read_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,13 +69,13 @@ def read_products(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, schemas.PRODUCT_SHEET_NAME)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of the files that land in it, read with its declared schema."""
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int = 0) -> DataFrame:
+    """A table as a stream of the files that land in it, in batches of `max_files` unless that is 0."""
     path = table_path(folder, name)
     if is_file(spark, path):
         # A file stream watches a folder or a pattern, so a lone file is named as a pattern.
         path = join_path(folder, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(LAYOUTS[name]).option("maxFileAge", NO_AGE_LIMIT)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list | None] = ContextVar("short_lived_stages", default=None)
+
 
 def join_path(base: str, *parts: str) -> str:
     """Extend a local path or a Hadoop file system URI."""
@@ -18,6 +23,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file or a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file rather than a folder or nothing."""
     file_system, hadoop_path = _locate(spark, path)
@@ -45,20 +56,45 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+def _unused_path(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), "tillbook", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder on shared storage. It is removed when the application exits."""
+    path = _unused_path(spark, "scratch")
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder and continue from that table.
+    """Compute `rows` once into a new table in the shared folder and continue from that table.
 
     Unlike a cache, the table outlives executors. Unlike an RDD checkpoint, it is columnar and has a
     true size for later joins to plan with. It is removed when the application exits.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = _unused_path(spark, "stage")
     rows.write.parquet(path)
     file_system, hadoop_path = _locate(spark, path)
-    file_system.deleteOnExit(hadoop_path)
+    made = _short_lived.get()
+    if made is None:
+        file_system.deleteOnExit(hadoop_path)
+    else:
+        made.append((file_system, hadoop_path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove the tables that `materialize` makes inside the block when it ends, so a stream leaves none behind."""
+    made: list = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for file_system, stage in made:
+            file_system.delete(stage, True)
