@@ -1,11 +1,14 @@
 """Comparing a Spark result with the result of a SQL statement."""
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
+from tillbook.plans import sql
 from tillbook.sources.tables import LAYOUTS
 
 
@@ -19,6 +22,12 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@cache
+def sql_frame(name: str, folder: str) -> pd.DataFrame:
+    """The result of one of the SQL restatements, with exact, nullable columns. Callers must not change it."""
+    return run_sql(sql.statement(name), folder).to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows ordered by their exact values first, so that rounding noise cannot pair up the wrong ones."""
     order = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))

@@ -1,9 +1,12 @@
-"""Forecasting daily revenue as a level, times a weekday pattern, times the season.
+"""Forecasting daily revenue as the product of four factors.
 
-* The level is the category's mean daily revenue over the last eight weeks.
-* The weekday pattern comes from all categories over the last 52 weeks, which is far less noisy than
-  one category's last eight Mondays.
-* The season is how the forecast weeks compared with the eight before them in earlier years.
+* The weekday: the usual revenue of all categories together on that day of the week, over the last year.
+* The level: how the last eight weeks compare with those usual days.
+* The category's share of a usual day, over the last year.
+* The season: how the forecast weeks compared with the eight weeks before them in earlier years.
+
+Each factor pools many more days than one category's last eight Mondays would, and each is a median,
+so that a promotion or a mistyped price does not carry into the forecast.
 """
 
 from collections.abc import Sequence
@@ -12,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import ColumnOrName, as_column
 from tillbook.functions.text import STANDARD_CATEGORIES
 from tillbook.operators.reports import revenue_by
 from tillbook.operators.shaping import labels
@@ -20,10 +24,26 @@ LEVEL_DAYS = 56
 # Whole weeks, so that a day is compared with the same weekday.
 YEAR_DAYS = 364
 SEASON_YEARS = 3
-# A thin or freak year cannot change the forecast by more than this factor.
+# An earlier year shows the season only if it has sales on this share of the days that are compared.
+MIN_TRADING_SHARE = 0.9
+# A freak year cannot change the forecast by more than this factor.
 SEASON_LIMIT = 2.0
 
 
+def _daily_series(fact: DataFrame, start: date, days: int, categories: Sequence[str]) -> DataFrame:
+    """Each category's `actual` revenue on every day of a fixed calendar, numbered by its `offset` from `start`."""
+    daily = revenue_by(fact.withColumn("offset", F.datediff("transaction_date", F.lit(start))), "category", "offset")
+    offsets = F.sequence(F.lit(-SEASON_YEARS * YEAR_DAYS - LEVEL_DAYS), F.lit(days - 1))
+    calendar = labels(fact.sparkSession, "category", categories).withColumn("offset", F.explode(offsets))
+    series = calendar.join(F.broadcast(daily.where(F.col("category").isin(*categories))), calendar.columns, "left")
+    return series.select(*calendar.columns, F.zeroifnull("revenue").cast("double").alias("actual"))
+
+
+def _past_median(value: ColumnOrName, days_to_use: Column, *by: ColumnOrName) -> Column:
+    usable = days_to_use & (F.col("offset") < 0)
+    return F.percentile(F.when(usable, as_column(value)), 0.5).over(Window.partitionBy(*by))
+
+
 def forecast_revenue(
     fact: DataFrame, start: date, days: int = 28, categories: Sequence[str] = STANDARD_CATEGORIES
 ) -> DataFrame:
@@ -34,29 +54,27 @@ def forecast_revenue(
     if not 0 < days <= YEAR_DAYS - LEVEL_DAYS:
         raise ValueError(f"a forecast covers 1 to {YEAR_DAYS - LEVEL_DAYS} days")
     offset = F.col("offset")
-    daily = revenue_by(fact.withColumn("offset", F.datediff("transaction_date", F.lit(start))), "category", "offset")
-    offsets = F.sequence(F.lit(-SEASON_YEARS * YEAR_DAYS - LEVEL_DAYS), F.lit(days - 1))
-    calendar = labels(fact.sparkSession, "category", categories).withColumn("offset", F.explode(offsets))
-    series = calendar.join(F.broadcast(daily.where(F.col("category").isin(*categories))), calendar.columns, "left")
-
-    def mean(days_to_use: Column, *by: str | Column) -> Column:
-        return F.avg(F.when(days_to_use & (offset < 0), F.col("actual"))).over(Window.partitionBy(*by))
-
     # A year here begins with the weeks that set the level, and the forecast weeks follow them.
     day_in_year = F.pmod(offset + LEVEL_DAYS, F.lit(YEAR_DAYS)) - LEVEL_DAYS
-    year = offset - day_in_year
     level_weeks, forecast_weeks = day_in_year < 0, day_in_year.between(0, days - 1)
-    last_year = offset >= -YEAR_DAYS
-    series = series.withColumn("actual", F.zeroifnull("revenue").cast("double")).withColumn(
-        "traded", (mean(day_in_year < 7 - LEVEL_DAYS, year) > 0) & (mean(forecast_weeks, year) > 0)
-    )
-    traded = F.col("traded")
+    year, week = Window.partitionBy(offset - day_in_year), Window.partitionBy(F.floor(offset / 7))
+    trading_share = F.avg(F.when(level_weeks | forecast_weeks, (F.col("relative") > 0).cast("int"))).over(year)
+    last_year, full_year = F.col("last_year"), F.col("full_year")
 
-    level = mean(offset >= -LEVEL_DAYS, "category")
-    weekday = F.coalesce(F.try_divide(mean(last_year, F.pmod(offset, F.lit(7))), mean(last_year)), F.lit(1.0))
-    season = F.coalesce(F.try_divide(mean(traded & forecast_weeks), mean(traded & level_weeks)), F.lit(1.0))
-    season = F.least(F.greatest(season, F.lit(1 / SEASON_LIMIT)), F.lit(SEASON_LIMIT))
-    forecasts = series.withColumn("forecast", F.greatest(level, F.lit(0.0)) * F.greatest(weekday, F.lit(0.0)) * season)
+    series = (
+        _daily_series(fact, start, days, categories)
+        .withColumn("total", F.sum("actual").over(Window.partitionBy(offset)))
+        .withColumn("last_year", (offset >= -YEAR_DAYS) & (F.max("total").over(week) > 0))
+        .withColumn("weekday", _past_median("total", last_year, F.pmod(offset, F.lit(7))))
+        .withColumn("relative", F.try_divide("total", "weekday"))
+        .withColumn("full_year", (offset < -LEVEL_DAYS) & (trading_share >= MIN_TRADING_SHARE))
+    )
+    level = _past_median("relative", last_year & (offset >= -LEVEL_DAYS))
+    own_part = _past_median(F.try_divide("actual", "weekday"), last_year, "category")
+    share = F.try_divide(own_part, _past_median("relative", last_year))
+    season = F.try_divide(*(_past_median("relative", full_year & weeks) for weeks in (forecast_weeks, level_weeks)))
+    season = F.least(F.greatest(F.coalesce(season, F.lit(1.0)), F.lit(1 / SEASON_LIMIT)), F.lit(SEASON_LIMIT))
+    forecasts = series.withColumn("forecast", F.greatest(F.col("weekday") * level * share * season, F.lit(0.0)))
     return forecasts.where(offset >= 0).select(
         "category", F.date_add(F.lit(start), offset).alias("sale_date"), "forecast", "actual"
     )
