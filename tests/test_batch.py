@@ -15,7 +15,6 @@ from tillbook.schemas import FACT
 from tillbook.sinks.publishing import Publisher
 
 DATASETS = {
-    "sales_fact",
     *(f"audit/{name}" for name in ("feed_profiles", "cleaning_funnel", "manifest", "run_summary")),
     *(f"exports/kpi_{name}" for name in ("revenue_by_category", "revenue_by_city", "top_products", "mom_growth")),
     *(f"published/processed/kpi_{name}" for name in ("revenue_by_category", "top_products")),

@@ -124,12 +124,14 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     owned = {1: range(2500), 2: [0], 3: [2500, 2501], 4: range(2502)}
     rows = [(customer, product, AUTUMN) for customer, products in owned.items() for product in products]
     history = frame(spark, rows, "customer_id long, product_id long, transaction_date timestamp_ntz")
-    offers = recommendations.recommend(history).toPandas().groupby("customer_id").product_id.apply(set).to_dict()
+    found = recommendations.recommend(history, DECEMBER.date()).toPandas()
+    offers = found.groupby("customer_id").product_id.apply(set).to_dict()
     assert offers[1] == {2500, 2501} and len(offers[2]) == len(offers[3]) == 5 and 4 not in offers
 
 
-@pytest.mark.parametrize(("model", "outcome"), [(lapse.predict_lapse, "lapsed"), (forecast.forecast_revenue, "actual")])
-def test_later_sales_do_not_change_a_prediction(spark, small_sample, model, outcome):
-    fact = materialize(fact_rows(spark, small_sample, "customer_id", "category", "transaction_date", "revenue"))
+@pytest.mark.parametrize("model", [lapse.predict_lapse, forecast.forecast_revenue, recommendations.recommend])
+def test_later_sales_do_not_change_a_prediction(spark, small_sample, model):
+    columns = ("customer_id", "product_id", "category", "transaction_date", "revenue")
+    fact = materialize(fact_rows(spark, small_sample, *columns))
     past = fact.where(F.col("transaction_date") < midnight(AUTUMN.date()))
-    assert_same_table(*(model(sales, AUTUMN.date()).drop(outcome).toArrow() for sales in (fact, past)))
+    assert_same_table(*(model(sales, AUTUMN.date()).drop("lapsed", "actual").toArrow() for sales in (fact, past)))

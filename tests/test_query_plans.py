@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+
+from tillbook.functions.dates import MONTH_DAY_YEAR
 from tillbook.plans import estimates, preparation, products, quality, sales
 
 
@@ -37,6 +40,15 @@ def test_heavy_hitters_shuffle_only_sketches(spark, small_sample):
     assert "hashpartitioning" not in plan_of(estimates.approx_heavy_hitters(spark, small_sample))
 
 
-def test_the_stored_fact_table_is_pruned_by_month(spark, small_sample):
-    march = preparation.build_sales_fact(spark, small_sample).where("year = 2024 AND month = 3")
+def test_the_stored_fact_table_is_pruned_and_serves_reports(spark, awkward_tables, tmp_path):
+    march = preparation.build_sales_fact(spark, awkward_tables, str(tmp_path)).where("year = 2024 AND month = 3")
     assert re.search(r"PartitionFilters: .*year#\d+ = 2024.*month#\d+ = 3", plan_of(march))
+    report = sales.revenue_by_city(spark, str(tmp_path))
+    assert re.findall("ReadSchema: (.*)", plan_of(report)) == ["struct<city:string,revenue:decimal(18,2)>"]
+    assert report.collect() == sales.revenue_by_city(spark, awkward_tables).collect()
+
+
+@pytest.mark.parametrize("job", [sales.revenue_by_day_of_week, products.product_monthly_growth])
+def test_no_filter_makes_a_costly_repair_run_twice(spark, small_sample, job):
+    plan = plan_of(job(spark, small_sample))
+    assert plan.count(MONTH_DAY_YEAR) == 1 and plan.count("initcap") <= 1

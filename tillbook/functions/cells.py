@@ -14,25 +14,24 @@ from tillbook.sources.xlsx import DATE_SERIAL, ISO_DATE, NUMBER, TEXT
 # The texts that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-DECIMAL_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
+DECIMAL_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,2})?\z"
 
 _DAYS_TO_1904 = (date(1904, 1, 1) - SERIAL_EPOCH).days
 _SERIAL_RANGE = ((date.min - SERIAL_EPOCH).days, (date.max - SERIAL_EPOCH).days)
 _MILLISECONDS_PER_DAY = 86_400_000
 
 
-def _text(cell: str) -> str:
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return f"if({cell}.kind = '{TEXT}' AND {cell}.value NOT IN ({markers}), {cell}.value, NULL)"
+def _text(kind: Column, value: Column) -> Column:
+    return F.when((kind == TEXT) & ~value.isin(*MISSING_MARKERS), value)
 
 
-def _holds_number(cell: str) -> str:
-    return f"({cell}.kind = '{NUMBER}' OR {cell}.kind = '{TEXT}' AND {cell}.value RLIKE r'{DECIMAL_TEXT}')"
+def _holds_number(kind: Column, value: Column) -> Column:
+    return (kind == NUMBER) | ((kind == TEXT) & value.rlike(DECIMAL_TEXT))
 
 
-def _whole(cell: str) -> str:
+def _whole(value: Column) -> Column:
     """Long ids do not survive a double, so the digits are read as a decimal."""
-    return f"if(try_cast({cell}.value AS DOUBLE) % 1 = 0, try_cast({cell}.value AS DECIMAL(38, 0)), NULL)"
+    return F.when(value.try_cast("double") % 1 == 0, value.try_cast("decimal(38, 0)"))
 
 
 def _datetime(serial: Column, date1904: Column) -> Column:
@@ -42,28 +41,21 @@ def _datetime(serial: Column, date1904: Column) -> Column:
     return F.timestamp_add("MILLISECOND", milliseconds, midnight(SERIAL_EPOCH))
 
 
-def _date_cell(cell: str, date1904: Column) -> Column:
-    kind, value = F.col(f"{cell}.kind"), F.col(f"{cell}.value")
-    number = value.try_cast("double")
-    moment = F.when(kind == DATE_SERIAL, _datetime(number, date1904))
-    return record(
-        num=F.when(kind == NUMBER, number),
-        text=F.expr(_text(cell)),
-        ts=moment.when(kind == ISO_DATE, value.try_cast("timestamp_ntz")),
-    )
-
-
-def read_cell(cell: str, kind: T.DataType, date1904: Column) -> Column:
-    """The value of the cell column `cell` as text, a long, a double or a date cell.
+def read_cell(cell: Column, wanted: T.DataType, date1904: Column) -> Column:
+    """A cell's value as text, a long, a double or a date cell.
 
     Numbers stored as text count as numbers, and whole numbers, such as phones, count as their digits.
     """
-    if kind == schemas.TEXT:
-        return F.expr(f"if({cell}.kind = '{NUMBER}', CAST({_whole(cell)} AS STRING), {_text(cell)})")
-    if kind == schemas.LONG:
-        return F.expr(f"if({_holds_number(cell)}, try_cast({_whole(cell)} AS BIGINT), NULL)")
-    if kind == schemas.DOUBLE:
-        return F.expr(f"if({_holds_number(cell)}, try_cast({cell}.value AS DOUBLE), NULL)")
-    if kind == schemas.DATE_CELL:
-        return _date_cell(cell, date1904)
-    raise ValueError(f"cells cannot be read as {kind.simpleString()}")
+    kind, value = cell["kind"], cell["value"]
+    if wanted == schemas.TEXT:
+        return F.when(kind == NUMBER, _whole(value).cast("string")).otherwise(_text(kind, value))
+    if wanted == schemas.LONG:
+        return F.when(_holds_number(kind, value), _whole(value).try_cast("long"))
+    number = value.try_cast("double")
+    if wanted == schemas.DOUBLE:
+        return F.when(_holds_number(kind, value), number)
+    if wanted == schemas.DATE_CELL:
+        moment = F.when(kind == DATE_SERIAL, _datetime(number, date1904))
+        moment = moment.when(kind == ISO_DATE, value.try_cast("timestamp_ntz"))
+        return record(num=F.when(kind == NUMBER, number), text=_text(kind, value), ts=moment)
+    raise ValueError(f"cells cannot be read as {wanted.simpleString()}")

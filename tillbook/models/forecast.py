@@ -32,11 +32,17 @@ SEASON_LIMIT = 2.0
 
 def _daily_series(fact: DataFrame, start: date, days: int, categories: Sequence[str]) -> DataFrame:
     """Each category's `actual` revenue on every day of a fixed calendar, numbered by its `offset` from `start`."""
+    first = -SEASON_YEARS * YEAR_DAYS - LEVEL_DAYS
     daily = revenue_by(fact.withColumn("offset", F.datediff("transaction_date", F.lit(start))), "category", "offset")
-    offsets = F.sequence(F.lit(-SEASON_YEARS * YEAR_DAYS - LEVEL_DAYS), F.lit(days - 1))
-    calendar = labels(fact.sparkSession, "category", categories).withColumn("offset", F.explode(offsets))
-    series = calendar.join(F.broadcast(daily.where(F.col("category").isin(*categories))), calendar.columns, "left")
-    return series.select(*calendar.columns, F.zeroifnull("revenue").cast("double").alias("actual"))
+    by_offset = F.map_from_entries(F.collect_list(F.struct("offset", F.col("revenue").cast("double"))))
+    histories = daily.groupBy("category").agg(by_offset.alias("revenue"))
+    return (
+        labels(fact.sparkSession, "category", categories)
+        .join(histories, "category", "left")
+        .coalesce(1)
+        .withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(days - 1))))
+        .selectExpr("category", "offset", "zeroifnull(revenue[offset]) AS actual")
+    )
 
 
 def _past_median(value: ColumnOrName, days_to_use: Column, *by: ColumnOrName) -> Column:

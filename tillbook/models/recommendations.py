@@ -8,9 +8,12 @@ The offers are the exact best by that score. Products that no rule leads to are
 alone, so of those only the most popular ones that the customer lacks need to be looked at.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import midnight
 from tillbook.operators.joins import lookup, with_summary
 from tillbook.operators.ordering import largest_first, number_rows, top_rows
 from tillbook.operators.shaping import breakdown, repeat_rows, shuffle_width, stack
@@ -46,9 +49,10 @@ def association_rules(owned: DataFrame, lengths: DataFrame, products: DataFrame)
     return rules.selectExpr("product_id", "offer", "count / buyers AS weight").where(F.col("weight") >= MIN_CONFIDENCE)
 
 
-def recommend(history: DataFrame, k: int = 5) -> DataFrame:
-    """For each customer, the `k` best products of the history that they have not bought, with their scores."""
-    owned = materialize(breakdown(history, ["customer_id", "product_id"], first_bought=F.min("transaction_date")))
+def recommend(sales: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
+    """For each customer, the `k` best products that they had not bought by the cutoff. Later sales play no part."""
+    firsts = breakdown(sales, ["customer_id", "product_id"], first_bought=F.min("transaction_date"))
+    owned = materialize(firsts.where(F.col("first_bought") < midnight(cutoff)))
     lengths = owned.groupBy("customer_id").agg(F.count("*").alias("history"))
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     ranked = number_rows(buyers, largest_first("buyers", "product_id"), "repeat")

@@ -56,21 +56,17 @@ def repurchase_gaps(sales: DataFrame) -> DataFrame:
 
     The window holds one row per day of purchase, so the calendar bounds it for any customer.
     """
-    dated = sales.withColumn("day", F.to_date("transaction_date"))
+    visits = sales.select("customer_id", F.to_date("transaction_date").alias("day")).distinct()
     previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
-    rhythms = (
-        breakdown(dated, ["customer_id", "day"])
-        .withColumn("gap", F.datediff("day", previous).cast("long"))
-        .where(F.isnotnull("gap"))
-        .groupBy("customer_id")
-        .agg(
-            (F.count("*") + 1).alias("purchase_days"),
-            F.avg("gap").alias("mean_gap"),
-            F.median("gap").alias("median_gap"),
-            F.max("gap").alias("max_gap"),
-            F.max("day").alias("last_day"),
-        )
+    rhythms = breakdown(
+        visits.withColumn("gap", F.datediff("day", previous).cast("long")),
+        ["customer_id"],
+        purchase_days=F.count("day"),
+        mean_gap=F.avg("gap"),
+        median_gap=F.median("gap"),
+        max_gap=F.max("gap"),
+        last_day=F.max("day"),
     )
+    repeating = with_summary(rhythms.where(F.col("purchase_days") > 1), "latest_day", F.max("day"), over=visits)
     overdue = F.datediff("latest_day", "last_day") > F.col("max_gap")
-    with_latest = with_summary(rhythms, "latest_day", F.max("day"), over=dated)
-    return with_latest.withColumn("is_overdue", overdue).drop("last_day", "latest_day")
+    return repeating.withColumn("is_overdue", overdue).drop("last_day", "latest_day")

@@ -8,12 +8,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ColumnOrName, named, one_row_each, record
+from tillbook.functions.columns import ColumnOrName, count_true, named, one_row_each, record
 from tillbook.functions.dates import period_label
 from tillbook.functions.money import total
 from tillbook.operators import reports
 from tillbook.operators.ordering import with_position
-from tillbook.operators.shaping import breakdown, breakdowns, labels, stack
+from tillbook.operators.shaping import breakdown, breakdowns, stack, with_blank_row
+from tillbook.storage import materialize
 
 OVERVIEW_PANELS = {
     "category": ["category"],
@@ -109,22 +110,19 @@ def slicer_totals(fact: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFram
     Those rows are brought together by customer, so all subsets are counted without another large shuffle.
     """
     sums = {name: total(name) for name in ("revenue", "units_sold", "row_count")}
-    finest = _with_period(fact).groupBy(*slicers, "customer_id").agg(
-        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units_sold"), F.count("*").alias("row_count")
-    )
-    grains = [format(subset, f"0{len(slicers)}b") for subset in range(2 ** len(slicers))]
-    in_use = {name: F.substring("grain", place, 1) == "1" for place, name in enumerate(slicers, start=1)}
-    per_customer = (
-        finest.repartition("customer_id")
-        .withColumn("grain", F.explode(F.lit(grains)))
-        .where(~F.greatest(F.lit(False), *(used & F.isnull(name) for name, used in in_use.items())))
-        .withColumns({name: F.when(used, F.col(name)) for name, used in in_use.items()})
-        .groupBy("grain", *slicers, "customer_id")
-        .agg(*named(sums))
-    )
-    grand_total = labels(fact.sparkSession, "grain", grains[:1])
-    return (
-        stack([per_customer, grand_total])
-        .groupBy("grain", *slicers)
-        .agg(*named(sums), F.count("customer_id").alias("customers"))
-    )
+    sales = _with_period(fact).withColumns({"units_sold": F.col("quantity"), "row_count": F.lit(1)})
+    finest = materialize(sales.groupBy(*slicers, "customer_id").agg(*named(sums)))
+    in_use = {name: F.getbit("subset", F.lit(bit)) == 1 for bit, name in enumerate(reversed(slicers))}
+
+    def in_every_subset(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(slicers) - 1))))
+            .where(count_true(used & F.isnull(name) for name, used in in_use.items()) == 0)
+            .withColumns({name: F.when(used, F.col(name)) for name, used in in_use.items()})
+        )
+
+    amounts = in_every_subset(with_blank_row(finest).groupBy(*slicers).agg(*named(sums)))
+    buyers = in_every_subset(finest.select(*slicers, "customer_id").repartition("customer_id")).distinct()
+    customers = buyers.groupBy("subset", *slicers).agg(F.count("customer_id").alias("customers"))
+    grain = F.lpad(F.bin("subset"), len(slicers), "0").alias("grain")
+    return stack([amounts, customers]).groupBy(grain, *slicers).agg(*named(sums | {"customers": total("customers")}))

@@ -12,7 +12,7 @@ from tillbook.functions.text import CATEGORY_SPELLINGS, standardize_category
 from tillbook.operators.cleaning import CONTACT_COLUMNS, TEXT_RULES
 from tillbook.operators.feeds import count_copies, missing_as_null, spread_date_cell
 from tillbook.operators.ordering import largest_first, top_rows, with_position
-from tillbook.operators.shaping import labels, stack
+from tillbook.operators.shaping import labels, stack, with_blank_row
 
 
 def _row_counts(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -40,16 +40,23 @@ def null_counts(rows: DataFrame, columns: Sequence[str] | None = None, by: Seque
 
 
 def profile_table(rows: DataFrame, name: str) -> DataFrame:
-    """One row per column with its type and missing values, beside the table's shape and surplus copies."""
-    shape = duplicate_count(rows).select(F.struct("row_count", "duplicate_rows")).scalar()
-    return null_counts(rows).withColumn("shape", shape).select(
-        F.lit(name).alias("source"),
-        "column_name",
-        _type_name(rows),
-        "null_count",
-        "shape.row_count",
-        F.lit(len(rows.columns)).alias("column_count"),
-        "shape.duplicate_rows",
+    """One row per column with its type and missing values, beside the table's shape and surplus copies.
+
+    Each row carries a string of flags for its missing values through the count of copies, so one scan does both.
+    """
+    flags = " || ".join(f"if({quoted(column)} IS NULL, '1', '0')" for column in rows.columns)
+    patterns = duplicate_count(missing_as_null(rows).withColumn("_missing", F.expr(flags)), by=["_missing"])
+    is_missing = F.substring("_missing", F.col("place") + 1, 1) == "1"
+    return (
+        with_blank_row(patterns)
+        .select("*", F.posexplode(F.lit(rows.columns)).alias("place", "column_name"))
+        .groupBy(F.lit(name).alias("source"), "column_name", _type_name(rows))
+        .agg(
+            total(F.when(is_missing, F.col("row_count"))).alias("null_count"),
+            total("row_count").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            total("duplicate_rows").alias("duplicate_rows"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ColumnOrName, as_column, one_row_each, record
+from tillbook.functions.columns import ColumnOrName, as_column, count_true, one_row_each, record
 from tillbook.functions.dates import elapsed_days, midnight
 from tillbook.functions.money import ratio, total
 from tillbook.operators.joins import with_summary
@@ -140,12 +140,9 @@ def segment_migration(fact: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     customer and interval between cutoffs, and all cutoffs are then scored together.
     """
     cutoffs = sorted(set(cutoffs))
-    next_cutoff = F.coalesce(*(F.when(F.col("transaction_date") < midnight(day), F.lit(day)) for day in cutoffs))
-    known = (
-        customer_totals(fact, by=[next_cutoff.alias("next_cutoff")])
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .where(F.col("cutoff") >= F.col("next_cutoff"))
-    )
+    passed = count_true(F.col("transaction_date") >= midnight(day) for day in cutoffs)
+    still_ahead = F.slice(F.lit(cutoffs), F.col("passed") + 1, len(cutoffs))
+    known = customer_totals(fact, by=[passed.alias("passed")]).withColumn("cutoff", F.explode(still_ahead))
     by = ["cutoff"]
     segments = score_customers(with_recency(combine_totals(known, by), by), by)
     previous = F.lag("segment", default="New").over(Window.partitionBy("customer_id").orderBy("cutoff"))

@@ -2,10 +2,11 @@
 
 A run fills its output location as follows, replacing each dataset of an earlier run:
 
-    sales_fact/   the fact table as Parquet, which every other output is derived from
     audit/        feed profiles, the cleaning funnel, rejected workbooks, the manifest and the summary
     exports/      the fact table and the five reports as CSV
     published/    raw/ and processed/, unless `publish_to` names another location
+
+The fact rows are computed once. Every other output is derived from their stored copy, so all agree.
 """
 
 import logging
@@ -51,12 +52,12 @@ def process_feeds(
 
     log.info("profiling and cleaning %s into %s", " and ".join(feeds), root)
     prepared = run_together(spark, {
-        "fact": lambda: exports.store_fact(cleaning.sales_fact(raw, products), root),
+        "fact": lambda: publisher.fact(cleaning.sales_fact(raw, products)),
         "profiles": lambda: write_parquet(profiling.profile_tables(feeds), audit, "feed_profiles"),
         "funnel": lambda: write_parquet(rejections.cleaning_funnel(raw), audit, "cleaning_funnel"),
         **publisher.raw_steps(originals),
     })
-    fact = prepared["fact"]
+    published_fact, fact = prepared["fact"]
 
     def deliver_report(name: str) -> Published | None:
         report = exports.build_report(fact, name)
@@ -67,10 +68,10 @@ def process_feeds(
     delivered = run_together(spark, {
         **{name: partial(deliver_report, name) for name in exports.CSV_REPORTS},
         "exported fact": partial(exports.write_fact, fact, exported),
-        "published fact": partial(publisher.processed, fact, exports.FACT_EXPORT),
         "summary": lambda: write_parquet(reports.run_summary(raw, fact), audit, "run_summary"),
     })
-    published = [result for result in (*prepared.values(), *delivered.values()) if isinstance(result, Published)]
+    results = (published_fact, *prepared.values(), *delivered.values())
+    published = [result for result in results if isinstance(result, Published)]
     write_parquet(publishing.manifest(published).coalesce(1), audit, "manifest")
     log.info("run complete: %d datasets published", len(published))
     return delivered["summary"]

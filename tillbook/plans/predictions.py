@@ -3,9 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.functions.dates import midnight
 from tillbook.models import categories, clustering, forecast, lapse, recommendations
 from tillbook.operators import rfm
 from tillbook.plans.base import fact_rows, job, sales_with_copies
@@ -39,4 +37,4 @@ def infer_missing_categories(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_products(spark: SparkSession, folder: str, cutoff: date = date(2024, 10, 1), k: int = 5) -> DataFrame:
     """New products to offer each customer, learned from the purchases before the cutoff."""
     sales = sales_with_copies(spark, folder, "customer_id", "product_id", "transaction_date")
-    return recommendations.recommend(sales.where(F.col("transaction_date") < midnight(cutoff)), k)
+    return recommendations.recommend(sales, cutoff, k)

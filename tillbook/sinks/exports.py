@@ -14,7 +14,7 @@ from tillbook.operators.ordering import sort_by_measure
 from tillbook.operators.shaping import report_layout, stack
 from tillbook.session import run_together
 from tillbook.sinks.files import read_csv, write_csv, write_parquet
-from tillbook.storage import materialize
+from tillbook.storage import exists, join_path, materialize
 
 FACT_TABLE = "sales_fact"
 FACT_EXPORT = "cleaned_retail_data"
@@ -81,6 +81,14 @@ def store_fact(fact: DataFrame, root: str) -> DataFrame:
     return write_parquet(fact, root, FACT_TABLE, FACT_PARTITIONS)
 
 
+def read_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The table that `store_fact` wrote. One whose write did not finish is refused."""
+    path = join_path(root, FACT_TABLE)
+    if not exists(spark, join_path(path, "_SUCCESS")):
+        raise FileNotFoundError(f"{path} is not a completely written fact table")
+    return spark.read.schema(schemas.FACT).parquet(path).select(*schemas.FACT.names)
+
+
 def write_fact(fact: DataFrame, root: str) -> DataFrame:
     """Replace the CSV export of the fact table and return it as stored."""
     return write_csv(fact, root, FACT_EXPORT)

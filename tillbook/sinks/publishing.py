@@ -46,6 +46,14 @@ class Publisher:
             raise ValueError(f"{name} cannot be published with unmasked {' and '.join(exposed)}")
         return self._publish(rows, "processed", name, self.processed_format)
 
+    def fact(self, fact: DataFrame) -> tuple[Published, DataFrame]:
+        """Publish the fact rows, and also return an exact stored copy of them for reports to be made from."""
+        if self.processed_format == "parquet":
+            published = self.processed(fact, FACT_EXPORT)
+            return published, published.rows
+        stored = materialize(fact)
+        return self.processed(stored, FACT_EXPORT), stored
+
     def raw_steps(self, inputs: Mapping[str, DataFrame]) -> dict[str, Callable[[], Published]]:
         """A step for `run_together` per input, which replaces its unchanged Parquet copy."""
         wanted = inputs if self.include_raw else {}
@@ -68,13 +76,11 @@ def manifest(published: Iterable[Published]) -> DataFrame:
 def publish_datasets(inputs: Mapping[str, DataFrame], fact: DataFrame, publisher: Publisher) -> DataFrame:
     """Publish the inputs, the fact rows and three reports on them, and return the `manifest`. A failed write raises."""
     spark = fact.sparkSession
-    lossless = publisher.processed_format == "parquet"
-    fact = fact if lossless else materialize(fact)
-    first = run_together(spark, publisher.raw_steps(inputs) | {"fact": partial(publisher.processed, fact, FACT_EXPORT)})
-    stored = first["fact"].rows if lossless else fact
+    first = run_together(spark, {"fact": partial(publisher.fact, fact), **publisher.raw_steps(inputs)})
+    published_fact, stored = first.pop("fact")
 
     def publish_report(name: str) -> Published:
         return publisher.processed(build_report(stored, name), name)
 
     second = run_together(spark, {name: partial(publish_report, name) for name in PUBLISHED_REPORTS})
-    return manifest([*first.values(), *second.values()])
+    return manifest([published_fact, *first.values(), *second.values()])

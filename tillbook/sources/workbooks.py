@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook import schemas
 from tillbook.functions.cells import read_cell
-from tillbook.functions.columns import quoted
 from tillbook.operators.joins import lookup
 from tillbook.sources import xlsx
 from tillbook.sources.tables import read_table, table_path
@@ -101,15 +100,26 @@ def read_sheets(parts: DataFrame, sheets: Sequence[str], schema: T.StructType) -
 
     Columns are matched to `schema` by header, the first of equal headers counting. One that is absent is null.
     """
-    places = [f"array_position(sheets[sheet].header, '{name}') - 1 AS {quoted(name)}" for name in schema.names]
-    cells = [f"get(cells, int({name})) AS {name}" for name in map(quoted, schema.names)]
-    values = [read_cell(quoted(field.name), field.dataType, F.col("date1904")).alias(field.name) for field in schema]
+    groups: dict[T.DataType, list[str]] = {}
+    for field in schema:
+        groups.setdefault(field.dataType, []).append(field.name)
+
+    # The columns of one type are read in a loop: code for each of them would be too long for the JVM to compile.
+    def places(names: Sequence[str]) -> Column:
+        header = F.expr("sheets[sheet].header")
+        return F.array(*(F.array_position(header, name) for name in names)).cast("array<int>")
+
+    def values(kind: T.DataType) -> Column:
+        return F.transform(kind.typeName(), lambda place: read_cell(F.get("cells", place - 1), kind, F.col("date1904")))
+
+    columns = [f"{field.dataType.typeName()}[{groups[field.dataType].index(field.name)}]" for field in schema]
     return (
         parts.where((F.col("status") == OK) & F.col("sheet").isin(*sheets))
-        .selectExpr("workbook_id", "sheet", "date1904", "rows", *places)
+        .withColumns({kind.typeName(): places(names) for kind, names in groups.items()})
         .selectExpr("* EXCEPT (rows)", "inline(rows)")
-        .selectExpr("workbook_id", "sheet", "date1904", "row_no", *cells)
-        .select("workbook_id", "sheet", "row_no", *values)
+        .withColumns({kind.typeName(): values(kind) for kind in groups})
+        .selectExpr("workbook_id", "sheet", "row_no", *columns)
+        .toDF("workbook_id", "sheet", "row_no", *schema.names)
     )
 
 
