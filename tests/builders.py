@@ -161,6 +161,7 @@ def uploads(*contents: bytes, first_id: int = 1) -> list[dict]:
 ODD_TEXTS = (
     *(None, "", " ", "\t\xa0　", "null", '""', "\\", 'say "hi", \\"twice\\"', "two\nlines", "cr\rlf\r\n.", "#1"),
     *("'quoted'", "\U0001f6d2 cart", "～ wave", "écran ÉTÉ", "b@example.com", "call 0123456789", "@ 123456789"),
+    *("lone\rcr", "\r", "nul\x00byte", "\ufeffmark", '"', '" ,"', "\\n"),
 )
 ODD_IDS = (None, 0, -7, 2**63 - 1, -(2**63))
 ODD_VALUES = {

@@ -43,7 +43,7 @@ def contents(root: Path) -> dict[str, list[str]]:
 
 
 def test_the_fact_export_is_standard_csv(spark, tmp_path):
-    names = ['a "b", c', "back\\slash\\", 'x\\",y', "cr\rlf\r\nend", "é青"]
+    names = ['a "b", c', "back\\slash\\", 'x\\",y', "cr\rlf\r\nend", "lone\rcr", "nul\x00byte", "\ufeffé青"]
     sales = [sale(n, datetime(2024, 3, 9, 17, 5, 0, n * 500), customer_name=name) for n, name in enumerate(names)]
     sales.append(sale(9, None, price=674462500.0, payment_method=" card ", city=" "))
     batch.export_fact_csv(spark, landing(tmp_path / "in", sales), str(tmp_path))

@@ -1,13 +1,12 @@
 """Repairing swapped dates, on made-up sales whose true dates are known."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
-from tests.builders import RAW, frame, sale
+from tests.builders import RAW, frame, landing, sale
 from tillbook.operators import date_repair
-from tillbook.plans.base import raw_rows
+from tillbook.plans.quality import date_repair_effect
 
 START = datetime(2023, 4, 1, 9, 30)
 
@@ -47,9 +46,14 @@ def test_a_sale_without_an_id_moves_only_out_of_a_month_without_trade(spark):
     assert (found.repaired_date, found.evidence) == (datetime(2023, 5, 2), "month_without_trade")
 
 
-def test_the_repair_empties_the_months_that_only_datetime_cells_fall_in(spark, small_sample):
-    judged = date_repair.with_swap_verdicts(raw_rows(spark, small_sample))
-    months = [F.date_format(name, "yyyy-MM").alias(name) for name in ("recorded_date", "repaired_date")]
-    rows = judged.select(F.isnull("transaction_date.ts").alias("certain"), *months).toPandas().dropna()
-    traded = set(rows.recorded_date[rows.certain])
-    assert (~rows.recorded_date.isin(traded)).sum() > 10 * (~rows.repaired_date.isin(traded)).sum()
+def test_the_repair_empties_the_months_before_trade_began(spark, small_sample):
+    months = date_repair_effect(spark, small_sample).where("year = 2022 AND month < 4").toPandas()
+    assert months.recorded_rows.sum() > 10 * months.repaired_rows.sum()
+
+
+def test_the_monthly_effect_moves_revenue_to_the_true_month(spark, tmp_path):
+    ids = list(range(1500))
+    months = date_repair_effect(spark, landing(tmp_path, trade(ids, swap_share=0.4)[0])).collect()
+    true_rows = Counter((START + timedelta(hours=3 * place)).month for place in ids)
+    assert {row.month: row.repaired_revenue / 100 for row in months if row.repaired_rows} == true_rows
+    assert len(months) == 12 and sum(row.recorded_rows for row in months) == len(ids)

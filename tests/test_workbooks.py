@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from tests.builders import Xml, frame, landing, sale, sales_sheets, uploads, xlsx
+from tests import plain_workbooks
+from tests.builders import Xml, arrow_table, frame, landing, sale, sales_sheets, uploads, xlsx
 from tests.comparing import assert_same_table
 from tillbook import schemas
 from tillbook.plans import uploads as jobs
@@ -154,3 +156,25 @@ def test_a_folder_of_files_loads_like_a_table_of_uploads(spark, small_sample, tm
     assert_same_table(from_files.drop("workbook_id").toArrow(), from_table.drop("workbook_id").toArrow())
     counted = jobs.validate_workbooks(spark, small_sample).selectExpr("sum(feed1_rows + feed2_rows)").first()[0]
     assert from_table.count() == counted > 0
+
+
+def test_other_sheets_can_be_read_and_then_a_bad_workbook_is_an_error(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(xlsx({"stock": [("unit's weight", "no."), (1.5, 7)]}))
+    schema = schemas.layout(**{"no.": schemas.LONG, "unit's weight": schemas.DOUBLE})
+    assert workbooks.read_workbooks(spark, str(tmp_path), ["stock"], schema).collect() == [(1, "stock", 2, 7, 1.5)]
+    (tmp_path / "b.xlsx").write_bytes(xlsx({"notes": []}))
+    with pytest.raises(SparkRuntimeException, match="b.xlsx: missing_sheet"):
+        workbooks.read_workbooks(spark, str(tmp_path), ["stock"], schema).collect()
+
+
+def test_the_sample_workbooks_load_as_a_plain_reader_sees_them(spark, large_sample):
+    uploaded = pq.read_table(Path(large_sample, "workbooks.parquet")).to_pylist()
+    books = {upload["workbook_id"]: plain_workbooks.read(upload["content"]) for upload in uploaded}
+    statuses = jobs.validate_workbooks(spark, large_sample).select("workbook_id", "status").collect()
+    assert dict(statuses) == {key: status for key, (status, _) in books.items()}
+
+    rows = [row | {"workbook_id": key} for key, (_, lines) in books.items() for row in lines]
+    for job, is_product in ((jobs.ingest_workbook_transactions, False), (jobs.ingest_workbook_products, True)):
+        found = job(spark, large_sample)
+        expected = [row for row in rows if (row["source"] == schemas.PRODUCT_SHEET_NAME) == is_product]
+        assert_same_table(found.toArrow(), arrow_table(expected, found.schema))

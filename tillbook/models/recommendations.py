@@ -28,6 +28,8 @@ MIN_SUPPORT = 2
 MIN_CONFIDENCE = 0.05
 # Popularity counts as much as this many products of the customer's own.
 PRIOR_WEIGHT = 2.0
+# Confidences are summed as whole millionths, so that ties do not depend on the order of addition.
+UNIT = 1_000_000
 
 
 def association_rules(owned: DataFrame, lengths: DataFrame, products: DataFrame) -> DataFrame:
@@ -46,7 +48,8 @@ def association_rules(owned: DataFrame, lengths: DataFrame, products: DataFrame)
         .where(F.col("count") >= MIN_SUPPORT)
     )
     rules = lookup(support, products.select("product_id", "buyers"), ["product_id"])
-    return rules.selectExpr("product_id", "offer", "count / buyers AS weight").where(F.col("weight") >= MIN_CONFIDENCE)
+    weighted = rules.selectExpr("product_id", "offer", f"count * {UNIT} div buyers AS weight")
+    return weighted.where(F.col("weight") >= MIN_CONFIDENCE * UNIT)
 
 
 def recommend(sales: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
@@ -70,7 +73,7 @@ def recommend(sales: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
         .where(F.col("owned") == 0)
     )
     prior = products.select("product_id", (2 * REACH * F.col("buyers") / F.col("purchases")).alias("prior"))
-    evidence = F.col("weight") + PRIOR_WEIGHT * F.col("prior")
+    evidence = F.col("weight") / UNIT + PRIOR_WEIGHT * F.col("prior")
     scored = lookup(candidates, prior, ["product_id"]).withColumn("evidence", evidence)
     offers = top_rows(scored, k, largest_first("evidence", "product_id"), by=["customer_id"])
     score = F.col("evidence") / (F.col("history") + PRIOR_WEIGHT)

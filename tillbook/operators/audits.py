@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import named, one_row_each, record
+from tillbook.functions.columns import count_true, named, one_row_each, record
 from tillbook.functions.dates import is_swappable, period_label
-from tillbook.functions.money import total
+from tillbook.functions.money import net_revenue, total
+from tillbook.functions.text import STANDARD_CATEGORIES, standardize_category
 from tillbook.operators.cleaning import CALENDAR_COLUMNS, FAILED, SUCCESSFUL, has_status, valid_sales
 from tillbook.operators.feeds import count_copies, missing_as_null
 from tillbook.operators.joins import lookup
-from tillbook.operators.pricing import list_prices
+from tillbook.operators.pricing import current_products, list_prices, sheet_order
 from tillbook.operators.shaping import breakdown, breakdowns, labels, stack
 from tillbook.schemas import FEED_NAMES
 from tillbook.storage import materialize
@@ -49,8 +50,8 @@ def reported_by_several_sources(raw: DataFrame) -> DataFrame:
     The ids are found from narrow rows, so only these few sales need to be cleaned and compared in full.
     """
     sales = valid_sales(raw).where(F.isnotnull("transaction_id"))
-    sources = [F.bool_or(F.col("source") == name).cast("int") for name in FEED_NAMES]
-    shared = sales.groupBy("transaction_id").agg(sum(sources).alias("sources")).where(F.col("sources") > 1)
+    sources = count_true(F.bool_or(F.col("source") == name) for name in FEED_NAMES)
+    shared = sales.groupBy("transaction_id").agg(sources.alias("sources")).where(F.col("sources") > 1)
     return lookup(sales, materialize(shared.select("transaction_id")), ["transaction_id"], "left_semi")
 
 
@@ -103,6 +104,35 @@ def catalog_audit(fact: DataFrame, products: DataFrame) -> DataFrame:
     return audit.select("product_id", *entry_counts, "list_price", *sale_counts)
 
 
+def price_outliers(sales: DataFrame, products: DataFrame, factor: int = 5) -> DataFrame:
+    """The sales whose own price is not positive, or is off a positive list price by `factor` or more.
+
+    Cleaning keeps such prices. `revenue_gap` is how much revenue they add, compared with the list price.
+    """
+    price, listed = F.col("price"), F.when(F.col("list_price") > 0, F.col("list_price"))
+    issue = F.when(price <= 0, "not_positive").when(price >= listed * factor, "too_high")
+    issue = issue.when(price * factor <= listed, "too_low")
+    gap = net_revenue(price, "quantity", "discount") - net_revenue(listed, "quantity", "discount")
+    judged = lookup(sales.where(F.isnotnull(price)), list_prices(products), ["product_id"]).withColumn("issue", issue)
+    return judged.where(F.isnotnull("issue")).select(
+        "source", "transaction_id", "product_id", "price", "list_price", "issue", gap.alias("revenue_gap")
+    )
+
+
+def category_mismatches(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The revenue that is reported under one standard category while the product sheet lists another."""
+    listed = current_products(products, sheet_order(products))
+    listed = listed.select("product_id", standardize_category("category").alias("listed_category"))
+    sold = breakdown(fact, ["product_id", "category"], row_count=F.count("*"), revenue=total("revenue"))
+    standard = F.col("category").isin(*STANDARD_CATEGORIES) & F.col("listed_category").isin(*STANDARD_CATEGORIES)
+    return (
+        sold.join(listed, "product_id")
+        .where(standard & (F.col("category") != F.col("listed_category")))
+        .groupBy("category", "listed_category")
+        .agg(*named({"products": F.count("*"), "row_count": F.sum("row_count"), "revenue": F.sum("revenue")}))
+    )
+
+
 def reconcile_report_totals(fact: DataFrame) -> DataFrame:
     """For each key that reports group by, the revenue that they show and the revenue that lacks the key."""
     groups = breakdowns(fact, REPORT_KEYS, row_count=F.count("*"), revenue=total("revenue"))

@@ -44,21 +44,24 @@ def _panel(report: DataFrame, name: str | Column, keys: Sequence[ColumnOrName],
     return report.select(*named({"panel": F.lit(name), "key1": key1, "key2": key2}), one_row_each(values))
 
 
-def _revenue_panels(fact: DataFrame, panels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Several panels of revenue by one or two keys, from a single pass."""
+def _panel_totals(fact: DataFrame, panels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Revenue by each panel's one or two keys, from a single pass."""
 
     def key(index: int) -> Column:
         using = {name: keys[index] for name, keys in panels.items() if index < len(keys)}
         return F.coalesce(*(F.when(F.col("grouping") == name, F.col(key)) for name, key in using.items()), F.lit(""))
 
     totals = breakdowns(fact, panels, revenue=total("revenue")).where("keyed")
-    return _panel(totals, F.col("grouping"), [key(0), key(1)], ["revenue"])
+    return totals.select(*named({"panel": "grouping", "key1": key(0), "key2": key(1)}), "revenue")
+
+
+def _revenue_panels(fact: DataFrame, panels: Mapping[str, Sequence[str]]) -> DataFrame:
+    return _panel(_panel_totals(fact, panels), F.col("panel"), ["key1", "key2"], ["revenue"])
 
 
 def sales_overview(fact: DataFrame, products: int = 5) -> DataFrame:
     """Revenue by category, city, payment method, channel, month and best product, each in chart order."""
-    series = _revenue_panels(_with_period(fact), OVERVIEW_PANELS)
-    series = series.select("panel", F.col("key1").alias("label"), F.col("value").alias("revenue"))
+    series = _panel_totals(_with_period(fact), OVERVIEW_PANELS).select("panel", F.col("key1").alias("label"), "revenue")
     ranking = F.when(F.col("panel").isin("category", "city"), F.col("revenue"))
     best = reports.top_products(fact, products).select(
         *named({"panel": F.lit("product"), "label": "product_name", "revenue": "total_revenue"}), "position"

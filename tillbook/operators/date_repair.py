@@ -12,17 +12,19 @@ month and nothing changes. A cell without an id is corrected only if its month h
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import record
-from tillbook.functions.dates import is_swappable, normalize_date, swap_day_and_month
+from tillbook.functions.columns import ColumnOrName, named, record
+from tillbook.functions.dates import normalize_date, swap_day_and_month
+from tillbook.functions.money import total
 from tillbook.operators.feeds import missing_as_null
-from tillbook.operators.shaping import breakdown
+from tillbook.operators.ordering import sort_by_period
+from tillbook.operators.shaping import breakdown, stack
 from tillbook.storage import materialize
 
 # A source's ids for a month are known once this many sales with certain dates show them.
 MIN_WITNESSES = 5
 
 
-def _month_number(moment: str) -> Column:
+def _month_number(moment: ColumnOrName) -> Column:
     return F.year(moment) * 12 + F.month(moment)
 
 
@@ -31,9 +33,10 @@ def _id_ranges(certain: DataFrame) -> DataFrame:
 
     The range is Tukey's fences around the quartiles, which stray ids and junk dates hardly move.
     """
-    early_id = F.when(F.day("recorded_date") <= 12, F.col("transaction_id").cast("double"))
+    dated = certain.withColumn("sold_at", normalize_date("transaction_date"))
+    early_id = F.when(F.day("sold_at") <= 12, F.col("transaction_id").cast("double"))
     sales = breakdown(
-        certain.withColumn("month", _month_number("recorded_date")),
+        dated.withColumn("month", _month_number("sold_at")),
         ["source", "month"],
         quartiles=F.percentile_approx(early_id, [0.25, 0.75], 1000),
         witnesses=F.count(early_id),
@@ -50,42 +53,48 @@ def _fits(ranges: str) -> Column:
     return F.coalesce(fits, F.lit(False))
 
 
-def with_swap_verdicts(raw: DataFrame) -> DataFrame:
-    """Add `recorded_date`, `repaired_date` and, where they differ, the `evidence` for the swap."""
+def _swapped_reading() -> Column:
+    """What a datetime cell would say with day and month exchanged; null for a cell that cannot be swapped."""
     cell = F.col("transaction_date")
-    is_datetime = F.isnull(cell["num"]) & F.isnull(cell["text"])
-    dated = missing_as_null(raw).withColumns({
-        "recorded_date": normalize_date(cell),
-        "_swapped_date": F.when(is_datetime, swap_day_and_month(cell["ts"])),
-    })
-    in_doubt = F.coalesce(is_datetime & is_swappable(cell["ts"]), F.lit(False))
+    return F.when(F.isnull(cell["num"]) & F.isnull(cell["text"]), swap_day_and_month(cell["ts"]))
+
+
+def _with_evidence(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add the `evidence` that a row's cell is swapped, judged by the certain dates of `raw`; null if there is none."""
     # One row per month of the calendar.
-    months = F.broadcast(materialize(_id_ranges(dated.where(~in_doubt))))
-    judged = dated
-    for reading, moment in {"_recorded": "transaction_date.ts", "_swapped": "_swapped_date"}.items():
+    months = F.broadcast(materialize(_id_ranges(raw.where(F.isnull(_swapped_reading())))))
+    judged = rows
+    for reading, moment in {"_recorded": F.col("transaction_date.ts"), "_swapped": _swapped_reading()}.items():
         keyed = judged.withColumn("_month", _month_number(moment))
         judged = keyed.join(months.toDF("_month", reading), "_month", "left").drop("_month")
 
     no_trade = F.isnull("_recorded")
-    own_ids_known = F.exists("_recorded", lambda ids: ids["source"] == F.col("source"))
-    evidence = F.when(_fits("_swapped") & ~_fits("_recorded") & (no_trade | own_ids_known), "id_sequence").when(
-        F.isnull("transaction_id") & no_trade & F.isnotnull("_swapped"), "month_without_trade"
-    )
-    repaired = F.when(F.isnotnull("evidence"), F.col("_swapped_date")).otherwise(F.col("recorded_date"))
-    return judged.withColumn("evidence", evidence).select(
-        *raw.columns, "recorded_date", repaired.alias("repaired_date"), "evidence"
-    )
+    own_ids_known = F.array_contains("_recorded.source", F.col("source"))
+    evidence = F.when(_fits("_swapped") & ~_fits("_recorded") & (no_trade | own_ids_known), "id_sequence")
+    evidence = evidence.when(F.isnull("transaction_id") & no_trade & F.isnotnull("_swapped"), "month_without_trade")
+    return judged.select(*rows.columns, evidence.alias("evidence"))
 
 
 def swapped_dates(raw: DataFrame) -> DataFrame:
     """The raw rows that `repair_swapped_dates` changes, with both dates and the evidence."""
-    return with_swap_verdicts(raw).where(F.isnotnull("evidence")).select(
-        "source", "transaction_id", "customer_id", "product_id", "recorded_date", "repaired_date", "evidence"
-    )
+    raw = missing_as_null(raw)
+    swapped = _with_evidence(raw.where(F.isnotnull(_swapped_reading())), raw).where(F.isnotnull("evidence"))
+    dates = named({"recorded_date": "transaction_date.ts", "repaired_date": _swapped_reading()})
+    return swapped.select("source", "transaction_id", "customer_id", "product_id", *dates, "evidence")
 
 
 def repair_swapped_dates(raw: DataFrame) -> DataFrame:
     """All raw rows with their swapped cells corrected, ready for cleaning."""
-    cell = F.col("transaction_date")
-    corrected = F.when(F.isnotnull("evidence"), cell.withField("ts", F.col("repaired_date"))).otherwise(cell)
-    return with_swap_verdicts(raw).withColumn("transaction_date", corrected).select(*raw.columns)
+    raw, cell = missing_as_null(raw), F.col("transaction_date")
+    corrected = F.when(F.isnotnull("evidence"), cell.withField("ts", _swapped_reading())).otherwise(cell)
+    return _with_evidence(raw, raw).withColumn("transaction_date", corrected).drop("evidence")
+
+
+def monthly_effect(recorded: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Each month's rows and revenue in the fact rows as recorded, beside those after the repair."""
+    sides = [
+        breakdown(fact, ["year", "month"], **{f"{name}_rows": F.count("*"), f"{name}_revenue": total("revenue")})
+        for name, fact in {"recorded": recorded, "repaired": repaired}.items()
+    ]
+    both = stack(sides)
+    return sort_by_period(both.groupBy("year", "month").agg(*(total(name).alias(name) for name in both.columns[2:])))

@@ -25,8 +25,7 @@ from tillbook.streaming.runner import run_stream, split_by_time
 
 def _ledger_with_first_load(spark: SparkSession, folder: str, output: str | None) -> SalesLedger:
     ledger = SalesLedger(spark, output_folder(spark, output))
-    if ledger.is_empty():
-        ledger.merge(*raw_rows_and_products(spark, folder))
+    ledger.merge_first_load(*raw_rows_and_products(spark, folder))
     return ledger
 
 

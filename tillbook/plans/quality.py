@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import audits, cleaning, profiling
+from tillbook.operators import audits, cleaning, date_repair, profiling
 from tillbook.operators.shaping import stack
 from tillbook.plans.base import fact_rows, job, raw_rows, raw_rows_and_products
 from tillbook.sources.tables import read_feeds
@@ -27,6 +27,18 @@ def quality_issues(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.quality_issues(raw_rows(spark, folder))
 
 
+@job
+def quantity_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's rows with a negative or zero quantity. This reads one column, so it suits frequent checks."""
+    return profiling.quantity_violations(raw_rows(spark, folder), by=["source"])
+
+
+@job
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's sales whose date or price is still missing after repair."""
+    return profiling.null_counts(fact_rows(spark, folder, "source", "transaction_date", "price"), by=["source"])
+
+
 @job
 def payment_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's raw rows by payment status, most frequent first."""
@@ -69,6 +81,22 @@ def catalog_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.catalog_audit(cleaning.sales_fact(raw, products, ["product_id", "product_name", "price"]), products)
 
 
+@job
+def price_outliers(spark: SparkSession, folder: str, factor: int = 5) -> DataFrame:
+    """The sales whose own price looks mistyped, with what that does to revenue."""
+    raw, products = raw_rows_and_products(spark, folder)
+    unfilled = cleaning.clean_transactions(raw, keep=cleaning.raw_inputs(["source", "transaction_id", "revenue"]))
+    return audits.price_outliers(unfilled, products, factor)
+
+
+@job
+def category_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """How much revenue the category report credits to another category than the product sheet would."""
+    raw, products = raw_rows_and_products(spark, folder)
+    fact = cleaning.sales_fact(raw, products, ["product_id", "category", "revenue"])
+    return audits.category_mismatches(fact, products)
+
+
 @job
 def reconcile_report_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue that each breakdown leaves out for lack of its key, which ties it to the headline total."""
@@ -88,3 +116,12 @@ def contact_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
 def suspect_months(spark: SparkSession, folder: str) -> DataFrame:
     """The months of the revenue series, flagged where they look like the product of swapped or junk dates."""
     return audits.suspect_months(fact_rows(spark, folder, "transaction_date", "revenue"))
+
+
+@job
+def date_repair_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly trend as recorded, beside the trend once swapped dates are corrected."""
+    raw, products = raw_rows_and_products(spark, folder)
+    versions = (raw, date_repair.repair_swapped_dates(raw))
+    facts = [cleaning.sales_fact(rows, products, ["year", "month", "revenue"]) for rows in versions]
+    return date_repair.monthly_effect(*facts)

@@ -1,13 +1,6 @@
--- with: union_feeds
-SELECT source, raw_category, coalesce(standard, raw_category) AS category, standard IS NOT NULL AS is_mapped, row_count
-FROM (
-    SELECT source, category AS raw_category, count(*) AS row_count,
-           CASE
-               WHEN category IN ('ELEC', 'electronics', 'Electronics') THEN 'Electronics'
-               WHEN category IN ('CLOTH', 'clothing', 'Clothing') THEN 'Clothing'
-               WHEN category IN ('FURN', 'furniture', 'Furniture') THEN 'Furniture'
-               WHEN category IN ('HOME', 'home appliances', 'Home Appliances', 'HOME APPLIANCES') THEN 'Home Appliances'
-           END AS standard
-    FROM union_feeds
-    GROUP BY source, category
-)
+-- with: union_feeds, category_spellings
+SELECT source, r.category AS raw_category, coalesce(standard, r.category) AS category,
+       standard IS NOT NULL AS is_mapped, count(*) AS row_count
+FROM union_feeds r
+LEFT JOIN category_spellings ON spelling = r.category
+GROUP BY ALL

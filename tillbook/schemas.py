@@ -1,6 +1,6 @@
 """Declared layouts of the input and stored tables, and the check that an input meets them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -25,7 +25,7 @@ def layout(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
-def columns_of(schema: T.StructType, without: Iterable[str] = ()) -> dict[str, T.DataType]:
+def columns_of(schema: T.StructType, without: Collection[str] = ()) -> dict[str, T.DataType]:
     """The columns of a schema, in the form that `layout` takes."""
     return {field.name: field.dataType for field in schema if field.name not in without}
 
@@ -98,13 +98,13 @@ def _is_usable(found: T.DataType, wanted: T.DataType) -> bool:
     return wanted == DOUBLE and isinstance(found, T.NumericType)
 
 
-def check_schema(rows: DataFrame, schema: T.StructType, table: str, allow_missing: bool = False) -> None:
+def check_schema(rows: DataFrame, schema: T.StructType, table: str, optional: Collection[str] = ()) -> None:
     """Raise `SchemaError`, naming every column of `schema` that `rows` lacks or cannot supply."""
     found = columns_of(rows.schema)
     problems = []
     for name, wanted in columns_of(schema).items():
         if name not in found:
-            if not allow_missing:
+            if name not in optional:
                 problems.append(f"{name} is missing")
         elif not _is_usable(found[name], wanted):
             problems.append(f"{name} is {found[name].simpleString()}, expected {wanted.simpleString()}")

@@ -1,5 +1,6 @@
 """Reading a landing folder, which holds each table as `<name>.parquet`: one file or a folder of files."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ LAYOUTS = {
     "feed_arrivals": schemas.ARRIVALS,
     "workbooks": schemas.WORKBOOKS,
 }
+OPTIONAL_COLUMNS = {schemas.PRODUCT_SHEET_NAME: ("product_name", "category")}
 
 # A file stream forgets, and then ignores, files older than this. Late deliveries must never be ignored.
 NO_AGE_LIMIT = "36500d"
@@ -27,9 +29,9 @@ def table_path(folder: str, name: str) -> str:
     return join_path(folder, f"{name}.parquet")
 
 
-def conform(rows: DataFrame, schema: T.StructType, name: str, allow_missing: bool = False) -> DataFrame:
-    """Check `rows` against a declared schema, and return the declared columns in the declared types."""
-    schemas.check_schema(rows, schema, name, allow_missing)
+def conform(rows: DataFrame, schema: T.StructType, name: str, optional: Collection[str] = ()) -> DataFrame:
+    """Check `rows` against a schema, and return its columns in its types. An absent `optional` column is null."""
+    schemas.check_schema(rows, schema, name, optional)
     found = schemas.columns_of(rows.schema)
     columns = []
     for column, wanted in schemas.columns_of(schema).items():
@@ -51,7 +53,8 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str, allow_missing: bool = False) -> DataFrame:
     """A table in its declared layout. Missing columns and unusable types raise before any row is read."""
-    return conform(read_landed(spark, folder, name), LAYOUTS[name], name, allow_missing)
+    optional = LAYOUTS[name].names if allow_missing else OPTIONAL_COLUMNS.get(name, ())
+    return conform(read_landed(spark, folder, name), LAYOUTS[name], name, optional)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str, allow_missing: bool = False) -> dict[str, DataFrame]:

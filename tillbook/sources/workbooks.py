@@ -5,7 +5,7 @@ A workbook cannot be split, so it is unpacked by one task; the scale comes from
 and is worth storing when more than one of them is needed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook import schemas
 from tillbook.functions.cells import read_cell
+from tillbook.functions.columns import count_true
 from tillbook.operators.joins import lookup
 from tillbook.sources import xlsx
 from tillbook.sources.tables import read_table, table_path
@@ -57,28 +58,28 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_xlsx_folder(spark, folder)
 
 
-def _status() -> Column:
-    def lacks(wanted: Sequence[str], found: str) -> Column:
-        return F.expr(f"size(array_except(array{tuple(wanted)}, {found})) > 0")
+def _status(required: Mapping[str, Sequence[str]]) -> Column:
+    def lacks(wanted: Iterable[str], found: Column) -> Column:
+        return F.array_size(F.array_except(F.lit(list(wanted)), found)) > 0
 
-    headers = [lacks(columns, f"sheets['{sheet}'].header") for sheet, columns in REQUIRED_COLUMNS.items()]
+    headers = [lacks(columns, F.col("sheets")[sheet]["header"]) for sheet, columns in required.items()]
     return (
         F.when(F.isnotnull("error"), "unreadable")
-        .when(lacks(list(REQUIRED_COLUMNS), "map_keys(sheets)"), "missing_sheet")
-        .when(F.greatest(*headers), "missing_column")
+        .when(lacks(required, F.map_keys("sheets")), "missing_sheet")
+        .when(count_true(headers) > 0, "missing_column")
         .otherwise(OK)
     )
 
 
-def unpack(uploads: DataFrame) -> DataFrame:
-    """The cells of the required sheets, in parts of a bounded size that each carry their workbook's `status`."""
+def unpack(uploads: DataFrame, required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
+    """The cells of the `required` sheets, in parts of a bounded size that each carry their workbook's `status`."""
     uploads = uploads.select("workbook_id", "file_name", "content")
     # Unpacking costs far more than moving the compressed bytes, so a few input files must not limit it.
     cores = uploads.sparkSession.sparkContext.defaultParallelism
     if len(uploads.inputFiles()) < cores:
         uploads = uploads.repartition(cores, "workbook_id")
-    unpacker = partial(xlsx.unpack_workbooks, sheets=list(REQUIRED_COLUMNS))
-    return uploads.mapInArrow(unpacker, from_arrow_schema(xlsx.PARTS)).withColumn("status", _status())
+    unpacker = partial(xlsx.unpack_workbooks, sheets=list(required))
+    return uploads.mapInArrow(unpacker, from_arrow_schema(xlsx.PARTS)).withColumn("status", _status(required))
 
 
 def validate(parts: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def read_sheets(parts: DataFrame, sheets: Sequence[str], schema: T.StructType) -
 
     columns = [f"{field.dataType.typeName()}[{groups[field.dataType].index(field.name)}]" for field in schema]
     return (
-        parts.where((F.col("status") == OK) & F.col("sheet").isin(*sheets))
+        parts.where(F.when(F.col("status") == OK, F.col("sheet")).isin(*sheets))
         .withColumns({kind.typeName(): places(names) for kind, names in groups.items()})
         .selectExpr("* EXCEPT (rows)", "inline(rows)")
         .withColumns({kind.typeName(): values(kind) for kind in groups})
@@ -123,6 +124,13 @@ def read_sheets(parts: DataFrame, sheets: Sequence[str], schema: T.StructType) -
     )
 
 
+def read_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Any named sheets of a folder's workbooks as typed rows. A workbook that cannot supply them fails the job."""
+    parts = unpack(read_uploads(spark, folder), dict.fromkeys(sheets, schema.names))
+    failure = F.raise_error(F.concat_ws(": ", "file_name", "status", "error"))
+    return read_sheets(parts.withColumn("status", F.when(F.col("status") == OK, OK).otherwise(failure)), sheets, schema)
+
+
 def transactions(parts: DataFrame) -> DataFrame:
     """The raw feed rows of the ok workbooks, with the workbook, the `source` sheet and the row that each came from."""
     return read_sheets(parts, schemas.FEED_NAMES, schemas.FEED).withColumnRenamed("sheet", "source")

@@ -35,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, hadoop_path = _locate(spark, pattern)

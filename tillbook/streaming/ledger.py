@@ -16,7 +16,7 @@ from tillbook.operators.shaping import breakdown
 from tillbook.schemas import DOUBLE, FACT, FEED, INT, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, columns_of, layout
 from tillbook.sinks.exports import FACT_PARTITIONS
 from tillbook.sinks.tables import BatchTable, KeyedTable
-from tillbook.storage import join_path
+from tillbook.storage import create_marker, exists, join_path
 
 LEDGER = layout(**columns_of(FACT), **dict.fromkeys(DIGEST, LONG))
 
@@ -83,9 +83,12 @@ class SalesLedger:
         """The fact rows."""
         return self.table.read().drop(*DIGEST)
 
-    def is_empty(self) -> bool:
-        """Whether nothing has been merged yet."""
-        return not self.table.batches()
+    def merge_first_load(self, raw: DataFrame, products: DataFrame) -> None:
+        """Merge the history that precedes all deliveries. Once that is done, later runs skip it."""
+        marker = join_path(self.table.path, "_FIRST_LOAD")
+        if not exists(self.spark, marker):
+            self.merge(raw, products)
+            create_marker(self.spark, marker)
 
     def merge(self, raw: DataFrame, products: DataFrame) -> None:
         """Clean raw rows, tagged with their `source`, and append those that the ledger has not seen."""
