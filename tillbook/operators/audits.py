@@ -89,19 +89,25 @@ def double_counted_sales(fact: DataFrame) -> DataFrame:
 
 
 def catalog_audit(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's entries in the sheet beside its sales, showing gaps and disagreements on either side."""
-    prices = list_prices(products)
+    """Each product's entries in the sheet beside its sales, showing gaps and disagreements on either side.
+
+    The sales are reduced to each product's distinct names and prices first, which keeps the join even.
+    """
     entry_counts = {"catalog_rows": F.count("*"), "catalog_prices": F.count_distinct("price")}
-    sale_counts = {
-        "sale_rows": F.count("*"),
-        "sale_names": F.count_distinct("product_name"),
-        "unpriced_rows": F.count_if(F.isnull("price")),
-        "off_list_rows": F.count_if(F.col("price") != F.col("list_price")),
-    }
-    listed = breakdown(missing_as_null(products), ["product_id"], **entry_counts).join(prices, "product_id")
-    sold = breakdown(lookup(fact, prices, ["product_id"]), ["product_id"], **sale_counts)
-    audit = listed.join(sold, "product_id", "full").fillna(0, [*entry_counts, *sale_counts])
-    return audit.select("product_id", *entry_counts, "list_price", *sale_counts)
+    entries = breakdown(missing_as_null(products), ["product_id"], **entry_counts)
+    listed = entries.join(list_prices(products), "product_id")
+    variants = fact.where(F.isnotnull("product_id")).groupBy("product_id", "product_name", "price").count()
+    return (
+        listed.join(variants, "product_id", "full")
+        .groupBy(*listed.columns)
+        .agg(
+            total("count").alias("sale_rows"),
+            F.count_distinct("product_name").alias("sale_names"),
+            total(F.when(F.isnull("price"), F.col("count"))).alias("unpriced_rows"),
+            total(F.when(F.col("price") != F.col("list_price"), F.col("count"))).alias("off_list_rows"),
+        )
+        .fillna(0, list(entry_counts))
+    )
 
 
 def price_outliers(sales: DataFrame, products: DataFrame, factor: int = 5) -> DataFrame:

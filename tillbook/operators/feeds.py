@@ -12,6 +12,8 @@ from tillbook.schemas import DATE_CELL
 
 DIGEST = ("digest_high", "digest_low")
 
+_MASK_BITS = 32
+
 
 def tag_source(rows: DataFrame, name: str) -> DataFrame:
     """Add the lineage column `source`."""
@@ -51,8 +53,10 @@ def row_digest(schema: T.StructType, columns: Iterable[str]) -> dict[str, Column
     Among a trillion rows, the chance that two different ones share a digest is about 1 in 10^15.
     """
     values = [value for name in sorted(columns) for value in _plain_values(quoted(name), schema[name].dataType)]
-    # The hash skips nulls, so it is also told where they are.
-    inputs = ", ".join(f"{value}, {value} IS NULL" for value in values)
+    # The hash skips nulls, so it is also told where they are, by one bit each.
+    bits = [f"if({value} IS NULL, {1 << place % _MASK_BITS}L, 0L)" for place, value in enumerate(values)]
+    masks = [" | ".join(bits[start : start + _MASK_BITS]) for start in range(0, len(bits), _MASK_BITS)]
+    inputs = ", ".join(masks + values)
     return {name: F.expr(f"xxhash64({seed}, {inputs})") for seed, name in enumerate(DIGEST)}
 
 

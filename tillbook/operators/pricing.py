@@ -92,7 +92,8 @@ def prices_as_of(arrivals: DataFrame, products: DataFrame, updates: DataFrame) -
 def restate_filled_prices(sales: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
     """Per product whose list price changed, the revenue of its filled sales at the old and the new price.
 
-    `sales` are cleaned rows whose missing prices have not been filled yet.
+    `sales` are cleaned rows whose missing prices have not been filled yet. They are reduced to their
+    distinct terms before the join, so a best seller brings no more rows to it than any other product.
     """
     new = current_products(updates.select("product_id", *UPDATE_ORDER, "price"), UPDATE_ORDER)
     changed = (
@@ -106,7 +107,7 @@ def restate_filled_prices(sales: DataFrame, products: DataFrame, updates: DataFr
         return total(net_revenue(price, "quantity", "discount") * F.col("count"))
 
     return (
-        lookup(terms, changed, ["product_id"], "inner", no_larger_than=new)
+        terms.join(changed, "product_id")
         .groupBy("product_id", "old_price", "new_price")
         .agg(
             F.sum("count").alias("row_count"),
