@@ -18,7 +18,8 @@ DATASETS = {
     *(f"audit/{name}" for name in ("feed_profiles", "cleaning_funnel", "manifest", "run_summary")),
     *(f"exports/kpi_{name}" for name in ("revenue_by_category", "revenue_by_city", "top_products", "mom_growth")),
     *(f"published/processed/kpi_{name}" for name in ("revenue_by_category", "top_products")),
-    *(f"{zone}/{name}" for zone in ("exports", "published/processed") for name in ("cleaned_retail_data", "rfm_segments")),
+    *(f"{zone}/cleaned_retail_data" for zone in ("exports", "published/processed")),
+    *(f"{zone}/rfm_segments" for zone in ("exports", "published/processed")),
 }
 
 
@@ -37,7 +38,7 @@ def csv_records(folder: Path) -> list[dict]:
 
 def contents(root: Path) -> dict[str, list[str]]:
     def read(folder: Path) -> list[dict]:
-        return csv_records(folder) if any(folder.glob("*.csv")) else pq.read_table(folder, partitioning=None).to_pylist()
+        return csv_records(folder) if any(folder.glob("*.csv")) else pq.read_table(folder).to_pylist()
 
     return {name: sorted(map(repr, read(root / name))) for name in complete_datasets(root)}
 
@@ -51,7 +52,7 @@ def test_the_fact_export_is_standard_csv(spark, tmp_path):
     assert list(large) == FACT.names
     assert [row["customer_name"] for row in named] == names
     assert [row["transaction_date"] for row in named[:2]] == ["2024-03-09 17:05:00", "2024-03-09 17:05:00.0005"]
-    assert (large["revenue"], large["payment_method"], large["city"], large["year"]) == ("674462500.00", " card ", "", "")
+    assert large.items() >= {"revenue": "674462500.00", "payment_method": " card ", "city": "", "year": ""}.items()
 
 
 def test_reports_keep_their_order_across_files(spark, small_sample, tmp_path, as_if_large):
@@ -98,7 +99,8 @@ def test_workbooks_are_processed_as_one_load(spark, tmp_path):
 
     assert batch.run_workbook_batch(spark, folder, str(root)).first()[:5] == (3, 1, 4, 2, 107.0)
     assert complete_datasets(root) == DATASETS | {"audit/rejected_workbooks", "published/raw/workbooks"}
-    assert pq.read_table(root / "published/raw/workbooks").sort_by("workbook_id").to_pylist() == uploads(early, early, late)
+    published = pq.read_table(root / "published/raw/workbooks").sort_by("workbook_id")
+    assert published.to_pylist() == uploads(early, early, late)
 
 
 def test_publishing_twice_gives_the_same_counts_and_raw_data_is_optional(spark, tmp_path):
@@ -106,7 +108,8 @@ def test_publishing_twice_gives_the_same_counts_and_raw_data_is_optional(spark,
     for _ in range(2):
         listed = batch.publish_datasets(spark, folder, base.as_uri(), publish_raw=False, file_format="csv").collect()
         counts = {"cleaned_retail_data": 2, "rfm_segments": 1, "kpi_revenue_by_category": 1, "kpi_top_products": 1}
-        assert set(listed) == {("processed", name, n, f"{base.as_uri()}/processed/{name}") for name, n in counts.items()}
+        assert {row.dataset: row.row_count for row in listed} == counts
+        assert all(row.path == f"{base.as_uri()}/processed/{row.dataset}" for row in listed)
     assert not (base / "raw").exists()
 
 
@@ -121,9 +124,11 @@ def test_the_command_line_stops_on_a_missing_input(spark, tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
-def test_the_command_line_passes_options_and_saves_results(spark, tmp_path):
+def test_the_command_line_passes_options_and_saves_results_to_new_folders_only(spark, tmp_path):
     folder = landing(tmp_path / "in", [sale(n, product_name=f"item {n}", price=float(n)) for n in range(5)])
-    assert cli.main(["top_products", "--input", folder, "--k", "2", "--save-to", str(tmp_path), "--save-as", "csv"]) == 0
+    command = ["top_products", "--input", folder, "--save-to", str(tmp_path), "--save-as", "csv"]
+    assert cli.main([*command, "--k", "2"]) == 0
+    assert cli.main([*command, "--k", "1"]) == 1
     assert [row["product_name"] for row in csv_records(tmp_path / "top_products")] == ["Item 4", "Item 3"]
     parsed = cli.build_parser().parse_args(["segment_migration", "--input", folder, "--cutoffs", "2025-01-01"])
     assert parsed.cutoffs == [date(2025, 1, 1)]

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from tests.builders import RAW, frame, landing, sale
 from tillbook.operators import date_repair
+from tillbook.plans.preparation import build_sales_fact
 from tillbook.plans.quality import date_repair_effect
 
 START = datetime(2023, 4, 1, 9, 30)
@@ -53,7 +54,9 @@ def test_the_repair_empties_the_months_before_trade_began(spark, small_sample):
 
 def test_the_monthly_effect_moves_revenue_to_the_true_month(spark, tmp_path):
     ids = list(range(1500))
-    months = date_repair_effect(spark, landing(tmp_path, trade(ids, swap_share=0.4)[0])).collect()
+    folder = landing(tmp_path, trade(ids, swap_share=0.4)[0])
+    months = date_repair_effect(spark, folder).collect()
     true_rows = Counter((START + timedelta(hours=3 * place)).month for place in ids)
     assert {row.month: row.repaired_revenue / 100 for row in months if row.repaired_rows} == true_rows
     assert len(months) == 12 and sum(row.recorded_rows for row in months) == len(ids)
+    assert dict(build_sales_fact(spark, folder, repair_dates=True).groupBy("month").count().collect()) == true_rows

@@ -30,7 +30,8 @@ def stop_during_write(monkeypatch, table_name: str) -> None:
         append(table, batch, rows)
         if table_name in Path(table.path).parts:
             monkeypatch.undo()
-            Path(table.path, f"batch={batch}", "_SUCCESS").unlink()
+            [marker] = Path(table.path, f"batch={batch}").rglob("_SUCCESS")
+            marker.unlink()
             raise OSError("stopped for the test")
 
     monkeypatch.setattr(BatchTable, "append", interrupted)
@@ -125,8 +126,11 @@ def test_an_older_update_never_overwrites_a_newer_one(spark, tmp_path):
 
 
 def test_a_keyed_table_takes_each_version_once_and_keeps_its_past(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
     schema = schemas.layout(key=schemas.LONG, amount=schemas.LONG)
-    table = KeyedTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.expr("sum(amount) amount")), 2)
+    table = KeyedTable(spark, str(tmp_path), schema, add_up, snapshot_every=2)
     assert (table.version(), table.read().collect()) == (-1, [])
     for version in (0, 1, 1, 2, 0, 3):
         table.upsert(version, frame(spark, [(0, 1), (version + 1, 10)], schema))

@@ -69,7 +69,8 @@ def test_the_forecast_beats_the_mean_of_recent_weekdays(spark, large_sample):
     recent = [DECEMBER.date() - timedelta(days=back) for back in range(1, 57)]
 
     def baseline(row) -> float:
-        return np.mean([daily.get((row.category, day), 0) for day in recent if day.weekday() == row.sale_date.weekday()])
+        same_weekdays = [day for day in recent if day.weekday() == row.sale_date.weekday()]
+        return np.mean([daily.get((row.category, day), 0) for day in same_weekdays])
 
     assert len({row[:2] for row in found}) == 112
     assert [row.actual for row in found] == [daily.get(row[:2], 0) for row in found]

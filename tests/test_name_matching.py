@@ -1,6 +1,7 @@
 """The search for close names against a comparison of all pairs. The misspellings are made up."""
 
 import random
+from itertools import count, permutations, product
 
 import pytest
 
@@ -26,21 +27,36 @@ def misspelt(rng: random.Random, name: str) -> str:
     return name
 
 
-def matches(spark, wanted, known, **options) -> dict:
-    found = closest_names(*(frame(spark, zip(names), "name string") for names in (wanted, known)), **options)
-    return {row.name: (row.distance, row.match) for row in found.collect()}
+def matches(spark, wanted, known) -> dict:
+    names = [(name, name in known) for name in {*wanted, *known}]
+    found = closest_names(frame(spark, names, "name string, listed boolean")).collect()
+    assert {row.name for row in found} == set(wanted)
+    return {row.name: (row.distance, row.match) for row in found if row.match is not None}
 
 
-@pytest.mark.parametrize(("stem", "crowd"), [("", 1000), ("Garden Chair Model ", 3)])
-def test_the_closest_name_is_always_found(spark, stem, crowd):
-    rng = random.Random(crowd)
-    known = {stem + "".join(rng.choices(LETTERS, k=rng.randrange(5 if stem else 16))) for _ in range(120)}
-    wanted = {misspelt(rng, name) for name in sorted(known) for _ in range(3)}
+@pytest.mark.parametrize(("pattern", "longest"), [("{}", 16), ("Garden Chair Model {}", 5), ("aab{}baa", 7)])
+def test_the_closest_name_is_always_found(spark, pattern, longest):
+    rng = random.Random(longest)
+    known = {pattern.format("".join(rng.choices(LETTERS, k=rng.randrange(longest)))) for _ in range(120)}
+    wanted = {misspelt(rng, name) for name in sorted(known) for _ in range(3)} - known
     best = {name: min((edit_distance(name, other), other) for other in known) for name in wanted}
-    assert matches(spark, wanted, known, crowd=crowd) == {name: hit for name, hit in best.items() if hit[0] <= 2}
+    assert matches(spark, wanted, known) == {name: hit for name, hit in best.items() if hit[0] <= 2}
+
+
+def test_every_pair_of_short_words_is_judged_right_with_no_other_name_to_supply_forks(spark):
+    words = ["".join(letters) for size in range(6) for letters in product("ab", repeat=size)]
+    tags = (chr(0x4E00 + number) * 3 for number in count())
+    pairs = [(f"{tag}{one}{tag}", f"{tag}{other}{tag}") for (one, other), tag in zip(permutations(words, 2), tags)]
+    expected = {one: (distance, other) for one, other in pairs if (distance := edit_distance(one, other)) <= 2}
+    assert matches(spark, *map(set, zip(*pairs))) == expected
 
 
 def test_long_names_are_compared_to_their_end(spark):
     name = "".join(random.Random(1).choices(LETTERS, k=2500))
     close, far = f"x{name[:-1]}y", f"{name[:-3]}xyz"
     assert matches(spark, [close, far], [name]) == {close: (2, name)}
+
+
+def test_names_that_share_long_boilerplate_need_no_more_work(spark):
+    known = {f"{'Solid oak, oiled by hand. ' * 8}No. {7 * number:06}" for number in range(5000)}
+    assert matches(spark, {f"{name}!" for name in known}, known) == {f"{name}!": (1, name) for name in known}

@@ -18,6 +18,7 @@ from tillbook.plans.batch import RejectedWorkbooks
 from tillbook.schemas import SchemaError
 from tillbook.session import build_session
 from tillbook.sinks.publishing import WRITERS
+from tillbook.storage import exists, join_path
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -52,21 +53,24 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, required=True, help="where the job stores its datasets")
             else:
                 command.add_argument(flag, default=default, help="default: %(default)s", **_how_to_parse(default))
-        command.add_argument("--save-to", help="write the result to SAVE_TO/JOB instead of printing its first rows")
+        command.add_argument("--save-to", help="write the result to the new folder SAVE_TO/JOB instead of printing it")
         command.add_argument("--save-as", choices=list(WRITERS), default="parquet", help="default: %(default)s")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. An unusable input gives a message and the exit status 1."""
+    """Run one job. An unusable input or location gives a message and the exit status 1."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
+    spark = build_session(f"tillbook {arguments.job}")
     try:
-        result = job(build_session(f"tillbook {arguments.job}"), arguments.input, **options)
-    except (AnalysisException, SchemaError, RejectedWorkbooks) as error:
+        if arguments.save_to and exists(spark, join_path(arguments.save_to, arguments.job)):
+            raise FileExistsError(f"{join_path(arguments.save_to, arguments.job)} exists already")
+        result = job(spark, arguments.input, **options)
+    except (AnalysisException, FileExistsError, FileNotFoundError, RejectedWorkbooks, SchemaError) as error:
         print(f"tillbook: {arguments.job} stopped: {error}", file=sys.stderr)
         return 1
     if arguments.save_to:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import midnight
 from tillbook.operators.joins import lookup, with_summary
 from tillbook.operators.ordering import largest_first, number_rows, top_rows
-from tillbook.operators.shaping import breakdown, repeat_rows, shuffle_width, stack
+from tillbook.operators.shaping import breakdown, repeat_rows, spread, stack
 from tillbook.storage import materialize
 
 # Two products are related for a customer if their first purchases are at most this many places apart.
@@ -62,7 +62,7 @@ def recommend(sales: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
     products = materialize(with_summary(ranked, "purchases", F.count("*"), over=owned))
     rules = materialize(association_rules(owned, lengths, products))
 
-    mine = owned.select("customer_id", "product_id").repartition(shuffle_width(owned), "customer_id", "product_id")
+    mine = spread(owned.drop("first_bought"), "customer_id", "product_id")
     suggested = lookup(mine, rules, ["product_id"], "inner").selectExpr("customer_id", "offer AS product_id", "weight")
     ranks = repeat_rows(lengths.withColumn("needed", F.col("history") + k), "needed")
     popular = lookup(ranks, products.select("repeat", "product_id"), ["repeat"], "inner")

@@ -12,9 +12,10 @@ month and nothing changes. A cell without an id is corrected only if its month h
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ColumnOrName, named, record
+from tillbook.functions.columns import ColumnOrName, named, one_row_each, record
 from tillbook.functions.dates import normalize_date, swap_day_and_month
 from tillbook.functions.money import total
+from tillbook.operators.cleaning import sales_fact
 from tillbook.operators.feeds import missing_as_null
 from tillbook.operators.ordering import sort_by_period
 from tillbook.operators.shaping import breakdown, stack
@@ -90,11 +91,19 @@ def repair_swapped_dates(raw: DataFrame) -> DataFrame:
     return _with_evidence(raw, raw).withColumn("transaction_date", corrected).drop("evidence")
 
 
-def monthly_effect(recorded: DataFrame, repaired: DataFrame) -> DataFrame:
-    """Each month's rows and revenue in the fact rows as recorded, beside those after the repair."""
-    sides = [
-        breakdown(fact, ["year", "month"], **{f"{name}_rows": F.count("*"), f"{name}_revenue": total("revenue")})
-        for name, fact in {"recorded": recorded, "repaired": repaired}.items()
-    ]
-    both = stack(sides)
-    return sort_by_period(both.groupBy("year", "month").agg(*(total(name).alias(name) for name in both.columns[2:])))
+def monthly_effect(raw: DataFrame, products: DataFrame) -> DataFrame:
+    """Each month's fact rows and revenue under the dates as recorded, and under the repaired dates."""
+    raw = missing_as_null(raw)
+    fact = sales_fact(_with_evidence(raw, raw), products, ["year", "month", "transaction_date", "evidence", "revenue"])
+    true_month = F.when(F.isnotnull("evidence"), F.day("transaction_date")).otherwise(F.col("month"))
+    measures = {"rows": F.count("*"), "revenue": total("revenue")}
+    moves = breakdown(fact.withColumn("true_month", true_month), ["year", "month", "true_month"], **measures)
+
+    readings = {"recorded": "month", "repaired": "true_month"}
+    months = one_row_each(record(reading=F.lit(reading), month=month) for reading, month in readings.items())
+    totals = {
+        f"{reading}_{measure}": total(F.when(F.col("reading") == reading, F.col(measure)))
+        for reading in readings
+        for measure in measures
+    }
+    return sort_by_period(moves.select("year", months, *measures).groupBy("year", "month").agg(*named(totals)))

@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import all_present
 from tillbook.operators.ordering import SEQUENCE, SLICE, sorted_slices
 from tillbook.operators.shaping import shuffle_width, stack
+from tillbook.storage import estimated_bytes
 
 # No key outside the busiest thousand can hold more than a thousandth of the rows.
 BUSY_KEYS = 1000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind `table` put its size within `spark.sql.autoBroadcastJoinThreshold`.
-
-    The estimate is an upper bound for filters and aggregates of stored tables, but not for exploded rows.
-    """
+    """Whether `estimated_bytes` puts a table within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,100 +1,129 @@
-"""Finding the catalog name within two edits of a misspelt name, exactly and without comparing all pairs.
+"""Finding the catalog name within two edits of a misspelt name, exactly and without comparing names.
 
-A catalog name is cut into five segments. Two edits can spoil at most two of them, so a close name agrees
-with it on everything outside some two segments. Both sides are keyed by what is left when two segments
-are blanked out, and only names with a common key are compared. Where many catalog names share a key,
-they differ only in the blanked text, and the same search is applied to that text alone.
-"""
+Two names are within two edits if deleting letters from them leaves the same text with at most two gaps
+in all, where a gap that both have counts once, as a substitution. So names are joined on what is left
+of them. Catalog names that leave the same text with the same gaps are equally good matches, and only the
+first of them takes part, so no key is crowded.
 
-from itertools import combinations, product
+Not every letter needs to be tried. The first edit can be taken to lie where the two names part when read
+from the front, and the last where they part when read from the back. A name has few such forks however
+long it is, and however much boilerplate it shares with others.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import count_true, one_row_each, record
 from tillbook.functions.text import title_case
 from tillbook.operators.joins import lookup
-from tillbook.operators.shaping import breakdown, shuffle_width, stack
+from tillbook.operators.ordering import number_rows
+from tillbook.operators.shaping import breakdown, spread, stack
 from tillbook.storage import materialize
 
 MAX_DISTANCE = 2
-SEGMENTS = 5
 
-# Names are compared directly under a key that at most this many catalog names share.
-CROWD = 100
+# Stands for the letter after the end of a name, and for a deletion that is not made.
+NONE = -1
+
 
-_PLAN_FIELDS = ("from1", "to1", "from2", "to2", "grown1", "grown2")
+def _stems(names: DataFrame) -> DataFrame:
+    """Every start of every name, read from either end, with the `letter` that follows and its `place` in the name."""
+    ends = [record(forward=F.lit(True), text="name"), record(forward=F.lit(False), text=F.reverse("name"))]
+    return (
+        names.select("id", "listed", F.length("name").alias("size"), one_row_each(ends))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), "size")))
+        .selectExpr(
+            "id",
+            "listed",
+            "forward",
+            "xxhash64(forward, left(text, depth)) AS stem",
+            f"if(depth < size, ascii(substr(text, depth + 1, 1)), {NONE}) AS letter",
+            "if(forward, depth, size - 1 - depth) AS place",
+        )
+    )
 
 
-def _blanking_plans() -> list[tuple[int, ...]]:
-    """Each choice of two segments, as two spans of segments, with each way that edits can change their lengths."""
-    plans = []
-    for first, second in combinations(range(SEGMENTS), 2):
-        if second == first + 1:
-            plans += [(first, second + 1, second + 1, second + 1, grown, 0) for grown in range(-2, 3)]
-        else:
-            plans += [(first, first + 1, second, second + 1, *grown) for grown in product((-1, 0, 1), repeat=2)]
-    return plans
+def _with_forks(names: DataFrame) -> DataFrame:
+    """Add the places at which a name parts from some name of the other kind, as `front` and `back`."""
+    stems, listed, letter = _stems(spread(names, "id")), F.col("listed"), F.col("letter")
 
+    def letter_range(kind: Column) -> Column:
+        return F.when(F.bool_or(kind), F.array(F.min(F.when(kind, letter)), F.max(F.when(kind, letter))))
 
-def _keyed(names: DataFrame, edited: bool) -> DataFrame:
-    """One row per name and plan: `key` now also covers the text that stays, and `text` is what was blanked."""
-    plans = ", ".join(f"struct{plan}" for plan in _blanking_plans() if edited or plan[-2:] == (0, 0))
-    return (
-        names.selectExpr("*", "length(text) AS size")
-        .selectExpr("*", f"inline(array({plans})) AS ({', '.join(_PLAN_FIELDS)})")
-        .withColumn("size", F.expr("size - grown1 - grown2"))
-        .withColumns({
-            "start1": F.expr(f"int(from1 * size div {SEGMENTS})"),
-            "end1": F.expr(f"int(to1 * size div {SEGMENTS}) + grown1"),
-            "start2": F.expr(f"int(from2 * size div {SEGMENTS}) + grown1"),
-            "end2": F.expr(f"int(to2 * size div {SEGMENTS}) + grown1 + grown2"),
-        })
-        .where("size >= 0 AND start1 <= end1 AND start2 <= end2")
-        .selectExpr(
-            "name",
-            "xxhash64(key, size, from1, to2, left(text, start1), substr(text, end1 + 1, start2 - end1),"
-            " substr(text, end2 + 1)) AS key",
-            "substr(text, start1 + 1, end1 - start1) || substr(text, start2 + 1, end2 - start2) AS text",
+    letters = stems.groupBy("stem").agg(letter_range(listed).alias("known"), letter_range(~listed).alias("wanted"))
+    forks = materialize(letters.where(F.array_size(F.array_union("known", "wanted")) > 1))
+    others = F.when(listed, F.col("wanted")).otherwise(F.col("known"))
+    places = (
+        lookup(stems, forks, ["stem"], "inner")
+        .where((letter != NONE) & (others != F.array(letter, letter)))
+        .groupBy("id")
+        .agg(
+            F.expr("collect_list(place) FILTER (WHERE forward) AS front"),
+            F.expr("collect_list(place) FILTER (WHERE NOT forward) AS back"),
         )
     )
+    return names.join(places.hint("merge"), "id", "left")
 
 
-def _candidates(wanted: DataFrame, known: DataFrame, crowd: int) -> DataFrame:
-    """Pairs of `name` and `match` that include every pair whose texts are within two edits."""
-    wanted, known = _keyed(wanted.repartition(shuffle_width(wanted), "name"), True), _keyed(known, False)
-    divisible = F.max(F.length("text")) > MAX_DISTANCE
-    sizes = known.groupBy("key").agg(((F.count("*") > crowd) & divisible).alias("crowded"))
-    crowded = materialize(sizes.where("crowded").select("key"))
+def _remainders(names: DataFrame) -> DataFrame:
+    """A 128-bit `key` of what each choice of deletions leaves of a name, and the `low` and `high` gap in that text.
+
+    The letter after the first deletion is tried as well, for a name that is another with two letters put in.
+    """
+    rest = "left(name, first) || substr(name, first + 2, second - first - 1) || substr(name, second + 2)"
+    firsts = names.selectExpr("id", "name", "back", f"explode(array_append(nvl(front, array()), {NONE})) AS first")
+    return (
+        spread(firsts, "id", "first")
+        .withColumn("size", F.length("name"))
+        .withColumn("second", F.expr("explode(array_union(nvl(back, array()), array(first + 1, size)))"))
+        .where("first < second")
+        .selectExpr("id", "first", f"{rest} AS rest", f"if(second < size, second - int(first >= 0), {NONE}) AS gap")
+        .selectExpr(
+            "id",
+            "xxhash64(0, rest) AS key_high",
+            "xxhash64(1, rest) AS key_low",
+            "least(first, gap) AS low",
+            "greatest(first, gap) AS high",
+        )
+    )
 
-    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right.select("key", F.col("name").alias("match")).hint("merge"), "key").select("name", "match")
 
-    if crowded.isEmpty():
-        return pairs(wanted, known)
-    sparse = [lookup(side, crowded, ["key"], "left_anti") for side in (wanted, known)]
-    dense = [materialize(lookup(side, crowded, ["key"], "left_semi").distinct()) for side in (wanted, known)]
-    return pairs(*sparse) if dense[0].isEmpty() else stack([pairs(*sparse), _candidates(*dense, crowd)])
+def _gaps_in_all() -> Column:
+    wanted, known = [F.col("low"), F.col("high")], [F.col("known_low"), F.col("known_high")]
+    same_gaps = (wanted[0] == known[0]) & (wanted[1] == known[1])
+    shared = count_true((gap != NONE) & gap.isin(*known) for gap in wanted)
+    return count_true(gap != NONE for gap in wanted + known) - F.least(shared, F.when(~same_gaps, 1))
 
 
-def closest_names(wanted: DataFrame, known: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """For each wanted `name`, the known `name` at the least Levenshtein distance as `match`, if within two edits.
+def closest_names(names: DataFrame) -> DataFrame:
+    """The rows that are not `listed`, each with the listed name at the least Levenshtein `distance` as `match`.
 
-    Ties go to the first name in code point order. Whole names are compared, however long.
+    `names` has one row per `name`. Ties go to the first name in code point order. Beyond two edits, both are null.
     """
-    sides = [names.select("name", F.lit(0).alias("key"), F.col("name").alias("text")) for names in (wanted, known)]
-    distance = F.nullif(F.levenshtein("name", "match", MAX_DISTANCE), F.lit(-1))
-    measured = _candidates(*sides, crowd).distinct().withColumn("distance", distance).where(F.isnotnull("distance"))
-    return measured.groupBy("name").agg(F.min(F.struct("distance", "match")).alias("best")).select("name", "best.*")
+    numbered = number_rows(names, ["name"], "id")
+    forked = materialize(_with_forks(numbered))
+    known = (
+        _remainders(forked.where("listed"))
+        .groupBy("key_high", "key_low", F.col("low").alias("known_low"), F.col("high").alias("known_high"))
+        .agg(F.min("id").alias("match_id"))
+    )
+    best = (
+        _remainders(forked.where("NOT listed"))
+        # Spark does not know that these rows were multiplied, and would otherwise broadcast them.
+        .join(known.hint("merge"), ["key_high", "key_low"])
+        .withColumn("distance", _gaps_in_all())
+        .where(F.col("distance") <= MAX_DISTANCE)
+        .groupBy("id")
+        .agg(F.min(F.struct("distance", "match_id")).alias("best"))
+        .select("id", "best.*")
+    )
+    matches = lookup(best, numbered.selectExpr("id AS match_id", "name AS match"), ["match_id"])
+    return numbered.where("NOT listed").join(matches, "id", "left").select(*names.columns, "match", "distance")
 
 
 def match_product_names(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sold product name that the catalog lacks, with its rows and the closest catalog name, if any is close."""
     sold = sales.select(F.col("product_name").alias("name"), F.lit(False).alias("listed"))
     listed = products.select(title_case("product_name").alias("name"), F.lit(True).alias("listed"))
-    names = materialize(
-        breakdown(stack([sold, listed]), ["name"], row_count=F.count("*"), listed=F.bool_or("listed"))
-    )
-    unknown = names.where(~F.col("listed"))
-    return unknown.join(closest_names(unknown, names.where("listed")), "name", "left").select(
-        F.col("name").alias("product_name"), "row_count", F.col("match").alias("catalog_name"), "distance"
-    )
+    names = breakdown(stack([sold, listed]), ["name"], row_count=F.count("*"), listed=F.bool_or("listed"))
+    return closest_names(names).selectExpr("name AS product_name", "row_count", "match AS catalog_name", "distance")

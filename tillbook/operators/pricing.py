@@ -93,7 +93,7 @@ def restate_filled_prices(sales: DataFrame, products: DataFrame, updates: DataFr
     """Per product whose list price changed, the revenue of its filled sales at the old and the new price.
 
     `sales` are cleaned rows whose missing prices have not been filled yet. They are reduced to their
-    distinct terms before the join, so a best seller brings no more rows to it than any other product.
+    distinct terms before the join, so that a best seller is no hot key.
     """
     new = current_products(updates.select("product_id", *UPDATE_ORDER, "price"), UPDATE_ORDER)
     changed = (

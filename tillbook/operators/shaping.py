@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.functions.columns import all_present, named
+from tillbook.storage import estimated_bytes
+
+# How much of a large table Spark gives to one task by default.
+SCAN_TASK_BYTES = 128 * 2**20
 
 # The most rows that `repeat_rows` makes from one row in one place.
 REPEAT_CHUNK = 10_000
@@ -18,7 +22,16 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def breakdown(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small stored table out to all cores by `keys`, ahead of a step that does much work per row.
+
+    A large table fills the cores as it is, and is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * SCAN_TASK_BYTES else rows
+
+
+def breakdown(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
     """Aggregate by `keys`, leaving out rows in which a key is null.
 
     The null test is an aggregate on purpose. As a plain filter it would be pushed down to the scan
@@ -28,7 +41,7 @@ def breakdown(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataF
     return grouped.where("_keyed").drop("_keyed")
 
 
-def breakdowns(rows: DataFrame, groupings: Mapping[str, Sequence[str]], **measures: Column) -> DataFrame:
+def breakdowns(rows: DataFrame, groupings: Mapping[str, Sequence[str]], /, **measures: Column) -> DataFrame:
     """Aggregate by several named groupings in one pass.
 
     `grouping` names the one that a row belongs to, and `keyed` is false for a group in which one of

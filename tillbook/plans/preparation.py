@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import cleaning, date_repair, feeds, pricing, profiling, rejections
-from tillbook.plans.base import fact_rows, job, output_folder, raw_rows, raw_rows_and_products
+from tillbook.plans.base import job, output_folder, raw_rows, raw_rows_and_products
 from tillbook.sinks.exports import store_fact
 from tillbook.sinks.files import write_parquet
 from tillbook.sources.tables import read_feeds
@@ -91,6 +91,13 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def build_sales_fact(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the clean sales, with revenue and calendar features, as a table partitioned by month."""
-    return store_fact(fact_rows(spark, folder), output_folder(spark, output))
+def build_sales_fact(
+    spark: SparkSession, folder: str, output: str | None = None, repair_dates: bool = False
+) -> DataFrame:
+    """Store the clean sales, with revenue and calendar features, as a table partitioned by month.
+
+    `repair_dates` first corrects the cells that `repair_swapped_dates` lists.
+    """
+    raw, products = raw_rows_and_products(spark, folder)
+    fact = cleaning.sales_fact(date_repair.repair_swapped_dates(raw) if repair_dates else raw, products)
+    return store_fact(fact, output_folder(spark, output))

@@ -121,7 +121,4 @@ def suspect_months(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def date_repair_effect(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly trend as recorded, beside the trend once swapped dates are corrected."""
-    raw, products = raw_rows_and_products(spark, folder)
-    versions = (raw, date_repair.repair_swapped_dates(raw))
-    facts = [cleaning.sales_fact(rows, products, ["year", "month", "revenue"]) for rows in versions]
-    return date_repair.monthly_effect(*facts)
+    return date_repair.monthly_effect(*raw_rows_and_products(spark, folder))

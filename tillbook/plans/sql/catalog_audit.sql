@@ -4,7 +4,8 @@ WITH entries AS (
     FROM product_details
     GROUP BY product_id
 )
-SELECT product_id, coalesce(entry_rows, 0) AS catalog_rows, coalesce(prices, 0) AS catalog_prices, p.price AS list_price,
+SELECT product_id, coalesce(entry_rows, 0) AS catalog_rows, coalesce(prices, 0) AS catalog_prices,
+       p.price AS list_price,
        count(f.source) AS sale_rows,
        count(DISTINCT f.product_name) AS sale_names,
        count(f.source) FILTER (f.price IS NULL) AS unpriced_rows,

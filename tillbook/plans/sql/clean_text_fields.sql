@@ -10,7 +10,8 @@ SELECT column_name, raw_value,
        row_count
 FROM (
     SELECT column_name, raw_value, count(*) AS row_count,
-           regexp_replace(raw_value, '^[\p{Z}\x09-\x0d\x1c-\x1f\x85]+|[\p{Z}\x09-\x0d\x1c-\x1f\x85]+$', '', 'g') AS stripped
+           regexp_replace(raw_value, '^[\p{Z}\x09-\x0d\x1c-\x1f\x85]+|[\p{Z}\x09-\x0d\x1c-\x1f\x85]+$', '', 'g')
+               AS stripped
     FROM raw_texts
     GROUP BY column_name, raw_value
 )

@@ -13,5 +13,6 @@ LEFT JOIN sheet_products p ON p.product_id = s.product_id
 LEFT JOIN standardize_categories c ON c.source = s.source AND c.raw_category = s.category
 LEFT JOIN clean_text_fields buyer ON buyer.column_name = 'customer_name' AND buyer.raw_value = s.customer_name
 LEFT JOIN clean_text_fields product ON product.column_name = 'product_name' AND product.raw_value = s.product_name
-LEFT JOIN clean_text_fields channel ON channel.column_name = 'purchase_location' AND channel.raw_value = s.purchase_location
+LEFT JOIN clean_text_fields channel
+  ON channel.column_name = 'purchase_location' AND channel.raw_value = s.purchase_location
 LEFT JOIN clean_text_fields place ON place.column_name = 'city' AND place.raw_value = s.city

@@ -2,7 +2,9 @@
 WITH texts AS (
     SELECT source, customer_id, column_name, content
     FROM clean_transactions
-    UNPIVOT (content FOR column_name IN (customer_name, product_name, category, payment_method, purchase_location, city))
+    UNPIVOT (
+        content FOR column_name IN (customer_name, product_name, category, payment_method, purchase_location, city)
+    )
 )
 SELECT source, column_name, kind, count(*) AS row_count, count(DISTINCT customer_id) AS customers
 FROM (

@@ -15,7 +15,8 @@ WITH listed AS (
                 THEN array_to_string(list_distinct(string_split(product_name || catalog_name, '')), '') END AS alphabet,
            array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS one_byte,
            CASE WHEN alphabet IS NULL THEN levenshtein(product_name, catalog_name)
-                ELSE levenshtein(translate(product_name, alphabet, one_byte), translate(catalog_name, alphabet, one_byte))
+                ELSE levenshtein(translate(product_name, alphabet, one_byte),
+                                 translate(catalog_name, alphabet, one_byte))
            END AS distance
     FROM unlisted
     JOIN listed ON length(catalog_name) BETWEEN length(product_name) - 2 AND length(product_name) + 2

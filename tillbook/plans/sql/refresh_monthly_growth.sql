@@ -9,5 +9,6 @@ WITH monthly AS (
 )
 SELECT *, lag(revenue) OVER (ORDER BY year, month) AS prev_revenue,
        round_even((revenue - prev_revenue) / nullif(prev_revenue, 0) * 100 * 100, 0) / 100 AS growth_pct,
-       CASE WHEN revenue_before IS NULL THEN 'new' WHEN revenue <> revenue_before THEN 'restated' ELSE 'same' END AS change
+       CASE WHEN revenue_before IS NULL THEN 'new' WHEN revenue <> revenue_before THEN 'restated' ELSE 'same' END
+           AS change
 FROM monthly

@@ -2,7 +2,7 @@
 WITH refilled AS (
     SELECT s.product_id, p.price AS old_price, c.price AS new_price,
            [if(abs(cents) < 1e18, round_even(cents, 0)::BIGINT, 0)
-            FOR cents IN [p.price * quantity * (1 - discount) * 100, c.price * quantity * (1 - discount) * 100]] AS cents
+            FOR cents IN [unit * quantity * (1 - discount) * 100 FOR unit IN [p.price, c.price]]] AS cents
     FROM valid_sales s
     LEFT JOIN sheet_products p USING (product_id)
     LEFT JOIN upsert_product_catalog c USING (product_id)

@@ -13,7 +13,7 @@ from tillbook.operators import reports, rfm
 from tillbook.operators.ordering import sort_by_measure
 from tillbook.operators.shaping import report_layout, stack
 from tillbook.session import run_together
-from tillbook.sinks.files import read_csv, write_csv, write_parquet
+from tillbook.sinks.files import COMPLETE_MARKER, read_csv, write_csv, write_parquet
 from tillbook.storage import exists, join_path, materialize
 
 FACT_TABLE = "sales_fact"
@@ -84,7 +84,7 @@ def store_fact(fact: DataFrame, root: str) -> DataFrame:
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """The table that `store_fact` wrote. One whose write did not finish is refused."""
     path = join_path(root, FACT_TABLE)
-    if not exists(spark, join_path(path, "_SUCCESS")):
+    if not exists(spark, join_path(path, COMPLETE_MARKER)):
         raise FileNotFoundError(f"{path} is not a completely written fact table")
     return spark.read.schema(schemas.FACT).parquet(path).select(*schemas.FACT.names)
 

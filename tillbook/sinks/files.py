@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.storage import join_path
 
+COMPLETE_MARKER = "_SUCCESS"
+
 # RFC 4180 quoting in place of Spark's backslashes, with text left exactly as it is.
 CSV_DIALECT = {
     "encoding": "UTF-8",
@@ -18,16 +20,20 @@ CSV_DIALECT = {
 }
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together, so that it gets few files. Spark splits the large ones over tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def writer_for(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that leaves `COMPLETE_MARKER` behind, whatever the session's settings.
+
+    The rows of each partition folder are brought together, so that it gets few files; Spark splits large ones.
+    """
+    clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    return clustered.write.options(**options).partitionBy(*partition_by)
 
 
 def write_parquet(rows: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet dataset and return it as stored."""
     path = join_path(root, name)
-    writer = clustered(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer_for(rows, partition_by).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
@@ -45,5 +51,6 @@ def write_csv(rows: DataFrame, root: str, name: str) -> DataFrame:
     moments = [field.name for field in rows.schema if isinstance(field.dataType, T.TimestampNTZType)]
     # No timestamp pattern can show a fraction of a second only where there is one, but the cast does.
     printable = rows.withColumns({column: F.col(column).cast("string") for column in moments})
-    printable.write.mode("overwrite").options(**CSV_DIALECT).csv(join_path(root, name), header=True, emptyValue="")
+    writer = writer_for(printable).mode("overwrite").options(**CSV_DIALECT)
+    writer.csv(join_path(root, name), header=True, emptyValue="")
     return read_csv(rows.sparkSession, root, name, rows.schema)

@@ -1,10 +1,11 @@
 """Parquet tables that are extended batch by batch, and that a stopped job can never leave half changed.
 
-Each batch is a folder of its own that counts only once Spark has marked its write as complete. Nothing
-that counts is ever rewritten, so readers need no locks. A table must have one writer at a time.
+Each attempt at a batch goes to a new folder, which counts only once Spark has marked its write as complete.
+Nothing is ever rewritten or removed, so readers need no locks. A table must have one writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.operators.shaping import stack
-from tillbook.sinks.files import clustered
+from tillbook.sinks.files import COMPLETE_MARKER, writer_for
 from tillbook.storage import join_path, matching_paths
 
 
@@ -26,28 +27,28 @@ class BatchTable:
     schema: T.StructType
     partition_by: Sequence[str] = ()
 
-    def _folder(self, batch: int | str) -> str:
-        return join_path(self.path, f"batch={batch}")
+    def _complete_folders(self) -> dict[int, str]:
+        markers = matching_paths(self.spark, join_path(self.path, "batch=*", "attempt=*", COMPLETE_MARKER))
+        folders = sorted(marker.removesuffix(f"/{COMPLETE_MARKER}") for marker in markers)
+        return {int(re.search(r"(\d+)/attempt=\w+$", folder)[1]): folder for folder in folders}
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = matching_paths(self.spark, join_path(self._folder("*"), "_SUCCESS"))
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return sorted(self._complete_folders())
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+        complete = self._complete_folders()
+        folders = [complete[batch] for batch in (complete if batches is None else batches)]
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).to(self.schema)
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Write a batch, replacing what a stopped attempt at it left. A batch that is complete stays as it is."""
-        if batch in self.batches():
-            return
-        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        writer = clustered(rows.to(self.schema), self.partition_by).write.mode("overwrite").options(**options)
-        writer.partitionBy(*self.partition_by).parquet(self._folder(batch))
+        """Write a batch, unless it is complete already."""
+        if batch not in self.batches():
+            folder = join_path(self.path, f"batch={batch}", f"attempt=id{uuid.uuid4().hex}")
+            writer_for(rows.to(self.schema), self.partition_by).parquet(folder)
 
 
 class KeyedTable:

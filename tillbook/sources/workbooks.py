@@ -19,6 +19,7 @@ from tillbook import schemas
 from tillbook.functions.cells import read_cell
 from tillbook.functions.columns import count_true
 from tillbook.operators.joins import lookup
+from tillbook.operators.shaping import spread
 from tillbook.sources import xlsx
 from tillbook.sources.tables import read_table, table_path
 from tillbook.storage import exists, materialize
@@ -73,11 +74,7 @@ def _status(required: Mapping[str, Sequence[str]]) -> Column:
 
 def unpack(uploads: DataFrame, required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
     """The cells of the `required` sheets, in parts of a bounded size that each carry their workbook's `status`."""
-    uploads = uploads.select("workbook_id", "file_name", "content")
-    # Unpacking costs far more than moving the compressed bytes, so a few input files must not limit it.
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if len(uploads.inputFiles()) < cores:
-        uploads = uploads.repartition(cores, "workbook_id")
+    uploads = spread(uploads.select("workbook_id", "file_name", "content"), "workbook_id")
     unpacker = partial(xlsx.unpack_workbooks, sheets=list(required))
     return uploads.mapInArrow(unpacker, from_arrow_schema(xlsx.PARTS)).withColumn("status", _status(required))
 

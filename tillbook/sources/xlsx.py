@@ -9,17 +9,20 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice
-from xml.etree.ElementTree import Element, iterparse
+from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
 import pyarrow as pa
 
-NUMBER, DATE_SERIAL, ISO_DATE, TEXT, BOOLEAN, ERROR = "n", "t", "d", "s", "b", "e"
+# The kinds of cell that can be read as a value. Booleans and errors keep the kind that the file gives them.
+NUMBER, DATE_SERIAL, ISO_DATE, TEXT = "n", "t", "d", "s"
 
 # The number formats that the file format reserves for dates and times.
 BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
 ROWS_PER_PART = 2000
+# Larger XML files are streamed, which is slower than parsing them whole.
+WHOLE_FILE_BYTES = 2**20
 
 _CELL = pa.struct({"kind": pa.string(), "value": pa.string()})
 _ROWS = pa.list_(pa.struct({"row_no": pa.int64(), "cells": pa.list_(_CELL)}))
@@ -51,7 +54,9 @@ class _Workbook:
         self.archive = ZipFile(io.BytesIO(content))
         main = self._links("")["officeDocument"]
         links = self._links(main)
-        [book] = self._elements(main, "workbook", keep=True)
+        book = fromstring(self.archive.read(main))
+        if not book.tag.endswith("workbook"):
+            raise ValueError("the file is another kind of document")
         self.ns = book.tag.removesuffix("workbook")
         self.date1904 = any(found.get("date1904") in ("1", "true") for found in book.iter(self.ns + "workbookPr"))
         self.sheet_files = {
@@ -69,23 +74,24 @@ class _Workbook:
             formats = enumerate(style.get("numFmtId") for style in styles.iterfind("{*}cellXfs/*"))
             self.date_styles = {str(number) for number, format_id in formats if dates.get(format_id)}
 
-    def _elements(self, file: str | None, tag: str, keep: bool = False) -> Iterator[Element]:
-        """Stream the elements with a tag from a file of the archive, reading it to its end."""
+    def _elements(self, file: str | None, tag: str) -> Iterator[Element]:
+        """The elements with a tag in a file of the archive, which is read to its end."""
         if file is None:
             return
-        suffix = "}" + tag
+        if self.archive.getinfo(file).file_size <= WHOLE_FILE_BYTES:
+            yield from fromstring(self.archive.read(file)).iter(self.ns + tag)
+            return
         with self.archive.open(file) as xml:
             for _, element in iterparse(xml):
-                if element.tag.endswith(suffix):
+                if element.tag == self.ns + tag:
                     yield element
-                    if not keep:
-                        element.clear()
+                    element.clear()
 
     def _links(self, file: str) -> dict[str, str]:
         """The files that a file refers to, both by the id and by the kind of the link."""
         folder, name = posixpath.split(file)
         links = {}
-        for link in self._elements(posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+        for link in fromstring(self.archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
             target = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
             links[link.get("Id")] = links[posixpath.basename(link.get("Type"))] = target
         return links

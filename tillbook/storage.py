@@ -47,6 +47,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, from the files behind it.
+
+    It assumes that filters and aggregates keep every row, but also that exploding adds none.
+    """
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
