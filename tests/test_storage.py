@@ -6,6 +6,8 @@ import pytest
 
 from tillbook import storage
 from tillbook.session import run_together
+from tillbook.sinks.files import write_csv, write_parquet
+from tillbook.sinks.tables import BatchTable
 
 
 def session_like(master: str, settings: dict) -> SimpleNamespace:
@@ -27,6 +29,13 @@ def test_a_block_removes_only_the_stages_made_inside_it(spark):
     assert lasting.count() == 3
 
 
+def test_an_output_location_is_not_taken_for_a_pattern(spark, tmp_path):
+    root, rows = str(tmp_path / "run 1%20 [a]*{b}"), spark.range(3)
+    table = BatchTable(spark, storage.join_path(root, "table"), rows.schema.toNullable())
+    table.append(0, rows)
+    assert table.read().count() == write_parquet(rows, root, "p").count() == write_csv(rows, root, "c").count() == 3
+
+
 def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

@@ -14,7 +14,7 @@ from tests.comparing import assert_same_table
 from tillbook import schemas
 from tillbook.plans import uploads as jobs
 from tillbook.sources import workbooks
-from tillbook.sources.xlsx import ROWS_PER_PART
+from tillbook.sources.xlsx import PARTS_PER_BATCH, ROWS_PER_PART
 
 HEADER = schemas.FEED.names
 
@@ -117,7 +117,8 @@ def test_the_1904_system_shifts_only_formatted_dates(read_column):
 
 
 def test_a_long_sheet_comes_back_as_it_was_written(unpack):
-    sales = [sale(n, 45000 + n / 8, customer_name=f"<é & {n}>", price=n / 7) for n in range(2 * ROWS_PER_PART + 5)]
+    numbers = range(PARTS_PER_BATCH * ROWS_PER_PART + 5)
+    sales = [sale(n, 45000 + n / 8, customer_name=f"<é & {n}>", price=n / 7) for n in numbers]
     found = workbooks.transactions(unpack(xlsx(sales_sheets(sales)))).toArrow().sort_by("row_no").to_pylist()
     blank = dict.fromkeys(schemas.DATE_CELL.names)
     assert found == [
@@ -147,6 +148,11 @@ def test_a_folder_reports_every_file_even_an_empty_one(spark, tmp_path):
     ]
 
 
+def test_a_folder_without_workbooks_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="holds no workbooks"):
+        jobs.validate_workbooks(spark, str(tmp_path))
+
+
 def test_a_folder_of_files_loads_like_a_table_of_uploads(spark, small_sample, tmp_path):
     table = pq.read_table(Path(small_sample, "workbooks.parquet")).sort_by("workbook_id")
     for number, content in enumerate(table["content"].to_pylist()):

@@ -20,6 +20,23 @@ from tillbook.session import build_session
 from tillbook.sinks.publishing import WRITERS
 from tillbook.storage import exists, join_path
 
+OPTION_HELP = {
+    "output": "where the job stores its datasets",
+    "publish_to": "where to publish, if not in OUTPUT/published",
+    "publish_raw": "also publish the unmasked input under raw/",
+    "file_format": "the format of the processed datasets: parquet or csv",
+    "strict": "stop before any output if a workbook cannot be loaded",
+    "repair_dates": "correct datetime cells whose day and month are swapped",
+    "batches": "how many batches to cut the arrivals into",
+    "every": "keep running and look for new files at this interval, such as '5 minutes'",
+    "max_files": "the most files in one micro-batch; 0 for no limit",
+    "cutoff": "learn only from sales before this day, given as YYYY-MM-DD",
+    "cutoffs": "the days to compare segments on, given as YYYY-MM-DD",
+    "factor": "how many times off the list price counts as an outlier",
+    "k": "how many products to list",
+    "rows": "how many rows to show of each feed",
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job in `tillbook.plans` by name."""
@@ -40,6 +57,14 @@ def _how_to_parse(default: object) -> dict:
     return {"type": {int: int, date: date.fromisoformat}.get(type(default), str)}
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    """`output` is required here: the scratch folder that stands in for it would vanish as the command ends."""
+    shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
+    about = OPTION_HELP[name] if default is None else f"{OPTION_HELP[name]} (default: {shown})"
+    flag = "--" + name.replace("_", "-")
+    command.add_argument(flag, default=default, required=name == "output", help=about, **_how_to_parse(default))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -48,11 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="the folder that holds the landed tables or workbooks")
         for option in _options(job):
-            flag, default = "--" + option.name.replace("_", "-"), option.default
-            if option.name == "output":
-                command.add_argument(flag, required=True, help="where the job stores its datasets")
-            else:
-                command.add_argument(flag, default=default, help="default: %(default)s", **_how_to_parse(default))
+            _add_option(command, option.name, option.default)
         command.add_argument("--save-to", help="write the result to the new folder SAVE_TO/JOB instead of printing it")
         command.add_argument("--save-as", choices=list(WRITERS), default="parquet", help="default: %(default)s")
     return parser

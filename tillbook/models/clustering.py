@@ -64,7 +64,7 @@ def _filled_up(points: DataFrame, centres: Centres, k: int) -> Centres:
 def cluster_customers(segments: DataFrame, settled_share: float = 0.01, max_passes: int = 100) -> DataFrame:
     """Put each dated customer of `rfm_segments` in one of four clusters, numbered by ascending mean spend.
 
-    The search ends when a pass moves no more than `settled_share` of the customers.
+    The search ends when no more than `settled_share` of the customers are nearer to another cluster's mean.
     """
     dated = segments.where(F.isnotnull("recency")).select("customer_id", *MEASURES, "segment")
     points = materialize(with_coordinates(dated))
@@ -75,11 +75,12 @@ def cluster_customers(segments: DataFrame, settled_share: float = 0.01, max_pass
     assigned = F.lit(-1)
     for _ in range(max_passes):
         centres = _filled_up(points, [group.centre for group in groups], len(SEGMENTS))
-        assigned, before = _nearest(centres), assigned
-        groups = _groups(points, assigned, before)
-        moved = sum(group.newcomers for group in groups) / sum(group.members for group in groups)
+        proposed = _nearest(centres)
+        regrouped = _groups(points, proposed, assigned)
+        moved = sum(group.newcomers for group in regrouped) / sum(group.members for group in regrouped)
         if moved <= settled_share and len(groups) == len(centres):
             break
+        assigned, groups = proposed, regrouped
 
     by_spend = [group.group for group in sorted(groups, key=lambda group: group.spend)]
     cluster = F.array_position(F.lit(by_spend), assigned).cast("int")

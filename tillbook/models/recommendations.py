@@ -25,7 +25,7 @@ REACH = 3
 STRAND_LENGTH = 1000
 # A rule needs this many customers, and this share of the buyers of its first product.
 MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.05
+MIN_CONFIDENCE = 0.1
 # Popularity counts as much as this many products of the customer's own.
 PRIOR_WEIGHT = 2.0
 # Confidences are summed as whole millionths, so that ties do not depend on the order of addition.
@@ -58,14 +58,14 @@ def recommend(sales: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
     owned = materialize(firsts.where(F.col("first_bought") < midnight(cutoff)))
     lengths = owned.groupBy("customer_id").agg(F.count("*").alias("history"))
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = number_rows(buyers, largest_first("buyers", "product_id"), "repeat")
+    ranked = number_rows(buyers, largest_first("buyers", "product_id"), "rank")
     products = materialize(with_summary(ranked, "purchases", F.count("*"), over=owned))
     rules = materialize(association_rules(owned, lengths, products))
 
     mine = spread(owned.drop("first_bought"), "customer_id", "product_id")
     suggested = lookup(mine, rules, ["product_id"], "inner").selectExpr("customer_id", "offer AS product_id", "weight")
-    ranks = repeat_rows(lengths.withColumn("needed", F.col("history") + k), "needed")
-    popular = lookup(ranks, products.select("repeat", "product_id"), ["repeat"], "inner")
+    ranks = repeat_rows(lengths.withColumn("needed", F.col("history") + k), "needed", "rank")
+    popular = lookup(ranks, products.select("rank", "product_id"), ["rank"], "inner")
     candidates = (
         stack([suggested, popular.select(*mine.columns), mine.withColumn("owned", F.lit(True))])
         .groupBy("customer_id", "product_id")

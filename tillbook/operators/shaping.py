@@ -67,8 +67,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
-    """Repeat each row as often as its column `times` says, numbering the repeats from 1 as `repeat`.
+def repeat_rows(rows: DataFrame, times: str, name: str = "repeat", chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Repeat each row as often as its column `times` says, numbering the repeats from 1 as `name`.
 
     The repeats are dealt out in chunks first, so no task has to make all of those of one row.
     """
@@ -76,7 +76,7 @@ def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEAT_CHUNK) -> DataF
     chunks = rows.where(F.col(times) > 0).withColumn("_start", F.explode(starts))
     dealt = chunks.repartition(shuffle_width(rows))
     repeats = F.sequence("_start", F.least(F.col(times), F.col("_start") + (chunk - 1)))
-    return dealt.withColumn("repeat", F.explode(repeats)).drop("_start")
+    return dealt.withColumn(name, F.explode(repeats)).drop("_start")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.feeds import spread_date_cell
 from tillbook.plans.base import job, output_folder
+from tillbook.schemas import WORKBOOK_PRODUCTS, WORKBOOK_ROWS
 from tillbook.session import run_together
 from tillbook.sinks.files import write_parquet
 from tillbook.sources import workbooks
@@ -30,11 +31,12 @@ def validate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_workbook_transactions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the transaction sheets of all sound workbooks as typed raw rows, and list the rejected workbooks."""
     parts = materialize(workbooks.unpack(workbooks.read_uploads(spark, folder)))
-    return _land(spread_date_cell(workbooks.transactions(parts)), "workbook_transactions", parts, output)
+    rows = spread_date_cell(workbooks.transactions(parts))
+    return _land(rows.to(WORKBOOK_ROWS), "workbook_transactions", parts, output)
 
 
 @job
 def ingest_workbook_products(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the product sheets of all sound workbooks in their row order, and list the rejected workbooks."""
     parts = materialize(workbooks.unpack(workbooks.read_uploads(spark, folder)))
-    return _land(workbooks.products(parts), "workbook_products", parts, output)
+    return _land(workbooks.products(parts).to(WORKBOOK_PRODUCTS), "workbook_products", parts, output)

@@ -68,6 +68,7 @@ WORKBOOK_ROWS = layout(
     **{f"date_{name}": kind for name, kind in columns_of(DATE_CELL).items()},
     **columns_of(FEED[_DATE_PLACE + 1 :]),
 )
+WORKBOOK_PRODUCTS = layout(workbook_id=LONG, **columns_of(PRODUCT_SHEET))
 
 FACT = layout(
     **(columns_of(FEED, without=("email", "phone")) | {"transaction_date": TIMESTAMP}),

@@ -14,7 +14,7 @@ from tillbook.operators.ordering import sort_by_measure
 from tillbook.operators.shaping import report_layout, stack
 from tillbook.session import run_together
 from tillbook.sinks.files import COMPLETE_MARKER, read_csv, write_csv, write_parquet
-from tillbook.storage import exists, join_path, materialize
+from tillbook.storage import exists, join_path, literal_path, materialize
 
 FACT_TABLE = "sales_fact"
 FACT_EXPORT = "cleaned_retail_data"
@@ -86,7 +86,7 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
     path = join_path(root, FACT_TABLE)
     if not exists(spark, join_path(path, COMPLETE_MARKER)):
         raise FileNotFoundError(f"{path} is not a completely written fact table")
-    return spark.read.schema(schemas.FACT).parquet(path).select(*schemas.FACT.names)
+    return spark.read.schema(schemas.FACT).parquet(literal_path(path)).select(*schemas.FACT.names)
 
 
 def write_fact(fact: DataFrame, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.storage import join_path
+from tillbook.storage import join_path, literal_path
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -34,13 +34,13 @@ def write_parquet(rows: DataFrame, root: str, name: str, partition_by: Sequence[
     """Replace a Parquet dataset and return it as stored."""
     path = join_path(root, name)
     writer_for(rows, partition_by).mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).to(rows.schema.toNullable())
 
 
 def read_csv(spark: SparkSession, root: str, name: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """A dataset of `write_csv`. A header or a value that does not fit the schema fails the job."""
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    return reader.csv(join_path(root, name), header=header, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(literal_path(join_path(root, name)), header=header)
 
 
 def write_csv(rows: DataFrame, root: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tillbook.operators.shaping import stack
 from tillbook.sinks.files import COMPLETE_MARKER, writer_for
-from tillbook.storage import join_path, matching_paths
+from tillbook.storage import join_path, literal_path, matching_paths
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class BatchTable:
     partition_by: Sequence[str] = ()
 
     def _complete_folders(self) -> dict[int, str]:
-        markers = matching_paths(self.spark, join_path(self.path, "batch=*", "attempt=*", COMPLETE_MARKER))
+        markers = matching_paths(self.spark, f"{literal_path(self.path)}/batch=*/attempt=*/{COMPLETE_MARKER}")
         folders = sorted(marker.removesuffix(f"/{COMPLETE_MARKER}") for marker in markers)
         return {int(re.search(r"(\d+)/attempt=\w+$", folder)[1]): folder for folder in folders}
 
@@ -39,7 +39,7 @@ class BatchTable:
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
         complete = self._complete_folders()
-        folders = [complete[batch] for batch in (complete if batches is None else batches)]
+        folders = [literal_path(complete[batch]) for batch in (complete if batches is None else batches)]
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).to(self.schema)

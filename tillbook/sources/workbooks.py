@@ -43,6 +43,8 @@ def read_xlsx_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(folder)
     paths = pa.array(sorted(files.inputFiles()), pa.string())
+    if not len(paths):
+        raise FileNotFoundError(f"{folder} holds no workbooks")
     numbers = pa.array(range(1, len(paths) + 1), pa.int64())
     listing = materialize(spark.createDataFrame(pa.table({"workbook_id": numbers, "uri": paths})))
     contents = files.select(F.input_file_name().alias("uri"), "content")
@@ -112,6 +114,7 @@ def read_sheets(parts: DataFrame, sheets: Sequence[str], schema: T.StructType) -
 
     columns = [f"{field.dataType.typeName()}[{groups[field.dataType].index(field.name)}]" for field in schema]
     return (
+        # One condition, so that the status is evaluated even for a part without a sheet; `read_workbooks` needs that.
         parts.where(F.when(F.col("status") == OK, F.col("sheet")).isin(*sheets))
         .withColumns({kind.typeName(): places(names) for kind, names in groups.items()})
         .selectExpr("* EXCEPT (rows)", "inline(rows)")

@@ -20,7 +20,9 @@ NUMBER, DATE_SERIAL, ISO_DATE, TEXT = "n", "t", "d", "s"
 # The number formats that the file format reserves for dates and times.
 BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
-ROWS_PER_PART = 2000
+# Spark holds thousands of stored parts in memory at once, so each must be small.
+ROWS_PER_PART = 64
+PARTS_PER_BATCH = 128
 # Larger XML files are streamed, which is slower than parsing them whole.
 WHOLE_FILE_BYTES = 2**20
 
@@ -142,6 +144,14 @@ def _unpack(content: bytes, wanted: Sequence[str]) -> tuple[dict, list[tuple[str
     return {"date1904": book.date1904, "sheets": sheets}, chunks
 
 
+def _as_batches(about: dict, chunks: Sequence[tuple[str | None, pa.Array]]) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(chunks), PARTS_PER_BATCH):
+        names, rows = zip(*chunks[start : start + PARTS_PER_BATCH])
+        parts = [about | {"part": part, "sheet": name} for part, name in enumerate(names, start)]
+        described = pa.RecordBatch.from_pylist(parts, PARTS)
+        yield pa.RecordBatch.from_arrays([*described.columns[:-1], pa.concat_arrays(rows)], schema=PARTS)
+
+
 def unpack_workbooks(batches: Iterable[pa.RecordBatch], sheets: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Turn uploads into `PARTS`: at least one per workbook, each with the whole workbook's description.
 
@@ -156,8 +166,5 @@ def unpack_workbooks(batches: Iterable[pa.RecordBatch], sheets: Sequence[str]) -
             except Exception as error:
                 # Damaged bytes surface as anything from a zip or XML error to a bad index.
                 about, chunks = {"error": f"{type(error).__name__}: {error}"}, []
-            names, rows = zip(*chunks or [(None, pa.nulls(1, _ROWS))])
             about |= {"workbook_id": workbook_id.as_py(), "file_name": file_name.as_py()}
-            parts = [about | {"part": part, "sheet": name} for part, name in enumerate(names)]
-            described = pa.RecordBatch.from_pylist(parts, PARTS)
-            yield pa.RecordBatch.from_arrays([*described.columns[:-1], pa.concat_arrays(rows)], schema=PARTS)
+            yield from _as_batches(about, chunks or [(None, pa.nulls(1, _ROWS))])

@@ -1,5 +1,6 @@
 """Locations on shared storage, and intermediate results that survive the loss of executors."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,6 +19,11 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([str(base).rstrip("/"), *parts])
 
 
+def literal_path(path: str) -> str:
+    """A pattern that matches only this path. Spark writes to paths, but reads patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -98,7 +104,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         file_system.deleteOnExit(hadoop_path)
     else:
         made.append((file_system, hadoop_path))
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 @contextmanager
