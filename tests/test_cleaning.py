@@ -7,9 +7,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.builders import NAN, RAW, frame, product_sheet, sale
+from tests.comparing import assert_same_table, run_sql
 from tillbook import schemas
 from tillbook.operators import cleaning, feeds, pricing, profiling, rejections, reports
-from tillbook.sources.tables import conform
+from tillbook.plans import sql
+from tillbook.sources.tables import conform, read_feeds
 from tillbook.storage import materialize
 
 SALES = [
@@ -99,6 +101,14 @@ def test_profiles_by_source(raw):
     assert (None, 1) in rows(profiling.distinct_values(raw, "category"))
 
 
+@pytest.mark.parametrize("tables", ["awkward_tables", "empty_tables"])
+def test_one_pass_gives_both_the_profiles_and_the_funnel(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    results = profiling.profiles_and_funnel(read_feeds(spark, folder))
+    for name, result in zip(("profile_feeds", "cleaning_funnel"), results):
+        assert_same_table(result.toArrow(), run_sql(sql.statement(name), folder))
+
+
 @pytest.mark.parametrize("columns", [["city"], ["revenue", "is_weekend"], ["phone_masked", "price", "source"]])
 def test_naming_columns_changes_no_row(raw, products, fact, columns):
     narrow = cleaning.sales_fact(raw, products, columns)

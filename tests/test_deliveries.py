@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import arrival, deliver, frame, landing, product_sheet, sale, sales_sheets, uploads, xlsx
 from tests.comparing import assert_same_table, run_sql
 from tillbook import schemas
-from tillbook.plans import deliveries, sql
+from tillbook.plans import deliveries, sales, sql
 from tillbook.plans.uploads import ingest_workbook_transactions
 from tillbook.sinks.tables import BatchTable, KeyedTable
 from tillbook.streaming.catalog import ProductCatalog
@@ -96,6 +96,7 @@ def test_a_stopped_or_repeated_merge_does_no_harm(spark, tmp_path, monkeypatch):
     for batches in (3, 1):
         fact = deliveries.merge_arrivals_into_fact(spark, folder, str(output), batches)
         assert sorted(row.transaction_id for row in fact.collect()) == [1, 1, 2, 3]
+    assert sales.revenue_by_city(spark, str(output)).collect() == [("Northby", 400.0, 1)]
     assert not {"email", "phone"} & {name for file in output.rglob("*.parquet") for name in pq.read_schema(file).names}
 
 

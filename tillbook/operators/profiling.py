@@ -10,9 +10,11 @@ from tillbook.functions.dates import normalize_date
 from tillbook.functions.money import total
 from tillbook.functions.text import CATEGORY_SPELLINGS, standardize_category
 from tillbook.operators.cleaning import CONTACT_COLUMNS, TEXT_RULES
-from tillbook.operators.feeds import count_copies, missing_as_null, spread_date_cell
+from tillbook.operators.feeds import count_copies, missing_as_null, spread_date_cell, union_sources
 from tillbook.operators.ordering import largest_first, top_rows, with_position
+from tillbook.operators.rejections import RULE_COLUMNS, funnel_counts, funnel_from_counts
 from tillbook.operators.shaping import labels, stack, with_blank_row
+from tillbook.storage import materialize
 
 
 def _row_counts(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -25,11 +27,13 @@ def _type_name(rows: DataFrame) -> Column:
     return F.map_from_arrays(F.lit(list(names)), F.lit(list(types)))[F.col("column_name")].alias("data_type")
 
 
+def _copy_counts() -> list[Column]:
+    return [total("copies").alias("row_count"), total(F.col("copies") - 1).alias("duplicate_rows")]
+
+
 def duplicate_count(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of rows and of surplus copies among them: three equal rows are two `duplicate_rows`."""
-    return count_copies(rows, keep=by).groupBy(*by).agg(
-        total("copies").alias("row_count"), total(F.col("copies") - 1).alias("duplicate_rows")
-    )
+    return count_copies(rows, keep=by).groupBy(*by).agg(*_copy_counts())
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -39,13 +43,13 @@ def null_counts(rows: DataFrame, columns: Sequence[str] | None = None, by: Seque
     return counts.unpivot(list(by), columns, "column_name", "null_count")
 
 
-def profile_table(rows: DataFrame, name: str) -> DataFrame:
-    """One row per column with its type and missing values, beside the table's shape and surplus copies.
-
-    Each row carries a string of flags for its missing values through the count of copies, so one scan does both.
-    """
+def _with_missing_flags(rows: DataFrame) -> DataFrame:
+    """Add a string with a 1 for each missing value. Carried through the count of copies, it saves a second scan."""
     flags = " || ".join(f"if({quoted(column)} IS NULL, '1', '0')" for column in rows.columns)
-    patterns = duplicate_count(missing_as_null(rows).withColumn("_missing", F.expr(flags)), by=["_missing"])
+    return missing_as_null(rows).withColumn("_missing", F.expr(flags))
+
+
+def _profile_from_patterns(patterns: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     is_missing = F.substring("_missing", F.col("place") + 1, 1) == "1"
     return (
         with_blank_row(patterns)
@@ -60,11 +64,28 @@ def profile_table(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def profile_table(rows: DataFrame, name: str) -> DataFrame:
+    """One row per column with its type and missing values, beside the table's shape and surplus copies."""
+    return _profile_from_patterns(duplicate_count(_with_missing_flags(rows), by=["_missing"]), rows, name)
+
+
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`profile_table` for each of the named tables."""
     return stack(profile_table(rows, name) for name, rows in tables.items())
 
 
+def profiles_and_funnel(feeds: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The feeds' `profile_tables` and their `cleaning_funnel`, from one pass over them instead of two."""
+    flagged = union_sources({name: _with_missing_flags(rows) for name, rows in feeds.items()})
+    distinct = count_copies(flagged, keep=["source", "_missing", *RULE_COLUMNS])
+    counts = materialize(distinct.groupBy("source", "_missing").agg(*_copy_counts(), *named(funnel_counts())))
+    profiles = stack(
+        _profile_from_patterns(counts.where(F.col("source") == name).drop("source"), rows, name)
+        for name, rows in feeds.items()
+    )
+    return profiles, funnel_from_counts(counts)
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's type and its exact numbers of rows, nulls and distinct values, from one pass.
 

@@ -15,12 +15,13 @@ from tillbook.operators.cleaning import (
 from tillbook.operators.feeds import count_copies
 from tillbook.operators.shaping import repeat_rows
 
+STEPS = ("payment_status", "duplicate", "quantity", "discount")
 RULE_COLUMNS = ("payment_status", "quantity", "discount")
 QUARANTINE_COLUMNS = ("source", "transaction_id", "customer_id", "product_id", *RULE_COLUMNS)
 
 
 def _dropped_by_step() -> dict[str, Column]:
-    """For a distinct row with its `copies`, how many of them each step drops, in the order of the steps."""
+    """For a distinct row with its `copies`, how many of them each step drops."""
     copies, paid = F.col("copies"), has_status()
     return {
         "payment_status": F.when(fails(paid), copies),
@@ -30,19 +31,18 @@ def _dropped_by_step() -> dict[str, Column]:
     }
 
 
-def cleaning_funnel(raw: DataFrame) -> DataFrame:
-    """The rows entering, dropped by and left after each cleaning step, from a single pass.
-
-    `out_of_range` counts those of the last step's drops whose discount is present.
-    """
+def funnel_counts() -> dict[str, Column]:
+    """Aggregates of `count_copies` rows that keep `RULE_COLUMNS`. They can be taken in groups and added up."""
     steps = _dropped_by_step()
-    totals = count_copies(raw, keep=RULE_COLUMNS).agg(
-        total("copies").alias("raw_rows"),
-        total(F.when(has_invalid_discount(), steps["discount"])).alias("invalid"),
-        *named({step: total(dropped) for step, dropped in steps.items()}),
-    )
+    counts = {"raw_rows": F.col("copies"), "invalid": F.when(has_invalid_discount(), steps["discount"]), **steps}
+    return {name: total(rows) for name, rows in counts.items()}
+
+
+def funnel_from_counts(counts: DataFrame) -> DataFrame:
+    """Lay out rows of `funnel_counts` as one row per step."""
+    totals = counts.agg(*(total(name).alias(name) for name in ("raw_rows", "invalid", *STEPS)))
     lines, entering = [], F.col("raw_rows")
-    for number, step in enumerate(steps, start=1):
+    for number, step in enumerate(STEPS, start=1):
         left = entering - F.col(step)
         lines.append(
             record(
@@ -58,6 +58,14 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
     return totals.select(one_row_each(lines))
 
 
+def cleaning_funnel(raw: DataFrame) -> DataFrame:
+    """The rows entering, dropped by and left after each cleaning step, from a single pass.
+
+    `out_of_range` counts those of the last step's drops whose discount is present.
+    """
+    return funnel_from_counts(count_copies(raw, keep=RULE_COLUMNS).agg(*named(funnel_counts())))
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every dropped row with its `reason`, and enough of its values to find it again, but no contact details."""
     reasons = one_row_each(record(reason=F.lit(step), dropped=rows) for step, rows in _dropped_by_step().items())

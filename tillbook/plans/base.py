@@ -12,6 +12,7 @@ from tillbook.schemas import FACT, FEED_NAMES, PRODUCT_SHEET_NAME
 from tillbook.sinks.exports import FACT_TABLE, read_fact
 from tillbook.sources.tables import read_feeds, read_tables, table_path
 from tillbook.storage import exists, join_path, scratch_folder
+from tillbook.streaming.ledger import SalesLedger
 
 JOBS: dict[str, Callable[..., DataFrame]] = {}
 
@@ -43,19 +44,25 @@ def raw_rows_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame,
     return union_sources(tables), products
 
 
-def _holds_only_a_fact_table(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, join_path(folder, FACT_TABLE)) and not exists(spark, table_path(folder, FEED_NAMES[0]))
+def _stored_fact(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The fact table that an earlier job left in a folder without feeds, if there is one."""
+    if exists(spark, table_path(folder, FEED_NAMES[0])):
+        return None
+    ledger = SalesLedger(spark, folder)
+    if ledger.table.batches():
+        return ledger.read()
+    return read_fact(spark, folder) if exists(spark, join_path(folder, FACT_TABLE)) else None
 
 
 def fact_rows(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The given columns of the sales fact, or all.
 
-    They are cleaned from the folder's feeds or, if the folder is the output of `build_sales_fact`, simply
-    read. The product sheet is opened only for columns that depend on prices.
+    They are cleaned from the folder's feeds or, if the folder is the output of a job that stores a fact table,
+    simply read. The product sheet is opened only for columns that depend on prices.
     """
     wanted = list(dict.fromkeys(columns))
-    if _holds_only_a_fact_table(spark, folder):
-        return read_fact(spark, folder).select(*(wanted or FACT.names))
+    if (stored := _stored_fact(spark, folder)) is not None:
+        return stored.select(*(wanted or FACT.names))
     if wanted and "price" not in cleaning.raw_inputs(wanted):
         return cleaning.sales_fact(raw_rows(spark, folder), None, wanted)
     return cleaning.sales_fact(*raw_rows_and_products(spark, folder), wanted)
@@ -63,6 +70,6 @@ def fact_rows(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 def sales_with_copies(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Cleaned columns of the valid sales, for jobs that exact copies cannot affect. This saves a shuffle."""
-    if _holds_only_a_fact_table(spark, folder):
-        return read_fact(spark, folder).select(*columns)
+    if (stored := _stored_fact(spark, folder)) is not None:
+        return stored.select(*columns)
     return cleaning.repair(cleaning.valid_sales(raw_rows(spark, folder)).select(*cleaning.raw_inputs(columns)))

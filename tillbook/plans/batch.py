@@ -50,31 +50,36 @@ def process_feeds(
     audit, exported = join_path(root, "audit"), join_path(root, "exports")
     raw = union_sources(feeds)
 
-    log.info("profiling and cleaning %s into %s", " and ".join(feeds), root)
-    prepared = run_together(spark, {
-        "fact": lambda: publisher.fact(cleaning.sales_fact(raw, products)),
-        "profiles": lambda: write_parquet(profiling.profile_tables(feeds), audit, "feed_profiles"),
-        "funnel": lambda: write_parquet(rejections.cleaning_funnel(raw), audit, "cleaning_funnel"),
-        **publisher.raw_steps(originals),
-    })
-    published_fact, fact = prepared["fact"]
-
-    def deliver_report(name: str) -> Published | None:
+    def record_quality() -> None:
+        profiles, funnel = profiling.profiles_and_funnel(feeds)
+        write_parquet(profiles, audit, "feed_profiles")
+        write_parquet(funnel, audit, "cleaning_funnel")
+
+    def deliver_report(fact: DataFrame, name: str) -> Published | None:
         report = exports.build_report(fact, name)
-        write_csv(report, exported, name)
-        return publisher.processed(report, name) if name in publishing.PUBLISHED_REPORTS else None
-
-    log.info("exporting to %s and publishing to %s", exported, publisher.base)
-    delivered = run_together(spark, {
-        **{name: partial(deliver_report, name) for name in exports.CSV_REPORTS},
-        "exported fact": partial(exports.write_fact, fact, exported),
-        "summary": lambda: write_parquet(reports.run_summary(raw, fact), audit, "run_summary"),
-    })
-    results = (published_fact, *prepared.values(), *delivered.values())
-    published = [result for result in results if isinstance(result, Published)]
+        steps = {"exported": partial(write_csv, report, exported, name)}
+        if name in publishing.PUBLISHED_REPORTS:
+            steps["published"] = partial(publisher.processed, report, name)
+        return run_together(spark, steps).get("published")
+
+    def deliver_sales() -> tuple[DataFrame, list[Published]]:
+        published_fact, fact = publisher.fact(cleaning.sales_fact(raw, products))
+        log.info("fact rows stored in %s; exporting reports to %s", published_fact.path, exported)
+        done = run_together(spark, {
+            **{name: partial(deliver_report, fact, name) for name in exports.CSV_REPORTS},
+            "fact": partial(exports.write_fact, fact, exported),
+            "summary": lambda: write_parquet(reports.run_summary(raw, fact), audit, "run_summary"),
+        })
+        return done["summary"], [published_fact, *(done[name] for name in publishing.PUBLISHED_REPORTS)]
+
+    log.info("profiling and cleaning %s into %s", " and ".join(feeds), root)
+    raw_steps = publisher.raw_steps(originals)
+    results = run_together(spark, {"sales": deliver_sales, "quality": record_quality, **raw_steps})
+    summary, published = results["sales"]
+    published += [results[step] for step in raw_steps]
     write_parquet(publishing.manifest(published).coalesce(1), audit, "manifest")
     log.info("run complete: %d datasets published", len(published))
-    return delivered["summary"]
+    return summary
 
 
 @job
