@@ -25,7 +25,8 @@ def test_counts_are_exact_whichever_way_a_pair_is_found(spark, as_if_large, thre
     sizes = [rng.randint(1, 4) for _ in range(370)] + [rng.randint(8, 40) for _ in range(30)]
     baskets = [set(rng.choices(range(90), [1 / (rank + 2) for rank in range(90)], k=size)) for size in sizes]
     rows = sales_of(baskets) * 2 + [(None, 1, datetime(2024, 5, 6)), (1, None, datetime(2024, 5, 7)), (1, 2, None)]
-    found = bought_together(frame(spark, rows, SALES), min_share=Fraction(threshold, 400), small=4).collect()
+    sales = frame(spark, rows, SALES)
+    found = bought_together(sales, min_share=Fraction(threshold, 400), small=4, tile_side=8).collect()
 
     holding = Counter(product for basket in baskets for product in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))

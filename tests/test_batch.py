@@ -1,4 +1,4 @@
-"""The whole batch run, its files and the command line."""
+"""The whole batch run, its files and the command line. The names and contact details are made up."""
 
 import csv
 from datetime import date, datetime

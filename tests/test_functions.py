@@ -86,6 +86,7 @@ def test_text_rules_agree_with_python(apply):
 
 
 def test_tokens_are_the_start_of_the_sha256(apply):
+    # The addresses and the phone number are made up.
     values = ["a@example.com", " A@example.com", "", "é" * 5000]
     expected = [hashlib.sha256(value.encode()).hexdigest()[:20] for value in values]
     assert apply(text.hash_token, "string", [*values, None]) == [*expected, None]

@@ -1,4 +1,4 @@
-"""Validating and reading workbooks. The damaged files are made up for these tests."""
+"""Validating and reading workbooks. The damaged files and phone numbers are made up for these tests."""
 
 import shutil
 from datetime import datetime
@@ -140,11 +140,11 @@ def test_a_folder_reports_every_file_even_an_empty_one(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(b"")
     (tmp_path / "notes.txt").write_text("not a workbook")
     (tmp_path / "later").mkdir()
-    shutil.copy(tmp_path / "b é+1%.xlsx", tmp_path / "later" / "c.xlsx")
+    shutil.copy(tmp_path / "b é+1%.xlsx", tmp_path / "later" / "c.XLSX")
     assert sorted(row[:3] for row in jobs.validate_workbooks(spark, str(tmp_path)).collect()) == [
         (1, "a.xlsx", "unreadable"),
         (2, "b é+1%.xlsx", "ok"),
-        (3, "c.xlsx", "ok"),
+        (3, "c.XLSX", "ok"),
     ]
 
 

@@ -1,10 +1,10 @@
 """Products that are bought together. A basket is the products of one customer on one day.
 
-Counts are exact, but a basket is never expanded into all its pairs:
+Counts are exact, but only small baskets are ever expanded into pairs:
 
 * A pair is no more frequent than either product, so products below the threshold go first.
-* A large basket, such as a day of the walk-in account, keeps only its staples: products that are in
-  enough large baskets to reach the threshold through those alone.
+* Staples are the products that are in enough large baskets, such as the days of the walk-in account, to
+  reach the threshold through those alone. Their pairs in large baskets are counted as a matrix product.
 * Any other frequent pair must also occur in a small basket. It is found there, and its large baskets
   are then looked up if they could lift it to the threshold.
 """
@@ -12,44 +12,54 @@ Counts are exact, but a basket is never expanded into all its pairs:
 import math
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.operators.shaping import breakdown, shuffle_width, stack
+from tillbook.operators.shaping import breakdown, spread, stack
 from tillbook.storage import materialize
 
 BASKET = ("customer_id", "day")
 PAIR = ("product_a", "product_b")
 
-SMALL_BASKET = 32
+SMALL_BASKET = 64
+# One matrix product covers about this many baskets, and two blocks of about this many products.
+TILE_SIDE = 1024
 
 
-def _as_lists(items: DataFrame) -> DataFrame:
-    """One sorted list per basket. Only frequent products get here, and the threshold bounds their number."""
-    lists = items.groupBy(*BASKET).agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-    return lists.where(F.size("products") > 1)
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
 
 
-def _pairs_between(rows: DataFrame, first: str, second: str) -> DataFrame:
-    pairs = rows.selectExpr(f"explode({first}) AS product_a", second).withColumn("product_b", F.explode(second))
-    return pairs.where("product_a < product_b").select(*PAIR)
+def _counts_in_small_baskets(lists: DataFrame) -> DataFrame:
+    pairs = lists.withColumn("product_a", F.explode("products")).withColumn("product_b", F.explode("products"))
+    return _counted(pairs.where("product_a < product_b"))
 
 
-def _pairs_by_tiles(lists: DataFrame, side: int) -> DataFrame:
-    """The pairs of long lists, dealt out in square tiles so that one list can occupy many tasks."""
-    tiles = (
-        lists.selectExpr("products", f"explode(sequence(1, size(products), {side})) AS start")
-        .selectExpr(f"slice(products, start, {side}) AS first", "slice(products, start, size(products)) AS rest")
-        .repartition(shuffle_width(lists))
-        .selectExpr("first", "rest", f"explode(sequence(1, size(rest), {side})) AS start")
-        .selectExpr("first", f"slice(rest, start, {side}) AS second")
-    )
-    return _pairs_between(tiles, "first", "second")
+def _counts_by_tiles(items: DataFrame, product_blocks: int, basket_blocks: int) -> DataFrame:
+    """Partial counts that add up to each pair's baskets, from tiles of the basket-by-product matrix."""
 
+    def multiply(tile: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        baskets = rows.groupby(list(BASKET)).ngroup().to_numpy()
+        products, first_rows, columns = np.unique(rows.product_id, return_index=True, return_inverse=True)
+        holds = np.zeros((baskets.max() + 1, len(products)), np.float32)
+        holds[baskets, columns] = 1
+        left, right = (rows.block.to_numpy()[first_rows] == block for block in tile[:2])
+        together = holds[:, left].T @ holds[:, right]
+        one, other = np.nonzero(np.triu(together, 1) if tile[0] == tile[1] else together)
+        pair = np.sort([products[left][one], products[right][other]], axis=0)
+        return pd.DataFrame({**dict(zip(PAIR, pair)), "baskets": together[one, other].astype(np.int64)})
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
+    tiled = items.selectExpr(
+        "*",
+        f"pmod(xxhash64(product_id), {product_blocks}) AS block",
+        f"pmod(xxhash64({', '.join(BASKET)}), {basket_blocks}) AS basket_block",
+        f"explode(sequence(0, {product_blocks - 1})) AS other_block",
+    ).withColumns({"left": F.least("block", "other_block"), "right": F.greatest("block", "other_block")})
+    tiles = tiled.drop("other_block").groupBy("left", "right", "basket_block")
+    return tiles.applyInPandas(multiply, "product_a long, product_b long, baskets long")
 
 
 def _with_both(pairs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -59,44 +69,67 @@ def _with_both(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     return pairs.fillna(0, ["count_a", "count_b"])
 
 
-def _pair_counts(lists: DataFrame, threshold: int, small: int) -> DataFrame:
-    """The number of baskets of each pair. It is exact for every pair that reaches the threshold."""
-    is_small = F.size("products") <= small
-    pairs = _pairs_between(lists.where(is_small), "products", "products")
-    large = lists.where(~is_small).select(*BASKET, F.explode("products").alias("product_id"))
-    if large.isEmpty():
-        return _counted(pairs)
-
-    in_large = materialize(large.groupBy("product_id").count())
-    staples = lookup(large, in_large.where(F.col("count") >= threshold), ["product_id"], "left_semi")
-    counts = materialize(_counted(pairs.unionByName(_pairs_by_tiles(_as_lists(staples), small))))
-
-    uncounted = F.least("count_a", "count_b")
+def _counts_by_lookup(counts: DataFrame, large: DataFrame, in_large: DataFrame, threshold: int) -> DataFrame:
+    """The large baskets of the pairs in `counts` that are not two staples and could reach the threshold."""
+    at_most = F.least("count_a", "count_b")
     a_is_rarer = F.col("count_a") <= F.col("count_b")
-    open_pairs = _with_both(counts, in_large).where(
-        uncounted.between(1, threshold - 1) & (F.col("baskets") + uncounted >= threshold)
-    ).select(
-        *PAIR,
-        F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b")).alias("rarer"),
-        F.when(a_is_rarer, F.col("product_b")).otherwise(F.col("product_a")).alias("product_id"),
+    open_pairs = (
+        _with_both(counts, in_large)
+        .where(at_most.between(1, threshold - 1) & (F.col("baskets") + at_most >= threshold))
+        .select(
+            *PAIR,
+            F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b")).alias("rarer"),
+            F.when(a_is_rarer, F.col("product_b")).otherwise(F.col("product_a")).alias("product_id"),
+        )
     )
     rare = lookup(large, in_large.where(F.col("count") < threshold), ["product_id"], "left_semi")
     with_rarer = open_pairs.join(rare.withColumnRenamed("product_id", "rarer"), "rarer")
-    found = _counted(with_rarer.join(large, [*BASKET, "product_id"], "left_semi"))
-    return stack([counts, found]).groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
+    return _counted(with_rarer.join(large, [*BASKET, "product_id"], "left_semi"))
+
+
+def _pair_counts(lists: DataFrame, threshold: int, small: int, tile_side: int) -> DataFrame:
+    """The number of baskets of each pair. It is exact for every pair that reaches the threshold."""
+    is_small = F.size("products") <= small
+    counts = _counts_in_small_baskets(spread(lists.where(is_small), *BASKET))
+    large_baskets = lists.where(~is_small).count()
+    if not large_baskets:
+        return counts
+
+    large = lists.where(~is_small).select(*BASKET, F.explode("products").alias("product_id"))
+    counts, in_large = materialize(counts), materialize(large.groupBy("product_id").count())
+    parts = [counts, _counts_by_lookup(counts, large, in_large, threshold)]
+    staples = in_large.where(F.col("count") >= threshold)
+    if staple_count := staples.count():
+        blocks = (math.ceil(size / tile_side) for size in (staple_count, large_baskets))
+        parts.append(_counts_by_tiles(lookup(large, staples, ["product_id"], "left_semi"), *blocks))
+    return stack(parts).groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
 def bought_together(
-    sales: DataFrame, min_baskets: int = 2, min_share: Fraction = Fraction(1, 10_000), small: int = SMALL_BASKET
+    sales: DataFrame,
+    min_baskets: int = 2,
+    min_share: Fraction = Fraction(1, 10_000),
+    small: int = SMALL_BASKET,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """The pairs of products in at least `min_baskets` baskets and `min_share` of all, with confidence and lift."""
-    items = materialize(breakdown(sales.withColumn("day", F.to_date("transaction_date")), [*BASKET, "product_id"]))
+    """The pairs of products in at least `min_baskets` baskets and `min_share` of all, with confidence and lift.
+
+    `small` and `tile_side` decide how the work is divided, and do not change the result.
+    """
+    dated = sales.withColumn("day", F.unix_date(F.to_date("transaction_date")))
+    items = materialize(breakdown(dated, [*BASKET, "product_id"]))
     basket_count = items.select(*BASKET).distinct().count()
     threshold = max(min_baskets, math.ceil(min_share * basket_count))
     frequent = materialize(items.groupBy("product_id").count().where(F.col("count") >= threshold))
-    lists = materialize(_as_lists(lookup(items, frequent, ["product_id"], "left_semi")))
+    # A list holds only frequent products, of which there are at most the mean basket size over `min_share`.
+    lists = materialize(
+        lookup(items, frequent, ["product_id"], "left_semi")
+        .groupBy(*BASKET)
+        .agg(F.collect_list("product_id").alias("products"))
+        .where(F.size("products") > 1)
+    )
 
-    pairs = _pair_counts(lists, threshold, small).where(F.col("baskets") >= threshold)
+    pairs = _pair_counts(lists, threshold, small, tile_side).where(F.col("baskets") >= threshold)
     confidence = F.col("baskets") / F.col("count_a")
     return _with_both(pairs, frequent).select(
         *PAIR, "baskets", confidence.alias("confidence"), (confidence * basket_count / F.col("count_b")).alias("lift")

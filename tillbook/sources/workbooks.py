@@ -41,7 +41,7 @@ def read_xlsx_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's scan skips empty files. The numbering starts from the file listing, so that they are reported too.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True)
     paths = pa.array(sorted(files.inputFiles()), pa.string())
     if not len(paths):
         raise FileNotFoundError(f"{folder} holds no workbooks")

@@ -32,6 +32,8 @@ _SHEETS = pa.map_(pa.string(), pa.struct({"header": pa.list_(pa.string()), "row_
 _ABOUT = {"part": pa.int32(), "error": pa.string(), "date1904": pa.bool_(), "sheets": _SHEETS, "sheet": pa.string()}
 PARTS = pa.schema({"workbook_id": pa.int64(), "file_name": pa.string(), **_ABOUT, "rows": _ROWS})
 
+_ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+
 Cell = tuple[str, str] | None
 
 
@@ -40,8 +42,17 @@ def _is_date_format(code: str) -> bool:
     return bool(re.search("[dmyhs]", without_literals, re.IGNORECASE))
 
 
+def _date_styles(style_sheet: Element) -> set[str]:
+    """The numbers of the cell styles that show a number as a date or time."""
+    is_date = dict.fromkeys(map(str, BUILT_IN_DATE_FORMATS), True)
+    for custom in style_sheet.iterfind("{*}numFmts/*"):
+        is_date[custom.get("numFmtId")] = _is_date_format(custom.get("formatCode", ""))
+    styles = enumerate(style_sheet.iterfind("{*}cellXfs/*"))
+    return {str(number) for number, style in styles if is_date.get(style.get("numFmtId"))}
+
+
 def _unescape(text: str) -> str:
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _column_index(address: str) -> int:
@@ -52,6 +63,8 @@ def _column_index(address: str) -> int:
 
 
 class _Workbook:
+    """An opened file: where its sheets are, and the strings and styles that their cells refer to."""
+
     def __init__(self, content: bytes):
         self.archive = ZipFile(io.BytesIO(content))
         main = self._links("")["officeDocument"]
@@ -68,13 +81,7 @@ class _Workbook:
             if attribute.endswith("}id")
         }
         self.strings = [self._text(item) for item in self._elements(links.get("sharedStrings"), "si")]
-        self.date_styles = set()
-        for styles in self._elements(links.get("styles"), "styleSheet"):
-            dates = dict.fromkeys(map(str, BUILT_IN_DATE_FORMATS), True)
-            for custom in styles.iterfind("{*}numFmts/*"):
-                dates[custom.get("numFmtId")] = _is_date_format(custom.get("formatCode", ""))
-            formats = enumerate(style.get("numFmtId") for style in styles.iterfind("{*}cellXfs/*"))
-            self.date_styles = {str(number) for number, format_id in formats if dates.get(format_id)}
+        self.date_styles = set().union(*map(_date_styles, self._elements(links.get("styles"), "styleSheet")))
 
     def _elements(self, file: str | None, tag: str) -> Iterator[Element]:
         """The elements with a tag in a file of the archive, which is read to its end."""
