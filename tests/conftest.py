@@ -21,6 +21,10 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # Thousands of tiny jobs spend their time compiling code and clearing memory pages.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.buffer.pageSize": "2m",
     }
     session = build_session("tillbook tests", settings)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):

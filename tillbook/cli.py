@@ -66,6 +66,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():

@@ -11,6 +11,7 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A column, given as such or by its name."""
     return F.col(value) if isinstance(value, str) else value
 
 

@@ -90,6 +90,7 @@ def is_weekend(day_of_week: ColumnOrName) -> Column:
 
 
 def weekend_label(flag: ColumnOrName) -> Column:
+    """`Weekend` where the flag is true, else `Weekday`."""
     return F.when(as_column(flag), "Weekend").otherwise("Weekday")
 
 

@@ -42,15 +42,17 @@ def raw_inputs(columns: Sequence[str]) -> list[str]:
 
 
 def has_status(status: str = SUCCESSFUL) -> Column:
+    """True for exactly this payment status; case and padding matter."""
     return F.col("payment_status") == status
 
 
 def has_positive_quantity() -> Column:
-    # Spark orders NaN above every number.
+    """True for a quantity above 0, but not for NaN, which Spark orders above every number."""
     return (F.col("quantity") > 0) & ~F.isnan("quantity")
 
 
 def has_valid_discount(lo: float = 0, hi: float = 1) -> Column:
+    """True for a discount from `lo` to `hi` inclusive."""
     return F.col("discount").between(lo, hi)
 
 

@@ -29,6 +29,7 @@ def job(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The location that the caller named, or else a new scratch folder."""
     return output or scratch_folder(spark)
 
 

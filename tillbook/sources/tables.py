@@ -26,6 +26,7 @@ NO_AGE_LIMIT = "36500d"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a landing folder keeps a table."""
     return join_path(folder, f"{name}.parquet")
 
 
