@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import cleaning, profiling, rejections, reports
+from tillbook.operators import cleaning, profiling, reports
 from tillbook.operators.feeds import union_sources
 from tillbook.operators.joins import lookup
 from tillbook.plans.base import fact_rows, job, output_folder
