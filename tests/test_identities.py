@@ -3,7 +3,8 @@
 import random
 
 from tests.builders import frame
-from tillbook.operators.identities import connected_components, link_customers
+from tillbook.operators.components import connected_components
+from tillbook.operators.identities import link_customers
 
 EMPTY_TEXT_TOKEN = "e3b0c44298fc1c149afb"
 

@@ -3,15 +3,18 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _short_lived: ContextVar[list | None] = ContextVar("short_lived_stages", default=None)
+_stages: WeakKeyDictionary[DataFrame, tuple] = WeakKeyDictionary()
 
 
 def join_path(base: str, *parts: str) -> str:
@@ -29,6 +32,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which names the same place on every machine."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file or a folder."""
     file_system, hadoop_path = _locate(spark, path)
@@ -47,6 +56,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the path is taken."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, hadoop_path = _locate(spark, pattern)
@@ -61,6 +77,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+@cache
+def _single_machine_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="tillbook-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -70,10 +91,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def _unused_path(spark: SparkSession, purpose: str) -> str:
@@ -93,7 +113,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a new table in the shared folder and continue from that table.
 
     Unlike a cache, the table outlives executors. Unlike an RDD checkpoint, it is columnar and has a
-    true size for later joins to plan with. It is removed when the application exits.
+    true size for later joins to plan with. It is removed by `release`, or else when the application exits.
     """
     spark = rows.sparkSession
     path = _unused_path(spark, "stage")
@@ -104,7 +124,24 @@ def materialize(rows: DataFrame) -> DataFrame:
         file_system.deleteOnExit(hadoop_path)
     else:
         made.append((file_system, hadoop_path))
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    stage = spark.read.schema(rows.schema).parquet(literal_path(path))
+    _stages[stage] = (file_system, hadoop_path)
+    return stage
+
+
+def release(*stages: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for stage in stages:
+        file_system, hadoop_path = _stages.pop(stage)
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)
+
+
+def advance(stage: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Materialize the next stage of an iteration, and release the one that it was made from."""
+    successor = materialize(step(stage))
+    release(stage)
+    return successor
 
 
 @contextmanager
