@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -155,3 +155,10 @@ def short_lived_stages() -> Iterator[None]:
         _short_lived.reset(token)
         for file_system, stage in made:
             file_system.delete(stage, True)
+
+
+def settle(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the table that `build` returns, and remove the stages that it made along the way."""
+    outside = copy_context()
+    with short_lived_stages():
+        return outside.run(materialize, build())
