@@ -30,14 +30,24 @@ def words_of(text: ColumnOrName = "text") -> Column:
     return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
 
 
+def readable_text(text: ColumnOrName = "text") -> Column:
+    """The text as Python can take it: null as empty, and malformed UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """A batch of texts in slices of about `SLICE_BYTES`. No text is divided."""
+    return slices(texts, pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: ColumnOrName = "text") -> Column:
-    """Apply `compute` to slices of whole texts. It sees null as empty, and malformed UTF-8 as U+FFFD."""
+    """The column that `compute` makes from slices of `readable_text`."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(compute, slices(texts, pc.binary_length(texts).to_numpy(), SLICE_BYTES))
+            yield from map(compute, text_slices(texts))
 
-    return F.arrow_udf(over_slices, result_type)(F.make_valid_utf8(text_or_empty(text)))
+    return F.arrow_udf(over_slices, result_type)(readable_text(text))
 
 
 def row_key(docs: DataFrame) -> Column:
