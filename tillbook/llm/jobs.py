@@ -1,16 +1,20 @@
 """Each corpus operator as a job over a folder of tables, reporting one compact row per document or match."""
 
 import logging
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import mixing, pii, quality, repeats, search, simhash
+from tillbook.functions.columns import record
+from tillbook.llm import bpe, licenses, mixing, pii, quality, repeats, search, simhash, toxicity, warc
 from tillbook.sources.tables import read_landed
+from tillbook.storage import join_path, scratch_folder
 
 SECRET_SETTING = "spark.tillbook.pseudonym.secret"
 TRIAL_SECRET = "public secret for trial runs"
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
 STANDARD_MIX = mixing.Recipe(mixing.repeating_weights([5, 2, 1]), share=1.0, max_copies=3)
 
 log = logging.getLogger(__name__)
@@ -50,6 +54,24 @@ def nearest_embeddings(spark: SparkSession, folder: str, k: int = 5, query_step:
     return search.top_inner_products(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
 
 
+def standard_tokenizer(docs: DataFrame, tokenizer_file: str | None = None) -> bpe.Tokenizer:
+    """Compile a tokenizer for `docs`, by default from the local folder that `TOKENIZER_DIR` names."""
+    path = tokenizer_file or join_path("file:" + os.path.abspath(os.environ["TOKENIZER_DIR"]), TOKENIZER_FILE)
+    return bpe.compile_tokenizer(docs, path)
+
+
+def round_trip_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every text's number of tokens, with digests of its ids and of the text decoded from them."""
+    docs = read_documents(spark, folder)
+    coded = docs.select("doc_id", standard_tokenizer(docs, tokenizer_file).round_trip().alias("trip"))
+    return coded.select(
+        "doc_id",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document an earlier one already holds, and a digest of the rest."""
     return repeats.remove_repeats(read_documents(spark, folder)).select(
@@ -61,6 +83,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archive_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write all pages to a web archive, and report each record as it is read back through the index."""
+    pages = read_landed(spark, folder, "pages")
+    records = warc.write_archive(pages, output or scratch_folder(spark)).fetch(pages)
+    payload_bytes = F.length("payload").cast("long").alias("payload_bytes")
+    return records.select("page_id", payload_bytes, "payload_digest", "record_type", "refers_to")
+
+
 def plan_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the standard mix takes from each document, beside the target of its source."""
     plan = mixing.plan_mix(read_documents(spark, folder), STANDARD_MIX)
@@ -72,3 +102,34 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id of its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _held_out() -> Column:
+    """A fixed fifth of the ids, whose labels are kept from the model so that it can be judged on them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model of a folder's `labels`, without those that are held out."""
+    return toxicity.fit_toxicity(read_documents(spark, folder), read_landed(spark, folder, "labels").where(~_held_out()))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, the verdict on it, and whether its label was held out."""
+    score = toxicity_model(spark, folder).score().alias("score")
+    scored = read_documents(spark, folder).select("doc_id", _held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence notices with their spans, after the best covered one if it has any."""
+    scanned = licenses.scan_licenses(read_documents(spark, folder))
+    ranked = F.transform("license_matches", lambda match: record(coverage=match.coverage, license=match.license))
+    best = F.array_max(ranked)
+    return scanned.select(
+        "doc_id",
+        best["license"].alias("license"),
+        best["coverage"].alias("coverage"),
+        F.size("license_matches").cast("long").alias("n_matches"),
+        "license_matches",
+    )

@@ -69,21 +69,23 @@ class _Rewriter:
         return pa.StructArray.from_arrays([pa.array(rewritten, pa.string()), pa.array(spans, _SPANS)], ["text", "spans"])
 
 
-def _rewritten(docs: DataFrame, cipher: Feistel, kinds: Collection[str]) -> DataFrame:
+def _rewritten(docs: DataFrame, cipher: Feistel, kinds: Collection[str], spans: str | None) -> DataFrame:
     result = map_texts(_Rewriter(cipher, kinds), _RESULT)
-    return docs.withColumns({"text": F.coalesce(result["text"], "text"), "pii_spans": result["spans"]})
+    return docs.withColumns({"text": F.coalesce(result["text"], "text")} | ({spans: result["spans"]} if spans else {}))
 
 
-def pseudonymize(docs: DataFrame, secret: str | bytes, kinds: Collection[str] = KINDS) -> DataFrame:
-    """Replace the personal data in `text`, and add `pii_spans`: the kind, start and end of each pseudonym.
+def pseudonymize(
+    docs: DataFrame, secret: str | bytes, kinds: Collection[str] = KINDS, spans: str | None = "pii_spans"
+) -> DataFrame:
+    """Replace the personal data in `text`, and add the column `spans`: the kind, start and end of each pseudonym.
 
     Spans count code points of the new text from 0, the end excluded. Null and empty texts, and texts without
     valid values, stay as they are with no spans. Texts of any length are searched whole. Every row is kept,
-    repeated or not, and an empty table stays empty.
+    repeated or not, with its other columns, and an empty table stays empty.
     """
-    return _rewritten(docs, Feistel(secret), kinds)
+    return _rewritten(docs, Feistel(secret), kinds, spans)
 
 
 def reveal(docs: DataFrame, secret: str | bytes, kinds: Collection[str] = KINDS) -> DataFrame:
     """Undo `pseudonymize`. All-numeric dates stay zero-padded, and those written day/month/year may be misread."""
-    return _rewritten(docs, Feistel(secret, inverse=True), kinds)
+    return _rewritten(docs, Feistel(secret, inverse=True), kinds, None)
