@@ -149,8 +149,10 @@ def _email(value: str, cipher: Feistel) -> str:
     mailbox, domain = value.lower().split("@")
     host, top = domain.rsplit(".", 1)
     alphabets = (digits, ascii_lowercase)
-    mailbox = _permute_characters(mailbox, alphabets, cipher, f"mailbox {domain}")
-    address = f"{mailbox}@{_permute_characters(host, alphabets, cipher, 'host')}.{top}"
+    other_host = _permute_characters(host, alphabets, cipher, "host")
+    # Each domain permutes its mailboxes differently, under a tweak that is the same in both directions.
+    tweak = f"mailbox {sorted([host, other_host])}"
+    address = f"{_permute_characters(mailbox, alphabets, cipher, tweak)}@{other_host}.{top}"
     return "".join(new.upper() if old.isupper() else new for old, new in zip(value, address))
 
 
