@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ColumnOrName
+from tillbook.functions.columns import ColumnOrName, quoted
 from tillbook.llm.arrays import slices
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -52,7 +52,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: C
 
 def row_key(docs: DataFrame) -> Column:
     """A short, never null key that equal rows share and that tells rows with one `doc_id` apart."""
-    others = [docs[place] for place, name in enumerate(docs.columns) if name != "text"]
+    others = [quoted(name) for name in docs.columns if name != "text"]
     digest = F.xxhash64(F.to_json(F.struct(*others)), "text")
     return F.struct("doc_id", digest.alias("digest")).alias("row_key")
 
