@@ -26,7 +26,7 @@ TELLING_TERMS, COMMON_TERMS = 1536, 512
 
 # Among very many terms, one with this G statistic is about as likely to be chance as not. Weaker ones soon fade.
 _EVEN_EVIDENCE, _FADING = 15.0, 8
-_LEAST_EVIDENCE, _LEAST_LEEWAY = 10.0, 0.01
+_LEAST_EVIDENCE, _LEAST_LEEWAY = 10.0, 0.03
 
 
 @dataclass(frozen=True)

@@ -4,15 +4,15 @@ Beside its weight, each feature has a short vector of factors, and every pair of
 inner product of theirs. So an insult and a group name can count together although neither counts alone.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
 _ROWS_AT_ONCE = 1024
 
-# Below this length the penalty on factors fades, so that they can grow from their small random start.
-_SHORT_FACTORS = 0.1
+# Among a million pairs of features, hardly one deviates by so many standard errors by chance.
+_INTERACTION_EVIDENCE = 5.0
 
 
 @dataclass(frozen=True)
@@ -20,12 +20,11 @@ class Training:
     """The settings of gradient descent. The penalties are set against the loss summed over all rows."""
 
     rank: int = 8
-    steps: int = 1500
+    steps: int = 1000
     batch_rows: int = 256
     learning_rate: float = 0.05
     weight_penalty: float = 0.02
     factor_penalty: float = 1.0
-    chance_penalty: float = 0.025
     seed: int = 0
 
 
@@ -56,31 +55,58 @@ class FactorizationMachine:
         return [errors.sum(keepdims=True), by_weights, by_factors]
 
 
+@dataclass(frozen=True)
+class _Examples:
+    """Bit-packed rows with their labels, and for each feature the size of weight that it is expected to need."""
+
+    packed: np.ndarray
+    labels: np.ndarray
+    leeway: np.ndarray
+
+    def _features(self, rows: np.ndarray) -> np.ndarray:
+        return np.unpackbits(self.packed[rows], axis=1, count=len(self.leeway)).astype(np.float32)
+
+    def descend(self, paired: np.ndarray, training: Training) -> FactorizationMachine:
+        """Minimise the penalised loss by Adam. Only the `paired` features get factors other than zero."""
+        random, rows, width = np.random.default_rng(training.seed), len(self.labels), len(self.leeway)
+        odds = (self.labels.sum() + 0.5) / (rows - self.labels.sum() + 0.5)
+        start = [np.log([odds]), np.zeros(width), paired[:, None] * random.normal(0, 0.01, (width, training.rank))]
+        parameters = [values.astype(np.float32) for values in start]
+        machine = FactorizationMachine(*parameters)
+        penalties = [0, training.weight_penalty / np.square(self.leeway), training.factor_penalty]
+        means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+        for step in range(1, training.steps + 1):
+            batch = random.choice(rows, min(rows, training.batch_rows), replace=False)
+            losses = machine.gradients(self._features(batch), self.labels[batch])
+            rate = training.learning_rate * (1 - step / (training.steps + 1))
+            rate *= (1 - _SCALE_MEMORY**step) ** 0.5 / (1 - _MOMENTUM**step)
+            for part, speed in enumerate([1, self.leeway, paired[:, None] / 2]):
+                gradient = losses[part] + penalties[part] / rows * parameters[part]
+                means[part] += (1 - _MOMENTUM) * (gradient - means[part])
+                squares[part] += (1 - _SCALE_MEMORY) * (np.square(gradient) - squares[part])
+                parameters[part] -= rate * speed * means[part] / (np.sqrt(squares[part]) + 1e-8)
+        return machine
+
+    def interacting(self, additive: FactorizationMachine) -> np.ndarray:
+        """Whether each feature is in a pair that clearly goes with the errors of an additive model."""
+        pieces = np.array_split(np.arange(len(self.labels)), len(self.labels) // _ROWS_AT_ONCE + 1)
+        shares = sum(self._features(piece).sum(axis=0) for piece in pieces) / len(self.labels)
+        effects, variances = np.zeros((2, len(shares), len(shares)), np.float32)
+        for piece in pieces:
+            features = self._features(piece)
+            expected = additive.probabilities(features).astype(np.float32)
+            errors, centred = self.labels[piece] - expected, features - shares
+            effects += (centred.T * errors) @ centred
+            variances += (np.square(centred.T) * (np.square(errors) + expected * (1 - expected)) / 2) @ np.square(centred)
+        np.fill_diagonal(effects, 0)
+        return (np.square(effects) > _INTERACTION_EVIDENCE**2 * variances).any(axis=1)
+
+
 def fit_machine(packed: np.ndarray, labels: np.ndarray, leeway: np.ndarray, training: Training) -> FactorizationMachine:
-    """Fit bit-packed rows by Adam. `leeway` is the size of weight that each feature is expected to need.
+    """Fit bit-packed rows. `leeway` is the size of weight that each feature is expected to need.
 
-    Factors are penalised by their length, not its square, which keeps most of them near zero. Features with
-    little leeway must also outweigh the interactions that so many rows and features show by chance.
+    A feature that shows no bearing on the label, alone or in a pair, gets no factors: they would only learn noise.
     """
-    random, rows, width = np.random.default_rng(training.seed), len(labels), len(leeway)
-    odds = (labels.sum() + 0.5) / (rows - labels.sum() + 0.5)
-    start = [np.log([odds]), np.zeros(width), random.normal(0, 0.01, (width, training.rank))]
-    parameters = [values.astype(np.float32) for values in start]
-    machine = FactorizationMachine(*parameters)
-    chance = training.chance_penalty * (rows * width) ** 0.5
-    length_penalties = training.factor_penalty + chance * np.maximum(1 - leeway, 0)
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    for step in range(1, training.steps + 1):
-        batch = random.choice(rows, min(rows, training.batch_rows), replace=False)
-        features = np.unpackbits(packed[batch], axis=1, count=width).astype(np.float32)
-        losses = machine.gradients(features, labels[batch].astype(np.float32))
-        shrinking = length_penalties / (np.linalg.norm(machine.factors, axis=1) + _SHORT_FACTORS)
-        decays = [0, training.weight_penalty / np.square(leeway), shrinking[:, None]]
-        rate = training.learning_rate * (1 - step / (training.steps + 1))
-        rate *= (1 - _SCALE_MEMORY**step) ** 0.5 / (1 - _MOMENTUM**step)
-        for part, speed in enumerate([1, leeway, 0.5]):
-            gradient = losses[part] + decays[part] / rows * parameters[part]
-            means[part] += (1 - _MOMENTUM) * (gradient - means[part])
-            squares[part] += (1 - _SCALE_MEMORY) * (np.square(gradient) - squares[part])
-            parameters[part] -= rate * speed * means[part] / (np.sqrt(squares[part]) + 1e-8)
-    return machine
+    examples, telling = _Examples(packed, labels.astype(np.float32), leeway), leeway > 0.5
+    additive = examples.descend(telling, replace(training, rank=0))
+    return examples.descend(telling | examples.interacting(additive), training)
