@@ -2,20 +2,27 @@
 
 import random
 
+import pytest
+
 from tests.builders import frame
+from tillbook import storage
 from tillbook.operators.components import connected_components
 from tillbook.operators.identities import link_customers
 
 EMPTY_TEXT_TOKEN = "e3b0c44298fc1c149afb"
 
 
-def test_long_chains_and_hubs_end_at_their_smallest_id(spark, as_if_large):
+@pytest.mark.parametrize("links_per_task", [100, 100_000])
+def test_long_chains_and_hubs_end_at_their_smallest_id_in_one_stage(spark, as_if_large, links_per_task):
     ids = random.Random(1).sample(range(-5000, 5000), 1500)
     chain, hub, couples = ids[:400], ids[400:1300], list(zip(ids[1300::2], ids[1301::2]))
     ties = [*zip(chain, chain[1:]), *((max(hub), other) for other in hub if other != max(hub)), *couples]
     links = frame(spark, [sorted(tie, reverse=True) for tie in ties], "high long, low long").repartition(8)
     expected = [(member, min(group)) for group in (chain, hub, *couples) for member in group if member != min(group)]
-    assert sorted(connected_components(links).collect()) == sorted(expected)
+    stages = storage.join_path(storage.literal_path(storage.shared_folder(spark)), "tillbook", "stage-*")
+    before = len(storage.matching_paths(spark, stages))
+    assert sorted(connected_components(links, links_per_task).collect()) == sorted(expected)
+    assert len(storage.matching_paths(spark, stages)) == before + 1
 
 
 def test_only_real_tokens_of_the_same_kind_link(spark):

@@ -5,7 +5,7 @@ alternating large-star and small-star steps of Kiveris et al., "Connected Compon
 Beyond" (2014). The number of passes grows only with the logarithm of the longest chain.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -24,12 +24,15 @@ BATCHES_IN_MEMORY = 400
 LINKS_PER_TASK = 500_000
 
 
-def _shorten_within_tasks(links: DataFrame) -> DataFrame:
-    """Point each id at the smallest one that its task's own links reach. This needs no shuffle and saves passes."""
+def chain_shortener() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A step for `mapInArrow` that points each id at the smallest one that its task's own links reach.
+
+    That needs no shuffle and saves passes. As a nested function, it runs on executors that lack this package.
+    """
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, BATCHES_IN_MEMORY)):
-            ends = np.concatenate([batch[end].to_numpy() for end in ("high", "low") for batch in held])
+            ends = np.concatenate([np.asarray(batch[end]) for end in ("high", "low") for batch in held])
             ids, places = np.unique(ends, return_inverse=True)
             pairs, roots = places.reshape(2, -1), np.arange(len(ids))
             while np.any(roots[pairs[0]] != roots[pairs[1]]):
@@ -37,13 +40,13 @@ def _shorten_within_tasks(links: DataFrame) -> DataFrame:
                 while np.any(roots != roots[roots]):
                     roots = roots[roots]
             moved = ids != ids[roots]
-            yield pa.record_batch({"high": ids[moved], "low": ids[roots][moved]})
+            yield pa.record_batch({"high": ids[moved], "low": ids[roots][moved]}, held[0].schema)
 
-    return links.mapInArrow(shorten, "high long, low long")
+    return shorten
 
 
-def _in_full_tasks(links: DataFrame, links_per_task: int) -> DataFrame:
-    return links.coalesce(links.count() // links_per_task + 1)
+def _shortened(links: DataFrame, links_per_task: int) -> DataFrame:
+    return links.coalesce(links.count() // links_per_task + 1).mapInArrow(chain_shortener(), links.schema)
 
 
 def _lowest_neighbours(links: DataFrame, end: str) -> DataFrame:
@@ -74,9 +77,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     However many passes it takes, at most two versions of the links are stored at a time.
     """
-    links = materialize(_shorten_within_tasks(links))
+    links = materialize(links)
     while True:
-        links = advance(links, lambda stage: _shorten_within_tasks(_in_full_tasks(stage, links_per_task)))
+        links = advance(links, lambda stage: _shortened(stage, links_per_task))
         if _all_point_at_roots(links):
             return links
         links = advance(advance(links, _large_star), _small_star)
