@@ -1,5 +1,7 @@
 """The models are judged on data that they did not learn from, against simple baselines."""
 
+import random
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import islice
 
@@ -18,6 +20,7 @@ from tillbook.plans.base import fact_rows
 from tillbook.storage import materialize
 
 AUTUMN, DECEMBER = datetime(2024, 10, 1), datetime(2024, 12, 1)
+PURCHASES = "customer_id long, product_id long, category string, transaction_date timestamp_ntz"
 
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -50,6 +53,32 @@ def test_all_clusters_are_used_even_if_one_segment_holds_everyone(spark, kinds,
     assert set(found.cluster) == clusters and (found.groupby("monetary").cluster.nunique() == 1).all()
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    rows = [(n, 5, 1, 3.0**n, "At Risk") for n in range(30)]
+    segments = frame(spark, rows, "customer_id long, recency long, frequency long, monetary double, segment string")
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.cluster_customers(segments, max_passes=1)
+
+
+@pytest.mark.parametrize("first_day", [datetime(2024, 6, 20), datetime(2024, 7, 5), datetime(2024, 9, 1)])
+def test_lapse_predictions_hold_on_a_short_history(spark, large_sample, first_day):
+    fact = sql_frame("fact", large_sample)[["customer_id", "transaction_date"]].dropna()
+    fact = fact[fact.transaction_date >= first_day]
+    sales = frame(spark, fact.to_dict("records"), "customer_id long, transaction_date timestamp_ntz")
+    found = lapse.predict_lapse(sales, AUTUMN.date()).toPandas().set_index("customer_id").sort_index()
+    idle = AUTUMN - fact[fact.transaction_date < AUTUMN].groupby("customer_id").transaction_date.max()
+    by_recency = area_under_roc(pd.Series(idle.to_numpy(), found.index), found.lapsed)
+    assert len(found) >= 1000 and area_under_roc(found.lapse_probability, found.lapsed) >= by_recency - 0.03
+    assert ((found.lapse_probability - found.lapsed) ** 2).mean() < found.lapsed.var(ddof=0)
+
+
+def test_without_a_lapse_to_learn_from_frequent_buyers_are_less_at_risk(spark):
+    rows = [(customer, AUTUMN - timedelta(days=back)) for customer, step in ((1, 1), (2, 3)) for back in range(1, 11, step)]
+    sales = frame(spark, rows, "customer_id long, transaction_date timestamp_ntz")
+    daily, rarer = sorted(lapse.predict_lapse(sales, AUTUMN.date()).collect())
+    assert 0 < daily.lapse_probability < rarer.lapse_probability < 1
+
+
 def test_lapse_predictions_rank_well_and_are_calibrated(spark, small_sample):
     found = predictions.predict_customer_lapse(spark, small_sample).toPandas().set_index("customer_id").sort_index()
     fact = sql_frame("fact", small_sample)
@@ -90,6 +119,19 @@ def test_the_forecast_is_exact_for_a_regular_trade_that_closes_on_mondays(spark,
     assert len(found) == 56 and [row.forecast for row in found] == pytest.approx([row.actual for row in found])
 
 
+def test_the_oldest_of_five_years_affects_the_forecast(spark):
+    def first_forecast(seasons: list[float]) -> float:
+        """`seasons` are the factors of the forecast weeks, from last year backwards."""
+        rows = [
+            ("Toys", DECEMBER - timedelta(days=back), 100.0 * (seasons[(back - 1) // 364] if -back % 364 < 28 else 1))
+            for back in range(1, len(seasons) * 364 + forecast.LEVEL_DAYS + 1)
+        ]
+        fact = frame(spark, rows, "category string, transaction_date timestamp_ntz, revenue double")
+        return forecast.forecast_revenue(fact, DECEMBER.date(), categories=["Toys"]).first().forecast
+
+    assert [first_forecast([1.0, 1.0, 1.5, 1.5, oldest]) for oldest in (1.1, 1.4)] == pytest.approx([110, 140])
+
+
 def test_categories_are_right_for_held_out_names(spark, large_sample):
     found = predictions.infer_missing_categories(spark, large_sample).toPandas().set_index("product_name")
     fact = sql_frame("fact", large_sample)
@@ -123,13 +165,32 @@ def test_offers_are_new_and_are_taken_up_more_than_best_sellers(spark, small_sam
 
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     owned = {1: range(2500), 2: [0], 3: [2500, 2501], 4: range(2502)}
-    rows = [(customer, product, AUTUMN) for customer, products in owned.items() for product in products]
-    history = frame(spark, rows, "customer_id long, product_id long, transaction_date timestamp_ntz")
+    rows = [(customer, product, None, AUTUMN) for customer, products in owned.items() for product in products]
+    history = frame(spark, rows, PURCHASES)
     found = recommendations.recommend(history, DECEMBER.date()).toPandas()
     offers = found.groupby("customer_id").product_id.apply(set).to_dict()
     assert offers[1] == {2500, 2501} and len(offers[2]) == len(offers[3]) == 5 and 4 not in offers
 
 
+def test_offers_are_the_exact_best_for_any_length_of_history_and_any_partitioning(spark, as_if_large):
+    chance = random.Random(1)
+    owned = {customer: {int(5200 * chance.random() ** 3) for _ in range(customer * 9)} for customer in range(1, 30)}
+    owned[0] = set(range(5000))
+    buyers = Counter(product for products in owned.values() for product in products)
+    totals = Counter(product % 4 for product in buyers.elements())
+
+    def best(own: set[int]) -> list[int]:
+        counts, prior = Counter(product % 4 for product in own), recommendations.PRIOR_WEIGHT / totals.total()
+        scores = {product: buyers[product] * (counts[product % 4] / totals[product % 4] + prior) for product in buyers}
+        return sorted(scores.keys() - own, key=lambda product: (-scores[product], product))[:5]
+
+    expected = sorted((customer, *offer) for customer, own in owned.items() for offer in enumerate(best(own), start=1))
+    rows = [(key, product, STANDARD_CATEGORIES[product % 4], AUTUMN) for key, own in owned.items() for product in own]
+    for partitions in (1, 7):
+        offers = recommendations.recommend(frame(spark, rows, PURCHASES).repartition(partitions), DECEMBER.date())
+        assert sorted(row[:3] for row in offers.collect()) == expected
+
+
 @pytest.mark.parametrize("model", [lapse.predict_lapse, forecast.forecast_revenue, recommendations.recommend])
 def test_later_sales_do_not_change_a_prediction(spark, small_sample, model):
     columns = ("customer_id", "product_id", "category", "transaction_date", "revenue")

@@ -61,10 +61,11 @@ def _filled_up(points: DataFrame, centres: Centres, k: int) -> Centres:
     return centres
 
 
-def cluster_customers(segments: DataFrame, settled_share: float = 0.01, max_passes: int = 100) -> DataFrame:
+def cluster_customers(segments: DataFrame, settled_share: float = 0.01, max_passes: int = 1000) -> DataFrame:
     """Put each dated customer of `rfm_segments` in one of four clusters, numbered by ascending mean spend.
 
     The search ends when no more than `settled_share` of the customers are nearer to another cluster's mean.
+    It raises `RuntimeError` rather than return clusters that have not settled after `max_passes`.
     """
     dated = segments.where(F.isnotnull("recency")).select("customer_id", *MEASURES, "segment")
     points = materialize(with_coordinates(dated))
@@ -81,6 +82,8 @@ def cluster_customers(segments: DataFrame, settled_share: float = 0.01, max_pass
         if moved <= settled_share and len(groups) == len(centres):
             break
         assigned, groups = proposed, regrouped
+    else:
+        raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
 
     by_spend = [group.group for group in sorted(groups, key=lambda group: group.spend)]
     cluster = F.array_position(F.lit(by_spend), assigned).cast("int")

@@ -3,7 +3,7 @@
 * The weekday: the usual revenue of all categories together on that day of the week, over the last year.
 * The level: how the last eight weeks compare with those usual days.
 * The category's share of a usual day, over the last year.
-* The season: how the forecast weeks compared with the eight weeks before them in earlier years.
+* The season: how the forecast weeks compared with the eight weeks before them in all earlier years.
 
 Each factor pools many more days than one category's last eight Mondays would, and each is a median,
 so that a promotion or a mistyped price does not carry into the forecast.
@@ -23,7 +23,6 @@ from tillbook.operators.shaping import labels
 LEVEL_DAYS = 56
 # Whole weeks, so that a day is compared with the same weekday.
 YEAR_DAYS = 364
-SEASON_YEARS = 3
 # An earlier year shows the season only if it has sales on this share of the days that are compared.
 MIN_TRADING_SHARE = 0.9
 # A freak year cannot change the forecast by more than this factor.
@@ -31,16 +30,21 @@ SEASON_LIMIT = 2.0
 
 
 def _daily_series(fact: DataFrame, start: date, days: int, categories: Sequence[str]) -> DataFrame:
-    """Each category's `actual` revenue on every day of a fixed calendar, numbered by its `offset` from `start`."""
-    first = -SEASON_YEARS * YEAR_DAYS - LEVEL_DAYS
+    """Each category's `actual` revenue on every day of every year with sales, by its `offset` from `start`."""
     daily = revenue_by(fact.withColumn("offset", F.datediff("transaction_date", F.lit(start))), "category", "offset")
     by_offset = F.map_from_entries(F.collect_list(F.struct("offset", F.col("revenue").cast("double"))))
     histories = daily.groupBy("category").agg(by_offset.alias("revenue"))
+    years_sold = F.transform(F.map_keys("revenue"), lambda offset: F.floor((offset + LEVEL_DAYS) / YEAR_DAYS))
+    years = F.array_union(F.flatten(F.collect_list(years_sold).over(Window.partitionBy())), F.lit([-1, 0]))
+    first = F.col("year").cast("int") * YEAR_DAYS - LEVEL_DAYS
     return (
         labels(fact.sparkSession, "category", categories)
         .join(histories, "category", "left")
         .coalesce(1)
-        .withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(days - 1))))
+        .withColumn("years", years)
+        .withColumn("year", F.explode("years"))
+        .withColumn("offset", F.explode(F.sequence(first, first + (YEAR_DAYS - 1))))
+        .where(F.col("offset") < days)
         .selectExpr("category", "offset", "zeroifnull(revenue[offset]) AS actual")
     )
 
@@ -55,7 +59,7 @@ def forecast_revenue(
 ) -> DataFrame:
     """Each category's `forecast` and `actual` revenue on the `days` from `start`, learned from earlier sales.
 
-    The sales are reduced to one row per category and day of a fixed calendar, and the model works on that.
+    The sales are reduced to one row per category and day, and the model works on that.
     """
     if not 0 < days <= YEAR_DAYS - LEVEL_DAYS:
         raise ValueError(f"a forecast covers 1 to {YEAR_DAYS - LEVEL_DAYS} days")

@@ -1,10 +1,12 @@
 """Predicting which customers will not buy again soon.
 
 The model is a logistic regression on each customer's buying history. It learns from a rehearsal: the
-histories as they stood one horizon before the cutoff, whose outcomes are known by the cutoff.
+histories as they stood one horizon before the cutoff, whose outcomes are known by the cutoff. A history too short
+for that rehearses its second half, and the odds of a purchase are taken to grow in proportion to the horizon.
 """
 
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import record
 from tillbook.operators.shaping import breakdown
-from tillbook.storage import materialize
+from tillbook.storage import advance, materialize
 
 # Purchases are counted over the last so many days.
 RECENT_SPANS = (30, 90, 365)
@@ -30,35 +32,45 @@ def _history_at(cutoff: date, horizon_days: int) -> Column:
     missed_visits = idle * visits / tenure
     features = [F.log1p(value) for value in (idle, tenure, visits, missed_visits, *recent)] + [F.sqrt(idle)]
     lapsed = F.count_if(age.between(1 - horizon_days, 0)) == 0
-    return F.when(visits > 0, record(features=F.array(*features), lapsed=lapsed))
+    return F.when(visits > 0, record(features=F.array(*features), visits=visits, lapsed=lapsed))
 
 
-def _learn(examples: DataFrame) -> Column:
-    """The probability of lapsing, as an expression on `features`."""
+def _learn(examples: DataFrame) -> Column | None:
+    """The log odds of lapsing, as an expression on `features`; None unless both outcomes occur."""
     count, lapsed = examples.agg(F.count("*"), F.count_if("lapsed")).first()
     if lapsed in (0, count):
-        return F.lit((lapsed + 1) / (count + 2))
+        return None
     labelled = examples.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(lapsed) AS label"))
     # With so few features, this solver needs a tenth of the passes of `LogisticRegression`.
     model = GeneralizedLinearRegression(family="binomial", regParam=PENALTY).fit(labelled)
     terms = (F.get("features", index) * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return sum(terms, F.lit(model.intercept))
+
+
+def _history_days(days: DataFrame, cutoff: date) -> float:
+    """How far back the history goes for the oldest tenth of the customers, which a few junk dates cannot change."""
+    tenures = days.groupBy("customer_id").agg(F.datediff(F.lit(cutoff), F.min("day")).alias("tenure"))
+    return tenures.where(F.col("tenure") > 0).agg(F.percentile("tenure", 0.9)).first()[0] or 1.0
 
 
 def predict_lapse(sales: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """For each customer known at the cutoff, the chance of no purchase within the horizon, and the outcome.
 
+    If the rehearsal shows only one outcome, the chance follows from the customer's own rate of buying instead.
     Sales from the cutoff on decide `lapsed` and nothing else.
     """
-    days = breakdown(sales.withColumn("day", F.to_date("transaction_date")), ["customer_id", "day"])
-    histories = materialize(
-        days.groupBy("customer_id")
-        .agg(
-            _history_at(cutoff - timedelta(days=horizon_days), horizon_days).alias("rehearsal"),
-            _history_at(cutoff, horizon_days).alias("current"),
-        )
-        .where(F.isnotnull("current"))
+    days = materialize(breakdown(sales.withColumn("day", F.to_date("transaction_date")), ["customer_id", "day"]))
+    known_days = _history_days(days, cutoff)
+    rehearsed = min(horizon_days, ceil(known_days / 2))
+    aggregates = (
+        _history_at(cutoff - timedelta(days=rehearsed), rehearsed).alias("rehearsal"),
+        _history_at(cutoff, horizon_days).alias("current"),
     )
-    probability = _learn(histories.where(F.isnotnull("rehearsal")).select("rehearsal.*"))
+    histories = advance(days, lambda rows: rows.groupBy("customer_id").agg(*aggregates).where(F.isnotnull("current")))
+    log_odds = _learn(histories.where(F.isnotnull("rehearsal")).select("rehearsal.*"))
+    if log_odds is None:
+        probability = F.pow(F.lit(known_days / (known_days + horizon_days)), "visits")
+    else:
+        probability = 1 / (1 + F.exp(-log_odds) * (horizon_days / rehearsed))
     customers = histories.select("customer_id", "current.*")
     return customers.select("customer_id", probability.alias("lapse_probability"), "lapsed")

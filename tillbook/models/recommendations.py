@@ -1,11 +1,11 @@
 """Choosing new products to offer each customer.
 
-The model is a set of association rules: "buyers of A often take up B at about the same time". A product's
-score for a customer is the summed confidence of the rules that lead to it from the customer's products,
-plus a prior from its popularity, averaged over the length of the history.
+A product's score is the chance that the customer's next new product is from its category, times its share of
+that category's buyers. The first is the customer's own mix of categories, drawn towards everyone's where the
+history is short. Every purchase counts, and the work is linear in their number.
 
-The offers are the exact best by that score. Products that no rule leads to are ordered by popularity
-alone, so of those only the most popular ones that the customer lacks need to be looked at.
+The offers are the exact best by that score. Within a category all customers rank the products alike, so only
+as many have to be looked at as the customer owns there, plus the number of offers.
 """
 
 from datetime import date
@@ -13,68 +13,48 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import one_row_each, record
 from tillbook.functions.dates import midnight
-from tillbook.operators.joins import lookup, with_summary
+from tillbook.functions.text import STANDARD_CATEGORIES
+from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import largest_first, number_rows, top_rows
-from tillbook.operators.shaping import breakdown, repeat_rows, spread, stack
+from tillbook.operators.shaping import breakdown, repeat_rows
 from tillbook.storage import materialize
 
-# Two products are related for a customer if their first purchases are at most this many places apart.
-REACH = 3
-# A longer history is dealt into strands of about this length, so that no account fills a task.
-STRAND_LENGTH = 1000
-# A rule needs this many customers, and this share of the buyers of its first product.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.1
-# Popularity counts as much as this many products of the customer's own.
-PRIOR_WEIGHT = 2.0
-# Confidences are summed as whole millionths, so that ties do not depend on the order of addition.
-UNIT = 1_000_000
+OTHER = "Other"
+CATEGORIES = (*STANDARD_CATEGORIES, OTHER)
 
+# Everyone's mix of categories counts as much as this many products of the customer's own.
+PRIOR_WEIGHT = 30
 
-def association_rules(owned: DataFrame, lengths: DataFrame, products: DataFrame) -> DataFrame:
-    """Rules from `product_id` to `offer`. Each product has at most 2 * REACH / MIN_CONFIDENCE of them."""
-    long_histories = lengths.where(F.col("history") > STRAND_LENGTH)
-    strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("history") / STRAND_LENGTH))
-    sequence = Window.partitionBy("customer_id", strand).orderBy("first_bought", "product_id")
-    near = [shift("product_id", step).over(sequence) for shift in (F.lag, F.lead) for step in range(1, REACH + 1)]
-    support = (
-        lookup(owned, long_histories, ["customer_id"])
-        .select("product_id", F.array(*near).alias("near"))
-        .select("product_id", F.explode("near").alias("offer"))
-        .where(F.isnotnull("offer"))
-        .groupBy("product_id", "offer")
-        .count()
-        .where(F.col("count") >= MIN_SUPPORT)
-    )
-    rules = lookup(support, products.select("product_id", "buyers"), ["product_id"])
-    weighted = rules.selectExpr("product_id", "offer", f"count * {UNIT} div buyers AS weight")
-    return weighted.where(F.col("weight") >= MIN_CONFIDENCE * UNIT)
+
+def _ranked_products(owned: DataFrame) -> DataFrame:
+    """Each product's usual category, its `rank` and `product_share` there, and the category's share of all."""
+    category = F.coalesce(F.mode("category", deterministic=True), F.lit(OTHER))
+    products = owned.groupBy("product_id").agg(category.alias("category"), F.count("*").alias("buyers"))
+    ranked = number_rows(products, largest_first("buyers", "product_id"), "rank", by=["category"])
+    totals = ranked.groupBy("category").agg(F.sum("buyers").alias("total"))
+    totals = totals.withColumn("category_share", F.col("total") / F.sum("total").over(Window.partitionBy()))
+    return ranked.join(F.broadcast(totals), "category").withColumn("product_share", F.col("buyers") / F.col("total"))
 
 
 def recommend(sales: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
     """For each customer, the `k` best products that they had not bought by the cutoff. Later sales play no part."""
-    firsts = breakdown(sales, ["customer_id", "product_id"], first_bought=F.min("transaction_date"))
-    owned = materialize(firsts.where(F.col("first_bought") < midnight(cutoff)))
-    lengths = owned.groupBy("customer_id").agg(F.count("*").alias("history"))
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = number_rows(buyers, largest_first("buyers", "product_id"), "rank")
-    products = materialize(with_summary(ranked, "purchases", F.count("*"), over=owned))
-    rules = materialize(association_rules(owned, lengths, products))
-
-    mine = spread(owned.drop("first_bought"), "customer_id", "product_id")
-    suggested = lookup(mine, rules, ["product_id"], "inner").selectExpr("customer_id", "offer AS product_id", "weight")
-    ranks = repeat_rows(lengths.withColumn("needed", F.col("history") + k), "needed", "rank")
-    popular = lookup(ranks, products.select("rank", "product_id"), ["rank"], "inner")
-    candidates = (
-        stack([suggested, popular.select(*mine.columns), mine.withColumn("owned", F.lit(True))])
-        .groupBy("customer_id", "product_id")
-        .agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
+    history = sales.where(F.col("transaction_date") < midnight(cutoff))
+    standard = F.when(F.col("category").isin(*STANDARD_CATEGORIES), F.col("category"))
+    owned = materialize(breakdown(history, ["customer_id", "product_id"], category=F.min(standard)))
+    products, mine = materialize(_ranked_products(owned)), owned.drop("category")
+
+    counts = [F.count_if(F.col("category") == name).alias(name) for name in CATEGORIES]
+    tastes = (
+        lookup(mine, products.select("product_id", "category"), ["product_id"])
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("history"), *counts)
+        .select("customer_id", "history", one_row_each(record(category=F.lit(name), own=name) for name in CATEGORIES))
     )
-    prior = products.select("product_id", (2 * REACH * F.col("buyers") / F.col("purchases")).alias("prior"))
-    evidence = F.col("weight") / UNIT + PRIOR_WEIGHT * F.col("prior")
-    scored = lookup(candidates, prior, ["product_id"]).withColumn("evidence", evidence)
-    offers = top_rows(scored, k, largest_first("evidence", "product_id"), by=["customer_id"])
-    score = F.col("evidence") / (F.col("history") + PRIOR_WEIGHT)
-    return offers.join(lengths, "customer_id").select("customer_id", "position", "product_id", score.alias("score"))
+    ranks = materialize(repeat_rows(tastes.withColumn("needed", F.col("own") + k), "needed", "rank"))
+    candidates = lookup(ranks, products, ["category", "rank"], "inner").join(mine, mine.columns, "left_anti")
+    taste = (F.col("own") + PRIOR_WEIGHT * F.col("category_share")) / (F.col("history") + PRIOR_WEIGHT)
+    scored = candidates.select(*mine.columns, (taste * F.col("product_share")).alias("score"))
+    offers = top_rows(scored, k, largest_first("score", "product_id"), by=["customer_id"])
+    return offers.select("customer_id", "position", "product_id", "score")

@@ -36,5 +36,5 @@ def infer_missing_categories(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def recommend_products(spark: SparkSession, folder: str, cutoff: date = date(2024, 10, 1), k: int = 5) -> DataFrame:
     """New products to offer each customer, learned from the purchases before the cutoff."""
-    sales = sales_with_copies(spark, folder, "customer_id", "product_id", "transaction_date")
+    sales = sales_with_copies(spark, folder, "customer_id", "product_id", "category", "transaction_date")
     return recommendations.recommend(sales, cutoff, k)
