@@ -5,7 +5,10 @@ import re
 import pytest
 
 from tillbook.functions.dates import MONTH_DAY_YEAR
-from tillbook.plans import estimates, preparation, products, quality, sales
+from tillbook.operators import pricing
+from tillbook.plans import dashboards, estimates, preparation, products, quality, sales
+from tillbook.schemas import FEED_NAMES
+from tillbook.storage import materialize
 
 
 def plan_of(result) -> str:
@@ -26,6 +29,15 @@ def test_a_large_product_sheet_is_not_broadcast(spark, small_sample, as_if_large
     assert broadcasts and not any("price" in columns for columns in broadcasts)
 
 
+@pytest.mark.parametrize("job", [preparation.clean_transactions, sales.revenue_by_category, dashboards.dashboard_products])
+def test_each_feed_is_scanned_once_with_a_large_product_sheet(spark, small_sample, as_if_large, monkeypatch, job):
+    plans = []
+    monkeypatch.setattr(pricing, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    final = plan_of(job(spark, small_sample))
+    assert re.findall(r"Location: .*(retail_data\d)", "".join([*plans, final])) == list(FEED_NAMES)
+    assert re.search(r"hashpartitioning\(product_id#\d+L, _salt", final)
+
+
 def test_a_profile_of_one_column_reads_one_column(spark, small_sample):
     schemas = re.findall("ReadSchema: (.*)", plan_of(quality.payment_status_counts(spark, small_sample)))
     assert schemas == ["struct<payment_status:string>"] * 2

@@ -9,6 +9,7 @@ from tillbook.functions.money import net_revenue, total
 from tillbook.operators.feeds import missing_as_null
 from tillbook.operators.joins import as_of_join, fits_broadcast, lookup, salted_join
 from tillbook.operators.shaping import last_per_key
+from tillbook.storage import materialize
 
 SHEET_ORDER = ("workbook_id", "row_no")
 UPDATE_ORDER = ("changed_at", "update_id")
@@ -51,15 +52,16 @@ def impute_from_dimension(
     A key's last row in `order_by` counts. Without an order, rows that disagree about a key fail the job.
 
     A dimension that is too large to broadcast is joined only to the rows that need it, so the bulk of
-    the table is not shuffled for the lookup.
+    the table is not shuffled for the lookup. `rows` is then stored first, so that it is computed only once.
     """
     listed = _listed_values(dimension, key, value, order_by)
     if fits_broadcast(listed):
         joined = rows.join(F.broadcast(listed), key, "left")
     else:
         wanting = F.isnull(value) & F.isnotnull(key)
-        looked_up = salted_join(rows.where(wanting), listed, [key])
-        joined = looked_up.unionByName(rows.where(~wanting), allowMissingColumns=True)
+        stored = materialize(rows)
+        looked_up = salted_join(stored.where(wanting), listed, [key])
+        joined = looked_up.unionByName(stored.where(~wanting), allowMissingColumns=True)
     return joined.withColumn(value, F.coalesce(value, f"list_{value}")).select(*rows.columns)
 
 
