@@ -17,9 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salted_join
 from tillbook.operators.shaping import breakdown, spread, stack
-from tillbook.storage import materialize
+from tillbook.storage import advance, materialize
 
 BASKET = ("customer_id", "day")
 PAIR = ("product_a", "product_b")
@@ -59,7 +59,8 @@ def _counts_by_tiles(items: DataFrame, product_blocks: int, basket_blocks: int)
         f"explode(sequence(0, {product_blocks - 1})) AS other_block",
     ).withColumns({"left": F.least("block", "other_block"), "right": F.greatest("block", "other_block")})
     tiles = tiled.drop("other_block").groupBy("left", "right", "basket_block")
-    return tiles.applyInPandas(multiply, "product_a long, product_b long, baskets long")
+    kind = items.schema["product_id"].dataType.simpleString()
+    return tiles.applyInPandas(multiply, f"product_a {kind}, product_b {kind}, baskets long")
 
 
 def _with_both(pairs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -83,19 +84,23 @@ def _counts_by_lookup(counts: DataFrame, large: DataFrame, in_large: DataFrame,
         )
     )
     rare = lookup(large, in_large.where(F.col("count") < threshold), ["product_id"], "left_semi")
-    with_rarer = open_pairs.join(rare.withColumnRenamed("product_id", "rarer"), "rarer")
+    with_rarer = salted_join(materialize(open_pairs), rare.withColumnRenamed("product_id", "rarer"), ["rarer"], "inner")
     return _counted(with_rarer.join(large, [*BASKET, "product_id"], "left_semi"))
 
 
-def _pair_counts(lists: DataFrame, threshold: int, small: int, tile_side: int) -> DataFrame:
-    """The number of baskets of each pair. It is exact for every pair that reaches the threshold."""
-    is_small = F.size("products") <= small
-    counts = _counts_in_small_baskets(spread(lists.where(is_small), *BASKET))
-    large_baskets = lists.where(~is_small).count()
+def _pair_counts(items: DataFrame, threshold: int, small: int, tile_side: int) -> DataFrame:
+    """The number of baskets of each pair. It is exact for every pair that reaches the threshold.
+
+    Only small baskets are gathered into lists. A large one stays one row per product.
+    """
+    oversized = materialize(items.groupBy(*BASKET).count().where(F.col("count") > small).drop("count"))
+    in_small = spread(lookup(items, oversized, BASKET, "left_anti"), *BASKET)
+    counts = _counts_in_small_baskets(in_small.groupBy(*BASKET).agg(F.collect_list("product_id").alias("products")))
+    large_baskets = oversized.count()
     if not large_baskets:
         return counts
 
-    large = lists.where(~is_small).select(*BASKET, F.explode("products").alias("product_id"))
+    large = materialize(lookup(items, oversized, BASKET, "left_semi"))
     counts, in_large = materialize(counts), materialize(large.groupBy("product_id").count())
     parts = [counts, _counts_by_lookup(counts, large, in_large, threshold)]
     staples = in_large.where(F.col("count") >= threshold)
@@ -121,15 +126,9 @@ def bought_together(
     basket_count = items.select(*BASKET).distinct().count()
     threshold = max(min_baskets, math.ceil(min_share * basket_count))
     frequent = materialize(items.groupBy("product_id").count().where(F.col("count") >= threshold))
-    # A list holds only frequent products, of which there are at most the mean basket size over `min_share`.
-    lists = materialize(
-        lookup(items, frequent, ["product_id"], "left_semi")
-        .groupBy(*BASKET)
-        .agg(F.collect_list("product_id").alias("products"))
-        .where(F.size("products") > 1)
-    )
+    items = advance(items, lambda rows: lookup(rows, frequent, ["product_id"], "left_semi"))
 
-    pairs = _pair_counts(lists, threshold, small, tile_side).where(F.col("baskets") >= threshold)
+    pairs = _pair_counts(items, threshold, small, tile_side).where(F.col("baskets") >= threshold)
     confidence = F.col("baskets") / F.col("count_a")
     return _with_both(pairs, frequent).select(
         *PAIR, "baskets", confidence.alias("confidence"), (confidence * basket_count / F.col("count_b")).alias("lift")
