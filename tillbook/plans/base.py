@@ -50,7 +50,7 @@ def _stored_fact(spark: SparkSession, folder: str) -> DataFrame | None:
     if exists(spark, table_path(folder, FEED_NAMES[0])):
         return None
     ledger = SalesLedger(spark, folder)
-    if ledger.table.batches():
+    if ledger.table.last_batch() >= 0:
         return ledger.read()
     return read_fact(spark, folder) if exists(spark, join_path(folder, FACT_TABLE)) else None
 

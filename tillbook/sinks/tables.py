@@ -1,15 +1,18 @@
 """Parquet tables that are extended batch by batch, and that a stopped job can never leave half changed.
 
-Each attempt at a batch goes to a new folder, which counts only once Spark has marked its write as complete.
-Nothing is ever rewritten or removed, so readers need no locks. A table must have one writer at a time.
+Each attempt at a write goes to a new folder, which counts only once Spark has marked it as complete. Batches
+after the first lie in nested spans. Once a span is over, its rows are merged into one folder, and readers no
+longer look inside it. So they list a few dozen folders, however many batches there have been.
+
+Nothing is ever changed or removed, so readers need no locks. A table must have one writer at a time.
 """
 
-import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,38 +20,87 @@ from tillbook.operators.shaping import stack
 from tillbook.sinks.files import COMPLETE_MARKER, writer_for
 from tillbook.storage import join_path, literal_path, matching_paths
 
+# How many batches a span holds at each level of nesting.
+SPANS = (65_536, 4096, 256, 16)
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder with the rows of the batches `first` to `last`."""
+
+    first: int
+    last: int
+    folder: str
+
+    @property
+    def is_bulk(self) -> bool:
+        """Batch 0 usually holds all earlier history, so it is laid out like a merged span and never merged again."""
+        return self.first == 0 or self.first < self.last
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table of numbered batches."""
+    """An append-only table of batches with rising numbers. `partition_by` applies to its bulk parts."""
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partition_by: Sequence[str] = ()
-
-    def _complete_folders(self) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{literal_path(self.path)}/batch=*/attempt=*/{COMPLETE_MARKER}")
-        folders = sorted(marker.removesuffix(f"/{COMPLETE_MARKER}") for marker in markers)
-        return {int(re.search(r"(\d+)/attempt=\w+$", folder)[1]): folder for folder in folders}
-
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return sorted(self._complete_folders())
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all complete ones."""
-        complete = self._complete_folders()
-        folders = [literal_path(complete[batch]) for batch in (complete if batches is None else batches)]
-        if not folders:
+    merging: bool = True
+    writer: Callable[[DataFrame, Sequence[str]], DataFrameWriter] = writer_for
+
+    def _inside(self, folder: str) -> list[Part]:
+        """The batches and spans in a folder, complete or not, newest first."""
+        paths = matching_paths(self.spark, f"{literal_path(folder)}/batch=*")
+        bounds = (path.rpartition("=")[2].split("-") for path in paths)
+        return sorted((Part(int(b[0]), int(b[-1]), path) for b, path in zip(bounds, paths)), key=lambda part: -part.last)
+
+    def _completed(self, place: Part) -> Part | None:
+        markers = matching_paths(self.spark, f"{literal_path(place.folder)}/attempt=*/{COMPLETE_MARKER}")
+        return Part(place.first, place.last, max(markers).removesuffix(f"/{COMPLETE_MARKER}")) if markers else None
+
+    def parts(self, first: int = 0, last: float = inf, within: str | None = None) -> Iterator[Part]:
+        """The fewest complete folders that hold a range of batches, newest first. They are listed as needed."""
+        for place in self._inside(within or self.path):
+            if first <= place.first and place.last <= last and (part := self._completed(place)):
+                yield part
+            elif first <= place.last and place.first <= last:
+                yield from self.parts(first, last, place.folder)
+
+    def last_batch(self, up_to: float = inf) -> int:
+        """The number of the newest complete batch; -1 if there is none."""
+        return next((part.last for part in self.parts(last=up_to)), -1)
+
+    def read(self, first: int = 0, last: float = inf) -> DataFrame:
+        """The rows of a range of batches, or of all complete ones."""
+        parts = list(self.parts(first, last))
+        if not parts:
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).to(self.schema)
+        partitioned = [part for part in parts if self.partition_by and part.is_bulk]
+        scans = [[part] for part in partitioned] + [[part for part in parts if part not in partitioned]]
+        return stack(
+            self.spark.read.schema(self.schema).parquet(*(literal_path(part.folder) for part in scan)).to(self.schema)
+            for scan in scans
+            if scan
+        )
+
+    def _write(self, rows: DataFrame, place: Part) -> None:
+        writer = self.writer(rows.to(self.schema), self.partition_by if place.is_bulk else ())
+        writer.parquet(join_path(place.folder, f"attempt=id{uuid.uuid4().hex}"))
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Write a batch, unless it is complete already."""
-        if batch not in self.batches():
-            folder = join_path(self.path, f"batch={batch}", f"attempt=id{uuid.uuid4().hex}")
-            writer_for(rows.to(self.schema), self.partition_by).parquet(folder)
+        """Write a batch unless it is complete already, and merge any earlier span that still needs it."""
+        folders = [self.path]
+        for size in SPANS if batch else ():
+            first = batch - (batch - 1) % size
+            folders.append(join_path(folders[-1], f"batch={first}-{first + size - 1}"))
+        place = Part(batch, batch, join_path(folders[-1], f"batch={batch}"))
+        if not self._completed(place):
+            self._write(rows, place)
+        for folder in reversed(folders[:-1]) if self.merging else ():
+            for span in self._inside(folder):
+                if span.first < span.last < batch and not self._completed(span):
+                    self._write(self.read(span.first, span.last), span)
 
 
 class KeyedTable:
@@ -67,35 +119,31 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         snapshot_every: int = 16,
     ):
-        self.snapshots = BatchTable(spark, join_path(path, "snapshots"), schema)
-        self.changes = BatchTable(spark, join_path(path, "changes"), schema)
+        self.snapshots = BatchTable(spark, join_path(path, "snapshots"), schema, merging=False)
+        self.changes = BatchTable(spark, join_path(path, "changes"), schema, merging=False)
         self.combine = combine
         self.snapshot_every = snapshot_every
 
-    def _contents(self, version: int | None = None) -> tuple[list[int], list[int]]:
-        """The snapshot, if there is one, and the later changes that make up a version."""
-        snapshot = [batch for batch in self.snapshots.batches() if version is None or batch <= version][-1:]
-        changes = [batch for batch in self.changes.batches() if version is None or batch <= version]
-        return snapshot, [batch for batch in changes if batch > max(snapshot, default=-1)]
-
     def version(self) -> int:
         """The number of the last upsert; -1 for a table that has had none."""
-        snapshot, changes = self._contents()
-        return max(snapshot + changes, default=-1)
+        return max(self.snapshots.last_batch(), self.changes.last_batch())
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: float = inf) -> DataFrame:
         """The table as it is now, or as it was after an earlier upsert."""
-        snapshot, changes = self._contents(version)
-        rows = self.snapshots.read(snapshot)
-        return self.combine(stack([rows, self.changes.read(changes)])).to(self.changes.schema) if changes else rows
+        snapshot = self.snapshots.last_batch(version)
+        rows = self.snapshots.read(snapshot, snapshot)
+        if self.changes.last_batch(version) <= snapshot:
+            return rows
+        return self.combine(stack([rows, self.changes.read(snapshot + 1, version)])).to(self.changes.schema)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Merge `rows` into the table as `version`. A version that the table has reached already is ignored."""
-        snapshot, changes = self._contents()
-        if version <= max(snapshot + changes, default=-1):
+        snapshot = self.snapshots.last_batch()
+        changes = [part.last for part in self.changes.parts(snapshot + 1)]
+        if version <= max([snapshot, *changes]):
             return
-        if snapshot and len(changes) + 1 < self.snapshot_every:
+        if snapshot >= 0 and len(changes) + 1 < self.snapshot_every:
             self.changes.append(version, self.combine(rows))
         else:
-            everything = stack([self.snapshots.read(snapshot), self.changes.read(changes), rows])
+            everything = stack([self.snapshots.read(snapshot, snapshot), self.changes.read(snapshot + 1), rows])
             self.snapshots.append(version, self.combine(everything))

@@ -16,7 +16,8 @@ from tillbook.operators.shaping import breakdown
 from tillbook.schemas import DOUBLE, FACT, FEED, INT, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, columns_of, layout
 from tillbook.sinks.exports import FACT_PARTITIONS
 from tillbook.sinks.tables import BatchTable, KeyedTable
-from tillbook.storage import create_marker, exists, join_path
+from tillbook.storage import create_marker, exists, join_path, short_lived_stages
+from tillbook.streaming.digests import DigestIndex
 
 LEDGER = layout(**columns_of(FACT), **dict.fromkeys(DIGEST, LONG))
 
@@ -78,34 +79,32 @@ class SalesLedger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.table = BatchTable(spark, join_path(root, "sales_ledger"), LEDGER, FACT_PARTITIONS)
+        self.index = DigestIndex(spark, join_path(root, "sales_digests"), self.table)
 
     def read(self) -> DataFrame:
         """The fact rows."""
         return self.table.read().drop(*DIGEST)
 
-    def merge_first_load(self, raw: DataFrame, products: DataFrame) -> None:
+    def merge_first_load(self, raw: DataFrame, products: DataFrame | None) -> None:
         """Merge the history that precedes all deliveries. Once that is done, later runs skip it."""
         marker = join_path(self.table.path, "_FIRST_LOAD")
         if not exists(self.spark, marker):
             self.merge(raw, products)
             create_marker(self.spark, marker)
 
-    def merge(self, raw: DataFrame, products: DataFrame) -> None:
+    def merge(self, raw: DataFrame, products: DataFrame | None) -> None:
         """Clean raw rows, tagged with their `source`, and append those that the ledger has not seen."""
         sales = valid_sales(raw.select(*FEED.names, "source"))
         digest = row_digest(sales.schema, sales.columns)
-        fact = add_features(repair(drop_exact_duplicates(sales).withColumns(digest), products))
-        batches = self.table.batches()
-        if batches:
-            fact = fact.join(self._seen(sales.withColumns(digest), batches), list(DIGEST), "left_anti")
-        self.table.append(max(batches, default=-1) + 1, fact)
-
-    def _seen(self, sales: DataFrame, batches: list[int]) -> DataFrame:
-        """The stored digests that `sales` could repeat: a copy lies in the same month as its original."""
-        month_number = F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(0))
-        dated = add_features(repair(sales.select("transaction_date")), FACT_PARTITIONS)
-        months = dated.agg(F.collect_set(month_number)).first()[0]
-        stored = self.table.read(batches).where(month_number.isin(months)).select(*DIGEST)
+        fresh, batch = drop_exact_duplicates(sales).withColumns(digest), self.table.last_batch() + 1
+        if batch:
+            fresh = fresh.join(self._seen(sales.withColumns(digest)), list(DIGEST), "left_anti")
+        with short_lived_stages():
+            self.table.append(batch, add_features(repair(fresh, products)))
+
+    def _seen(self, sales: DataFrame) -> DataFrame:
+        """Stored digests, among them all that `sales` repeat."""
+        stored = self.index.near(repair(sales.select("transaction_date", "transaction_id", *DIGEST)))
         if fits_broadcast(sales):
             # A small delivery is sent to the stored digests, which are then never shuffled.
             return F.broadcast(stored.join(F.broadcast(sales.select(*DIGEST)), list(DIGEST), "left_semi"))
@@ -119,9 +118,9 @@ class SalesLedger:
     def refresh(self, summary: Summary) -> None:
         """Fold into a summary the batches that it lacks. Its version is the last batch that it covers."""
         table = self.table_of(summary)
-        version = table.version()
-        if pending := [batch for batch in self.table.batches() if batch > version]:
-            table.upsert(pending[-1], summary.summarize(self.table.read(pending)))
+        version, newest = table.version(), self.table.last_batch()
+        if version < newest:
+            table.upsert(newest, summary.summarize(self.table.read(version + 1, newest)))
 
 
 def growth_changes(before: DataFrame, after: DataFrame) -> DataFrame:

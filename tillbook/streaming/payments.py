@@ -39,21 +39,21 @@ class PaymentRecovery:
     """The stored outcome of every failed payment. A success may be read before or after its failure."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.attempts = BatchTable(spark, join_path(root, "payment_attempts"), ATTEMPTS)
+        self.attempts = BatchTable(spark, join_path(root, "payment_attempts"), ATTEMPTS, ["day"])
         self.failures = KeyedTable(spark, join_path(root, "failed_payments"), FAILURES, _earliest_recoveries)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Record a numbered batch of arrivals, and upsert the failures whose outcome it may change."""
         attempts = arrivals.where(F.col("payment_status").isin(FAILED, SUCCESSFUL))
         self.attempts.append(batch, attempts.withColumn("day", F.to_date("received_at")))
-        new = self.attempts.read([batch])
-        if earlier := [number for number in self.attempts.batches() if number < batch]:
-            new = new.unionByName(self._related(new, self.attempts.read(earlier)))
+        new = self.attempts.read(batch, batch)
+        if batch:
+            new = new.unionByName(self._related(new, self.attempts.read(last=batch - 1)))
         self.failures.upsert(batch, match_retries(new))
 
     @staticmethod
     def _related(new: DataFrame, stored: DataFrame) -> DataFrame:
-        """The stored attempts at the same payments on nearby days. File statistics skip all other days."""
+        """The stored attempts at the same payments on nearby days. The folders of other days are not read."""
         days = new.agg(F.collect_set("day")).first()[0]
         nearby = {day + timedelta(days=step) for day in days for step in range(-RETRY_DAYS, RETRY_DAYS + 1)}
         payments = new.select(*PAYMENT_KEY).distinct()

@@ -35,12 +35,12 @@ def run_stream(
         query.stop()
 
 
-def split_by_time(arrivals: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a backlog of arrivals into `count` batches that cover equal spans of `received_at`, oldest first."""
-    first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
+def split_by_time(arrivals: DataFrame, count: int, time: str = "received_at") -> list[DataFrame]:
+    """Cut a backlog of arrivals into `count` batches that cover equal spans of `time`, oldest first."""
+    first, last = arrivals.agg(F.min(time), F.max(time)).first()
     if first is None:
         return []
-    received = F.col("received_at")
+    received = F.col(time)
     starts = [F.lit(str(first + (last - first) * index / count)).cast("timestamp_ntz") for index in range(count)]
     earlier = [arrivals.where((received >= start) & (received < end)) for start, end in zip(starts, starts[1:])]
     return [*earlier, arrivals.where(received >= starts[-1])]
