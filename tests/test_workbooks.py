@@ -1,6 +1,8 @@
 """Validating and reading workbooks. The damaged files and phone numbers are made up for these tests."""
 
+import re
 import shutil
+import tracemalloc
 from datetime import datetime
 from pathlib import Path
 
@@ -11,10 +13,12 @@ from pyspark.errors import SparkRuntimeException
 from tests import plain_workbooks
 from tests.builders import Xml, arrow_table, frame, landing, sale, sales_sheets, uploads, xlsx
 from tests.comparing import assert_same_table
+from tests.test_query_plans import plan_of
 from tillbook import schemas
+from tillbook.operators import shaping
 from tillbook.plans import uploads as jobs
 from tillbook.sources import workbooks
-from tillbook.sources.xlsx import PARTS_PER_BATCH, ROWS_PER_PART
+from tillbook.sources.xlsx import PARTS_PER_BATCH, ROWS_PER_PART, unpack_workbooks
 
 HEADER = schemas.FEED.names
 
@@ -127,6 +131,33 @@ def test_a_long_sheet_comes_back_as_it_was_written(unpack):
     ]
 
 
+@pytest.mark.parametrize(("cells", "ending"), [(3_000_000, ""), (150_000, "</row></sheetData></worksheet>")])
+def test_a_huge_row_takes_little_memory_and_is_unreadable_only_if_cut_off(cells, ending):
+    sheet = '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData><row r="2">'
+    books = uploads(xlsx({"stock": sheet + "<c><v>1</v></c>" * cells + ending}), xlsx({"stock": [["a"], [1], [2]]}))
+    batches = arrow_table(books, schemas.WORKBOOKS).to_batches()
+    tracemalloc.start()
+    huge, sound = (batch.to_pylist()[0] for batch in unpack_workbooks(batches, ["stock"], ["stock"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * 2**20 and (huge["error"] is None) == bool(ending) and len(sound["rows"]) == 2
+
+
+def test_sheets_that_are_not_needed_are_counted_but_give_no_cells(spark):
+    books = frame(spark, uploads(xlsx(sales_sheets([sale(), sale()], [(1, 2.0)]))), schemas.WORKBOOKS)
+    for emit in ([], [schemas.PRODUCT_SHEET_NAME]):
+        parts = workbooks.unpack(books, emit=emit)
+        assert [part.sheet for part in parts.collect() if part.rows] == emit
+        assert workbooks.validate(parts).first()[2:6] == ("ok", 1, 2, 0)
+
+
+def test_file_bytes_are_not_shuffled_to_number_a_large_folder(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(shaping, "SCAN_TASK_BYTES", 0)
+    (tmp_path / "a.xlsx").write_bytes(xlsx(sales_sheets([sale()])))
+    shuffled = re.findall(r"Exchange\nInput .*", plan_of(jobs.validate_workbooks(spark, str(tmp_path))))
+    assert shuffled and not any("content" in columns for columns in shuffled)
+
+
 def test_ingesting_reports_rejected_workbooks(spark, tmp_path):
     folder = landing(tmp_path / "in", workbooks=uploads(b"junk", xlsx(sales_sheets([sale()], [(1, 2.0), (1, 3.0)]))))
     rows = jobs.ingest_workbook_products(spark, folder, str(tmp_path / "out"))

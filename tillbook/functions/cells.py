@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tillbook import schemas
 from tillbook.functions.columns import record
 from tillbook.functions.dates import SERIAL_EPOCH, midnight
-from tillbook.sources.xlsx import DATE_SERIAL, ISO_DATE, NUMBER, TEXT
+from tillbook.sources.xlsx import DATE_SERIAL, ERROR, ISO_DATE, NUMBER, TEXT
 
 # The texts that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
@@ -34,6 +34,10 @@ def _whole(value: Column) -> Column:
     return F.when(value.try_cast("double") % 1 == 0, value.try_cast("decimal(38, 0)"))
 
 
+def _as_text(kind: Column, value: Column) -> Column:
+    return F.when(kind == NUMBER, _whole(value).cast("string")).otherwise(_text(kind, value))
+
+
 def _datetime(serial: Column, date1904: Column) -> Column:
     # The 1900 system counts a 29 February 1900 that never was, so the days before it are one off.
     days = serial + F.when(date1904, _DAYS_TO_1904).when((serial >= 1) & (serial < 60), 1).otherwise(0)
@@ -41,6 +45,12 @@ def _datetime(serial: Column, date1904: Column) -> Column:
     return F.timestamp_add("MILLISECOND", milliseconds, midnight(SERIAL_EPOCH))
 
 
+def stored_text(cell: Column) -> Column:
+    """Any cell as text: as in a text column, or else as the value that the file stores. An error gives null."""
+    kind, value = cell["kind"], cell["value"]
+    return F.coalesce(_as_text(kind, value), F.when(~kind.isin(TEXT, ERROR), value))
+
+
 def read_cell(cell: Column, wanted: T.DataType, date1904: Column) -> Column:
     """A cell's value as text, a long, a double or a date cell.
 
@@ -48,7 +58,7 @@ def read_cell(cell: Column, wanted: T.DataType, date1904: Column) -> Column:
     """
     kind, value = cell["kind"], cell["value"]
     if wanted == schemas.TEXT:
-        return F.when(kind == NUMBER, _whole(value).cast("string")).otherwise(_text(kind, value))
+        return _as_text(kind, value)
     if wanted == schemas.LONG:
         return F.when(_holds_number(kind, value), _whole(value).try_cast("long"))
     number = value.try_cast("double")

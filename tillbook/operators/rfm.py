@@ -133,6 +133,13 @@ def segment_category_mix(fact: DataFrame) -> DataFrame:
     return mix.withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(Window.partitionBy("segment"))))
 
 
+def customer_profiles(fact: DataFrame) -> DataFrame:
+    """Each customer's distinct products and units, beside their measures, scores and segment."""
+    bought = materialize(fact.groupBy("customer_id", "product_id").agg(*_total_columns(), F.sum("quantity").alias("units")))
+    ranges = bought.groupBy("customer_id").agg(F.count("product_id").alias("products"), F.sum("units").alias("units"))
+    return ranges.join(score_customers(with_recency(combine_totals(bought))), "customer_id").drop("rfm_score")
+
+
 def segment_migration(fact: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """How many customers moved from one segment to another between consecutive cutoffs.
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, profiling, reports
+from tillbook.operators.extras import EXTRAS, describe_extras
 from tillbook.operators.feeds import union_sources
-from tillbook.operators.joins import lookup
 from tillbook.plans.base import fact_rows, job, output_folder
 from tillbook.schemas import FEED, FEED_NAMES, PRODUCT_SHEET_NAME
 from tillbook.session import run_together
@@ -26,18 +26,35 @@ from tillbook.sinks import exports, publishing
 from tillbook.sinks.files import write_csv, write_parquet
 from tillbook.sinks.publishing import Published, Publisher
 from tillbook.sources import workbooks
-from tillbook.sources.tables import read_landed, read_tables
-from tillbook.storage import join_path, materialize
+from tillbook.sources.tables import read_landed, read_tables, read_with_extras
+from tillbook.storage import join_path, materialize, short_lived_stages
 
 log = logging.getLogger(__name__)
 
 INPUT_TABLES = (*FEED_NAMES, PRODUCT_SHEET_NAME)
+EXPORTS = "exports"
 
 
 class RejectedWorkbooks(ValueError):
     """A strict run met workbooks that cannot be loaded."""
 
 
+def export_and_publish(fact: DataFrame, root: str, publisher: Publisher) -> list[Published]:
+    """Replace the CSV exports of stored fact rows, and the published reports on them. Returns the latter."""
+    spark, exported = fact.sparkSession, join_path(root, EXPORTS)
+
+    def deliver(report: DataFrame, name: str) -> Published | None:
+        steps = {"exported": partial(write_csv, report, exported, name)}
+        if name in publishing.PUBLISHED_REPORTS:
+            steps["published"] = partial(publisher.processed, report, name)
+        return run_together(spark, steps).get("published")
+
+    log.info("exporting the fact rows and reports to %s", exported)
+    steps = {"reports": partial(exports.deliver_reports, fact, deliver), "fact": partial(exports.write_fact, fact, exported)}
+    delivered = run_together(spark, steps)["reports"]
+    return [delivered[name] for name in publishing.PUBLISHED_REPORTS]
+
+
 def process_feeds(
     feeds: Mapping[str, DataFrame],
     products: DataFrame,
@@ -47,34 +64,25 @@ def process_feeds(
 ) -> DataFrame:
     """Profile, clean, export and publish the feeds, and return the run's summary. `originals` go to the raw zone."""
     spark = products.sparkSession
-    audit, exported = join_path(root, "audit"), join_path(root, "exports")
-    raw = union_sources(feeds)
+    audit, raw = join_path(root, "audit"), union_sources(feeds)
 
     def record_quality() -> None:
         profiles, funnel = profiling.profiles_and_funnel(feeds)
         write_parquet(profiles, audit, "feed_profiles")
         write_parquet(funnel, audit, "cleaning_funnel")
 
-    def deliver_report(fact: DataFrame, name: str) -> Published | None:
-        report = exports.build_report(fact, name)
-        steps = {"exported": partial(write_csv, report, exported, name)}
-        if name in publishing.PUBLISHED_REPORTS:
-            steps["published"] = partial(publisher.processed, report, name)
-        return run_together(spark, steps).get("published")
-
     def deliver_sales() -> tuple[DataFrame, list[Published]]:
         published_fact, fact = publisher.fact(cleaning.sales_fact(raw, products))
-        log.info("fact rows stored in %s; exporting reports to %s", published_fact.path, exported)
         done = run_together(spark, {
-            **{name: partial(deliver_report, fact, name) for name in exports.CSV_REPORTS},
-            "fact": partial(exports.write_fact, fact, exported),
+            "reports": partial(export_and_publish, fact, root, publisher),
             "summary": lambda: write_parquet(reports.run_summary(raw, fact), audit, "run_summary"),
         })
-        return done["summary"], [published_fact, *(done[name] for name in publishing.PUBLISHED_REPORTS)]
+        return done["summary"], [published_fact, *done["reports"]]
 
     log.info("profiling and cleaning %s into %s", " and ".join(feeds), root)
     raw_steps = publisher.raw_steps(originals)
-    results = run_together(spark, {"sales": deliver_sales, "quality": record_quality, **raw_steps})
+    with short_lived_stages():
+        results = run_together(spark, {"sales": deliver_sales, "quality": record_quality, **raw_steps})
     summary, published = results["sales"]
     published += [results[step] for step in raw_steps]
     write_parquet(publishing.manifest(published).coalesce(1), audit, "manifest")
@@ -96,6 +104,7 @@ def run_feed_batch(
 
 
 @job
+@short_lived_stages()
 def run_workbook_batch(
     spark: SparkSession,
     folder: str,
@@ -109,7 +118,7 @@ def run_workbook_batch(
     Workbooks that cannot be loaded are listed and left out. With `strict`, they stop the run before any output.
     """
     uploads = workbooks.read_uploads(spark, folder)
-    parts = materialize(workbooks.unpack(uploads))
+    parts = materialize(uploads.unpack())
     is_ok = F.col("status") == workbooks.OK
     read, refused = workbooks.validate(parts).agg(F.count_if(is_ok), F.count_if(~is_ok)).first()
     if refused and strict:
@@ -124,16 +133,40 @@ def run_workbook_batch(
         "rejected": lambda: write_parquet(workbooks.rejected(parts), join_path(root, "audit"), "rejected_workbooks"),
     }).values()
     feeds = {name: rows.where(F.col("source") == name).select(*FEED.names) for name in FEED_NAMES}
-    sound = lookup(uploads, rejected.select("workbook_id"), ["workbook_id"], "left_anti")
     publisher = Publisher(publish_to or join_path(root, "published"), publish_raw)
-    summary = process_feeds(feeds, products, {"workbooks": sound}, root, publisher)
+    summary = process_feeds(feeds, products, {"workbooks": uploads.without(rejected)}, root, publisher)
     return summary.selectExpr(f"{read}L AS workbooks_read", f"{refused}L AS workbooks_rejected", "*")
 
 
 @job
-def export_fact_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export the fact table as CSV for the dashboard tool, and return the rows as read back."""
-    return exports.write_fact(fact_rows(spark, folder), output_folder(spark, output))
+def export_fact_csv(
+    spark: SparkSession, folder: str, output: str | None = None, extra_columns: bool = False
+) -> DataFrame:
+    """Export the fact table as CSV for the dashboard tool, and return the rows as read back.
+
+    With `extra_columns`, the feeds' other columns tell rows apart too, and follow the known ones uncleaned.
+    """
+    if not extra_columns:
+        return exports.write_fact(fact_rows(spark, folder), output_folder(spark, output))
+    raw, products, headers = read_with_extras(spark, folder)
+    return exports.write_fact_with_extras(cleaning.sales_fact(raw, products), output_folder(spark, output), headers)
+
+
+@job
+def carry_extra_columns(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export the fact table of uploaded workbooks with any extra columns that their feed sheets have.
+
+    Extra values tell rows apart, and are neither cleaned nor masked. Rejected workbooks are listed and left out.
+    """
+    root = output_folder(spark, output)
+    with short_lived_stages():
+        parts = materialize(workbooks.read_uploads(spark, folder).unpack())
+        write_parquet(workbooks.rejected(parts), root, "rejected_workbooks")
+        raw = materialize(workbooks.transactions(parts, extras=True).select(*FEED.names, "source", EXTRAS))
+        fact = cleaning.sales_fact(raw, materialize(workbooks.products(parts)))
+        stored = exports.write_fact_with_extras(fact, root, workbooks.extra_headers(parts))
+    shown = ("source", "transaction_id", "customer_id", "product_id", "transaction_date", "revenue")
+    return stored.select(*shown, describe_extras().alias(EXTRAS))
 
 
 @job

@@ -23,6 +23,12 @@ def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_segments(fact_rows(spark, folder, *rfm.INPUT_COLUMNS))
 
 
+@job
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How many different products and units each customer has bought, beside their scores and segment."""
+    return rfm.customer_profiles(fact_rows(spark, folder, *rfm.INPUT_COLUMNS, "product_id", "quantity"))
+
+
 @job
 def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The number of customers in each segment, largest first."""

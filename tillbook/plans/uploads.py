@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.feeds import spread_date_cell
 from tillbook.plans.base import job, output_folder
-from tillbook.schemas import WORKBOOK_PRODUCTS, WORKBOOK_ROWS
+from tillbook.schemas import FEED_NAMES, PRODUCT_SHEET_NAME, WORKBOOK_PRODUCTS, WORKBOOK_ROWS
 from tillbook.session import run_together
 from tillbook.sinks.files import write_parquet
 from tillbook.sources import workbooks
-from tillbook.storage import materialize
+from tillbook.storage import materialize, short_lived_stages
 
 
 def _land(rows: DataFrame, name: str, parts: DataFrame, output: str | None) -> DataFrame:
@@ -24,19 +24,21 @@ def _land(rows: DataFrame, name: str, parts: DataFrame, output: str | None) -> D
 @job
 def validate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each workbook can be read and has the required sheets and columns, with its row counts."""
-    return workbooks.validate(workbooks.unpack(workbooks.read_uploads(spark, folder))).drop("error")
+    return workbooks.validate(workbooks.read_uploads(spark, folder).unpack(emit=())).drop("error")
 
 
 @job
+@short_lived_stages()
 def ingest_workbook_transactions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the transaction sheets of all sound workbooks as typed raw rows, and list the rejected workbooks."""
-    parts = materialize(workbooks.unpack(workbooks.read_uploads(spark, folder)))
+    parts = materialize(workbooks.read_uploads(spark, folder).unpack(emit=FEED_NAMES))
     rows = spread_date_cell(workbooks.transactions(parts))
     return _land(rows.to(WORKBOOK_ROWS), "workbook_transactions", parts, output)
 
 
 @job
+@short_lived_stages()
 def ingest_workbook_products(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the product sheets of all sound workbooks in their row order, and list the rejected workbooks."""
-    parts = materialize(workbooks.unpack(workbooks.read_uploads(spark, folder)))
+    parts = materialize(workbooks.read_uploads(spark, folder).unpack(emit=[PRODUCT_SHEET_NAME]))
     return _land(workbooks.products(parts).to(WORKBOOK_PRODUCTS), "workbook_products", parts, output)

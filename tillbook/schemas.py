@@ -1,6 +1,6 @@
 """Declared layouts of the input and stored tables, and the check that an input meets them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -84,6 +84,22 @@ FACT = layout(
     is_weekend=BOOLEAN,
 )
 
+ID_COLUMNS = ("transaction_id", "customer_id", "product_id")
+
+
+def widened(schema: T.StructType, found: Iterable[T.StructType]) -> T.StructType:
+    """The layout with text for each id, and a double for the quantity, that any of the tables holds that way.
+
+    Tables that are used together must agree, or comparing their ids would turn `007` into 7.
+    """
+    columns = columns_of(schema)
+    for name, kind in (column for table in found for column in columns_of(table).items() if column[0] in columns):
+        if name in ID_COLUMNS and kind == TEXT:
+            columns[name] = TEXT
+        elif name == "quantity" and isinstance(kind, T.FractionalType):
+            columns[name] = DOUBLE
+    return layout(**columns)
+
 
 class SchemaError(ValueError):
     """An input lacks a required column or holds it in an unusable type."""
@@ -94,7 +110,7 @@ def _is_usable(found: T.DataType, wanted: T.DataType) -> bool:
         return True
     if wanted == DATE_CELL:
         return isinstance(found, (T.NumericType, T.StringType, T.DateType, T.TimestampNTZType))
-    if wanted == LONG:
+    if wanted in (LONG, TEXT):
         return isinstance(found, T.IntegralType)
     return wanted == DOUBLE and isinstance(found, T.NumericType)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,5 +31,7 @@ def run_together(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]])
     Every step has ended when this returns or raises; the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()}
+        running = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for key, step in steps.items()
+        }
     return {key: future.result() for key, future in running.items()}

@@ -1,6 +1,6 @@
 """The fact table and the five CSV reports that the dashboard tool reads."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.functions.dates import period_label
 from tillbook.functions.money import total
 from tillbook.operators import reports, rfm
+from tillbook.operators.extras import EXTRAS, gather_extras, spread_extras
 from tillbook.operators.ordering import sort_by_measure
-from tillbook.operators.shaping import report_layout, stack
-from tillbook.session import run_together
+from tillbook.operators.shaping import breakdowns, report_layout, stack
+from tillbook.session import Result, run_together
 from tillbook.sinks.files import COMPLETE_MARKER, read_csv, write_csv, write_parquet
-from tillbook.storage import exists, join_path, literal_path, materialize
+from tillbook.storage import exists, join_path, literal_path, matching_paths, materialize, short_lived_stages
 
 FACT_TABLE = "sales_fact"
 FACT_EXPORT = "cleaned_retail_data"
@@ -23,21 +25,36 @@ FACT_PARTITIONS = ("year", "month")
 
 @dataclass(frozen=True)
 class CsvReport:
-    """How a report's sorted rows follow from the fact rows, and the header that each column is written under."""
+    """The aggregate of the fact rows that a report needs, how its sorted rows follow from that, and its headers."""
 
-    build: Callable[[DataFrame], DataFrame]
+    aggregate: Callable[[DataFrame], DataFrame]
+    arrange: Callable[[DataFrame], DataFrame]
     headers: Mapping[str, str]
     revenue_column: str = "total_revenue"
 
 
+def _label_totals(fact: DataFrame) -> DataFrame:
+    """Revenue by category, by city and by month from one pass. A row has nulls for the keys of the other two."""
+    groupings = {"category": ["category"], "city": ["city"], "month": ["year", "month"]}
+    return breakdowns(fact, groupings, revenue=total("revenue"))
+
+
+def _short(report: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """The few rows of `_label_totals` need no shuffle."""
+    return lambda totals: report(totals.coalesce(1))
+
+
 # The reports by file name. Names and headers are the ones that the dashboard tool expects.
 CSV_REPORTS = {
     "kpi_revenue_by_category": CsvReport(
-        reports.revenue_by_category, {"category": "Category", "total_revenue": "Total Revenue"}
+        _label_totals, _short(reports.revenue_by_category), {"category": "Category", "total_revenue": "Total Revenue"}
+    ),
+    "kpi_revenue_by_city": CsvReport(
+        _label_totals, _short(reports.revenue_by_city), {"city": "City", "total_revenue": "Total Revenue"}
     ),
-    "kpi_revenue_by_city": CsvReport(reports.revenue_by_city, {"city": "City", "total_revenue": "Total Revenue"}),
     "kpi_top_products": CsvReport(
-        lambda fact: sort_by_measure(reports.product_totals(fact), "total_revenue", "product_name"),
+        reports.product_totals,
+        lambda totals: sort_by_measure(totals, "total_revenue", "product_name"),
         {
             "product_name": "product_name",
             "total_revenue": "Total_Revenue",
@@ -46,7 +63,8 @@ CSV_REPORTS = {
         },
     ),
     "rfm_segments": CsvReport(
-        lambda fact: rfm.rfm_segments(fact).orderBy("customer_id"),
+        rfm.rfm_segments,
+        lambda segments: segments.orderBy("customer_id"),
         {
             "customer_id": "customer_id",
             "recency": "Recency",
@@ -61,7 +79,8 @@ CSV_REPORTS = {
         revenue_column="monetary",
     ),
     "kpi_mom_growth": CsvReport(
-        lambda fact: reports.month_over_month(reports.revenue_by_month(fact)),
+        _label_totals,
+        _short(lambda totals: reports.month_over_month(reports.revenue_by_month(totals))),
         {
             "year": "year",
             "month": "month",
@@ -74,6 +93,7 @@ CSV_REPORTS = {
     ),
 }
 REPORT_INPUTS = ("category", "city", "year", "month", "product_name", "quantity", *rfm.INPUT_COLUMNS)
+REPORT_LINES = schemas.layout(report=schemas.TEXT, label=schemas.TEXT, revenue=schemas.MONEY_TOTAL)
 
 
 def store_fact(fact: DataFrame, root: str) -> DataFrame:
@@ -86,7 +106,9 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
     path = join_path(root, FACT_TABLE)
     if not exists(spark, join_path(path, COMPLETE_MARKER)):
         raise FileNotFoundError(f"{path} is not a completely written fact table")
-    return spark.read.schema(schemas.FACT).parquet(literal_path(path)).select(*schemas.FACT.names)
+    first_month = matching_paths(spark, f"{literal_path(path)}/year=*/month=*")[:1]
+    stored = [spark.read.parquet(literal_path(month)).schema for month in first_month]
+    return spark.read.schema(schemas.widened(schemas.FACT, stored)).parquet(literal_path(path)).select(schemas.FACT.names)
 
 
 def write_fact(fact: DataFrame, root: str) -> DataFrame:
@@ -94,27 +116,68 @@ def write_fact(fact: DataFrame, root: str) -> DataFrame:
     return write_csv(fact, root, FACT_EXPORT)
 
 
-def build_report(fact: DataFrame, name: str) -> DataFrame:
-    """One of `CSV_REPORTS`, in its order and under its headers."""
-    return report_layout(CSV_REPORTS[name].build(fact), CSV_REPORTS[name].headers)
+def write_fact_with_extras(fact: DataFrame, root: str, headers: Sequence[str]) -> DataFrame:
+    """`write_fact` for rows with `extras`, which are written as a column for each of the headers."""
+    wide, columns = spread_extras(fact, headers)
+    stored = write_csv(wide, root, FACT_EXPORT, [*fact.drop(EXTRAS).columns, *headers])
+    return stored.select(*schemas.FACT.names, gather_extras(columns))
+
+
+def deliver_reports(
+    fact: DataFrame, deliver: Callable[[DataFrame, str], Result], names: Collection[str] = tuple(CSV_REPORTS)
+) -> dict[str, Result]:
+    """Hand each report, in its order and under its headers, to `deliver` with its name, and return the results.
+
+    Each aggregate is computed once, and is stored until all of its reports have been delivered.
+    """
+    spark = fact.sparkSession
+
+    def deliver_report(stored: DataFrame, name: str) -> Result:
+        return deliver(report_layout(CSV_REPORTS[name].arrange(stored), CSV_REPORTS[name].headers), name)
 
+    def deliver_all_of(aggregate: Callable[[DataFrame], DataFrame]) -> dict[str, Result]:
+        with short_lived_stages():
+            stored = materialize(aggregate(fact))
+            own = [name for name in names if CSV_REPORTS[name].aggregate is aggregate]
+            return run_together(spark, {name: partial(deliver_report, stored, name) for name in own})
 
-def write_report(fact: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace one of `CSV_REPORTS` and return it as stored."""
-    return write_csv(build_report(fact, name), root, name)
+    aggregates = {CSV_REPORTS[name].aggregate for name in names}
+    groups = run_together(spark, {aggregate: partial(deliver_all_of, aggregate) for aggregate in aggregates})
+    return {name: groups[CSV_REPORTS[name].aggregate][name] for name in names}
 
 
 def write_reports(fact: DataFrame, root: str) -> None:
     """Replace all five reports. The fact rows are computed once, so every report describes the same ones."""
-    fact = materialize(fact.select(*REPORT_INPUTS))
-    run_together(fact.sparkSession, {name: partial(write_report, fact, root, name) for name in CSV_REPORTS})
+    with short_lived_stages():
+        deliver_reports(materialize(fact.select(*REPORT_INPUTS)), lambda report, name: write_csv(report, root, name))
+
+
+def _written_fields(spark: SparkSession, root: str, name: str, header: bool) -> DataFrame:
+    layout = schemas.layout(**dict.fromkeys(CSV_REPORTS[name].headers, schemas.TEXT))
+    return read_csv(spark, root, name, layout, header, by_position=True)
+
+
+def report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The `report`, `label`, `revenue` and, for a customer, `segment` of every row of the written reports."""
+
+    def lines(name: str, report: CsvReport) -> DataFrame:
+        fields = _written_fields(spark, root, name, header=True)
+        month = period_label(F.col("year").cast("int"), F.col("month").cast("int"))
+        return fields.select(
+            F.lit(name).alias("report"),
+            (month if "month" in report.headers else F.coalesce(fields.columns[0], F.lit(""))).alias("label"),
+            F.col(report.revenue_column).cast(schemas.MONEY_TOTAL).alias("revenue"),
+            *({"segment"} & set(report.headers)),
+        )
+
+    return stack(lines(name, report) for name, report in CSV_REPORTS.items())
 
 
 def describe_reports(spark: SparkSession, root: str) -> DataFrame:
     """Control totals from the written files: each report's header, row count, revenue and first row's revenue."""
 
     def lines(name: str, report: CsvReport) -> DataFrame:
-        fields = read_csv(spark, root, name, schemas.layout(**dict.fromkeys(report.headers, schemas.TEXT)), False)
+        fields = _written_fields(spark, root, name, header=False)
         is_header = F.col(report.revenue_column) == report.headers[report.revenue_column]
         place = F.struct("_metadata.file_name", F.monotonically_increasing_id())
         return fields.withColumn("place", place).select(

@@ -1,6 +1,7 @@
 """Datasets that a run replaces as a whole. Each is a folder `<root>/<name>` that the executors write."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import types as T
 from tillbook.storage import join_path, literal_path
 
 COMPLETE_MARKER = "_SUCCESS"
+_CASE_SETTING = "spark.sql.caseSensitive"
 
 # RFC 4180 quoting in place of Spark's backslashes, with text left exactly as it is.
 CSV_DIALECT = {
@@ -37,20 +39,38 @@ def write_parquet(rows: DataFrame, root: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).to(rows.schema.toNullable())
 
 
-def read_csv(spark: SparkSession, root: str, name: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """A dataset of `write_csv`. A header or a value that does not fit the schema fails the job."""
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(literal_path(join_path(root, name)), header=header)
+def read_csv(
+    spark: SparkSession, root: str, name: str, schema: T.StructType, header: bool = True, by_position: bool = False
+) -> DataFrame:
+    """A dataset of `write_csv`. A value that does not fit the schema fails the job; so does a header, if it counts."""
+    options = {"multiLine": True, "enforceSchema": by_position, "mode": "FAILFAST", "header": header}
+    return spark.read.schema(schema).options(**CSV_DIALECT, **options).csv(literal_path(join_path(root, name)))
 
 
-def write_csv(rows: DataFrame, root: str, name: str) -> DataFrame:
+@contextmanager
+def _names_kept_apart(spark: SparkSession, names: Sequence[str]) -> Iterator[None]:
+    """Let Spark write columns whose names differ only in letter case, if there are any."""
+    if len({name.lower() for name in names}) == len(names):
+        yield
+        return
+    before = spark.conf.get(_CASE_SETTING)
+    spark.conf.set(_CASE_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CASE_SETTING, before)
+
+
+def write_csv(rows: DataFrame, root: str, name: str, headers: Sequence[str] = ()) -> DataFrame:
     """Replace a CSV dataset and return it as stored. Null and empty text are both written as an empty field.
 
-    Every file has a header. If `rows` is sorted, the files in name order keep that order.
+    Every file has a header, of `headers` or else of the column names. If `rows` is sorted, the files in name
+    order keep that order.
     """
     moments = [field.name for field in rows.schema if isinstance(field.dataType, T.TimestampNTZType)]
     # No timestamp pattern can show a fraction of a second only where there is one, but the cast does.
     printable = rows.withColumns({column: F.col(column).cast("string") for column in moments})
-    writer = writer_for(printable).mode("overwrite").options(**CSV_DIALECT)
-    writer.csv(join_path(root, name), header=True, emptyValue="")
-    return read_csv(rows.sparkSession, root, name, rows.schema)
+    with _names_kept_apart(rows.sparkSession, headers):
+        writer = writer_for(printable.toDF(*headers) if headers else printable).mode("overwrite")
+        writer.options(**CSV_DIALECT).csv(join_path(root, name), header=True, emptyValue="")
+    return read_csv(rows.sparkSession, root, name, rows.schema, by_position=bool(headers))

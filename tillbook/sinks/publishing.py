@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.cleaning import CONTACT_COLUMNS
 from tillbook.operators.shaping import stack
 from tillbook.session import run_together
-from tillbook.sinks.exports import FACT_EXPORT, build_report
+from tillbook.sinks.exports import FACT_EXPORT, deliver_reports
 from tillbook.sinks.files import write_csv, write_parquet
 from tillbook.storage import join_path, materialize
 
@@ -78,9 +78,5 @@ def publish_datasets(inputs: Mapping[str, DataFrame], fact: DataFrame, publisher
     spark = fact.sparkSession
     first = run_together(spark, {"fact": partial(publisher.fact, fact), **publisher.raw_steps(inputs)})
     published_fact, stored = first.pop("fact")
-
-    def publish_report(name: str) -> Published:
-        return publisher.processed(build_report(stored, name), name)
-
-    second = run_together(spark, {name: partial(publish_report, name) for name in PUBLISHED_REPORTS})
+    second = deliver_reports(stored, publisher.processed, PUBLISHED_REPORTS)
     return manifest([published_fact, *first.values(), *second.values()])

@@ -1,16 +1,19 @@
 """Reading a landing folder, which holds each table as `<name>.parquet`: one file or a folder of files."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook import schemas
+from tillbook.functions.columns import quoted
 from tillbook.functions.dates import as_date_cell
+from tillbook.operators.extras import TAKEN_HEADERS, gather_extras
+from tillbook.operators.feeds import union_sources
 from tillbook.session import run_together
-from tillbook.storage import is_file, join_path
+from tillbook.storage import is_file, join_path, literal_path
 
 LAYOUTS = {
     **dict.fromkeys(schemas.FEED_NAMES, schemas.FEED),
@@ -30,37 +33,75 @@ def table_path(folder: str, name: str) -> str:
     return join_path(folder, f"{name}.parquet")
 
 
-def conform(rows: DataFrame, schema: T.StructType, name: str, optional: Collection[str] = ()) -> DataFrame:
-    """Check `rows` against a schema, and return its columns in its types. An absent `optional` column is null."""
+def _present(field: T.StructField) -> Column:
+    """A column with NaN, which is how some tools write a blank, as null."""
+    value = F.col(quoted(field.name))
+    return F.when(~F.isnan(value), value) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else value
+
+
+def conform(
+    rows: DataFrame, schema: T.StructType, name: str, optional: Collection[str] = (), added: Iterable[Column] = ()
+) -> DataFrame:
+    """Check `rows` against a schema, and return its columns in its types, followed by any `added` ones.
+
+    An absent `optional` column is null.
+    """
     schemas.check_schema(rows, schema, name, optional)
     found = schemas.columns_of(rows.schema)
     columns = []
     for column, wanted in schemas.columns_of(schema).items():
         if column not in found:
             columns.append(F.lit(None).cast(wanted).alias(column))
+        elif column == "quantity":
+            columns.append(_present(rows.schema[column]).cast(wanted).alias(column))
         elif found[column].simpleString() == wanted.simpleString():
             columns.append(column)
         elif wanted == schemas.DATE_CELL:
             columns.append(as_date_cell(column, found[column]).alias(column))
         else:
             columns.append(F.col(column).cast(wanted))
-    return rows.select(*columns)
+    return rows.select(*columns, *added)
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table exactly as it was delivered."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(literal_path(table_path(folder, name)))
 
 
-def read_table(spark: SparkSession, folder: str, name: str, allow_missing: bool = False) -> DataFrame:
-    """A table in its declared layout. Missing columns and unusable types raise before any row is read."""
-    optional = LAYOUTS[name].names if allow_missing else OPTIONAL_COLUMNS.get(name, ())
-    return conform(read_landed(spark, folder, name), LAYOUTS[name], name, optional)
+def _read_all_landed(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Listing a table and reading its schema is a job, so several are opened side by side."""
+    return run_together(spark, {name: partial(read_landed, spark, folder, name) for name in names})
+
+
+def _conformed(name: str, landed: Mapping[str, DataFrame], allow_missing: bool, *added: Column) -> DataFrame:
+    layout = schemas.widened(LAYOUTS[name], (rows.schema for rows in landed.values()))
+    optional = layout.names if allow_missing else OPTIONAL_COLUMNS.get(name, ())
+    return conform(landed[name], layout, name, optional, added)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str, allow_missing: bool = False) -> dict[str, DataFrame]:
-    """Several tables by name. Listing a table and reading its schema is a job, so they are opened side by side."""
-    return run_together(spark, {name: partial(read_table, spark, folder, name, allow_missing) for name in names})
+    """Tables by name, in their declared layouts. Missing columns and unusable types raise before any row is read.
+
+    Ids may also be text and quantities fractional; see `schemas.widened`.
+    """
+    landed = _read_all_landed(spark, folder, names)
+    return {name: _conformed(name, landed, allow_missing) for name in names}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, allow_missing: bool = False) -> DataFrame:
+    """One table, as `read_tables` gives it."""
+    return _conformed(name, {name: read_landed(spark, folder, name)}, allow_missing)
+
+
+def read_with_extras(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The rows of all feeds with their `source` and `extras`, the product sheet, and the sorted extra headers."""
+    landed = _read_all_landed(spark, folder, (*schemas.FEED_NAMES, schemas.PRODUCT_SHEET_NAME))
+    feeds, headers = {}, set()
+    for name in schemas.FEED_NAMES:
+        own = [field for field in landed[name].schema if field.name.lower() not in TAKEN_HEADERS]
+        feeds[name] = _conformed(name, landed, False, gather_extras({field.name: _present(field) for field in own}))
+        headers.update(field.name for field in own)
+    return union_sources(feeds), _conformed(schemas.PRODUCT_SHEET_NAME, landed, False), sorted(headers)
 
 
 def read_feeds(spark: SparkSession, folder: str, allow_missing: bool = False) -> dict[str, DataFrame]:
@@ -75,10 +116,10 @@ def read_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int = 0) -> DataFrame:
     """A table as a stream of the files that land in it, in batches of `max_files` unless that is 0."""
-    path = table_path(folder, name)
-    if is_file(spark, path):
+    path = literal_path(table_path(folder, name))
+    if is_file(spark, table_path(folder, name)):
         # A file stream watches a folder or a pattern, so a lone file is named as a pattern.
-        path = join_path(folder, f"{{{name}.parquet}}")
+        path = join_path(literal_path(folder), f"{{{name}.parquet}}")
     reader = spark.readStream.schema(LAYOUTS[name]).option("maxFileAge", NO_AGE_LIMIT)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -5,10 +5,10 @@ A workbook cannot be split, so it is unpacked by one task; the scale comes from
 and is worth storing when more than one of them is needed.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook import schemas
-from tillbook.functions.cells import read_cell
-from tillbook.functions.columns import count_true
+from tillbook.functions.cells import read_cell, stored_text
+from tillbook.functions.columns import count_true, record
+from tillbook.operators.extras import EXTRAS, TAKEN_HEADERS, as_extras
 from tillbook.operators.joins import lookup
+from tillbook.operators.ordering import number_rows
 from tillbook.operators.shaping import spread
 from tillbook.sources import xlsx
 from tillbook.sources.tables import read_table, table_path
-from tillbook.storage import exists, materialize
+from tillbook.storage import exists, input_paths, literal_path, materialize
 
 # Executors then need no installed copy of the package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -36,31 +38,6 @@ REQUIRED_COLUMNS = {
 ROW_COUNT_NAMES = dict(zip(REQUIRED_COLUMNS, ("product_rows", "feed1_rows", "feed2_rows")))
 
 
-def read_xlsx_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.xlsx` files in and below a folder as uploads, numbered from 1 in the order of their paths.
-
-    Spark's scan skips empty files. The numbering starts from the file listing, so that they are reported too.
-    """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True)
-    paths = pa.array(sorted(files.inputFiles()), pa.string())
-    if not len(paths):
-        raise FileNotFoundError(f"{folder} holds no workbooks")
-    numbers = pa.array(range(1, len(paths) + 1), pa.int64())
-    listing = materialize(spark.createDataFrame(pa.table({"workbook_id": numbers, "uri": paths})))
-    contents = files.select(F.input_file_name().alias("uri"), "content")
-    empty = listing.join(contents, "uri", "left_anti").withColumn("content", F.lit(b""))
-    file_name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
-    uploads = lookup(contents, listing, ["uri"], "inner").unionByName(empty)
-    return uploads.select("workbook_id", file_name.alias("file_name"), "content")
-
-
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's `workbooks` table or, if it has none, its XLSX files."""
-    if exists(spark, table_path(folder, "workbooks")):
-        return read_table(spark, folder, "workbooks")
-    return read_xlsx_folder(spark, folder)
-
-
 def _status(required: Mapping[str, Sequence[str]]) -> Column:
     def lacks(wanted: Iterable[str], found: Column) -> Column:
         return F.array_size(F.array_except(F.lit(list(wanted)), found)) > 0
@@ -74,13 +51,70 @@ def _status(required: Mapping[str, Sequence[str]]) -> Column:
     )
 
 
-def unpack(uploads: DataFrame, required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
-    """The cells of the `required` sheets, in parts of a bounded size that each carry their workbook's `status`."""
-    uploads = spread(uploads.select("workbook_id", "file_name", "content"), "workbook_id")
-    unpacker = partial(xlsx.unpack_workbooks, sheets=list(required))
+def unpack(
+    uploads: DataFrame, required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS, emit: Collection[str] | None = None
+) -> DataFrame:
+    """The cells of the `required` sheets, in parts of a bounded size that each carry their workbook's `status`.
+
+    `emit` names the sheets whose cells are needed. The others are only checked and counted.
+    """
+    uploads = spread(uploads.select("workbook_id", "file_name", "content"), "workbook_id", "file_name")
+    unpacker = partial(xlsx.unpack_workbooks, sheets=list(required), emit=set(required if emit is None else emit))
     return uploads.mapInArrow(unpacker, from_arrow_schema(xlsx.PARTS)).withColumn("status", _status(required))
 
 
+@dataclass(frozen=True)
+class UploadTable:
+    """Workbooks that were landed as the rows of a table."""
+
+    uploads: DataFrame
+
+    def unpack(self, **options) -> DataFrame:
+        """The workbooks' parts, with the options of `unpack`."""
+        return unpack(self.uploads, **options)
+
+    def without(self, unwanted: DataFrame) -> DataFrame:
+        """The uploads, less those whose `workbook_id` another table lists."""
+        return lookup(self.uploads, unwanted.select("workbook_id"), ["workbook_id"], "left_anti")
+
+
+class UploadFolder:
+    """The `.xlsx` files in and below a folder, numbered from 1 in the order of their paths.
+
+    Files go by their paths until they are unpacked, so their bytes are never shuffled to meet their numbers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        options = {"pathGlobFilter": "*.{xlsx,XLSX}", "recursiveFileLookup": True}
+        files = spark.read.load(literal_path(folder), "binaryFile", **options)
+        self.numbers = materialize(number_rows(input_paths(files), ["path"], "workbook_id"))
+        if self.numbers.isEmpty():
+            raise FileNotFoundError(f"{folder} holds no workbooks")
+        contents = files.select(F.input_file_name().alias("path"), "content")
+        # Spark's scan skips empty files, which must be reported too.
+        empty = self.numbers.join(contents, "path", "left_anti").select("path", F.lit(b"").alias("content"))
+        self.files = contents.union(empty)
+
+    def unpack(self, **options) -> DataFrame:
+        """The workbooks' parts, with the options of `unpack`."""
+        parts = unpack(self.files.selectExpr("0L AS workbook_id", "path AS file_name", "content"), **options)
+        numbered = parts.drop("workbook_id").withColumnRenamed("file_name", "path").join(self.numbers, "path")
+        file_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+        return numbered.withColumn("file_name", file_name).select(*parts.columns)
+
+    def without(self, unwanted: DataFrame) -> DataFrame:
+        """The `path` and `content` of the files, less those whose `workbook_id` another table lists."""
+        paths = materialize(self.numbers.join(unwanted, "workbook_id", "left_semi"))
+        return lookup(self.files, paths, ["path"], "left_anti")
+
+
+def read_uploads(spark: SparkSession, folder: str) -> UploadTable | UploadFolder:
+    """A folder's `workbooks` table or, if it has none, its XLSX files."""
+    if exists(spark, table_path(folder, "workbooks")):
+        return UploadTable(read_table(spark, folder, "workbooks"))
+    return UploadFolder(spark, folder)
+
+
 def validate(parts: DataFrame) -> DataFrame:
     """One row per workbook: its status, its row counts if it is ok, and the `error` if it is unreadable."""
     row_counts = [
@@ -95,45 +129,62 @@ def rejected(parts: DataFrame) -> DataFrame:
     return validate(parts).where(F.col("status") != OK).drop(*ROW_COUNT_NAMES.values())
 
 
-def read_sheets(parts: DataFrame, sheets: Sequence[str], schema: T.StructType) -> DataFrame:
+def _extra_headers(header: Column) -> Column:
+    return F.filter(F.array_distinct(header), lambda title: ~F.lower(title).isin(TAKEN_HEADERS))
+
+
+def extra_headers(parts: DataFrame) -> list[str]:
+    """The sorted headers of the extra columns on the feed sheets of the ok workbooks."""
+    headers = F.concat(*(F.col("sheets")[sheet]["header"] for sheet in schemas.FEED_NAMES))
+    books = parts.where((F.col("part") == 0) & (F.col("status") == OK))
+    return sorted(row[0] for row in books.select(F.explode(_extra_headers(headers))).distinct().collect())
+
+
+def read_sheets(parts: DataFrame, sheets: Sequence[str], schema: T.StructType, extras: bool = False) -> DataFrame:
     """The rows of some sheets of the ok workbooks, with `workbook_id`, `sheet` and `row_no`.
 
     Columns are matched to `schema` by header, the first of equal headers counting. One that is absent is null.
+    With `extras`, the cells under other headers than a feed's follow in that column.
     """
+    header = F.expr("sheets[sheet].header")
     groups: dict[T.DataType, list[str]] = {}
     for field in schema:
         groups.setdefault(field.dataType, []).append(field.name)
 
     # The columns of one type are read in a loop: code for each of them would be too long for the JVM to compile.
     def places(names: Sequence[str]) -> Column:
-        header = F.expr("sheets[sheet].header")
         return F.array(*(F.array_position(header, name) for name in names)).cast("array<int>")
 
     def values(kind: T.DataType) -> Column:
         return F.transform(kind.typeName(), lambda place: read_cell(F.get("cells", place - 1), kind, F.col("date1904")))
 
+    def extra_cell(title: Column) -> Column:
+        place = F.array_position(header, title).cast("int")
+        return record(header=title, value=stored_text(F.get("cells", place - 1)))
+
+    added = {EXTRAS: as_extras(F.transform(_extra_headers(header), extra_cell))} if extras else {}
     columns = [f"{field.dataType.typeName()}[{groups[field.dataType].index(field.name)}]" for field in schema]
     return (
         # One condition, so that the status is evaluated even for a part without a sheet; `read_workbooks` needs that.
         parts.where(F.when(F.col("status") == OK, F.col("sheet")).isin(*sheets))
         .withColumns({kind.typeName(): places(names) for kind, names in groups.items()})
         .selectExpr("* EXCEPT (rows)", "inline(rows)")
-        .withColumns({kind.typeName(): values(kind) for kind in groups})
-        .selectExpr("workbook_id", "sheet", "row_no", *columns)
-        .toDF("workbook_id", "sheet", "row_no", *schema.names)
+        .withColumns({kind.typeName(): values(kind) for kind in groups} | added)
+        .selectExpr("workbook_id", "sheet", "row_no", *columns, *added)
+        .toDF("workbook_id", "sheet", "row_no", *schema.names, *added)
     )
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str], schema: T.StructType) -> DataFrame:
     """Any named sheets of a folder's workbooks as typed rows. A workbook that cannot supply them fails the job."""
-    parts = unpack(read_uploads(spark, folder), dict.fromkeys(sheets, schema.names))
+    parts = read_uploads(spark, folder).unpack(required=dict.fromkeys(sheets, schema.names))
     failure = F.raise_error(F.concat_ws(": ", "file_name", "status", "error"))
     return read_sheets(parts.withColumn("status", F.when(F.col("status") == OK, OK).otherwise(failure)), sheets, schema)
 
 
-def transactions(parts: DataFrame) -> DataFrame:
+def transactions(parts: DataFrame, extras: bool = False) -> DataFrame:
     """The raw feed rows of the ok workbooks, with the workbook, the `source` sheet and the row that each came from."""
-    return read_sheets(parts, schemas.FEED_NAMES, schemas.FEED).withColumnRenamed("sheet", "source")
+    return read_sheets(parts, schemas.FEED_NAMES, schemas.FEED, extras).withColumnRenamed("sheet", "source")
 
 
 def products(parts: DataFrame) -> DataFrame:

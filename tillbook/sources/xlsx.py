@@ -7,15 +7,16 @@ The module imports nothing from the package, so that it can travel to the execut
 import io
 import posixpath
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import chain, islice
 from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.parsers.expat import ParserCreate
 from zipfile import ZipFile
 
 import pyarrow as pa
 
-# The kinds of cell that can be read as a value. Booleans and errors keep the kind that the file gives them.
-NUMBER, DATE_SERIAL, ISO_DATE, TEXT = "n", "t", "d", "s"
+# The kinds of cell. Booleans keep the kind that the file gives them.
+NUMBER, DATE_SERIAL, ISO_DATE, TEXT, ERROR = "n", "t", "d", "s", "e"
 
 # The number formats that the file format reserves for dates and times.
 BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -25,6 +26,8 @@ ROWS_PER_PART = 64
 PARTS_PER_BATCH = 128
 # Larger XML files are streamed, which is slower than parsing them whole.
 WHOLE_FILE_BYTES = 2**20
+# The columns that the file format allows a sheet. Cells beyond them make their row count, but have no header.
+SHEET_COLUMNS = 16_384
 
 _CELL = pa.struct({"kind": pa.string(), "value": pa.string()})
 _ROWS = pa.list_(pa.struct({"row_no": pa.int64(), "cells": pa.list_(_CELL)}))
@@ -83,18 +86,40 @@ class _Workbook:
         self.strings = [self._text(item) for item in self._elements(links.get("sharedStrings"), "si")]
         self.date_styles = set().union(*map(_date_styles, self._elements(links.get("styles"), "styleSheet")))
 
-    def _elements(self, file: str | None, tag: str) -> Iterator[Element]:
-        """The elements with a tag in a file of the archive, which is read to its end."""
+    def _elements(self, file: str | None, tag: str, parent: str | None = None) -> Iterator[Element]:
+        """The elements with a tag in a file of the archive. Each `parent` is announced ahead of its elements."""
         if file is None:
             return
-        if self.archive.getinfo(file).file_size <= WHOLE_FILE_BYTES:
-            yield from fromstring(self.archive.read(file)).iter(self.ns + tag)
+        tag, parent = self.ns + tag, parent and self.ns + parent
+        if self.archive.getinfo(file).file_size > WHOLE_FILE_BYTES:
+            yield from self._streamed(file, tag, parent)
             return
+        for element in fromstring(self.archive.read(file)).iter(parent or tag):
+            yield element
+            if parent:
+                yield from element.findall(tag)
+
+    def _streamed(self, file: str, tag: str, parent: str | None) -> Iterator[Element]:
+        """Holds one wanted element at a time. A first pass, which builds nothing, finds a file that is cut off."""
+        with self.archive.open(file) as xml:
+            ParserCreate().ParseFile(xml)
+        unfinished, wanted = [Element("")], None
         with self.archive.open(file) as xml:
-            for _, element in iterparse(xml):
-                if element.tag == self.ns + tag:
+            for event, element in iterparse(xml, ("start", "end")):
+                if element is wanted:
                     yield element
-                    element.clear()
+                    wanted = None
+                elif wanted is not None:
+                    continue
+                elif event == "end":
+                    unfinished.pop()
+                elif element.tag == tag and parent in (None, unfinished[-1].tag):
+                    wanted = element
+                else:
+                    unfinished.append(element)
+                    if element.tag == parent:
+                        yield element
+                del unfinished[-1][:]
 
     def _links(self, file: str) -> dict[str, str]:
         """The files that a file refers to, both by the id and by the kind of the link."""
@@ -122,31 +147,37 @@ class _Workbook:
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, Cell]]]:
         """The number and the filled cells of each row that has any."""
-        number = 0
-        for row in self._elements(self.sheet_files[sheet] or "", "row"):
-            number, column, cells = int(row.get("r", number + 1)), -1, {}
-            for element in row.findall(self.ns + "c"):
-                address = element.get("r")
-                column = _column_index(address) if address else column + 1
-                if cell := self._cell(element):
-                    cells[column] = cell
-            if cells:
-                yield number, cells
-
-
-def _unpack(content: bytes, wanted: Sequence[str]) -> tuple[dict, list[tuple[str, pa.Array]]]:
-    """What is known about a workbook, and its rows below the headers in chunks with the name of their sheet."""
+        number, column, cells, row_tag = 0, -1, {}, self.ns + "row"
+        for element in self._elements(self.sheet_files[sheet] or "", "c", parent="row"):
+            if element.tag == row_tag:
+                if cells:
+                    yield number, cells
+                number, column, cells = int(element.get("r", number + 1)), -1, {}
+                continue
+            address = element.get("r")
+            column = _column_index(address) if address else column + 1
+            if cell := self._cell(element):
+                cells[column if 0 <= column < SHEET_COLUMNS else SHEET_COLUMNS] = cell
+        if cells:
+            yield number, cells
+
+
+def _unpack(content: bytes, wanted: Sequence[str], emit: Collection[str]) -> tuple[dict, list[tuple[str, pa.Array]]]:
+    """What is known about a workbook, and the rows of the sheets in `emit` in chunks with the name of their sheet."""
     book = _Workbook(content)
     sheets, chunks = {}, []
     for sheet in (name for name in wanted if name in book.sheet_files):
         rows = book.rows(sheet)
         top = dict(islice(rows, 1))
         titles = {column: value for column, (kind, value) in sorted(top.pop(1, {}).items()) if kind == TEXT}
-        below = ((number, [cells.get(column) for column in titles]) for number, cells in chain(top.items(), rows))
+        titles.pop(SHEET_COLUMNS, None)
+        columns = titles if sheet in emit else ()
+        below = ((number, [cells.get(column) for column in columns]) for number, cells in chain(top.items(), rows))
         row_count = 0
         while chunk := list(islice(below, ROWS_PER_PART)):
             row_count += len(chunk)
-            chunks.append((sheet, pa.array([chunk], _ROWS)))
+            if sheet in emit:
+                chunks.append((sheet, pa.array([chunk], _ROWS)))
         sheets[sheet] = (list(titles.values()), row_count)
     return {"date1904": book.date1904, "sheets": sheets}, chunks
 
@@ -159,15 +190,18 @@ def _as_batches(about: dict, chunks: Sequence[tuple[str | None, pa.Array]]) -> I
         yield pa.RecordBatch.from_arrays([*described.columns[:-1], pa.concat_arrays(rows)], schema=PARTS)
 
 
-def unpack_workbooks(batches: Iterable[pa.RecordBatch], sheets: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def unpack_workbooks(
+    batches: Iterable[pa.RecordBatch], sheets: Sequence[str], emit: Collection[str]
+) -> Iterator[pa.RecordBatch]:
     """Turn uploads into `PARTS`: at least one per workbook, each with the whole workbook's description.
 
     A workbook's parts are held back until it has been read to its end, so one that breaks gives only an error.
+    All `sheets` are checked and counted, but only those in `emit` give rows.
     """
     for batch in batches:
         for workbook_id, file_name, content in zip(batch["workbook_id"], batch["file_name"], batch["content"]):
             try:
-                about, chunks = _unpack(content.as_py(), sheets)
+                about, chunks = _unpack(content.as_py(), sheets, emit)
             except MemoryError:
                 raise
             except Exception as error:

@@ -69,6 +69,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def input_paths(rows: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a table, empty ones included. None passes through Python."""
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size, from the files behind it.
 
