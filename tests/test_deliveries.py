@@ -10,14 +10,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import arrival, deliver, frame, landing, product_sheet, sale, sales_sheets, uploads, xlsx
+from tests.builders import RAW, arrival, deliver, frame, landing, product_sheet, sale, sales_sheets, uploads, xlsx
 from tests.comparing import assert_same_table, run_sql
+from tests.test_batch import contents
 from tillbook import schemas
-from tillbook.plans import deliveries, sales, sql
+from tillbook.plans import batch, deliveries, sales, sql
 from tillbook.plans.uploads import ingest_workbook_transactions
+from tillbook.sinks import tables
 from tillbook.sinks.tables import BatchTable, KeyedTable
+from tillbook.streaming import digests
 from tillbook.streaming.catalog import ProductCatalog
 from tillbook.streaming.intake import WorkbookIntake
+from tillbook.streaming.ledger import SalesLedger
 
 NOON = datetime(2025, 1, 5, 12)
 
@@ -30,7 +34,7 @@ def stop_during_write(monkeypatch, table_name: str) -> None:
         append(table, batch, rows)
         if table_name in Path(table.path).parts:
             monkeypatch.undo()
-            [marker] = Path(table.path, f"batch={batch}").rglob("_SUCCESS")
+            [marker] = Path(table.path).rglob(f"batch={batch}/*/_SUCCESS")
             marker.unlink()
             raise OSError("stopped for the test")
 
@@ -137,4 +141,65 @@ def test_a_keyed_table_takes_each_version_once_and_keeps_its_past(spark, tmp_pat
         table.upsert(version, frame(spark, [(0, 1), (version + 1, 10)], schema))
     assert sorted(table.read().collect()) == [(0, 4), (1, 10), (2, 10), (3, 10), (4, 10)]
     assert sorted(table.read(version=1).collect()) == [(0, 2), (1, 10), (2, 10)]
-    assert (table.snapshots.batches(), table.changes.batches()) == ([0, 2], [1, 3])
+    assert [[part.last for part in held.parts()] for held in (table.snapshots, table.changes)] == [[2, 0], [3, 1]]
+
+
+def test_many_batches_are_merged_even_after_a_stop_and_few_folders_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SPANS", (9, 3))
+    table = BatchTable(spark, str(tmp_path), schemas.layout(id=schemas.LONG, odd=schemas.LONG), ["odd"])
+    for number in range(23):
+        table.append(number, spark.range(number, number + 1, numPartitions=1).selectExpr("id", "id % 2 AS odd"))
+        if number == 4:
+            next(tmp_path.rglob("batch=1-3/*/_SUCCESS")).unlink()
+            assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
+
+    listed, matching_paths = [], tables.matching_paths
+    monkeypatch.setattr(tables, "matching_paths", lambda *place: listed.append(place) or matching_paths(*place))
+    assert [(part.first, part.last) for part in table.parts()] == [(22, 22), (19, 21), (10, 18), (1, 9), (0, 0)]
+    assert len(listed) <= 10
+    assert sorted(table.read().collect()) == [(number, number % 2) for number in range(23)]
+    assert sorted(row.id for row in table.read(8, 13).collect()) == [8, 9, 10, 11, 12, 13]
+
+
+def test_late_rows_in_every_month_read_few_of_the_stored_digests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(digests, "ENTRIES_PER_FILE", 100)
+    history = [sale(number, 45000 + number // 5) for number in range(3650)]
+    late = [sale(10_000 + day, 45000 + day) for day in range(0, 730, 28)]
+    ledger = SalesLedger(spark, str(tmp_path))
+    ledger.merge(frame(spark, history, RAW), None)
+
+    probes, near = [], ledger.index.near
+    monkeypatch.setattr(ledger.index, "near", lambda rows: probes.append(near(rows)) or probes[-1])
+    for _ in range(2):
+        ledger.merge(frame(spark, [*late, history[7], history[2000]], RAW), None)
+    assert len(probes[0].inputFiles()) == 2 and probes[0].count() == 10
+    assert probes[1].count() < len(history) / 50
+    assert ledger.read().count() == len(history) + len(late)
+
+
+def test_deliveries_leave_the_outputs_that_one_run_over_everything_would(spark, tmp_path, monkeypatch):
+    first = [sale(1, "01-05-2024", price=None), sale(2, "02-05-2024", product_id=2, price=None, city=" "), sale(3, None)]
+    later = [first[0], sale(4, "01-20-2024", customer_id=2, price=None), sale(5, "01-05-2025", city="Southwick")]
+    arrivals = [row | {"arrival_id": number, "received_at": NOON} for number, row in enumerate(later)]
+    newer, older = [(2, NOON, 1, None, None, 30.0), (3, NOON, 2, None, None, None)], [(1, NOON, 1, None, None, 20.0)]
+    sheet, root = product_sheet((1, 10.0), (2, 5.0)), tmp_path / "out"
+    folder = landing(tmp_path / "in", first, product_details=sheet, feed_arrivals=arrivals[2:], product_updates=newer)
+    stop_during_write(monkeypatch, "changes")
+    with pytest.raises(OSError, match="stopped for the test"):
+        deliveries.run_delivery_batch(spark, folder, str(root), batches=1)
+
+    deliver(tmp_path / "next", "feed_arrivals", arrivals)
+    lines = deliveries.run_delivery_batch(spark, deliver(tmp_path / "next", "product_updates", newer + older), str(root))
+    assert sorted(row[1:4] for row in lines.collect() if row.report in ("kpi_revenue_by_city", "kpi_mom_growth")) == [
+        ("", 5.0, 0.0),
+        ("2024-01", 10.0, 60.0),
+        ("2024-02", 5.0, 0.0),
+        ("2025-01", None, 100.0),
+        ("Northby", 110.0, 160.0),
+        ("Southwick", None, 100.0),
+    ]
+
+    everything = landing(tmp_path / "all", first + later, product_details=product_sheet((1, 30.0), (2, None)))
+    batch.run_feed_batch(spark, everything, str(tmp_path / "whole"))
+    for zone in ("exports", "published/processed"):
+        assert contents(root / zone) == contents(tmp_path / "whole" / zone)

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from tillbook import plans
 from tillbook.plans.base import JOBS
 from tillbook.plans.batch import RejectedWorkbooks
+from tillbook.plans.warehouse import FailedCheck
 from tillbook.schemas import SchemaError
 from tillbook.session import build_session
 from tillbook.sinks.publishing import WRITERS
 from tillbook.storage import exists, join_path
 
+EXPECTED_ERRORS = (AnalysisException, FailedCheck, FileExistsError, FileNotFoundError, RejectedWorkbooks, SchemaError)
+
 OPTION_HELP = {
     "output": "where the job stores its datasets",
     "publish_to": "where to publish, if not in OUTPUT/published",
@@ -27,6 +30,7 @@ OPTION_HELP = {
     "file_format": "the format of the processed datasets: parquet or csv",
     "strict": "stop before any output if a workbook cannot be loaded",
     "repair_dates": "correct datetime cells whose day and month are swapped",
+    "extra_columns": "also carry the feeds' unknown columns, unmasked, into the export",
     "batches": "how many batches to cut the arrivals into",
     "every": "keep running and look for new files at this interval, such as '5 minutes'",
     "max_files": "the most files in one micro-batch; 0 for no limit",
@@ -92,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.save_to and exists(spark, join_path(arguments.save_to, arguments.job)):
             raise FileExistsError(f"{join_path(arguments.save_to, arguments.job)} exists already")
         result = job(spark, arguments.input, **options)
-    except (AnalysisException, FileExistsError, FileNotFoundError, RejectedWorkbooks, SchemaError) as error:
+    except EXPECTED_ERRORS as error:
         print(f"tillbook: {arguments.job} stopped: {error}", file=sys.stderr)
         return 1
     if arguments.save_to:

@@ -1,15 +1,24 @@
 """Audits that test the assumptions behind the cleaning rules, and that tie the reports to each other."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import count_true, named, one_row_each, record
+from tillbook.functions.columns import all_present, count_true, named, one_row_each, record
 from tillbook.functions.dates import is_swappable, period_label
 from tillbook.functions.money import net_revenue, total
 from tillbook.functions.text import STANDARD_CATEGORIES, standardize_category
-from tillbook.operators.cleaning import CALENDAR_COLUMNS, FAILED, SUCCESSFUL, has_status, valid_sales
-from tillbook.operators.feeds import count_copies, missing_as_null
-from tillbook.operators.joins import lookup
+from tillbook.operators.cleaning import (
+    CALENDAR_COLUMNS,
+    FAILED,
+    SUCCESSFUL,
+    clean_transactions,
+    has_status,
+    keep_successful,
+    repair,
+    valid_sales,
+)
+from tillbook.operators.feeds import count_copies, drop_exact_duplicates, missing_as_null
+from tillbook.operators.joins import as_of_join, lookup
 from tillbook.operators.pricing import current_products, list_prices, sheet_order
 from tillbook.operators.shaping import breakdown, breakdowns, labels, stack
 from tillbook.schemas import FEED_NAMES
@@ -44,6 +53,29 @@ def failed_payment_retries(raw: DataFrame) -> DataFrame:
     )
 
 
+def match_returns(raw: DataFrame) -> DataFrame:
+    """Each successful row with a negative quantity, beside the customer's latest day of buying that product.
+
+    Cleaning drops such rows as returns. The `verdict` says whether that day's units could cover one.
+    """
+    keys = ["customer_id", "product_id"]
+    columns = ["source", "transaction_id", *keys, "quantity"]
+    negative = keep_successful(raw).where(F.col("quantity") < 0)
+    returned = repair(drop_exact_duplicates(negative, [*columns, "transaction_date"]))
+    returned = returned.select(*columns, F.to_date("transaction_date").alias("return_date"))
+    sales = clean_transactions(raw, keep=[*keys, "quantity", "transaction_date"])
+    dated = sales.withColumn("sale_date", F.to_date("transaction_date"))
+    purchases = materialize(breakdown(dated, [*keys, "sale_date"], sold_units=F.sum("quantity")))
+    verdict = (
+        F.when(~all_present([*keys, "return_date"]), "unknown")
+        .when(F.isnull("event"), "no_purchase")
+        .when(F.col("quantity") + F.col("event.sold_units") < 0, "excess")
+        .otherwise("matched")
+    )
+    matched = as_of_join(materialize(returned), purchases, keys, "return_date", ["sale_date"])
+    return matched.select(*returned.columns, "event.sale_date", "event.sold_units", verdict.alias("verdict"))
+
+
 def reported_by_several_sources(raw: DataFrame) -> DataFrame:
     """The valid raw rows whose transaction id occurs in more than one source.
 
@@ -110,17 +142,22 @@ def catalog_audit(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def price_issue(factor: int = 5) -> Column:
+    """What is wrong with a row's `price`, judged by its `list_price`; null if nothing is."""
+    price, listed = F.col("price"), F.when(F.col("list_price") > 0, F.col("list_price"))
+    issue = F.when(price <= 0, "not_positive").when(price >= listed * factor, "too_high")
+    return issue.when(price * factor <= listed, "too_low")
+
+
 def price_outliers(sales: DataFrame, products: DataFrame, factor: int = 5) -> DataFrame:
     """The sales whose own price is not positive, or is off a positive list price by `factor` or more.
 
     Cleaning keeps such prices. `revenue_gap` is how much revenue they add, compared with the list price.
     """
     price, listed = F.col("price"), F.when(F.col("list_price") > 0, F.col("list_price"))
-    issue = F.when(price <= 0, "not_positive").when(price >= listed * factor, "too_high")
-    issue = issue.when(price * factor <= listed, "too_low")
     gap = net_revenue(price, "quantity", "discount") - net_revenue(listed, "quantity", "discount")
-    judged = lookup(sales.where(F.isnotnull(price)), list_prices(products), ["product_id"]).withColumn("issue", issue)
-    return judged.where(F.isnotnull("issue")).select(
+    judged = lookup(sales.where(F.isnotnull(price)), list_prices(products), ["product_id"])
+    return judged.withColumn("issue", price_issue(factor)).where(F.isnotnull("issue")).select(
         "source", "transaction_id", "product_id", "price", "list_price", "issue", gap.alias("revenue_gap")
     )
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.functions.columns import ColumnOrName, named, one_row_each, quoted, record
 from tillbook.functions.dates import normalize_date
@@ -16,6 +17,13 @@ from tillbook.operators.rejections import RULE_COLUMNS, funnel_counts, funnel_fr
 from tillbook.operators.shaping import labels, stack, with_blank_row
 from tillbook.storage import materialize
 
+_CELL_COLUMNS = {
+    "int_value": (T.IntegralType, "long"),
+    "double_value": (T.FractionalType, "double"),
+    "text_value": (T.StringType, "string"),
+    "time_value": (T.TimestampNTZType, "timestamp_ntz"),
+}
+
 
 def _row_counts(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
@@ -124,6 +132,26 @@ def preview(rows: DataFrame, columns: Sequence[str], n: int = 5) -> DataFrame:
     return top_rows(rows.select(*columns), n, [F.asc_nulls_last(name) for name in columns]).select("position", *columns)
 
 
+def as_cells(rows: DataFrame, dataset: str) -> DataFrame:
+    """One row per `position` and other column, so that tables of any layout can be shown as one.
+
+    A value stands in the column for its type, and so does each field of a date cell.
+    """
+
+    def cell(field: T.StructField) -> Column:
+        value = F.col(quoted(field.name))
+        nested = isinstance(field.dataType, T.StructType)
+        parts = [(value[part.name], part.dataType) for part in field.dataType] if nested else [(value, field.dataType)]
+        shown = {
+            name: next((part for part, kind in parts if isinstance(kind, family)), F.lit(None)).cast(shown_as)
+            for name, (family, shown_as) in _CELL_COLUMNS.items()
+        }
+        return record(column_name=F.lit(field.name), **shown)
+
+    cells = one_row_each(cell(field) for field in rows.schema if field.name != "position")
+    return rows.select(F.lit(dataset).alias("dataset"), "position", cells)
+
+
 def _quantity_checks() -> list[Column]:
     return [
         F.count_if(F.col("quantity") < 0).alias("negative_quantities"),

@@ -8,6 +8,9 @@ from tillbook.functions.money import exact_mean, percent_change, ratio, total
 from tillbook.operators.ordering import largest_first, top_rows
 from tillbook.operators.reports import revenue_by
 from tillbook.operators.shaping import breakdown, breakdowns
+from tillbook.storage import materialize
+
+MONTH = ("year", "month")
 
 
 def product_monthly_growth(fact: DataFrame) -> DataFrame:
@@ -27,6 +30,48 @@ def product_monthly_growth(fact: DataFrame) -> DataFrame:
     })
 
 
+def growth_drivers(fact: DataFrame) -> DataFrame:
+    """Split each month's `change` in revenue, against the previous month with sales, into six effects.
+
+    Products that sold in both months change it through their units, their mean price and their discounts. Others
+    enter or exit, and sales without a product id are unidentified.
+    """
+    priced = F.isnotnull("revenue")
+    figures = record(
+        units=F.sum(F.when(priced, F.col("quantity"))),
+        gross=F.sum(F.when(priced, F.col("price") * F.col("quantity"))),
+        net=F.sum("revenue"),
+    )
+    sold = materialize(breakdown(fact.withColumn("product", F.struct("product_id")), [*MONTH, "product"], sold=figures))
+    in_order = Window.orderBy(*MONTH)
+    months = sold.select(*MONTH).distinct().withColumns({
+        "own": F.when(F.row_number().over(in_order) > 1, F.struct(*MONTH)),
+        "next": F.lead(F.struct(*MONTH)).over(in_order),
+    })
+    roles = one_row_each(record(compared=name, is_own=F.lit(name == "own")) for name in ("own", "next"))
+    sides = {"now": F.col("is_own"), "was": ~F.col("is_own")}
+    compared = breakdown(
+        sold.join(F.broadcast(months), list(MONTH)).select("product", "sold", roles),
+        ["compared", "product"],
+        **{side: F.max(F.when(chosen, F.col("sold"))) for side, chosen in sides.items()},
+    )
+
+    now, was, known = F.col("now"), F.col("was"), F.isnotnull("product.product_id")
+    change, old_price = F.zeroifnull(now.net) - F.zeroifnull(was.net), was.gross / was.units
+    effects = {
+        "volume": (now.units - was.units) * old_price,
+        "price": now.gross - now.units * old_price,
+        "discount": (was.gross - was.net) - (now.gross - now.net),
+        "entry": F.when(F.isnull(was.net), change),
+        "exit": F.when(F.isnull(now.net), change),
+    }
+    return compared.groupBy(*(F.col("compared")[name].alias(name) for name in MONTH)).agg(
+        total(change).alias("change"),
+        *(total(F.when(known, effect)).alias(f"{name}_effect") for name, effect in effects.items()),
+        total(F.when(~known, change)).alias("unidentified_effect"),
+    )
+
+
 def top_products_by_city(fact: DataFrame, k: int = 10) -> DataFrame:
     """The `k` products with the most revenue in each city, and their share of the city's revenue.
 

@@ -4,10 +4,20 @@ Run again with the same `output`, each job continues where it left off. A stream
 up, unless `every` gives an interval to go on at. `max_files`, if not 0, bounds each micro-batch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.cleaning import add_features
+from tillbook.operators.pricing import impute_from_dimension
 from tillbook.plans.base import job, output_folder, raw_rows_and_products
-from tillbook.sources.tables import read_products, read_table, stream_table
+from tillbook.plans.batch import EXPORTS, export_and_publish, run_feed_batch
+from tillbook.session import run_together
+from tillbook.sinks.exports import REPORT_LINES, report_lines
+from tillbook.sinks.publishing import Publisher
+from tillbook.sinks.tables import BatchTable
+from tillbook.sources.tables import read_products, read_table, stream_table, table_path
+from tillbook.storage import exists, join_path, short_lived_stages
 from tillbook.streaming import monitor
 from tillbook.streaming.catalog import ProductCatalog
 from tillbook.streaming.intake import WorkbookIntake
@@ -79,6 +89,55 @@ def upsert_product_catalog(spark: SparkSession, folder: str, output: str | None
     return catalog.read()
 
 
+def _delivered(spark: SparkSession, folder: str, name: str, time: str, batches: int) -> list[DataFrame]:
+    """A table of a delivery in batches; none if the delivery lacks it."""
+    present = exists(spark, table_path(folder, name))
+    return split_by_time(read_table(spark, folder, name), batches, time) if present else []
+
+
+@job
+@short_lived_stages()
+def run_delivery_batch(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    publish_to: str | None = None,
+    publish_raw: bool = True,
+    batches: int = 2,
+) -> DataFrame:
+    """Bring the exports and published datasets up to date with a delivery of feed rows and product changes.
+
+    On a new location, the folder's feeds first go through `run_feed_batch`; the audit and the raw zone describe
+    that load. Later folders need only arrivals or updates. Under `state/`, sales keep only their own prices, so
+    each run fills the others, old ones too, from the current catalog. Returns every line of the five reports,
+    beside its revenue after the first load.
+    """
+    root = output_folder(spark, output)
+    state, exported = join_path(root, "state"), join_path(root, EXPORTS)
+    ledger, catalog = SalesLedger(spark, state), ProductCatalog(spark, state)
+    first_lines = BatchTable(spark, join_path(state, "first_reports"), REPORT_LINES)
+    if first_lines.last_batch() < 0:
+        raw, products = raw_rows_and_products(spark, folder)
+        run_together(spark, {
+            "outputs": partial(run_feed_batch, spark, folder, root, publish_to, publish_raw),
+            "ledger": partial(ledger.merge_first_load, raw, None),
+            "catalog": partial(catalog.load_sheet, products),
+        })
+        first_lines.append(0, report_lines(spark, exported))
+
+    for arrivals in _delivered(spark, folder, "feed_arrivals", "received_at", batches):
+        ledger.merge(arrivals, None)
+    for updates in _delivered(spark, folder, "product_updates", "changed_at", batches):
+        catalog.apply(updates)
+
+    publisher = Publisher(publish_to or join_path(root, "published"))
+    _, fact = publisher.fact(add_features(impute_from_dimension(ledger.read(), catalog.read())))
+    export_and_publish(fact, root, publisher)
+    before = first_lines.read().withColumnRenamed("revenue", "revenue_before")
+    lines = report_lines(spark, exported).join(before, ["report", "label"], "left")
+    return lines.select("report", "label", "revenue_before", "revenue", "segment")
+
+
 @job
 def stream_sales_fact(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None, max_files: int = 0

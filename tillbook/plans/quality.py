@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import audits, cleaning, date_repair, profiling
+from tillbook.operators import audits, cleaning, date_repair, profiling, rfm
+from tillbook.operators.feeds import missing_as_null
+from tillbook.operators.ordering import number_rows
 from tillbook.operators.shaping import stack
 from tillbook.plans.base import fact_rows, job, raw_rows, raw_rows_and_products
+from tillbook.schemas import DATE_CELL, FEED_NAMES, PRODUCT_SHEET_NAME
 from tillbook.sources.tables import read_feeds
+from tillbook.storage import materialize
 
 
 @job
@@ -55,6 +59,30 @@ def preview_feeds(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
     )
 
 
+@job
+def preview_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """The product sheet, the first raw date cells, cleaned rows and customer scores, for checking a run by eye."""
+    raw, products = raw_rows_and_products(spark, folder)
+    sheet = number_rows(missing_as_null(products), ["row_no"]).drop("row_no")
+    cells = raw.where(F.col("source") == FEED_NAMES[0]).select("transaction_id", "transaction_date.*")
+    dates = profiling.preview(missing_as_null(cells), cells.columns, 20)
+    clean = materialize(cleaning.clean_transactions(raw, products))
+    segments = rfm.rfm_segments(cleaning.add_features(clean))
+    previews = {
+        PRODUCT_SHEET_NAME: sheet,
+        "raw_dates": dates.select("position", F.struct(*DATE_CELL.names).alias("transaction_date")),
+        "clean_transactions": profiling.preview(clean, clean.columns, 5),
+        "rfm_segments": profiling.preview(segments, segments.columns, 10),
+    }
+    return stack(profiling.as_cells(rows, name) for name, rows in previews.items())
+
+
+@job
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase that each negative quantity could undo; cleaning assumes that they are returns."""
+    return audits.match_returns(raw_rows(spark, folder))
+
+
 @job
 def failed_payment_retries(spark: SparkSession, folder: str) -> DataFrame:
     """Which failed payments also have a successful row; cleaning assumes that they are retries."""

@@ -49,6 +49,13 @@ def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
     return reports.month_over_month(reports.revenue_by_month(fact_rows(spark, folder, "year", "month", "revenue")))
 
 
+@job
+def monthly_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, explained by units, prices, discounts and products that came or went."""
+    columns = (*trends.MONTH, "product_id", "price", "quantity", "revenue")
+    return trends.growth_drivers(fact_rows(spark, folder, *columns))
+
+
 @job
 def revenue_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and its share per payment method."""
