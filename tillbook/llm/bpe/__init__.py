@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, fields
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,14 @@ from tillbook.llm.arrays import list_lengths, offsets_of, slices, to_lists
 from tillbook.llm.bpe.lexicon import Lexicon, compile_lexicon
 from tillbook.llm.bpe.splitting import split_words
 from tillbook.llm.bpe.vocabulary import Tokens, Vocabulary, parse_tokenizer
-from tillbook.llm.documents import SLICE_BYTES, map_texts, readable_text, text_slices
+from tillbook.llm.documents import SLICE_BYTES, map_texts, prefer_small_batches, readable_text, text_slices
 from tillbook.storage import create_file, join_path, literal_path, qualified, scratch_folder
 
 LEXICON_WORDS = 2**16
 LEXICON_WORD_BYTES = 64
 
+_SLICES_COUNTED_TOGETHER = 16
+
 
 def _ids_by_word(tokens: list[Tokens], words: int) -> pa.ListArray:
     numbers, ids = np.concatenate([np.zeros((2, 0), np.int64), *tokens], axis=1)
@@ -98,11 +101,12 @@ def count_words(docs: DataFrame, added_tokens: tuple[bytes, ...] = ()) -> DataFr
         return pa.Table.from_struct_array(counts).filter(pc.binary_length(pc.field("values")) <= LEXICON_WORD_BYTES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            counts = pa.concat_tables(map(count_slice, text_slices(batch["text"])))
-            totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+        counted = (count_slice(texts) for batch in batches for texts in text_slices(batch["text"]))
+        while held := list(islice(counted, _SLICES_COUNTED_TOGETHER)):
+            totals = pa.concat_tables(held).group_by("values", use_threads=False).aggregate([("counts", "sum")])
             yield from totals.rename_columns(["word", "count"]).to_batches()
 
+    prefer_small_batches(docs.sparkSession)
     counts = docs.select(readable_text().alias("text")).mapInArrow(count, "word binary, count long")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 

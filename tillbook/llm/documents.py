@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, quoted
@@ -17,7 +17,10 @@ from tillbook.llm.arrays import slices
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Python works on this much text at a time, whatever the size of Spark's Arrow batches.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
 
 
 def text_or_empty(text: ColumnOrName = "text") -> Column:
@@ -35,6 +38,15 @@ def readable_text(text: ColumnOrName = "text") -> Column:
     return F.make_valid_utf8(text_or_empty(text))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python `BATCH_BYTES` at a time, unless the session has chosen a size. No result depends on it.
+
+    Spark's default suits short rows. With texts, every task holds several copies of it outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """A batch of texts in slices of about `SLICE_BYTES`. No text is divided."""
     return slices(texts, pc.binary_length(texts).to_numpy(), SLICE_BYTES)
@@ -47,6 +59,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: C
         for texts in batches:
             yield from map(compute, text_slices(texts))
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(over_slices, result_type)(readable_text(text))
 
 

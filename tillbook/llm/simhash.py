@@ -9,7 +9,7 @@ under the same top node have to be walked, and these subtries are independent. O
 again in the same way, so no link is lost and no task grows with the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from tillbook.functions.columns import ColumnOrName
 from tillbook.llm.arrays import whole_groups
 from tillbook.llm.documents import decided_rows, map_texts, row_key
-from tillbook.operators.components import connected_components
+from tillbook.operators.components import chain_shortener, connected_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import shuffle_width, stack
 from tillbook.storage import materialize
@@ -137,8 +137,13 @@ def _subtries(fingerprints: DataFrame, distance: int, largest: int) -> DataFrame
     return stack(finished)
 
 
-def hamming_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, largest: int = LARGEST_SUBTRIE) -> DataFrame:
-    """Every pair `high`, `low` of a table's distinct fingerprints within `distance` bits, some more than once."""
+def hamming_links(
+    fingerprints: DataFrame, distance: int = MAX_DISTANCE, largest: int = LARGEST_SUBTRIE, reduce: Callable = iter
+) -> DataFrame:
+    """Every pair `high`, `low` of a table's distinct fingerprints within `distance` bits, some more than once.
+
+    `reduce` may thin out a task's batches of pairs before they leave its Python worker.
+    """
     if not 0 <= distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1}")
 
@@ -148,7 +153,8 @@ def hamming_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, largest
                 yield pa.record_batch({"high": pairs.max(axis=0), "low": pairs.min(axis=0)})
 
     dealt = _subtries(fingerprints, distance, largest).repartition(shuffle_width(fingerprints), "subtrie")
-    return dealt.distinct().sortWithinPartitions("subtrie").mapInArrow(join, "high long, low long")
+    forests = dealt.distinct().sortWithinPartitions("subtrie")
+    return forests.mapInArrow(lambda batches: reduce(join(batches)), "high long, low long")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -159,7 +165,8 @@ def _first_rows(rows: DataFrame, distance: int) -> DataFrame:
     """Each distinct `fingerprint` with the `first` row key of its group: by id, null last, then by digest."""
     rank = F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key")
     classes = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
-    roots = connected_components(hamming_links(classes, distance)).toDF("fingerprint", "root")
+    links = hamming_links(classes, distance, reduce=chain_shortener())
+    roots = connected_components(links).toDF("fingerprint", "root")
     members = roots.union(roots.select("root", "root").distinct())
     firsts = materialize(members.join(classes, "fingerprint").groupBy("root").agg(F.min("rank").alias("best")))
     grouped = classes.join(lookup(members, firsts, ["root"]), "fingerprint", "left")
