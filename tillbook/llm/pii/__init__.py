@@ -21,8 +21,8 @@ from tillbook.llm.pii.formats import FORMATS
 
 KINDS = frozenset(entry.kind for entry in FORMATS)
 
-# Every format holds one of these characters, so a text without any need not be searched.
-_HINT = "[0-9@=:]"
+# Every format holds one of these, so a text without any need not be searched.
+_HINT = "[0-9@=:]|A[KS]IA"
 
 # A value is no part of a longer word or number, but a date may run into a time.
 _BEFORE, _AFTER = "(?<![A-Za-z0-9])", r"(?:(?![A-Za-z0-9])|(?=T\d\d:))"
@@ -66,7 +66,8 @@ class _Rewriter:
         rewritten, spans = [None] * len(texts), [()] * len(texts)
         for row in np.flatnonzero(pc.match_substring_regex(texts, _HINT)):
             rewritten[row], spans[row] = self._rewrite(texts[row].as_py())
-        return pa.StructArray.from_arrays([pa.array(rewritten, pa.string()), pa.array(spans, _SPANS)], ["text", "spans"])
+        fields = [pa.array(rewritten, pa.string()), pa.array(spans, _SPANS)]
+        return pa.StructArray.from_arrays(fields, ["text", "spans"])
 
 
 def _rewritten(docs: DataFrame, cipher: Feistel, kinds: Collection[str], spans: str | None) -> DataFrame:
