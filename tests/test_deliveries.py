@@ -178,7 +178,8 @@ def test_late_rows_in_every_month_read_few_of_the_stored_digests(spark, tmp_path
 
 
 def test_deliveries_leave_the_outputs_that_one_run_over_everything_would(spark, tmp_path, monkeypatch):
-    first = [sale(1, "01-05-2024", price=None), sale(2, "02-05-2024", product_id=2, price=None, city=" "), sale(3, None)]
+    unpriced = [sale(1, "01-05-2024", price=None), sale(2, "02-05-2024", product_id=2, price=None, city=" ")]
+    first = [*unpriced, sale(3, None)]
     later = [first[0], sale(4, "01-20-2024", customer_id=2, price=None), sale(5, "01-05-2025", city="Southwick")]
     arrivals = [row | {"arrival_id": number, "received_at": NOON} for number, row in enumerate(later)]
     newer, older = [(2, NOON, 1, None, None, 30.0), (3, NOON, 2, None, None, None)], [(1, NOON, 1, None, None, 20.0)]
@@ -189,7 +190,8 @@ def test_deliveries_leave_the_outputs_that_one_run_over_everything_would(spark,
         deliveries.run_delivery_batch(spark, folder, str(root), batches=1)
 
     deliver(tmp_path / "next", "feed_arrivals", arrivals)
-    lines = deliveries.run_delivery_batch(spark, deliver(tmp_path / "next", "product_updates", newer + older), str(root))
+    delivery = deliver(tmp_path / "next", "product_updates", newer + older)
+    lines = deliveries.run_delivery_batch(spark, delivery, str(root))
     assert sorted(row[1:4] for row in lines.collect() if row.report in ("kpi_revenue_by_city", "kpi_mom_growth")) == [
         ("", 5.0, 0.0),
         ("2024-01", 10.0, 60.0),

@@ -15,7 +15,8 @@ from tillbook.schemas import DOUBLE, FACT, FEED, TEXT
 def land(folder: Path, name: str, rows: list[dict], declared=FEED, **types) -> str:
     """Write a table with some columns added or of another type."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(rows, schemas.layout(**schemas.columns_of(declared) | types)), folder / f"{name}.parquet")
+    layout = schemas.layout(**schemas.columns_of(declared) | types)
+    pq.write_table(arrow_table(rows, layout), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -48,7 +49,8 @@ def test_other_jobs_take_them_too(spark, loose_tables):
 
 
 def test_extra_columns_of_landed_feeds_are_carried_only_on_request(spark, tmp_path):
-    notes = [sale(**{"till.no": note, "list_price": price}) for note, price in ((" a ", None), (" a ", NAN), (None, 1.5))]
+    extras = [(" a ", None), (" a ", NAN), (None, 1.5)]
+    notes = [sale(**{"till.no": note, "list_price": price}) for note, price in extras]
     land(tmp_path / "in", "retail_data1", notes, **{"till.no": TEXT, "list_price": DOUBLE, "REVENUE": TEXT})
     land(tmp_path / "in", "retail_data2", [sale()])
     folder = land(tmp_path / "in", "product_details", [], schemas.PRODUCT_SHEET)

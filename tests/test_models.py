@@ -73,7 +73,7 @@ def test_lapse_predictions_hold_on_a_short_history(spark, large_sample, first_da
 
 
 def test_without_a_lapse_to_learn_from_frequent_buyers_are_less_at_risk(spark):
-    rows = [(customer, AUTUMN - timedelta(days=back)) for customer, step in ((1, 1), (2, 3)) for back in range(1, 11, step)]
+    rows = [(step, AUTUMN - timedelta(days=back)) for step in (1, 3) for back in range(1, 11, step)]
     sales = frame(spark, rows, "customer_id long, transaction_date timestamp_ntz")
     daily, rarer = sorted(lapse.predict_lapse(sales, AUTUMN.date()).collect())
     assert 0 < daily.lapse_probability < rarer.lapse_probability < 1

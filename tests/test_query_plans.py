@@ -29,7 +29,9 @@ def test_a_large_product_sheet_is_not_broadcast(spark, small_sample, as_if_large
     assert broadcasts and not any("price" in columns for columns in broadcasts)
 
 
-@pytest.mark.parametrize("job", [preparation.clean_transactions, sales.revenue_by_category, dashboards.dashboard_products])
+@pytest.mark.parametrize(
+    "job", [preparation.clean_transactions, sales.revenue_by_category, dashboards.dashboard_products]
+)
 def test_each_feed_is_scanned_once_with_a_large_product_sheet(spark, small_sample, as_if_large, monkeypatch, job):
     plans = []
     monkeypatch.setattr(pricing, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from tests.builders import frame, landing, sale
 from tillbook.operators import star
 from tillbook.plans import warehouse
-from tillbook.schemas import FACT
+from tillbook.schemas import FACT, FEED_NAMES
 
 
 def stored(folder, *columns: str) -> list[tuple]:
@@ -42,7 +42,7 @@ def test_repeated_and_missing_keys_are_found(spark):
 
 def test_every_correction_and_removal_is_logged(spark, tmp_path):
     wrong = {"price": 1000.0, "category": None, "product_name": "desk lmp"}
-    sold = [sale(number, source=source, **wrong if number else {}) for number in (1, None) for source in ("retail_data1", "retail_data2")]
+    sold = [row | {"source": source} for row in (sale(1, **wrong), sale(None)) for source in FEED_NAMES]
     folder = landing(tmp_path / "in", sold, product_details=[(2, 1, "desk lamp", "ELEC", 100.0)])
     rows = warehouse.apply_audit_corrections(spark, folder, str(tmp_path)).collect()
     assert sorted((row.source, *row[-3:]) for row in rows) == [
@@ -51,8 +51,11 @@ def test_every_correction_and_removal_is_logged(spark, tmp_path):
         ("retail_data2", 100.0, 100.0, ""),
     ]
     assert pq.read_table(tmp_path / "corrected_sales").column_names[:-2] == FACT.names
-    *changes, removal = stored(tmp_path / "change_log", "source", "change", "revenue_change", "value_after", "value_before")
+    columns = ("source", "change", "revenue_change", "value_after", "value_before")
+    *changes, removal = stored(tmp_path / "change_log", *columns)
     assert [change[1:] for change in changes] == [
-        ("category", 0, "Electronics", None), ("price", -900, "100.0", "1000.0"), ("product_name", 0, "Desk Lamp", "Desk Lmp")
+        ("category", 0, "Electronics", None),
+        ("price", -900, "100.0", "1000.0"),
+        ("product_name", 0, "Desk Lamp", "Desk Lmp"),
     ]
     assert removal[:4] == ("retail_data2", "removed", -1000, None) and '"product_name":"Desk Lmp"' in removal[4]

@@ -176,7 +176,8 @@ def test_price_outliers(run):
 
 
 def test_category_mismatches(run):
-    sheet = [(2, 1, None, "ELEC", None), (3, 1, None, "FURN", None), (4, 2, None, "Furniture", None), (5, 3, None, "Toys", None)]
+    listed = [(1, "ELEC"), (1, "FURN"), (2, "Furniture"), (3, "Toys")]
+    sheet = [(row, key, None, category, None) for row, (key, category) in enumerate(listed)]
     sold = [
         *(sale(1), sale(2, category="electronics"), sale(3, product_id=2, price=None)),
         *(sale(4, category="FURN"), sale(5, category="Toys"), sale(6, category=None)),
@@ -206,15 +207,18 @@ def test_monthly_growth_drivers(run):
     december, march = partial(sale, 1, "12-31-2023"), partial(sale, 1, "03-01-2024")
     sold = [
         *(december(price=10.0, quantity=2), december(product_id=2, price=7.0), december(product_id=None, price=4.0)),
-        *(march(price=12.0, quantity=5, discount=0.25), march(product_id=2, price=None), march(product_id=3, price=9.0)),
+        *(march(price=12.0, quantity=5, discount=0.25), march(product_id=2, price=None)),
+        march(product_id=3, price=9.0),
     ]
     # From 31 to 54: three more units at 10, two more on each of five units, and 15 given away.
     assert run(sales.monthly_growth_drivers, sold) == [(2024, 3, 23.0, 30.0, 10.0, -15.0, 9.0, -7.0, -4.0)]
 
 
 def test_preview_stages(run):
-    sold = [sale(None, None), sale(2, {"num": NAN, "text": "x"}), sale(2, 45000.5), *[sale(1, datetime(2024, 1, 2))] * 2]
-    shown = {row[:3]: row[3:] for row in run(quality.preview_stages, sold, product_details=product_sheet((9, NAN), (1, 2.0)))}
+    twice = [sale(1, datetime(2024, 1, 2))] * 2
+    sold = [sale(None, None), sale(2, {"num": NAN, "text": "x"}), sale(2, 45000.5), *twice]
+    cells = run(quality.preview_stages, sold, product_details=product_sheet((9, NAN), (1, 2.0)))
+    shown = {row[:3]: row[3:] for row in cells}
     nothing = (None,) * 4
     assert len(shown) == 2 * 4 + 5 + 4 * 17 + 9
     assert [shown["product_details", place, "price"] for place in (1, 2)] == [nothing, (None, 2.0, None, None)]

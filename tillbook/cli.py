@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -21,6 +21,8 @@ from tillbook.session import build_session
 from tillbook.sinks.publishing import WRITERS
 from tillbook.storage import exists, join_path
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 EXPECTED_ERRORS = (AnalysisException, FailedCheck, FileExistsError, FileNotFoundError, RejectedWorkbooks, SchemaError)
 
 OPTION_HELP = {
@@ -42,7 +44,7 @@ OPTION_HELP = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> Jobs:
     """Every job in `tillbook.plans` by name."""
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         importlib.import_module(module.name)
@@ -61,35 +63,38 @@ def _how_to_parse(default: object) -> dict:
     return {"type": {int: int, date: date.fromisoformat}.get(type(default), str)}
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+def _add_option(command: argparse.ArgumentParser, name: str, default: object, about: str) -> None:
     """`output` is required here: the scratch folder that stands in for it would vanish as the command ends."""
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
-    about = OPTION_HELP[name] if default is None else f"{OPTION_HELP[name]} (default: {shown})"
+    about = about if default is None else f"{about} (default: {shown})"
     flag = "--" + name.replace("_", "-")
     command.add_argument(flag, default=default, required=name == "output", help=about, **_how_to_parse(default))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None, option_help: Mapping[str, str] = OPTION_HELP) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="the folder that holds the landed tables or workbooks")
         for option in _options(job):
-            _add_option(command, option.name, option.default)
+            _add_option(command, option.name, option.default, option_help[option.name])
         command.add_argument("--save-to", help="write the result to the new folder SAVE_TO/JOB instead of printing it")
         command.add_argument("--save-as", choices=list(WRITERS), default="parquet", help="default: %(default)s")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, jobs: Jobs | None = None, option_help: Mapping[str, str] = OPTION_HELP
+) -> int:
     """Run one job. An unusable input or location gives a message and the exit status 1."""
-    arguments = build_parser().parse_args(argv)
+    jobs = jobs or all_jobs()
+    arguments = build_parser(jobs, option_help).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     spark = build_session(f"tillbook {arguments.job}")
     try:

@@ -40,7 +40,7 @@ def customer_dimension(fact: DataFrame) -> DataFrame:
 
 
 def product_dimension(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """The name and category of each sold or listed product: those of the sheet, or else the latest that it sold under."""
+    """The name and category of each sold or listed product: the sheet's, or else the latest that it sold under."""
     details = ("product_name", "category")
     listed = repair(current_products(products, sheet_order(products)).select("product_id", *details))
     sold = breakdown(fact, ["product_id"], **{f"sold_{name}": _latest(name) for name in details})

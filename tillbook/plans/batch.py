@@ -50,8 +50,10 @@ def export_and_publish(fact: DataFrame, root: str, publisher: Publisher) -> list
         return run_together(spark, steps).get("published")
 
     log.info("exporting the fact rows and reports to %s", exported)
-    steps = {"reports": partial(exports.deliver_reports, fact, deliver), "fact": partial(exports.write_fact, fact, exported)}
-    delivered = run_together(spark, steps)["reports"]
+    delivered = run_together(spark, {
+        "reports": partial(exports.deliver_reports, fact, deliver),
+        "fact": partial(exports.write_fact, fact, exported),
+    })["reports"]
     return [delivered[name] for name in publishing.PUBLISHED_REPORTS]
 
 

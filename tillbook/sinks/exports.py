@@ -107,8 +107,8 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
     if not exists(spark, join_path(path, COMPLETE_MARKER)):
         raise FileNotFoundError(f"{path} is not a completely written fact table")
     first_month = matching_paths(spark, f"{literal_path(path)}/year=*/month=*")[:1]
-    stored = [spark.read.parquet(literal_path(month)).schema for month in first_month]
-    return spark.read.schema(schemas.widened(schemas.FACT, stored)).parquet(literal_path(path)).select(schemas.FACT.names)
+    layout = schemas.widened(schemas.FACT, (spark.read.parquet(literal_path(month)).schema for month in first_month))
+    return spark.read.schema(layout).parquet(literal_path(path)).select(*layout.names)
 
 
 def write_fact(fact: DataFrame, root: str) -> DataFrame:

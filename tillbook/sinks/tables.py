@@ -51,9 +51,11 @@ class BatchTable:
 
     def _inside(self, folder: str) -> list[Part]:
         """The batches and spans in a folder, complete or not, newest first."""
-        paths = matching_paths(self.spark, f"{literal_path(folder)}/batch=*")
-        bounds = (path.rpartition("=")[2].split("-") for path in paths)
-        return sorted((Part(int(b[0]), int(b[-1]), path) for b, path in zip(bounds, paths)), key=lambda part: -part.last)
+        places = []
+        for path in matching_paths(self.spark, f"{literal_path(folder)}/batch=*"):
+            bounds = path.rpartition("=")[2].split("-")
+            places.append(Part(int(bounds[0]), int(bounds[-1]), path))
+        return sorted(places, key=lambda place: -place.last)
 
     def _completed(self, place: Part) -> Part | None:
         markers = matching_paths(self.spark, f"{literal_path(place.folder)}/attempt=*/{COMPLETE_MARKER}")
