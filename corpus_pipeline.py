@@ -1,6 +1,8 @@
 """From raw documents to a tokenised training mix.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
+Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All
+stages read texts of any length whole, take a null text as empty, and turn an empty table into an empty one. All
+but the last keep every column, whatever its name, and leave its nulls as they are.
 """
 
 from functools import partial
@@ -13,17 +15,20 @@ from tillbook.storage import release, settle
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic."""
+    """Drop what a model of the folder's labels finds toxic. Only texts decide, so repeated rows fare alike."""
     return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHashes of three-word shingles link within two bits."""
+    """Keep one document of each group whose SimHashes of three-word shingles link within two bits.
+
+    That is the one with the smallest id; null ids come last. Repeated rows become one, and so do all wordless texts.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, distance=2)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data. A date may change its length, so `n_chars` is counted anew."""
+    """Replace the personal data in every row. A date may change its length, so `n_chars` is counted anew."""
     replaced = pii.pseudonymize(docs, jobs.pseudonym_secret(spark), spans=None)
     if "n_chars" not in docs.columns:
         return replaced
@@ -31,12 +36,15 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its share of the words."""
+    """Leave out and repeat documents until each source has its share of the words.
+
+    Documents without a source form one, repeated rows each count, and ties are broken by a seeded hash.
+    """
     return mixing.mix_sources(docs, jobs.STANDARD_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document of the mix, and say whether its ids decode to its text again."""
+    """Encode each row of the mix, repeats included, and say whether its ids decode to its text again."""
     trip = jobs.standard_tokenizer(docs).round_trip()
     return docs.select(
         "doc_id",

@@ -10,20 +10,7 @@ from tests.comparing import assert_same_table
 from tests.llm.corpora import ODD_ROWS, in_order, labelled_rows, prose, with_clashing_columns, write_corpus
 from tillbook import storage
 from tillbook.llm import jobs, sql
-
-JOBS = [
-    jobs.pseudonymize_documents,
-    jobs.judge_documents,
-    jobs.nearest_embeddings,
-    jobs.round_trip_tokens,
-    jobs.remove_repeated_passages,
-    jobs.archive_pages,
-    jobs.plan_source_mix,
-    jobs.group_near_duplicates,
-    jobs.score_toxicity,
-    jobs.find_licenses,
-    corpus_pipeline.run,
-]
+from tillbook.llm.__main__ import main
 
 # A made-up card number.
 CARD = "4111111111111111"
@@ -32,7 +19,8 @@ CARD = "4111111111111111"
 @pytest.fixture(scope="module")
 def corpus(tmp_path_factory) -> str:
     labelled = [(number + 1000, text.replace(" ", "s "), toxic) for number, text, toxic in labelled_rows(200)]
-    planted = [(2000, prose(500, -2), "b"), (2001, prose(500, -2) + " more", "b"), (2002, f"{prose(60, -3)} {CARD}", "a")]
+    original = prose(500, -2)
+    planted = [(2000, original, "b"), (2001, original + " more", "b"), (2002, f"{prose(60, -3)} {CARD}", "a")]
     docs = [(number, text, "abb"[number % 3]) for number, text, _ in labelled] + planted
     labels = [(number, toxic) for number, _, toxic in labelled]
     return write_corpus(tmp_path_factory.mktemp("corpus"), docs + [(*row, None) for row in ODD_ROWS], labels)
@@ -54,7 +42,7 @@ def test_a_job_matches_its_sql(spark, small_sample, job, statement):
         assert_same_table(job(spark, small_sample).toArrow(), connection.sql(statement).to_arrow_table())
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path, [], [])).collect() == []
 
@@ -84,3 +72,9 @@ def test_reruns_agree_and_leave_only_their_result_in_the_shared_folder(spark, co
     first, second = (corpus_pipeline.run(spark, corpus).collect() for _ in range(2))
     assert first and in_order(first) == in_order(second)
     assert len(storage.matching_paths(spark, stages)) == before + 2
+
+
+def test_the_command_line_passes_options_and_saves_the_result(spark, small_sample, tmp_path):
+    assert main(["nearest_embeddings", "--input", small_sample, "--k", "2", "--save-to", str(tmp_path)]) == 0
+    ranks = spark.read.parquet(str(tmp_path / "nearest_embeddings")).groupBy("rank").count()
+    assert sorted(ranks.collect()) == [(1, 10), (2, 10)]

@@ -38,7 +38,8 @@ def test_every_template_is_found_as_itself_at_its_place(spark):
 
 
 def test_an_edited_licence_in_a_comment_reports_its_coverage(spark):
-    edited = wording(TEMPLATES[0]).replace("AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE CLUB").replace("merge,", "merge, remix,")
+    renamed = wording(TEMPLATES[0]).replace("AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE CLUB")
+    edited = renamed.replace("merge,", "merge, remix,")
     comment = edited.replace("\n", "\n * ").replace('"Software"', "“Software”").lower()
     ((found,),) = notices(spark, [f"/* {comment} */"])
     assert found == ("MIT", pytest.approx(159 / 163), comment)

@@ -19,7 +19,8 @@ def measures(text: str | None) -> tuple[int, ...]:
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     covered = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
-    return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(covered)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
 def test_measures_match_a_plain_count_on_odd_and_repetitive_rows(spark):
@@ -49,7 +50,8 @@ def test_each_rule_rejects_its_kind_of_junk_and_boundaries_pass(spark):
 
 
 def test_rules_are_ordered_by_remaining_rejections_per_added_cost():
-    costs = dict.fromkeys(quality.MEASURES, 0) | {"words": 100, "n_repeat_words": 900, "n_symbols": 20, "n_capitals": 50}
+    costs = dict.fromkeys(quality.MEASURES, 0)
+    costs |= {"words": 100, "n_repeat_words": 900, "n_symbols": 20, "n_capitals": 50}
     failures = {
         frozenset({"many_symbols", "shouting"}): 30,
         frozenset({"too_short"}): 40,

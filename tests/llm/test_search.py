@@ -13,7 +13,8 @@ VECTOR = "vec_id long, vector array<long>"
 def brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
     answers = []
     for query_id, query in sorted(queries):
-        scored = sorted((-sum(map(int.__mul__, query, vector)), other) for other, vector in candidates if other != query_id)
+        others = [candidate for candidate in candidates if candidate[0] != query_id]
+        scored = sorted((-sum(map(int.__mul__, query, vector)), other) for other, vector in others)
         answers += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], 1)]
     return answers
 

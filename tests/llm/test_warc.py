@@ -50,17 +50,19 @@ def test_odd_pages_come_back_whole_and_copies_revisit_the_smallest_id(spark, as_
 
 
 def test_files_are_plain_warc_and_small_copies_may_stay_responses(spark, tmp_path):
-    pages = documents(spark, [(number, "http://example.org/", "xy"[number % 2] * (3 + number % 2)) for number in range(4)], PAGE)
+    rows = [(number, "http://example.org/", html) for number, html in enumerate(["xxx", "yyyy"] * 2)]
+    pages = documents(spark, rows, PAGE)
     write_archive(pages, str(tmp_path), datetime(2024, 5, 6, tzinfo=timezone.utc), min_revisit_bytes=4, file_bytes=1)
     records = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("warc/*.warc.gz")]
-    assert all(record.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2024-05-06T00:00:00Z" in record for record in records)
+    assert all(record.startswith(b"WARC/1.1\r\n") for record in records)
+    assert all(b"WARC-Date: 2024-05-06T00:00:00Z" in record for record in records)
     assert sorted(record.split(b"\r\n\r\n")[2] for record in records) == [b"", b"xxx", b"xxx", b"yyyy"]
     with pytest.raises(FileExistsError):
         write_archive(pages, str(tmp_path))
 
 
 def test_a_lookup_reads_few_blocks_and_finds_a_url_that_spans_shards(spark, as_if_large, tmp_path, monkeypatch):
-    addresses = [f"http://site{number % 7}.example/{number}" if number % 3 else "http://site3.example/" for number in range(900)]
+    addresses = [f"http://site{n % 7}.example/{n}" if n % 3 else "http://site3.example/" for n in range(900)]
     pages = documents(spark, [(number, address, f"page {number}") for number, address in enumerate(addresses)], PAGE)
     archive = write_archive(pages, str(tmp_path), lines_per_block=10)
     wanted = urls(spark, "https://www.site3.example", "http://site3.example/10", "http://a.example/", "http://zz.zz/")

@@ -1,7 +1,5 @@
 """Texts as arrays of code points and character classes, so that a task can split many of them at once."""
 
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,10 +9,12 @@ from tillbook.llm.arrays import to_bytes
 OTHER, SPACE, LETTER, NUMBER = range(4)
 
 # The code points with the Unicode property White_Space.
-_WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WHITE_SPACE = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+)
 
 
-def _classify(code_points: Iterable[int]) -> np.ndarray:
+def _classify(code_points: np.ndarray) -> np.ndarray:
     characters = pa.array(map(chr, code_points), pa.string())
     tests = [np.isin(code_points, _WHITE_SPACE), pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters)]
     return np.select(list(map(np.asarray, tests)), [SPACE, LETTER, NUMBER], OTHER)

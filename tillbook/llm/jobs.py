@@ -111,7 +111,8 @@ def _held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The model of a folder's `labels`, without those that are held out."""
-    return toxicity.fit_toxicity(read_documents(spark, folder), read_landed(spark, folder, "labels").where(~_held_out()))
+    labels = read_landed(spark, folder, "labels").where(~_held_out())
+    return toxicity.fit_toxicity(read_documents(spark, folder), labels)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,3 +134,17 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.size("license_matches").cast("long").alias("n_matches"),
         "license_matches",
     )
+
+
+JOBS = (
+    pseudonymize_documents,
+    judge_documents,
+    nearest_embeddings,
+    round_trip_tokens,
+    remove_repeated_passages,
+    archive_pages,
+    plan_source_mix,
+    group_near_duplicates,
+    score_toxicity,
+    find_licenses,
+)

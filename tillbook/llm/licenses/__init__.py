@@ -126,7 +126,8 @@ class _Scanner:
             origin = words.characters.offsets[owners(words.offsets, match.first_word)]
             span = words.starts[match.first_word] - origin, words.ends[match.last_word] - origin
             found.append((match.license, match.coverage, *span))
-        return to_lists(pa.array(found, _MATCH), np.searchsorted([match.first_word for match in winners], words.offsets))
+        offsets = np.searchsorted([match.first_word for match in winners], words.offsets)
+        return to_lists(pa.array(found, _MATCH), offsets)
 
 
 def scan_licenses(

@@ -157,7 +157,9 @@ def _first_failed(rules: Sequence[tuple[str, Formula]], known: dict[str, Column]
     if not rules:
         return F.lit(None).cast("string")
     (name, rule), *later = rules
-    return _with_measures(rule.needs, known, lambda now: F.when(rule.of(now), name).otherwise(_first_failed(later, now)))
+    return _with_measures(
+        rule.needs, known, lambda measured: F.when(rule.of(measured), name).otherwise(_first_failed(later, measured))
+    )
 
 
 def apply_cascade(docs: DataFrame, rules: Mapping[str, Formula], report: Sequence[str] = ()) -> DataFrame:

@@ -35,11 +35,14 @@ def _earliest_holders(data: np.ndarray, holders: np.ndarray, window: int) -> np.
     suffixes = suffix_array(data)
     stretches = np.flatnonzero((permuted_common_prefixes(data, suffixes) < window)[suffixes])
     earliest = np.empty_like(holders)
-    earliest[suffixes] = np.repeat(np.minimum.reduceat(holders[suffixes], stretches), np.diff(stretches, append=len(data)))
+    smallest = np.minimum.reduceat(holders[suffixes], stretches)
+    earliest[suffixes] = np.repeat(smallest, np.diff(stretches, append=len(data)))
     return earliest
 
 
-def _findings(passages: pa.RecordBatch, rows: np.ndarray, starts, ends, open_windows: pa.Array | None = None):
+def _findings(
+    passages: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, windows: pa.Array | None = None
+) -> pa.RecordBatch:
     """Spans, given within the passages at `rows`, as spans of their blocks."""
     origins = passages["start"].to_numpy()[rows]
     return pa.record_batch({
@@ -47,7 +50,7 @@ def _findings(passages: pa.RecordBatch, rows: np.ndarray, starts, ends, open_win
         "start": origins + starts,
         "end": origins + ends,
         "doc_id": passages["doc_id"].take(rows),
-        "open_window": pa.nulls(len(rows), pa.binary()) if open_windows is None else open_windows,
+        "open_window": pa.nulls(len(rows), pa.binary()) if windows is None else windows,
     })
 
 
@@ -68,7 +71,7 @@ def _search_shard(passages: pa.RecordBatch, window: int) -> Iterator[pa.RecordBa
     Of equal passages, only the earliest document's need to be in the suffix array.
     """
     copies = _is_later_copy(passages)
-    yield _findings(passages, np.flatnonzero(copies), 0, _passage_bytes(passages)[copies])
+    yield _findings(passages, np.flatnonzero(copies), np.zeros(copies.sum(), int), _passage_bytes(passages)[copies])
     passages = passages.filter(~copies)
 
     data, offsets = to_bytes(passages["passage"])

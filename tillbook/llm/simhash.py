@@ -79,8 +79,9 @@ def _descend(pairs: np.ndarray, children: np.ndarray, sizes: np.ndarray, distanc
     lefts, rights = children.take(left, axis=1), children.take(right, axis=1)
     apart, affordable = left != right, errors < distance
     has_pairs = apart | (sizes.take(left) > 1)
+    moves = (0, 0, has_pairs), (1, 1, has_pairs), (0, 1, affordable), (1, 0, affordable & apart)
     steps = []
-    for left_bit, right_bit, allowed in ((0, 0, has_pairs), (1, 1, has_pairs), (0, 1, affordable), (1, 0, affordable & apart)):
+    for left_bit, right_bit, allowed in moves:
         going = np.flatnonzero(allowed & ((lefts[left_bit] | rights[right_bit]) >= 0))
         steps.append([lefts[left_bit][going], rights[right_bit][going], errors[going] + (left_bit != right_bit)])
     return np.concatenate(steps, axis=1)
@@ -108,7 +109,7 @@ def trie_self_join(tries: np.ndarray, fingerprints: np.ndarray, distance: int) -
 def _longer_tops(top: int, leaves: int, distance: int, first_cut: bool) -> list[int]:
     """`distance + 1` masks that each extend `top` by bits of their own.
 
-    The first cut takes as few bits as evenly spread fingerprints need. A later one is of a dense cluster, and takes all.
+    The first cut takes as few bits as evenly spread fingerprints need. A later one, of a dense cluster, takes all.
     """
     free = [np.int64(1) << bit for bit in range(BITS) if not top >> bit & 1]
     width = max(1, (leaves // USUAL_SUBTRIE).bit_length()) if first_cut else BITS
@@ -187,7 +188,9 @@ def near_duplicate_groups(
     return grouped.select("row_key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Exactly one whole row of each of `near_duplicate_groups`: that with the smallest id, ties by a row digest."""
     firsts = _first_rows(_fingerprinted(docs, shingle_words), distance)
     return decided_rows(docs, firsts.select(F.col("first").alias("row_key")).distinct()).select("doc.*")

@@ -97,7 +97,8 @@ class _Examples:
             expected = additive.probabilities(features).astype(np.float32)
             errors, centred = self.labels[piece] - expected, features - shares
             effects += (centred.T * errors) @ centred
-            variances += (np.square(centred.T) * (np.square(errors) + expected * (1 - expected)) / 2) @ np.square(centred)
+            noise = (np.square(errors) + expected * (1 - expected)) / 2
+            variances += (np.square(centred.T) * noise) @ np.square(centred)
         np.fill_diagonal(effects, 0)
         return (np.square(effects) > _INTERACTION_EVIDENCE**2 * variances).any(axis=1)
 

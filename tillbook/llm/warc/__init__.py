@@ -49,7 +49,7 @@ def _arrow_schema(layout: str) -> pa.Schema:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each `page` and `payload`, with the `original` page if that is another. Only repeated payloads are joined."""
+    """Each `page` and `payload`, with the `original` page if another page comes first with that payload."""
     rows = pages.select(F.col("page_id").cast("long"), _url(), text_or_empty("html").cast("binary").alias("payload"))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     name = F.md5(F.to_json(F.struct("page_id", "url", "content")))

@@ -24,7 +24,10 @@ LINES_PER_BLOCK = 1000
 
 _SHARD_LIST = "shards.parquet"
 _SHARD = "blocks string, directory string, first_key string, last_key string"
-_URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#|\z)"
+_URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+    r"(?<host>[^/?#]*?)(?<port>:\d+)?(?<path>/[^?#]*)?(?:\?(?<query>[^#]*))?(?:#|\z)"
+)
 
 
 def url_key(url: ColumnOrName) -> Column:
