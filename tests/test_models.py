@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparing import assert_same_table, sql_frame
+from tests.conftest import AS_IF_LARGE, changed_settings
 from tillbook.functions.dates import midnight
 from tillbook.functions.text import STANDARD_CATEGORIES
 from tillbook.models import clustering, forecast, lapse, recommendations
@@ -20,7 +21,7 @@ from tillbook.plans.base import fact_rows
 from tillbook.storage import materialize
 
 AUTUMN, DECEMBER = datetime(2024, 10, 1), datetime(2024, 12, 1)
-PURCHASES = "customer_id long, product_id long, category string, transaction_date timestamp_ntz"
+PURCHASES = "customer_id long, product_id long, transaction_date timestamp_ntz"
 
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -144,9 +145,11 @@ def test_categories_are_right_for_held_out_names(spark, large_sample):
     assert (tested.predicted_category == tested.known_category).mean() >= 0.88
 
 
-def test_offers_are_new_and_are_taken_up_more_than_best_sellers(spark, small_sample):
-    found = predictions.recommend_products(spark, small_sample).toPandas().sort_values("position")
-    sales = sql_frame("fact", small_sample).dropna(subset=["customer_id", "product_id", "transaction_date"])
+@pytest.mark.parametrize(("sample", "gain"), [("small_sample", 1.0), ("large_sample", 1.1)])
+def test_offers_are_new_and_are_taken_up_more_than_best_sellers(spark, request, sample, gain):
+    folder = request.getfixturevalue(sample)
+    found = predictions.recommend_products(spark, folder).toPandas().sort_values("position")
+    sales = sql_frame("fact", folder).dropna(subset=["customer_id", "product_id", "transaction_date"])
     history = sales[sales.transaction_date < AUTUMN]
     owned = history.groupby("customer_id").product_id.apply(set)
     bought_later = sales[sales.transaction_date >= AUTUMN].groupby("customer_id").product_id.apply(set)
@@ -160,35 +163,37 @@ def test_offers_are_new_and_are_taken_up_more_than_best_sellers(spark, small_sam
     assert set(offers) == set(owned.index) and len(found) == 5 * len(offers)
     assert all(len(offers[customer] - own) == 5 for customer, own in owned.items())
     assert found.groupby("customer_id").score.is_monotonic_decreasing.all()
-    assert hits(offers) >= hits(best_sellers)
+    assert hits(offers) >= gain * hits(best_sellers)
 
 
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     owned = {1: range(2500), 2: [0], 3: [2500, 2501], 4: range(2502)}
-    rows = [(customer, product, None, AUTUMN) for customer, products in owned.items() for product in products]
+    rows = [(customer, product, AUTUMN) for customer, products in owned.items() for product in products]
     history = frame(spark, rows, PURCHASES)
     found = recommendations.recommend(history, DECEMBER.date()).toPandas()
     offers = found.groupby("customer_id").product_id.apply(set).to_dict()
     assert offers[1] == {2500, 2501} and len(offers[2]) == len(offers[3]) == 5 and 4 not in offers
 
 
-def test_offers_are_the_exact_best_for_any_length_of_history_and_any_partitioning(spark, as_if_large):
+def test_offers_are_the_exact_best_for_any_length_of_history_and_any_partitioning(spark):
     chance = random.Random(1)
-    owned = {customer: {int(5200 * chance.random() ** 3) for _ in range(customer * 9)} for customer in range(1, 30)}
+    owned = {key: {0, 1, *(key % 26 * 200 + chance.randrange(12) for _ in range(6))} for key in range(1, 200)}
     owned[0] = set(range(5000))
+    history = frame(spark, [(key, product, AUTUMN) for key, own in owned.items() for product in own], PURCHASES)
+    learnt = recommendations.product_groups(recommendations.owned_products(history.coalesce(1), DECEMBER.date()))
+    group = dict(learnt.select("product_id", "group").collect())
     buyers = Counter(product for products in owned.values() for product in products)
-    totals = Counter(product % 4 for product in buyers.elements())
+    sizes, prior = Counter(map(group.get, buyers.elements())), recommendations.PRIOR_WEIGHT / buyers.total()
 
     def best(own: set[int]) -> list[int]:
-        counts, prior = Counter(product % 4 for product in own), recommendations.PRIOR_WEIGHT / totals.total()
-        scores = {product: buyers[product] * (counts[product % 4] / totals[product % 4] + prior) for product in buyers}
-        return sorted(scores.keys() - own, key=lambda product: (-scores[product], product))[:5]
-
-    expected = sorted((customer, *offer) for customer, own in owned.items() for offer in enumerate(best(own), start=1))
-    rows = [(key, product, STANDARD_CATEGORIES[product % 4], AUTUMN) for key, own in owned.items() for product in own]
-    for partitions in (1, 7):
-        offers = recommendations.recommend(frame(spark, rows, PURCHASES).repartition(partitions), DECEMBER.date())
-        assert sorted(row[:3] for row in offers.collect()) == expected
+        counts = Counter(map(group.get, own))
+        scores = {new: buyers[new] * (counts[group[new]] / sizes[group[new]] + prior) for new in buyers.keys() - own}
+        return sorted(scores, key=lambda product: (-scores[product], product))[:5]
+
+    with changed_settings(spark, AS_IF_LARGE):
+        offers = recommendations.recommend(history.repartition(7), DECEMBER.date()).collect()
+    expected = [(customer, *offer) for customer, own in owned.items() for offer in enumerate(best(own), start=1)]
+    assert len(sizes) < len(buyers) and sorted(row[:3] for row in offers) == sorted(expected)
 
 
 @pytest.mark.parametrize("model", [lapse.predict_lapse, forecast.forecast_revenue, recommendations.recommend])

@@ -1,60 +1,100 @@
 """Choosing new products to offer each customer.
 
-A product's score is the chance that the customer's next new product is from its category, times its share of
-that category's buyers. The first is the customer's own mix of categories, drawn towards everyone's where the
-history is short. Every purchase counts, and the work is linear in their number.
+Products are first grouped by who buys them, through label propagation: in turn, every customer takes the group
+that stands out most among their products, and every product the one that stands out most among its buyers.
+A product's score is then the customer's share of its group, drawn towards everyone's where the history is short,
+times the product's share of that group. Every purchase counts, and the work is linear in their number.
 
-The offers are the exact best by that score. Within a category all customers rank the products alike, so only
-as many have to be looked at as the customer owns there, plus the number of offers.
+The offers are the exact best by that score. All customers rank the products of a group alike, and so too those
+of all groups that they have not bought from. Only the heads of those rankings have to be looked at.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import one_row_each, record
 from tillbook.functions.dates import midnight
-from tillbook.functions.text import STANDARD_CATEGORIES
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import largest_first, number_rows, top_rows
-from tillbook.operators.shaping import breakdown, repeat_rows
-from tillbook.storage import materialize
+from tillbook.operators.shaping import breakdown, repeat_rows, stack
+from tillbook.storage import advance, materialize
 
-OTHER = "Other"
-CATEGORIES = (*STANDARD_CATEGORIES, OTHER)
-
-# Everyone's mix of categories counts as much as this many products of the customer's own.
+# The training passes of the propagation. Any number gives a complete model; more of them give larger groups.
+PASSES = 4
+# A group stands out by its votes beyond so many times what its size alone would bring.
+LIFT = 8.0
+# Everyone's mix of groups counts as much as this many products of the customer's own.
 PRIOR_WEIGHT = 30
 
+# The column of `owned` that counts the purchases of each customer and of each product.
+_PURCHASES = {"customer_id": "history", "product_id": "buyers"}
+
+
+def owned_products(sales: DataFrame, cutoff: date) -> DataFrame:
+    """Who had bought what by the cutoff, with the length of the customer's `history` and the product's `buyers`."""
+
+    def with_counts(pairs: DataFrame) -> DataFrame:
+        counted = pairs
+        for key, name in _PURCHASES.items():
+            counted = lookup(counted, pairs.groupBy(key).agg(F.count("*").alias(name)), [key])
+        return counted
+
+    firsts = breakdown(sales, list(_PURCHASES), first_bought=F.min("transaction_date"))
+    pairs = firsts.where(F.col("first_bought") < midnight(cutoff)).drop("first_bought")
+    return advance(materialize(pairs), with_counts)
+
+
+def _adopt(owned: DataFrame, voters: DataFrame, voter: str, adopter: str, total: int) -> DataFrame:
+    """For each `adopter`, its `purchases`, the `group` that stands out most among its voters, and by what `lead`."""
+    sizes = voters.groupBy("group").agg(F.sum("purchases").alias("size"))
+    votes = lookup(owned, voters.select(voter, "group"), [voter]).groupBy(adopter, _PURCHASES[adopter], "group").count()
+    lead = F.col("count") - LIFT * F.col(_PURCHASES[adopter]) * F.col("size") / total
+    return (
+        lookup(votes, sizes, ["group"])
+        .groupBy(adopter, F.col(_PURCHASES[adopter]).alias("purchases"))
+        .agg(F.max(F.struct(lead.alias("lead"), "group")).alias("best"))
+        .select(adopter, "purchases", "best.*")
+    )
 
-def _ranked_products(owned: DataFrame) -> DataFrame:
-    """Each product's usual category, its `rank` and `product_share` there, and the category's share of all."""
-    category = F.coalesce(F.mode("category", deterministic=True), F.lit(OTHER))
-    products = owned.groupBy("product_id").agg(category.alias("category"), F.count("*").alias("buyers"))
-    ranked = number_rows(products, largest_first("buyers", "product_id"), "rank", by=["category"])
-    totals = ranked.groupBy("category").agg(F.sum("buyers").alias("total"))
-    totals = totals.withColumn("category_share", F.col("total") / F.sum("total").over(Window.partitionBy()))
-    return ranked.join(F.broadcast(totals), "category").withColumn("product_share", F.col("buyers") / F.col("total"))
+
+def product_groups(owned: DataFrame, passes: int = PASSES) -> DataFrame:
+    """Each product's `purchases` and `group`. It starts in a group of its own, and returns there if none stands out."""
+    total, own = owned.count(), F.col("product_id")
+    stage = materialize(owned.select("product_id", F.col("buyers").alias("purchases"), own.alias("group")).distinct())
+    group = F.when(F.col("lead") > 0, F.col("group")).otherwise(own)
+    for _ in range(passes):
+        stage = advance(stage, lambda products: _adopt(owned, products, "product_id", "customer_id", total))
+        stage = advance(stage, lambda buyers: _adopt(owned, buyers, *_PURCHASES, total).withColumn("group", group))
+    return stage
+
+
+def _heads(wishes: DataFrame, ranking: DataFrame) -> DataFrame:
+    """For each wish, the `needed` products of a ranking that come after the place `before`."""
+    places = repeat_rows(wishes, "needed", "step").withColumn("place", F.col("before") + F.col("step"))
+    return lookup(materialize(places.drop("needed", "before", "step")), ranking, ["place"], "inner")
 
 
 def recommend(sales: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
     """For each customer, the `k` best products that they had not bought by the cutoff. Later sales play no part."""
-    history = sales.where(F.col("transaction_date") < midnight(cutoff))
-    standard = F.when(F.col("category").isin(*STANDARD_CATEGORIES), F.col("category"))
-    owned = materialize(breakdown(history, ["customer_id", "product_id"], category=F.min(standard)))
-    products, mine = materialize(_ranked_products(owned)), owned.drop("category")
-
-    counts = [F.count_if(F.col("category") == name).alias(name) for name in CATEGORIES]
-    tastes = (
-        lookup(mine, products.select("product_id", "category"), ["product_id"])
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("history"), *counts)
-        .select("customer_id", "history", one_row_each(record(category=F.lit(name), own=name) for name in CATEGORIES))
+    owned = owned_products(sales, cutoff)
+    products, order = product_groups(owned), largest_first("purchases", "product_id")
+    overall, grouped = (materialize(number_rows(products, keys, "place")) for keys in (order, ["group", *order]))
+    groups = grouped.groupBy("group").agg(
+        F.sum("purchases").alias("size"), F.count("*").alias("members"), (F.min("place") - 1).alias("before")
     )
-    ranks = materialize(repeat_rows(tastes.withColumn("needed", F.col("own") + k), "needed", "rank"))
-    candidates = lookup(ranks, products, ["category", "rank"], "inner").join(mine, mine.columns, "left_anti")
-    taste = (F.col("own") + PRIOR_WEIGHT * F.col("category_share")) / (F.col("history") + PRIOR_WEIGHT)
-    scored = candidates.select(*mine.columns, (taste * F.col("product_share")).alias("score"))
+
+    tastes = lookup(owned, products, ["product_id"]).groupBy("customer_id", "history", "group").count()
+    from_own_groups = lookup(tastes, groups, ["group"]).selectExpr(
+        "customer_id", "history", "count / size AS liking", "before", f"least(count + {k:d}, members) AS needed"
+    )
+    from_anywhere = owned.selectExpr(
+        "customer_id", "history", "0D AS liking", "0L AS before", f"history + {k:d} AS needed"
+    )
+    heads = stack([_heads(from_own_groups, grouped), _heads(from_anywhere.distinct(), overall)])
+
+    prior = PRIOR_WEIGHT / max(owned.count(), 1)
+    score = F.col("purchases") * (F.col("liking") + prior) / (F.col("history") + PRIOR_WEIGHT)
+    scored = heads.groupBy(*_PURCHASES).agg(F.max(score).alias("score")).join(owned, list(_PURCHASES), "left_anti")
     offers = top_rows(scored, k, largest_first("score", "product_id"), by=["customer_id"])
     return offers.select("customer_id", "position", "product_id", "score")
