@@ -7,10 +7,11 @@ files with a range that meets its own, and reads only the pages of its own days
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.feeds import DIGEST
+from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import stack
 from tillbook.schemas import INT, LONG, TEXT, layout
 from tillbook.sinks.files import writer_for
@@ -39,8 +40,8 @@ def _sorting_writer(entries: DataFrame, partition_by: Sequence[str]) -> DataFram
     return writer_for(ordered, partition_by).options(**options)
 
 
-def _id_ranges(entries: DataFrame, *by) -> DataFrame:
-    return entries.groupBy(*by, "day").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+def _id_ranges(entries: DataFrame, by: Column) -> DataFrame:
+    return entries.groupBy(by, "day").agg(F.min("id").alias("low"), F.max("id").alias("high"))
 
 
 class DigestIndex:
@@ -68,9 +69,9 @@ class DigestIndex:
     def near(self, rows: DataFrame) -> DataFrame:
         """Stored digests, among them all that `rows` repeat."""
         self._catch_up()
-        asked = _id_ranges(_entries(rows), F.expr(f"id div {_NEARBY_IDS}")).alias("asked")
-        held = stack(map(self._ranges, self.table.parts())).alias("held")
-        meets = F.expr("held.day = asked.day AND held.low <= asked.high AND asked.low <= held.high")
-        files, days = held.join(asked, meets, "left_semi").agg(F.collect_set("file"), F.collect_set("day")).first()
+        asked = _id_ranges(_entries(rows), F.expr(f"id div {_NEARBY_IDS} AS nearby"))
+        held = stack(map(self._ranges, self.table.parts())).withColumnsRenamed({"low": "first", "high": "last"})
+        meeting = lookup(asked, held, ["day"], "inner").where("first <= high AND low <= last")
+        files, days = meeting.agg(F.collect_set("file"), F.collect_set("day")).first()
         entries = self.spark.read.schema(ENTRIES).parquet(*map(literal_path, files))
         return entries.where(F.col("day").isin(days)).select(*DIGEST)
