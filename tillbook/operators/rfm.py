@@ -135,7 +135,7 @@ def segment_category_mix(fact: DataFrame) -> DataFrame:
 
 def customer_profiles(fact: DataFrame) -> DataFrame:
     """Each customer's distinct products and units, beside their measures, scores and segment."""
-    measures = [*_total_columns(), F.sum("quantity").alias("units")]
+    measures = [*_total_columns(), F.sum("quantity").cast("double").alias("units")]
     bought = materialize(fact.groupBy("customer_id", "product_id").agg(*measures))
     ranges = bought.groupBy("customer_id").agg(F.count("product_id").alias("products"), F.sum("units").alias("units"))
     return ranges.join(score_customers(with_recency(combine_totals(bought))), "customer_id").drop("rfm_score")
