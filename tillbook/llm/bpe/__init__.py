@@ -24,7 +24,7 @@ from tillbook.llm.bpe.lexicon import Lexicon, compile_lexicon
 from tillbook.llm.bpe.splitting import split_words
 from tillbook.llm.bpe.vocabulary import Tokens, Vocabulary, parse_tokenizer
 from tillbook.llm.documents import SLICE_BYTES, map_texts, prefer_small_batches, readable_text, text_slices
-from tillbook.storage import create_file, join_path, literal_path, qualified, scratch_folder
+from tillbook.storage import create_file, join_path, qualified, read_file, scratch_folder
 
 LEXICON_WORDS = 2**16
 LEXICON_WORD_BYTES = 64
@@ -127,8 +127,7 @@ def compile_tokenizer(docs: DataFrame, tokenizer_file: str, lexicon_words: int =
     column `text` is read; null texts and empty tables add no words, and words that tie go in byte order.
     """
     spark = docs.sparkSession
-    content = spark.read.format("binaryFile").load(literal_path(tokenizer_file)).first()["content"]
-    vocabulary, added = parse_tokenizer(content)
+    vocabulary, added = parse_tokenizer(read_file(spark, tokenizer_file))
     counts = count_words(docs, tuple(added)).where("count > 1")
     words = counts.orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()["word"].combine_chunks()
     ids = _ids_by_word(vocabulary.merge(words, np.arange(len(words))), len(words))
