@@ -96,7 +96,8 @@ def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:
         for shard in whole_groups(batches, "group", _passage_bytes, SHARD_BYTES):
             yield from _search_shard(shard, window)
 
-    shards = passages.repartition(shuffle_width(passages), "group").sortWithinPartitions("group")
+    # The order is total, so a task that is run again cuts the same shards and reports the same findings.
+    shards = passages.repartition(shuffle_width(passages), "group").sortWithinPartitions("group", "block", "start")
     findings = shards.mapInArrow(search, _FINDINGS)
     # Settled spans pass through the comparison of open windows in groups of one, so the search runs only once.
     settled = F.isnull("open_window")
@@ -126,12 +127,15 @@ def _cut_out(rows: pa.Table, spans: pa.Table) -> pa.Table:
     })
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Remove every byte that lies in `window` bytes which a document with a smaller `doc_id` also holds.
 
     Returns `doc_id`, `n_bytes`, `kept` and `removed` for each row. `removed` lists the maximal spans as offsets
     into the UTF-8 text, the end excluded. `kept` is binary, because a span may end inside a character. All windows
-    are judged on the input. Text that occurs more than `crowd` times is spread over several shards.
+    are judged on the input. Text that occurs more than `crowd` times is spread over several shards. Larger
+    blocks suit a very large corpus: they exchange fewer rows, and need about ten times their size in memory.
 
     A null text is empty, and a text shorter than the window is untouched. Rows with one id never remove from each
     other, and rows without an id come after all others. Other columns are ignored; an empty table stays empty.
@@ -140,7 +144,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CRO
         raise ValueError("the window must be at least 2 bytes")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text") + 8)).first()[0] or 0
-    count = max(total_bytes // BLOCK_BYTES, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    count = max(total_bytes // block_bytes, 2 * docs.sparkSession.sparkContext.defaultParallelism)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
     spans = _repeated_spans(Sharding(window, count, crowd).passages(blocks), window)
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(_cut_out, _RESULT)
