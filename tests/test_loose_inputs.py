@@ -23,7 +23,7 @@ def land(folder: Path, name: str, rows: list[dict], declared=FEED, **types) -> s
 @pytest.fixture
 def loose_tables(tmp_path) -> str:
     rows = [
-        sale("T1", customer_id="007", product_id="01", price=None, quantity=0.5),
+        sale("T1", "02-01-2026", customer_id="007", product_id="01", price=None, quantity=0.5),
         sale("T2", customer_id="C9", product_id="1", price=None, quantity=2.0),
         sale("T3", customer_id="C10", product_id="1", price=None, quantity=2.0),
         sale("T4", customer_id="C10", product_id="1", quantity=NAN),
@@ -46,6 +46,7 @@ def test_other_jobs_take_them_too(spark, loose_tables):
     assert batch.run_feed_batch(spark, loose_tables).first()[:4] == (5, 4, 85.0, 4)
     assert {row.group_id for row in customers.link_customer_identities(spark, loose_tables).collect()} == {"007"}
     assert products.products_bought_together(spark, loose_tables).collect() == []
+    assert preparation.repair_swapped_dates(spark, loose_tables).collect() == []
 
 
 def test_extra_columns_of_landed_feeds_are_carried_only_on_request(spark, tmp_path):

@@ -29,13 +29,18 @@ def _month_number(moment: ColumnOrName) -> Column:
     return F.year(moment) * 12 + F.month(moment)
 
 
+def _id_number() -> Column:
+    """A text id that is no number says nothing about time."""
+    return F.col("transaction_id").try_cast("double")
+
+
 def _id_ranges(certain: DataFrame) -> DataFrame:
     """One row per month with trade: for each source, the ids of its first twelve days with a wide margin.
 
     The range is Tukey's fences around the quartiles, which stray ids and junk dates hardly move.
     """
     dated = certain.withColumn("sold_at", normalize_date("transaction_date"))
-    early_id = F.when(F.day("sold_at") <= 12, F.col("transaction_id").cast("double"))
+    early_id = F.when(F.day("sold_at") <= 12, _id_number())
     sales = breakdown(
         dated.withColumn("month", _month_number("sold_at")),
         ["source", "month"],
@@ -50,7 +55,7 @@ def _id_ranges(certain: DataFrame) -> DataFrame:
 
 def _fits(ranges: str) -> Column:
     """Sales copied from another source keep its ids, so any source's range will do."""
-    fits = F.exists(ranges, lambda ids: F.col("transaction_id").between(ids["low"], ids["high"]))
+    fits = F.exists(ranges, lambda ids: _id_number().between(ids["low"], ids["high"]))
     return F.coalesce(fits, F.lit(False))
 
 

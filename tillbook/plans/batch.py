@@ -26,7 +26,7 @@ from tillbook.sinks import exports, publishing
 from tillbook.sinks.files import write_csv, write_parquet
 from tillbook.sinks.publishing import Published, Publisher
 from tillbook.sources import workbooks
-from tillbook.sources.tables import read_landed, read_tables, read_with_extras
+from tillbook.sources.tables import conform_tables, read_all_landed, read_with_extras
 from tillbook.storage import join_path, materialize, short_lived_stages
 
 log = logging.getLogger(__name__)
@@ -97,9 +97,9 @@ def run_feed_batch(
     spark: SparkSession, folder: str, output: str | None = None, publish_to: str | None = None, publish_raw: bool = True
 ) -> DataFrame:
     """The whole run from landed feed tables: profile, clean, report, export, publish and summarise."""
-    feeds = read_tables(spark, folder, *INPUT_TABLES)
+    originals = read_all_landed(spark, folder, INPUT_TABLES)
+    feeds = conform_tables(originals)
     products = feeds.pop(PRODUCT_SHEET_NAME)
-    originals = {name: read_landed(spark, folder, name) for name in INPUT_TABLES}
     root = output_folder(spark, output)
     publisher = Publisher(publish_to or join_path(root, "published"), publish_raw)
     return process_feeds(feeds, products, originals, root, publisher)
@@ -185,6 +185,6 @@ def publish_datasets(
 ) -> DataFrame:
     """Publish the raw inputs and four processed datasets, and list what was published."""
     fact = fact_rows(spark, folder)
-    originals = {name: read_landed(spark, folder, name) for name in INPUT_TABLES}
+    originals = read_all_landed(spark, folder, INPUT_TABLES)
     publisher = Publisher(output_folder(spark, output), publish_raw, file_format)
     return publishing.publish_datasets(originals, fact, publisher)

@@ -68,8 +68,8 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(table_path(folder, name)))
 
 
-def _read_all_landed(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Listing a table and reading its schema is a job, so several are opened side by side."""
+def read_all_landed(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Tables by name as they were delivered. Reading a schema is a job, so they are opened side by side."""
     return run_together(spark, {name: partial(read_landed, spark, folder, name) for name in names})
 
 
@@ -79,13 +79,17 @@ def _conformed(name: str, landed: Mapping[str, DataFrame], allow_missing: bool,
     return conform(landed[name], layout, name, optional, added)
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str, allow_missing: bool = False) -> dict[str, DataFrame]:
-    """Tables by name, in their declared layouts. Missing columns and unusable types raise before any row is read.
+def conform_tables(landed: Mapping[str, DataFrame], allow_missing: bool = False) -> dict[str, DataFrame]:
+    """Landed tables in their declared layouts. Missing columns and unusable types raise before any row is read.
 
     Ids may also be text and quantities fractional; see `schemas.widened`.
     """
-    landed = _read_all_landed(spark, folder, names)
-    return {name: _conformed(name, landed, allow_missing) for name in names}
+    return {name: _conformed(name, landed, allow_missing) for name in landed}
+
+
+def read_tables(spark: SparkSession, folder: str, *names: str, allow_missing: bool = False) -> dict[str, DataFrame]:
+    """Several tables by name, as `conform_tables` gives them."""
+    return conform_tables(read_all_landed(spark, folder, names), allow_missing)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, allow_missing: bool = False) -> DataFrame:
@@ -95,7 +99,7 @@ def read_table(spark: SparkSession, folder: str, name: str, allow_missing: bool
 
 def read_with_extras(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """The rows of all feeds with their `source` and `extras`, the product sheet, and the sorted extra headers."""
-    landed = _read_all_landed(spark, folder, (*schemas.FEED_NAMES, schemas.PRODUCT_SHEET_NAME))
+    landed = read_all_landed(spark, folder, (*schemas.FEED_NAMES, schemas.PRODUCT_SHEET_NAME))
     feeds, headers = {}, set()
     for name in schemas.FEED_NAMES:
         own = [field for field in landed[name].schema if field.name.lower() not in TAKEN_HEADERS]
