@@ -180,11 +180,13 @@ _CREDENTIAL_LABEL = r"(?i:password|passwd|secret|token|api[_-]?key)"
 FORMATS = (
     Format("email", r"[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("credential", _CREDENTIAL_LABEL + r"""(?:=|["']? ?[=:] ?["'])[\w+/-]{6,1024}""", _credential),
+    Format("credential", _CREDENTIAL_LABEL + r" ?[=:] ?(?=[A-Za-z_+/-]{0,64}\d)[\w+/-]{6,1024}", _credential),
     Format("credential", r"A[KS]IA[A-Z0-9]{16}", _access_key),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
+    Format("iban", r"[A-Z]{2}\d\d [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?", _iban),
     Format("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _north_american_phone),
-    Format("phone", r"\+1 ?\d{3} ?\d{3}[ -]?\d{4}", _north_american_phone),
+    Format("phone", r"\+1 ?\d{3} ?\d{3}[ -]?\d{4}|[2-9]\d\d [2-9]\d\d[ -]\d{4}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
