@@ -67,7 +67,8 @@ def row_key(docs: DataFrame) -> Column:
     """A short, never null key that equal rows share and that tells rows with one `doc_id` apart."""
     others = [quoted(name) for name in docs.columns if name != "text"]
     digest = F.xxhash64(F.to_json(F.struct(*others)), "text")
-    return F.struct("doc_id", digest.alias("digest")).alias("row_key")
+    # The cast makes the fields nullable, as they are once stored. A join of unlike types would shuffle twice.
+    return F.struct("doc_id", digest).cast("struct<doc_id: long, digest: long>").alias("row_key")
 
 
 def decided_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
