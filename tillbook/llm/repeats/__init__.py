@@ -23,7 +23,7 @@ from tillbook.operators.shaping import shuffle_width
 
 WINDOW_BYTES = 50
 BLOCK_BYTES = 4 * 2**20
-SHARD_BYTES = 2 * 2**20
+SHARD_BYTES = 2**20
 CROWD = 2048
 
 _FINDINGS = "block long, start long, end long, doc_id long, open_window binary"

@@ -22,7 +22,7 @@ from tillbook.llm.arrays import find_sorted, from_bytes, offsets_of, owners, ran
 from tillbook.llm.winnowing import winnow
 
 HOME_BYTES = 4096
-RARE_OCCURRENCES = 128
+RARE_OCCURRENCES = 512
 
 # Repetitive text keeps one anchor for long. It counts as an occurrence for every so many windows.
 LONGEST_RUN = 64
