@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import record
 from tillbook.llm import bpe, licenses, mixing, pii, quality, repeats, search, simhash, toxicity, warc
+from tillbook.operators.shaping import spread
 from tillbook.sources.tables import read_landed
-from tillbook.storage import join_path, scratch_folder
+from tillbook.storage import estimated_bytes, join_path, scratch_folder
 
 SECRET_SETTING = "spark.tillbook.pseudonym.secret"
 TRIAL_SECRET = "public secret for trial runs"
@@ -17,12 +18,15 @@ TRIAL_SECRET = "public secret for trial runs"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 STANDARD_MIX = mixing.Recipe(mixing.repeating_weights([5, 2, 1]), share=1.0, max_copies=3)
 
+_TINY_TABLE_BYTES = 16 * 2**20
+
 log = logging.getLogger(__name__)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's table `documents`."""
-    return read_landed(spark, folder, "documents")
+    """A folder's table `documents`. A tiny one is often a single Parquet row group, so it is dealt to all cores."""
+    docs = read_landed(spark, folder, "documents")
+    return spread(docs, "doc_id") if estimated_bytes(docs) < _TINY_TABLE_BYTES else docs
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
