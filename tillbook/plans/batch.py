@@ -51,7 +51,7 @@ def export_and_publish(fact: DataFrame, root: str, publisher: Publisher) -> list
 
     log.info("exporting the fact rows and reports to %s", exported)
     delivered = run_together(spark, {
-        "reports": partial(exports.deliver_reports, fact, deliver),
+        "reports": partial(exports.deliver_reports, fact, deliver, reused=publishing.PUBLISHED_REPORTS),
         "fact": partial(exports.write_fact, fact, exported),
     })["reports"]
     return [delivered[name] for name in publishing.PUBLISHED_REPORTS]

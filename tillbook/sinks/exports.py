@@ -124,22 +124,25 @@ def write_fact_with_extras(fact: DataFrame, root: str, headers: Sequence[str]) -
 
 
 def deliver_reports(
-    fact: DataFrame, deliver: Callable[[DataFrame, str], Result], names: Collection[str] = tuple(CSV_REPORTS)
+    fact: DataFrame,
+    deliver: Callable[[DataFrame, str], Result],
+    names: Collection[str] = tuple(CSV_REPORTS),
+    reused: Collection[str] = (),
 ) -> dict[str, Result]:
     """Hand each report, in its order and under its headers, to `deliver` with its name, and return the results.
 
-    Each aggregate is computed once, and is stored until all of its reports have been delivered.
+    Each aggregate is computed once. It is stored meanwhile if it serves several reports, or one that is `reused`.
     """
     spark = fact.sparkSession
 
-    def deliver_report(stored: DataFrame, name: str) -> Result:
-        return deliver(report_layout(CSV_REPORTS[name].arrange(stored), CSV_REPORTS[name].headers), name)
+    def deliver_report(rows: DataFrame, name: str) -> Result:
+        return deliver(report_layout(CSV_REPORTS[name].arrange(rows), CSV_REPORTS[name].headers), name)
 
     def deliver_all_of(aggregate: Callable[[DataFrame], DataFrame]) -> dict[str, Result]:
+        own = [name for name in names if CSV_REPORTS[name].aggregate is aggregate]
         with short_lived_stages():
-            stored = materialize(aggregate(fact))
-            own = [name for name in names if CSV_REPORTS[name].aggregate is aggregate]
-            return run_together(spark, {name: partial(deliver_report, stored, name) for name in own})
+            rows = materialize(aggregate(fact)) if len(own) > 1 or own[0] in reused else aggregate(fact)
+            return run_together(spark, {name: partial(deliver_report, rows, name) for name in own})
 
     aggregates = {CSV_REPORTS[name].aggregate for name in names}
     groups = run_together(spark, {aggregate: partial(deliver_all_of, aggregate) for aggregate in aggregates})
@@ -187,7 +190,8 @@ def describe_reports(spark: SparkSession, root: str) -> DataFrame:
             F.when(~is_header, F.col("place")).alias("place"),
         )
 
-    return stack(lines(name, report) for name, report in CSV_REPORTS.items()).groupBy("report").agg(
+    opened = run_together(spark, {name: partial(lines, name, report) for name, report in CSV_REPORTS.items()})
+    return stack(opened.values()).groupBy("report").agg(
         F.max("header").alias("header"),
         F.count("place").alias("row_count"),
         total("amount").alias("revenue_sum"),
