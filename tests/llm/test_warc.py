@@ -4,6 +4,7 @@ import gzip
 from base64 import b32encode
 from datetime import datetime, timezone
 from hashlib import sha1
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -73,10 +74,30 @@ def test_a_lookup_reads_few_blocks_and_finds_a_url_that_spans_shards(spark, as_i
     monkeypatch.setattr(index, "read_member", lambda *place: reads.append(place) or read_member(*place))
     key = "example,site5)/5"
     (shard,) = (shard for shard in shards if shard["first_key"] <= key <= shard["last_key"])
-    found = list(index._search_shard(Folder(str(tmp_path / "index")), shard["blocks"], shard["directory"], [key]))
+    folder = Folder(str(tmp_path / "index"))
+    found = list(index._search_shard(folder, shard["blocks"], shard["directory"], [f"{key} "]))
     assert len(found) == 1 and len(reads) <= 2
 
 
+def test_paths_and_domains_are_found_once_and_without_their_look_alikes(spark, as_if_large, tmp_path):
+    own = ["shop.example", "eu.shop.example", "shop.example:8080"]
+    hosts = [*own, "shop-two.example", "shops.example", "myshop.example", "shop.example.test"]
+    paths = ["/", "/a", "/ab", *(f"/a/{name}" for name in "123é🙂"), "/a/1?page=2", "/b"]
+    places = list(enumerate(product(hosts, paths)))
+    pages = documents(spark, [(number, f"http://{host}{path}", path) for number, (host, path) in places], PAGE)
+    archive = write_archive(pages, str(tmp_path), lines_per_block=3)
+
+    folders = urls(spark, "shop.example/a/", "shop.example/a/1", "shop.example/a/", "shop.example/c", None)
+    under_a = [number for number, (host, path) in places if host == "shop.example" and path.startswith("/a/")]
+    assert sorted(row.page_id for row in archive.captures(folders, "prefix").collect()) == under_a
+
+    sites = urls(spark, "https://www.Shop.example:81/any", "eu.shop.example", "hop.example")
+    fetched = archive.fetch(sites, "domain").select("page_id", "payload").collect()
+    assert sorted(fetched) == [(number, path.encode()) for number, (host, path) in places if host in own]
+    with pytest.raises(ValueError, match="scope"):
+        archive.captures(sites, "continent")
+
+
 def test_a_damaged_file_fails_the_read(spark, tmp_path):
     pages = documents(spark, [(1, "http://example.org/", prose(50, 1))], PAGE)
     archive = write_archive(pages, str(tmp_path))

@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType
 
 from tillbook.llm.documents import SLICE_BYTES, text_or_empty
 from tillbook.llm.warc.files import Folder, read_member
-from tillbook.llm.warc.index import LINES_PER_BLOCK, search_index, write_index
+from tillbook.llm.warc.index import LINES_PER_BLOCK, Scope, search_index, write_index
 from tillbook.llm.warc.records import CorruptRecord, digest, format_record, parse_record
 from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import shuffle_width
@@ -136,16 +136,20 @@ class Archive:
 
     location: str
 
-    def captures(self, urls: DataFrame) -> DataFrame:
-        """The index entries, in the layout `CAPTURE`, of every capture with the `url_key` of any `url`."""
-        return search_index(urls.select(_url()), join_path(self.location, _INDEX), CAPTURE)
+    def captures(self, urls: DataFrame, scope: Scope = "url") -> DataFrame:
+        """The index entries, in the layout `CAPTURE`, of every capture with the `url_key` of any `url`.
 
-    def fetch(self, urls: DataFrame) -> DataFrame:
+        The scope "prefix" also finds longer keys that start with it, and "domain" all of its host and subdomains,
+        on any port. A capture comes once, however many URLs find it. A null URL stands for `NO_URL`.
+        """
+        return search_index(urls.select(_url()), join_path(self.location, _INDEX), CAPTURE, scope)
+
+    def fetch(self, urls: DataFrame, scope: Scope = "url") -> DataFrame:
         """The records of those captures, in the layout `RECORD`.
 
         A revisit comes with the payload of its response, and with that one's page id as `refers_to`.
         """
-        wanted = materialize(self.captures(urls))
+        wanted = materialize(self.captures(urls, scope))
         referred = self.captures(wanted.select(F.col("refers_to_url").alias("url")).dropna())
         sources = referred.groupBy(F.col("record_id").alias("refers_to_record")).agg(
             F.min(F.struct("file", "offset", "length")).alias("source")

@@ -3,14 +3,18 @@
 The lines are range-partitioned into shards. Each shard has a directory with the first key and the byte range
 of each block. A lookup is routed to its shards, searches the directory, reads only the blocks that can hold
 its key, and searches those. Shards are cut within a key too, so a much captured URL spans many tasks.
+
+Keys begin with the reversed host, so the lines of a URL, of a path and of a whole domain each share a prefix.
+Every lookup is a search for such prefixes.
 """
 
 import gzip
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby, islice
 from operator import itemgetter
+from typing import Literal, get_args
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +26,10 @@ from tillbook.storage import join_path, literal_path, qualified
 
 LINES_PER_BLOCK = 1000
 
+Scope = Literal["url", "prefix", "domain"]
+
+# A space ends the key of a line, and sorts before all that a key can hold.
+_KEY_END = " "
 _SHARD_LIST = "shards.parquet"
 _SHARD = "blocks string, directory string, first_key string, last_key string"
 _URL_PARTS = (
@@ -74,33 +82,62 @@ def write_index(captures: DataFrame, location: str, timestamp: str, lines_per_bl
     lines.mapInArrow(write_shard, _SHARD).write.parquet(join_path(location, _SHARD_LIST))
 
 
-def _search_shard(folder: Folder, blocks: str, directory: str, keys: Iterable[str]) -> Iterator[str]:
-    """The captures of sorted keys. No block is read twice."""
+def _line_prefixes(url: ColumnOrName, scope: Scope) -> Column:
+    """How the lines begin that are within the scope of a URL."""
+    if scope not in get_args(Scope):
+        raise ValueError(f"the scope must be one of {get_args(Scope)}")
+    if scope == "domain":
+        host = F.regexp_extract(url_key(url), r"^(.*?)(?::\d+)?\)/", 1)
+        # A host is followed by its path, by a subdomain or by a port.
+        return F.array(*(F.concat(host, F.lit(mark)) for mark in "),:"))
+    return F.array(F.concat(url_key(url), F.lit(_KEY_END if scope == "url" else "")))
+
+
+def _starting_with(prefix: str, texts: Sequence[str]) -> slice:
+    """Where the sorted texts with a prefix lie, or would lie."""
+    head = itemgetter(slice(len(prefix)))
+    return slice(bisect_left(texts, prefix), bisect_right(texts, prefix, key=head))
+
+
+def _without_nested(prefixes: Iterable[str]) -> Iterator[str]:
+    """Of sorted prefixes, those that do not extend an earlier one, which has found their lines already."""
+    outer = None
+    for prefix in prefixes:
+        if outer is None or not prefix.startswith(outer):
+            outer = prefix
+            yield prefix
+
+
+def _search_shard(folder: Folder, blocks: str, directory: str, prefixes: Iterable[str]) -> Iterator[str]:
+    """The captures whose lines start with any of the sorted prefixes. No block is read twice."""
     with folder.open(directory) as file:
         entries = json.loads(gzip.decompress(file.read()))
-    first_keys, loaded, lines = [entry[0] for entry in entries], None, []
+    first_keys, loaded, lines = [entry[0] + _KEY_END for entry in entries], None, []
     with folder.open(blocks) as file:
-        for key in keys:
-            for block in range(max(bisect_left(first_keys, key) - 1, 0), bisect_right(first_keys, key)):
+        for prefix in _without_nested(prefixes):
+            starting = _starting_with(prefix, first_keys)
+            for block in range(max(starting.start - 1, 0), starting.stop):
                 if block != loaded:
                     loaded, lines = block, read_member(file, *entries[block][1:]).decode().split("\n")[:-1]
-                # A space ends the key and sorts before all that a key can hold; "!" is the next character.
-                for line in lines[bisect_left(lines, f"{key} ") : bisect_left(lines, f"{key}!")]:
+                for line in lines[_starting_with(prefix, lines)]:
                     yield line.split(" ", 2)[2]
 
 
-def search_index(urls: DataFrame, location: str, layout: str) -> DataFrame:
-    """The indexed rows, in `layout`, whose key is that of any `url`. Each comes once."""
+def search_index(urls: DataFrame, location: str, layout: str, scope: Scope = "url") -> DataFrame:
+    """The indexed rows, in `layout`, that are within the `scope` of any `url`. Each comes once."""
     spark = urls.sparkSession
     uri = qualified(spark, location)
     # There is at most one shard for each shuffle partition of the job that wrote the index.
     listed = spark.read.schema(_SHARD).parquet(literal_path(join_path(location, _SHARD_LIST))).collect()
     shards = sorted(map(tuple, listed), key=itemgetter(2, 3))
-    first_keys, last_keys = [shard[2] for shard in shards], [shard[3] for shard in shards]
+    first_keys, last_keys = [shard[2] + _KEY_END for shard in shards], [shard[3] + _KEY_END for shard in shards]
 
     @F.arrow_udf("array<int>")
-    def shards_of(keys: pa.Array) -> pa.Array:
-        spans = (range(bisect_left(last_keys, key), bisect_right(first_keys, key)) for key in keys.to_pylist())
+    def shards_of(prefixes: pa.Array) -> pa.Array:
+        spans = (
+            range(bisect_left(last_keys, prefix), _starting_with(prefix, first_keys).stop)
+            for prefix in prefixes.to_pylist()
+        )
         return pa.array(map(list, spans), pa.list_(pa.int32()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +146,7 @@ def search_index(urls: DataFrame, location: str, layout: str) -> DataFrame:
             while captures := list(islice(found, LINES_PER_BLOCK)):
                 yield pa.record_batch({"capture": captures})
 
-    keys = urls.select(url_key("url").alias("key")).distinct()
-    routed = keys.select(F.explode(shards_of("key")).alias("shard"), "key")
-    found = routed.repartition("shard").sortWithinPartitions("shard", "key").mapInArrow(search, "capture string")
+    prefixes = urls.select(F.explode(_line_prefixes("url", scope)).alias("prefix")).distinct()
+    routed = prefixes.select(F.explode(shards_of("prefix")).alias("shard"), "prefix")
+    found = routed.repartition("shard").sortWithinPartitions("shard", "prefix").mapInArrow(search, "capture string")
     return found.select(F.inline(F.array(F.from_json("capture", layout))))
