@@ -6,10 +6,12 @@ from datetime import datetime, timezone
 from hashlib import sha1
 from itertools import product
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import documents, in_order, prose, with_clashing_columns
+from tillbook.llm import warc
 from tillbook.llm.warc import index, write_archive
 from tillbook.llm.warc.files import Folder
 
@@ -98,6 +100,18 @@ def test_paths_and_domains_are_found_once_and_without_their_look_alikes(spark, a
         archive.captures(sites, "continent")
 
 
+def test_a_task_fetches_a_much_revisited_response_once(spark, tmp_path, monkeypatch):
+    pages = documents(spark, [(number, f"http://example.org/{number}", "not found") for number in range(50)], PAGE)
+    response, *revisits = write_archive(pages, str(tmp_path)).captures(pages).orderBy("page_id").toArrow().to_pylist()
+    source = {name: response[name] for name in ("file", "offset", "length")}
+    wanted = pa.RecordBatch.from_pylist([revisit | {"source": source} for revisit in revisits])
+    reads, read_member = [], warc.read_member
+    monkeypatch.setattr(warc, "read_member", lambda *place: reads.append(place) or read_member(*place))
+    records = warc._records_of(Folder(str(tmp_path / "warc")), [wanted[:20], wanted[20:]])
+    assert [(record["refers_to"], record["payload"]) for record in records] == [(0, b"not found")] * 49
+    assert len(reads) == 50
+
+
 def test_a_damaged_file_fails_the_read(spark, tmp_path):
     pages = documents(spark, [(1, "http://example.org/", prose(50, 1))], PAGE)
     archive = write_archive(pages, str(tmp_path))

@@ -5,10 +5,11 @@ the archive's location. A failed attempt may leave files behind, but the index n
 succeeded, and the index defines the archive.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -39,6 +40,9 @@ _FILES, _INDEX = "warc", "index"
 _ROWS_AT_ONCE = 256
 _STRETCH_BYTES = 2**16
 
+# A task holds on to this many responses, so that a much revisited one is not fetched again for every revisit.
+_RESPONSES_HELD = 8
+
 
 def _url() -> Column:
     return F.coalesce(F.make_valid_utf8("url"), F.lit(NO_URL)).alias("url")
@@ -88,13 +92,17 @@ def _write_records(rows: DataFrame, uri: str, date: str, file_bytes: int) -> Dat
     return rows.mapInArrow(write, CAPTURE)
 
 
-def _read_record(folder: Folder, file: pa.NativeFile, capture: dict) -> dict:
+def _read_response(folder: Folder, file: str, offset: int, length: int) -> tuple[dict[str, str], bytes]:
+    with folder.open(file) as opened:
+        return parse_record(read_member(opened, offset, length))
+
+
+def _read_record(file: pa.NativeFile, capture: dict, response_at: Callable) -> dict:
     """One record, with the payload of its `source` if it is a revisit. The payload is checked against its digest."""
     headers, payload = parse_record(read_member(file, capture["offset"], capture["length"]))
     original = {}
     if source := capture["source"]:
-        with folder.open(source["file"]) as other:
-            original, payload = parse_record(read_member(other, source["offset"], source["length"]))
+        original, payload = response_at(**source)
     if digest(payload) != headers["WARC-Payload-Digest"]:
         raise CorruptRecord(f"the payload of {headers['WARC-Record-ID']} does not match its digest")
     page_id, refers_to = (int(named["Page-ID"]) if "Page-ID" in named else None for named in (headers, original))
@@ -108,21 +116,27 @@ def _read_record(folder: Folder, file: pa.NativeFile, capture: dict) -> dict:
     }
 
 
+def _records_of(folder: Folder, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The records of a task's captures, each batch in the order of the files."""
+    response_at = lru_cache(_RESPONSES_HELD)(partial(_read_response, folder))
+    for batch in batches:
+        in_file_order = sorted(batch.to_pylist(), key=itemgetter("file", "offset"))
+        for name, wanted in groupby(in_file_order, itemgetter("file")):
+            with folder.open(name) as file:
+                yield from (_read_record(file, capture, response_at) for capture in wanted)
+
+
 def _read_records(captures: DataFrame, uri: str) -> DataFrame:
     schema = _arrow_schema(RECORD)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder, records, held = Folder(uri), [], 0
-        for batch in batches:
-            in_file_order = sorted(batch.to_pylist(), key=itemgetter("file", "offset"))
-            for name, wanted in groupby(in_file_order, itemgetter("file")):
-                with folder.open(name) as file:
-                    for capture in wanted:
-                        records.append(_read_record(folder, file, capture))
-                        held += len(records[-1]["payload"])
-                        if held >= SLICE_BYTES or len(records) == _ROWS_AT_ONCE:
-                            yield pa.RecordBatch.from_pylist(records, schema)
-                            records, held = [], 0
+        records, held = [], 0
+        for record in _records_of(Folder(uri), batches):
+            records.append(record)
+            held += len(record["payload"])
+            if held >= SLICE_BYTES or len(records) == _ROWS_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(records, schema)
+                records, held = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
     # Entries are tiny beside their records, so they are dealt to all partitions, in stretches of their files.
