@@ -5,6 +5,7 @@ from collections import Counter
 from math import ceil, floor
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, in_order, with_clashing_columns
 from tillbook.llm.mixing import Recipe, mix_sources, named_weights, plan_mix, repeating_weights
@@ -52,3 +53,13 @@ def test_the_mix_holds_each_odd_row_as_often_as_planned(spark):
     assert Counter((row.doc_id, row.source) for row in taken) == Counter(
         (row.doc_id, row.source) for row in plan for _ in range(row.copies)
     )
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_by_many_tasks(spark, as_if_large):
+    rows = [(None, "the same words", "a")] * 2000 + [(number, f"text {number}", "a") for number in range(100)]
+    docs = with_clashing_columns(documents(spark, rows, SOURCED))
+    mixed = mix_sources(docs, RECIPE, chunk=50)
+    assert mixed.dtypes == docs.dtypes
+    taken = mixed.select("doc_id", "text", "source", F.spark_partition_id().alias("task")).collect()
+    assert in_order(row[:3] for row in taken) == in_order(rows)
+    assert max(Counter(row.task for row in taken).values()) < len(rows) / 4

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.documents import decided_rows, row_key, words_of
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import number_rows
+from tillbook.operators.shaping import REPEAT_CHUNK, repeat_rows
 from tillbook.storage import materialize, release
 
 # Adds a non-negative `weight` to a table with one row per `source`.
@@ -101,8 +102,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     ).select(*sized.columns, "source_size", "target", _boundaries_crossed(recipe.seed).alias("copies"))
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mixed corpus: every row of `docs`, unchanged, as many times as `plan_mix` says."""
-    taken = plan_mix(docs, recipe).where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("copies"))
-    repeated = decided_rows(docs, taken).select("doc", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("doc.*")
+def mix_sources(docs: DataFrame, recipe: Recipe, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """The mixed corpus: every row of `docs`, unchanged, as many times as `plan_mix` says.
+
+    Equal rows are shuffled as one. If they are due more than `chunk` copies together, many tasks make these.
+    """
+    planned = plan_mix(docs, recipe).where("copies > 0")
+    taken = materialize(planned.groupBy("row_key").agg(F.sum("copies").alias("copies")))
+    few, many = taken.where(F.col("copies") <= chunk), taken.where(F.col("copies") > chunk)
+    mixed = decided_rows(docs, few).select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    if many.isEmpty():
+        return mixed
+    return mixed.union(repeat_rows(decided_rows(docs, many), "copies", chunk=chunk).select("doc.*"))
