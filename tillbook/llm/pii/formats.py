@@ -185,6 +185,8 @@ FORMATS = (
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
     Format("iban", r"[A-Z]{2}\d\d [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?", _iban),
     Format("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
+    # National card networks issue 16 digits that start with 8 or 9.
+    Format("card", r"[89]\d{15}|[89]\d{3}(?:[ -]\d{4}){3}", _card),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _north_american_phone),
     Format("phone", r"\+1 ?\d{3} ?\d{3}[ -]?\d{4}|[2-9]\d\d [2-9]\d\d[ -]\d{4}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
