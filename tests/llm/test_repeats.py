@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_clashing_columns
+from tillbook.llm import repeats
 from tillbook.llm.repeats import remove_repeats
 from tillbook.llm.repeats.sharding import Sharding
 from tillbook.llm.repeats.suffixes import permuted_common_prefixes, suffix_array
@@ -85,3 +86,15 @@ def test_a_passage_in_every_document_is_spread_over_many_groups(spark):
     blocks = docs.selectExpr("doc_id", "binary(text) AS text", "doc_id % 5 AS block")
     sizes = Sharding(window=50, buckets=5, crowd=100).passages(blocks).groupBy("group").count()
     assert sizes.groupBy().max("count").first()[0] < 300
+
+
+def test_a_much_repeated_row_is_spread_over_many_blocks(spark, monkeypatch):
+    common, cut_out = prose(30, -1), repeats._cut_out
+    rows = [(7, common)] * 1000 + [(None, common)] * 500 + [(3, common[:80]), (9, common[60:]), (None, None)]
+
+    def cut_out_of_small_block(block, spans):
+        assert len(block) < 200
+        return cut_out(block, spans)
+
+    monkeypatch.setattr(repeats, "_cut_out", cut_out_of_small_block)
+    assert removed_by_spark(documents(spark, rows), block_bytes=20_000) == brute_force(rows, 50)

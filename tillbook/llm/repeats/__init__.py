@@ -20,6 +20,7 @@ from tillbook.llm.documents import text_or_empty
 from tillbook.llm.repeats.sharding import NO_DOCUMENT, Block, Sharding
 from tillbook.llm.repeats.suffixes import permuted_common_prefixes, suffix_array
 from tillbook.operators.shaping import shuffle_width
+from tillbook.storage import materialize
 
 WINDOW_BYTES = 50
 BLOCK_BYTES = 4 * 2**20
@@ -127,6 +128,22 @@ def _cut_out(rows: pa.Table, spans: pa.Table) -> pa.Table:
     })
 
 
+def _in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows, each with its `block`, and the number of blocks.
+
+    A row's content chooses its block, so every step finds it there. If the repeats of one row would fill a block,
+    rows are dealt by their place instead, and stored so that they keep it.
+    """
+    content, size = F.xxhash64("doc_id", "text"), F.length("text") + 8
+    alike = texts.groupBy(content).agg(F.sum(size).alias("bytes"), (F.sum(size) - F.max(size)).alias("repeated"))
+    total_bytes, most_repeated = alike.agg(F.sum("bytes"), F.max("repeated")).fillna(0).first()
+    count = max(total_bytes // block_bytes, 2 * texts.sparkSession.sparkContext.defaultParallelism)
+    if most_repeated <= block_bytes:
+        return texts.withColumn("block", F.pmod(content, F.lit(count))), count
+    place = F.xxhash64(F.monotonically_increasing_id())
+    return materialize(texts.withColumn("block", F.pmod(place, F.lit(count)))), count
+
+
 def remove_repeats(
     docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -143,8 +160,6 @@ def remove_repeats(
     if window < 2:
         raise ValueError("the window must be at least 2 bytes")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    total_bytes = texts.agg(F.sum(F.length("text") + 8)).first()[0] or 0
-    count = max(total_bytes // block_bytes, 2 * docs.sparkSession.sparkContext.defaultParallelism)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+    blocks, count = _in_blocks(texts, block_bytes)
     spans = _repeated_spans(Sharding(window, count, crowd).passages(blocks), window)
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(_cut_out, _RESULT)
