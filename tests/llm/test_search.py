@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.llm.corpora import documents, with_clashing_columns
+from tillbook.llm import search
 from tillbook.llm.search import quantize, top_inner_products
 
 VECTOR = "vec_id long, vector array<long>"
@@ -41,6 +42,19 @@ def test_odd_rows_have_their_stated_results(spark):
     assert top_inner_products(table, table.limit(0), 5).isEmpty()
 
 
+def test_a_much_repeated_candidate_is_spread_over_many_tiles(spark, monkeypatch):
+    queries, matrix = [(number, [number - 5, 3]) for number in range(10)], search._matrix
+    candidates = queries + [(77, [2, 3])] * 1500
+
+    def small_matrix(vectors, width):
+        assert len(vectors) < 200
+        return matrix(vectors, width)
+
+    monkeypatch.setattr(search, "_matrix", small_matrix)
+    asking, asked = documents(spark, queries, VECTOR), documents(spark, candidates, VECTOR)
+    assert sorted(top_inner_products(asking, asked, 5, 2, (20, 100)).collect()) == brute_force(queries, candidates, 5)
+
+
 def test_scores_that_could_overflow_are_refused(spark):
     table = documents(spark, [(1, [2**40]), (2, [2**40])], VECTOR)
     with pytest.raises(OverflowError):

@@ -136,7 +136,7 @@ def _best_entries(tiling: _Tiling, queries: DataFrame, candidates: DataFrame, ph
     """Each query's k best of the entries that `phase` finds in any tile, with their `position`."""
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
-        home = rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(own_blocks)))
+        home = rows.withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(own_blocks)))
         copies = home.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
         tiles = copies.repartition(own_blocks * other_blocks, "query_block", "candidate_block")
         return tiles.groupBy("query_block", "candidate_block")
@@ -169,7 +169,8 @@ def top_inner_products(
     """
     if k < 1 or bands < 1:
         raise ValueError("k and bands must be at least 1")
-    candidates = materialize(_usable(candidates))
+    # A stored number tells repeated rows apart, so that they do not all meet in one tile.
+    candidates = materialize(_usable(candidates).withColumn("row_no", F.monotonically_increasing_id()))
     queries = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     tiling = _plan_tiling(queries, candidates, k, bands, blocks)
 
