@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, in_order, with_clashing_columns
 from tillbook.llm.mixing import Recipe, mix_sources, named_weights, plan_mix, repeating_weights
+from tillbook.operators import ordering
 
 SOURCED = "doc_id long, text string, source string"
 RECIPE = Recipe(repeating_weights([5, 2, 1]))
@@ -63,3 +64,12 @@ def test_the_copies_of_a_much_repeated_row_are_made_by_many_tasks(spark, as_if_l
     taken = mixed.select("doc_id", "text", "source", F.spark_partition_id().alias("task")).collect()
     assert in_order(row[:3] for row in taken) == in_order(rows)
     assert max(Counter(row.task for row in taken).values()) < len(rows) / 4
+
+
+def test_a_much_repeated_row_is_lined_up_in_many_slices(spark, as_if_large, monkeypatch):
+    stored, materialize = [], ordering.materialize
+    monkeypatch.setattr(ordering, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    rows = [(1, "the same words", "a")] * 2000 + [(2, "w " * 4000, "b")]
+    plan = plan_mix(documents(spark, rows, SOURCED), Recipe(named_weights({"a": 3, "b": 1}))).collect()
+    assert Counter(row.copies for row in plan if row.source == "a") == {1: 1500, 2: 500}
+    assert stored[0].groupBy(ordering.SLICE).count().agg(F.max("count")).first()[0] < len(rows) / 4

@@ -88,9 +88,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     source of its own. Repeated rows and rows without an id each count. Ties in size are ordered by a seeded hash,
     so the plan does not depend on partitioning. An empty table gives an empty plan.
     """
-    sized = materialize(docs.select("doc_id", row_key(docs), "source", F.size(words_of()).cast("long").alias("size")))
-    lined_up = number_rows(sized, ["source", "size", F.xxhash64(F.lit(recipe.seed), "row_key")])
-    release(sized)
+    sized = docs.select("doc_id", row_key(docs), "source", F.size(words_of()).cast("long").alias("size"))
+    # A stored number orders repeated rows among themselves, so that they too can span slices.
+    numbered = materialize(sized.withColumn("row_no", F.monotonically_increasing_id()))
+    lined_up = number_rows(numbered, ["source", "size", F.xxhash64(F.lit(recipe.seed), "row_key"), "row_no"])
+    release(numbered)
     sources = lined_up.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.min("position").alias("first_position")
     )
