@@ -36,6 +36,42 @@ def test_an_insult_with_a_group_is_learnt_where_weights_alone_fail(spark):
     assert accuracy(Training(rank=0)) < 0.75
 
 
+def test_each_of_thousands_of_telling_terms_is_learnt(spark):
+    insults = [f"{number:04}" for number in range(2100)]
+    toxic = [(number, f"{prose(4, number)} {insult}", 1) for number, insult in enumerate(insults * 6)]
+    known = documents(spark, toxic + [(number, prose(4, number), 0) for number in range(len(toxic), 36_000)], LABELLED)
+    unseen = documents(spark, list(enumerate(["", *insults])))
+    scores = dict(unseen.select("text", toxicity.fit_toxicity(known, known).score()).collect())
+    assert sum(scores[insult] > scores[""] for insult in insults) == len(insults)
+
+
+@pytest.mark.parametrize("changed_words", [0, 40])
+def test_a_long_text_copied_to_a_third_of_the_rows_hides_no_insult(spark, changed_words):
+    chance, rows, harmless = random.Random(3), labelled_rows(800), [f"{number:04}" for number in range(2200)]
+    copies = []
+    for number in range(1000, 1300):
+        changed = set(chance.sample(harmless, changed_words))
+        words = [f"{word}x{number}" if word in changed else word for word in harmless]
+        copies.append((number, " ".join([*words, INSULTS[0]]), 1))
+    known = documents(spark, rows[:600] + copies, LABELLED)
+    kept = toxicity.drop_toxic(documents(spark, rows[600:], LABELLED), toxicity.fit_toxicity(known, known))
+    assert in_order(kept.collect()) == in_order(row for row in rows[600:] if not row[2])
+
+
+def test_copies_take_one_place_in_the_sample_for_each_label(spark):
+    exact = [(number, prose(300, -1), number % 2) for number in range(100, 300)]
+    near = [(number, f"{prose(300, -1)} {number}", 1) for number in range(300, 500)]
+    known = documents(spark, labelled_rows(100) + exact + near, LABELLED)
+    sample = sorted(toxicity._examples(known, known, max_rows=110, seed=0).select("doc_id", "label").collect())
+    assert [row.doc_id for row in sample[:100]] == list(range(100))
+    assert sorted(row.label for row in sample[100:]) == [False, True]
+
+
+def test_unrelated_texts_of_one_narrow_vocabulary_are_not_copies(spark):
+    known = documents(spark, [(number, prose(3000, number), 0) for number in range(60)], LABELLED)
+    assert toxicity._examples(known, known, max_rows=100, seed=0).count() == 60
+
+
 def test_odd_rows_are_kept_and_insults_at_the_end_of_a_long_text_are_found(spark):
     rows = labelled_rows(300)
     odd = [(None, "x", 1), (900, None, 0), (901, "y", None), rows[0], (*rows[4][:2], 0)]

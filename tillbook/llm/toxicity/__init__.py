@@ -1,9 +1,9 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-Spark counts the terms of the labelled texts by class. The features are the terms that tell the classes apart
-best, and the commonest ones, which may matter only in pairs. The machine is fitted on one bit per feature and
-text, a few megabytes, and then scores every text without a shuffle. Hashes keep all 64 bits, so the many words
-of a long, harmless text do not collide with toxic ones; and terms count by presence, so length hides nothing.
+Spark samples the labelled texts, with exact and near copies counted once. Every term of the sample is a feature.
+The machine is fitted on sparse rows, four bytes for each term of a text, and then scores every text without a
+shuffle. Hashes keep all 64 bits, so the many words of a long, harmless text do not collide with toxic ones; and
+terms count by presence, so length hides nothing.
 """
 
 from dataclasses import dataclass
@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName
-from tillbook.llm.arrays import to_bytes
+from tillbook.llm.arrays import from_bytes, to_bytes
 from tillbook.llm.documents import map_texts
 from tillbook.llm.toxicity.machine import FactorizationMachine, Training, fit_machine
-from tillbook.llm.toxicity.terms import distinct_terms, term_presence
+from tillbook.llm.toxicity.sparse import SparseRows
+from tillbook.llm.toxicity.terms import BANDS, copy_bands, distinct_terms, term_presence
+from tillbook.operators.joins import lookup
 from tillbook.storage import materialize, short_lived_stages
 
 THRESHOLD = 0.5
 TRAINING_ROWS = 40_000
-TELLING_TERMS, COMMON_TERMS = 1536, 512
+COMMON_TERMS = 512
 
 # Among very many terms, one with this G statistic is about as likely to be chance as not. Weaker ones soon fade.
 _EVEN_EVIDENCE, _FADING = 15.0, 8
@@ -43,37 +45,63 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """One `text` and its `label` for each of at most `max_rows` ids, which a seeded hash chooses."""
+    """One `text` and its `label` for each of at most `max_rows` ids, which a seeded hash puts in order.
+
+    A text that shares a band with an earlier one of its label is a copy: it adds no evidence and takes no place.
+    """
     given = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")).dropna()
-    chosen = given.groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    given = materialize(given.groupBy("doc_id").agg(F.max("label").alias("label")))
+    # Copies are found on narrow rows, so only the texts of the sample are shuffled.
+    digest = F.xxhash64("text")
+    banded = docs.select("doc_id", digest.alias("digest"), map_texts(copy_bands, "array<long>").alias("bands"))
+    rank = F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), "doc_id", "digest").alias("rank")
+    bands = lookup(banded, given, ["doc_id"], "inner").select("label", rank, F.explode_outer("bands").alias("band"))
+    firsts = bands.groupBy("label", "band").agg(F.min("rank").alias("rank"))
+    originals = firsts.groupBy("label", "rank").count().where(F.col("count") == BANDS).select("label", "rank.*")
+    chosen = originals.groupBy("draw", "doc_id", "label").agg(F.collect_set("digest").alias("digests"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.orderBy("draw", "doc_id").limit(max_rows)), "doc_id")
+    return texts.where(F.array_contains("digests", digest)).groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+
+
+def _vocabulary(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all terms."""
+    occurrences = examples.select(map_texts(distinct_terms, "array<long>").alias("terms"))
+    terms = occurrences.select(F.explode_outer("terms").alias("term")).dropna().distinct()
+    return np.sort(terms.toArrow()["term"].to_numpy())
+
 
+def _training_rows(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels, in the order of the ids."""
 
-def _entropy_sum(toxic: Column, texts: Column) -> Column:
+    def packed_features(batch: pa.Array) -> pa.Array:
+        present = term_presence(batch, terms)
+        return from_bytes(present.columns, present.offsets)
+
+    rows = examples.select("doc_id", "label", map_texts(packed_features, "binary").alias("features"))
+    rows = rows.toArrow().sort_by("doc_id")
+    packed, offsets = to_bytes(rows["features"])
+    columns = packed.view(np.int32)
+    return SparseRows(columns, offsets // columns.itemsize, len(terms)), rows["label"].to_numpy()
+
+
+def _entropy_sum(toxic: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """The entropy of the labels of so many texts, times their number."""
-    whole, *parts = (count * F.log(F.greatest(count, F.lit(1))) for count in (texts, toxic, texts - toxic))
+    whole, *parts = (count * np.log(np.maximum(count, 1)) for count in (texts, toxic, texts - toxic))
     return whole - sum(parts)
 
 
-def _choose_terms(examples: DataFrame, all_texts: int, all_toxic: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features, and the leeway of each: its log odds ratio, as far as its evidence can be trusted."""
-    occurrences = examples.select("label", map_texts(distinct_terms, "array<long>").alias("terms"))
-    counts = occurrences.select("label", F.explode_outer("terms").alias("term")).dropna().groupBy("term").agg(
-        F.count("*").alias("texts"), F.count_if("label").alias("toxic")
-    )
-    texts, toxic, prior = F.col("texts"), F.col("toxic"), (all_toxic + 0.5) / (all_texts + 1)
+def _leeway(features: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's log odds ratio, as far as its evidence can be trusted, and whether to search it for pairs."""
+    all_texts, all_toxic = len(labels), labels.sum()
+    texts, toxic = features.column_sums(np.column_stack([np.ones(all_texts), labels])).T
+    prior = (all_toxic + 0.5) / (all_texts + 1)
     apart = _entropy_sum(toxic, texts) + _entropy_sum(all_toxic - toxic, all_texts - texts)
-    evidence = 2 * (_entropy_sum(F.lit(all_toxic), F.lit(all_texts)) - apart)
-    log_odds = F.log((toxic / prior + 1) / ((texts - toxic) / (1 - prior) + 1))
-    trust = 1 - 1 / (1 + F.pow(evidence / _EVEN_EVIDENCE, _FADING))
-    rated = materialize(counts.where(texts > 1)).withColumn("leeway", F.abs(log_odds) * trust + _LEAST_LEEWAY)
-    telling = rated.where(evidence > _LEAST_EVIDENCE).orderBy(evidence.desc(), "term").limit(TELLING_TERMS)
-    common = rated.orderBy(texts.desc(), "term").limit(COMMON_TERMS)
-    chosen = telling.union(common).toArrow()
-    terms, places = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms, chosen["leeway"].to_numpy()[places]
+    evidence = 2 * (_entropy_sum(all_toxic, all_texts) - apart)
+    log_odds = np.log((toxic / prior + 1) / ((texts - toxic) / (1 - prior) + 1))
+    trust = 1 - 1 / (1 + (evidence / _EVEN_EVIDENCE) ** _FADING)
+    searched = evidence > _LEAST_EVIDENCE
+    searched[np.argsort(-texts, kind="stable")[:COMMON_TERMS]] = True
+    return np.abs(log_odds) * trust + _LEAST_LEEWAY, searched
 
 
 def fit_toxicity(
@@ -82,23 +110,17 @@ def fit_toxicity(
     """Learn from the texts of at most `max_rows` documents that have a row with `doc_id` and `toxic` in `labels`.
 
     Only texts are features. Null ids and labels are skipped. A repeated id counts once: as toxic if any of its
-    labels says so, and with its greatest text. Without examples, every text scores 0. Reruns give the same model.
+    labels says so, and with its greatest text that is no copy. Exact and near copies count once for each label
+    that they have. Without examples, every text scores 0. Reruns give the same model.
     """
     with short_lived_stages():
         examples = materialize(_examples(docs, labels, max_rows, training.seed))
-        texts, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
-        if not texts:
+        if examples.isEmpty():
             nothing = np.zeros(0, np.int64)
             return ToxicityModel(nothing, FactorizationMachine(np.array([-np.inf]), nothing, np.zeros((0, 1))))
-        terms, leeway = _choose_terms(examples, texts, toxic)
-
-        def packed_features(batch: pa.Array) -> pa.Array:
-            return pa.array(map(bytes, np.packbits(term_presence(batch, terms), axis=1)), pa.binary())
-
-        rows = examples.select("doc_id", "label", map_texts(packed_features, "binary").alias("features"))
-        rows = rows.toArrow().sort_by("doc_id")
-    packed = to_bytes(rows["features"])[0].reshape(texts, -1)
-    return ToxicityModel(terms, fit_machine(packed, rows["label"].to_numpy(), leeway, training))
+        terms = _vocabulary(examples)
+        features, toxic = _training_rows(examples, terms)
+    return ToxicityModel(terms, fit_machine(features, toxic, *_leeway(features, toxic), training))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

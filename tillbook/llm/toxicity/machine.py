@@ -4,16 +4,22 @@ Beside its weight, each feature has a short vector of factors, and every pair of
 inner product of theirs. So an insult and a group name can count together although neither counts alone.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
+from tillbook.llm.arrays import offsets_of, owners, ranges
+from tillbook.llm.toxicity.sparse import SparseRows, in_pieces
+
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
-_ROWS_AT_ONCE = 1024
 
 # Among a million pairs of features, hardly one deviates by so many standard errors by chance.
 _INTERACTION_EVIDENCE = 5.0
 
+# A feature that every row holds has neither effect nor variance, apart from rounding errors below this.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Training:
@@ -30,84 +36,106 @@ class Training:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
+    """`factors` has a row for each feature, or only for those of the mask `paired` if the others' are zero."""
+
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
-
-    def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probabilities and summed factors. The square of that sum gives all pairs in linear time."""
-        summed = features @ self.factors
-        alone = self.weights - np.square(self.factors).sum(axis=1) / 2
-        logits = self.bias + features @ alone + np.square(summed).sum(axis=1) / 2
-        return np.exp(-np.logaddexp(0, -logits)), summed
-
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """The probability of the label 1 for each row of a boolean matrix."""
-        pieces = np.array_split(present, len(present) // _ROWS_AT_ONCE + 1)
-        return np.concatenate([self._forward(piece.astype(np.float64))[0] for piece in pieces])
-
-    def gradients(self, features: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    paired: np.ndarray | None = None
+
+    def _forward(self, features: SparseRows) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+        """Probabilities, paired features and summed factors. The square of that sum gives all pairs in linear time."""
+        paired = features if self.paired is None else features.only(self.paired)
+        summed = paired.row_sums(self.factors)
+        pairs = np.square(summed).sum(axis=1) - paired.row_sums(np.square(self.factors).sum(axis=1))
+        logits = self.bias + features.row_sums(self.weights) + pairs / 2
+        return np.exp(-np.logaddexp(0, -logits)), paired, summed
+
+    def probabilities(self, present: SparseRows | np.ndarray) -> np.ndarray:
+        """The probability of the label 1 for each row of a sparse or boolean matrix."""
+        rows = present if isinstance(present, SparseRows) else SparseRows.of(present)
+        return np.concatenate([self._forward(rows.take(piece))[0] for piece in in_pieces(np.arange(len(rows)))])
+
+    def gradients(self, features: SparseRows, labels: np.ndarray) -> list[np.ndarray]:
         """The gradients of the mean logistic loss by bias, weights and factors."""
-        probabilities, summed = self._forward(features)
+        probabilities, paired, summed = self._forward(features)
         errors = (probabilities - labels) / len(labels)
-        by_weights = errors @ features
-        by_factors = features.T @ (errors[:, None] * summed) - by_weights[:, None] * self.factors
-        return [errors.sum(keepdims=True), by_weights, by_factors]
+        by_factors = paired.column_sums(errors[:, None] * summed) - paired.column_sums(errors)[:, None] * self.factors
+        return [errors.sum(keepdims=True), features.column_sums(errors), by_factors]
+
+
+def _pair_sums(features: SparseRows, by_row: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each feature, the later ones that it occurs with, and the sums of `by_row` over the rows that hold both."""
+    places = np.argsort(features.columns, kind="stable")
+    starts = offsets_of(np.bincount(features.columns, minlength=features.width))
+    for first in range(features.width):
+        sums = np.zeros((features.width, by_row.shape[1]))
+        for piece in in_pieces(places[starts[first] : starts[first + 1]]):
+            rows = owners(features.offsets, piece)
+            lengths = features.offsets[rows + 1] - piece - 1
+            later = SparseRows(features.columns[ranges(piece + 1, lengths)], offsets_of(lengths), features.width)
+            sums += later.column_sums(by_row[rows])
+        seconds = np.flatnonzero(sums.any(axis=1))
+        yield first, seconds, sums[seconds].T
 
 
 @dataclass(frozen=True)
 class _Examples:
-    """Bit-packed rows with their labels, and for each feature the size of weight that it is expected to need."""
+    """Sparse rows with their labels, and for each feature the size of weight that it is expected to need."""
 
-    packed: np.ndarray
+    features: SparseRows
     labels: np.ndarray
     leeway: np.ndarray
 
-    def _features(self, rows: np.ndarray) -> np.ndarray:
-        return np.unpackbits(self.packed[rows], axis=1, count=len(self.leeway)).astype(np.float32)
-
     def descend(self, paired: np.ndarray, training: Training) -> FactorizationMachine:
         """Minimise the penalised loss by Adam. Only the `paired` features get factors other than zero."""
         random, rows, width = np.random.default_rng(training.seed), len(self.labels), len(self.leeway)
         odds = (self.labels.sum() + 0.5) / (rows - self.labels.sum() + 0.5)
-        start = [np.log([odds]), np.zeros(width), paired[:, None] * random.normal(0, 0.01, (width, training.rank))]
+        start = [np.log([odds]), np.zeros(width), random.normal(0, 0.01, (paired.sum(), training.rank))]
         parameters = [values.astype(np.float32) for values in start]
-        machine = FactorizationMachine(*parameters)
-        penalties = [0, training.weight_penalty / np.square(self.leeway), training.factor_penalty]
+        machine = FactorizationMachine(*parameters, paired)
+        penalties = [0, training.weight_penalty / np.square(self.leeway) / rows, training.factor_penalty / rows]
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         for step in range(1, training.steps + 1):
             batch = random.choice(rows, min(rows, training.batch_rows), replace=False)
-            losses = machine.gradients(self._features(batch), self.labels[batch])
+            losses = machine.gradients(self.features.take(batch), self.labels[batch])
             rate = training.learning_rate * (1 - step / (training.steps + 1))
             rate *= (1 - _SCALE_MEMORY**step) ** 0.5 / (1 - _MOMENTUM**step)
-            for part, speed in enumerate([1, self.leeway, paired[:, None] / 2]):
-                gradient = losses[part] + penalties[part] / rows * parameters[part]
+            for part, speed in enumerate([1, self.leeway, 1 / 2]):
+                gradient = losses[part].astype(np.float32) + penalties[part] * parameters[part]
                 means[part] += (1 - _MOMENTUM) * (gradient - means[part])
                 squares[part] += (1 - _SCALE_MEMORY) * (np.square(gradient) - squares[part])
                 parameters[part] -= rate * speed * means[part] / (np.sqrt(squares[part]) + 1e-8)
         return machine
 
-    def interacting(self, additive: FactorizationMachine) -> np.ndarray:
-        """Whether each feature is in a pair that clearly goes with the errors of an additive model."""
-        pieces = np.array_split(np.arange(len(self.labels)), len(self.labels) // _ROWS_AT_ONCE + 1)
-        shares = sum(self._features(piece).sum(axis=0) for piece in pieces) / len(self.labels)
-        effects, variances = np.zeros((2, len(shares), len(shares)), np.float32)
-        for piece in pieces:
-            features = self._features(piece)
-            expected = additive.probabilities(features).astype(np.float32)
-            errors, centred = self.labels[piece] - expected, features - shares
-            effects += (centred.T * errors) @ centred
-            noise = (np.square(errors) + expected * (1 - expected)) / 2
-            variances += (np.square(centred.T) * noise) @ np.square(centred)
-        np.fill_diagonal(effects, 0)
-        return (np.square(effects) > _INTERACTION_EVIDENCE**2 * variances).any(axis=1)
-
-
-def fit_machine(packed: np.ndarray, labels: np.ndarray, leeway: np.ndarray, training: Training) -> FactorizationMachine:
-    """Fit bit-packed rows. `leeway` is the size of weight that each feature is expected to need.
+    def interacting(self, additive: FactorizationMachine, searched: np.ndarray) -> np.ndarray:
+        """Whether each feature is in a pair of `searched` ones that clearly goes with an additive model's errors."""
+        expected = additive.probabilities(self.features)
+        errors = self.labels - expected
+        noise = (np.square(errors) + expected * (1 - expected)) / 2
+        features, by_row = self.features.only(searched), np.column_stack([errors, noise])
+        shares = features.column_sums(np.ones(len(errors))) / len(errors)
+        alone, overall = features.column_sums(by_row).T, by_row.sum(axis=0)
+        # A centred binary feature and its square are both linear in the feature, so sums over its ones suffice.
+        slopes, levels = np.stack([np.ones_like(shares), 1 - 2 * shares]), np.stack([-shares, np.square(shares)])
+        centred = slopes * alone + levels * overall[:, None]
+        found, numbers = np.zeros_like(searched), np.flatnonzero(searched)
+        for first, seconds, together in _pair_sums(features, by_row):
+            beside_first = slopes[:, seconds] * together + levels[:, seconds] * alone[:, [first]]
+            effects, variances = slopes[:, [first]] * beside_first + levels[:, [first]] * centred[:, seconds]
+            partners = seconds[np.square(effects) > _INTERACTION_EVIDENCE**2 * variances + _ROUNDING]
+            if len(partners):
+                found[numbers[[first, *partners]]] = True
+        return found
+
+
+def fit_machine(
+    features: SparseRows, labels: np.ndarray, leeway: np.ndarray, searched: np.ndarray, training: Training
+) -> FactorizationMachine:
+    """Fit a weight for every feature. `leeway` is the size of weight that each is expected to need.
 
     A feature that shows no bearing on the label, alone or in a pair, gets no factors: they would only learn noise.
     """
-    examples, telling = _Examples(packed, labels.astype(np.float32), leeway), leeway > 0.5
+    examples, telling = _Examples(features, labels.astype(np.float32), leeway.astype(np.float32)), leeway > 0.5
     additive = examples.descend(telling, replace(training, rank=0))
-    return examples.descend(telling | examples.interacting(additive), training)
+    return examples.descend(telling | examples.interacting(additive, searched), training)

@@ -9,10 +9,14 @@ from xxhash import xxh3_64_intdigest
 
 from tillbook.llm.arrays import find_sorted, from_bytes, run_offsets, scramble, to_lists
 from tillbook.llm.characters import Characters
+from tillbook.llm.toxicity.sparse import SparseRows
 
 # A word's first letters stand for its stem, so what is learnt of one form carries over to unseen ones.
 STEM_LETTERS = 4
 
+# Texts that differ in one word of twenty nearly always share a band, and unrelated ones hardly ever.
+BANDS, _BAND_HASHES = 24, 8
+
 
 class _Occurrences(NamedTuple):
     """For every term in some texts: the number of its text, and its place in `hashes`."""
@@ -26,15 +30,20 @@ def _hashes(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, values.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
 
 
-def _occurrences(texts: pa.Array) -> _Occurrences:
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The words in lower case, and for every occurrence: its place among them, its text's number and its length."""
     text = Characters(texts)
     starts, ends = text.alphanumeric_runs()
     words_and_gaps = from_bytes(text.data, text.byte_offsets[np.append(np.column_stack([starts, ends]), -1)])
     words = words_and_gaps.take(2 * np.arange(len(starts))).dictionary_encode()
-    lowered, indexes = pc.utf8_lower(words.dictionary.cast(pa.string())), words.indices.to_numpy()
-    stems = pc.utf8_slice_codeunits(lowered, 0, STEM_LETTERS).dictionary_encode()
     numbers = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, text.offsets)))
-    stemmed = np.flatnonzero(ends - starts > STEM_LETTERS)
+    return pc.utf8_lower(words.dictionary.cast(pa.string())), words.indices.to_numpy(), numbers, ends - starts
+
+
+def _occurrences(texts: pa.Array) -> _Occurrences:
+    lowered, indexes, numbers, lengths = _words(texts)
+    stems = pc.utf8_slice_codeunits(lowered, 0, STEM_LETTERS).dictionary_encode()
+    stemmed = np.flatnonzero(lengths > STEM_LETTERS)
     return _Occurrences(
         np.concatenate([numbers, numbers[stemmed]]),
         np.concatenate([indexes, stems.indices.to_numpy()[indexes[stemmed]] + len(lowered)]),
@@ -42,21 +51,42 @@ def _occurrences(texts: pa.Array) -> _Occurrences:
     )
 
 
+def _sparse_rows(numbers: np.ndarray, columns: np.ndarray, rows: int, width: int) -> SparseRows:
+    pairs = np.sort(numbers << 32 | columns)
+    pairs = pairs[run_offsets(pairs)[:-1]]
+    return SparseRows((pairs & 0xFFFFFFFF).astype(np.int32), np.searchsorted(pairs >> 32, np.arange(rows + 1)), width)
+
+
 def distinct_terms(texts: pa.Array) -> pa.Array:
     """Each text's set of 64-bit term hashes."""
     numbers, terms, hashes = _occurrences(texts)
     hashes, places = np.unique(hashes, return_inverse=True)
-    pairs = np.sort(numbers << 32 | places[terms])
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return to_lists(hashes[pairs & 0xFFFFFFFF], np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
+    present = _sparse_rows(numbers, places[terms], len(texts), len(hashes))
+    return to_lists(hashes[present.columns], present.offsets)
+
+
+def copy_bands(texts: pa.Array) -> pa.Array:
+    """Each text's `BANDS` MinHash keys of its pairs of adjacent words. Near copies share some, and exact ones all."""
+    lowered, indexes, numbers, _ = _words(texts)
+    words = _hashes(lowered)[indexes]
+    previous = np.where(np.diff(numbers, prepend=-1) == 0, np.roll(words, 1), 0)
+    hashes = (scramble(previous) ^ words).astype(np.uint32)
+    offsets = np.searchsorted(numbers, np.arange(len(texts) + 1))
+    worded = np.flatnonzero(np.diff(offsets))
+    multipliers = scramble(np.arange(1, BANDS * _BAND_HASHES + 1)).astype(np.uint32) | 1
+    keys = np.tile(scramble(np.arange(BANDS)), (len(texts), 1))
+    for one_per_band in multipliers.reshape(_BAND_HASHES, BANDS):
+        least = [np.minimum.reduceat(hashes * multiplier, offsets[worded]) for multiplier in one_per_band]
+        keys[worded] = scramble(keys[worded] ^ np.column_stack(least))
+    return to_lists(keys.ravel().view(np.int64), BANDS * np.arange(len(texts) + 1))
 
 
-def term_presence(texts: pa.Array, chosen: np.ndarray) -> np.ndarray:
-    """A matrix of which texts hold which of the sorted term hashes."""
+def term_presence(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
+    """Which texts hold which of the sorted term hashes."""
     numbers, terms, hashes = _occurrences(texts)
-    known, places = find_sorted(chosen, hashes)
-    columns = np.full(len(hashes), len(chosen))
+    hashes, distinct = np.unique(hashes, return_inverse=True)
+    known, places = find_sorted(vocabulary, hashes)
+    columns = np.full(len(hashes), -1)
     columns[known] = places
-    present = np.zeros((len(texts), len(chosen) + 1), bool)
-    present[numbers, columns[terms]] = True
-    return present[:, :-1]
+    columns = columns[distinct][terms]
+    return _sparse_rows(numbers[columns >= 0], columns[columns >= 0], len(texts), len(vocabulary))
