@@ -36,6 +36,18 @@ def test_an_insult_with_a_group_is_learnt_where_weights_alone_fail(spark):
     assert accuracy(Training(rank=0)) < 0.75
 
 
+@pytest.mark.parametrize("words", [60, 600])
+def test_a_pair_of_rare_words_is_learnt_among_thousands_of_commoner_ones(spark, words):
+    # Each word of the pair is in 1% of the texts, and a quarter of those are toxic, like a quarter of all texts.
+    cases = [("soggy yetis", 1), *[("soggy", 0), ("yetis", 0)] * 3]
+    endings = cases * 25 + [(INSULTS[0], 1)] * 2475 + [("", 0)] * 7350
+    rows = [(number, f"{prose(words, number)} {ending}", toxic) for number, (ending, toxic) in enumerate(endings)]
+    unseen = [(number, f"{prose(60, ~number)} {ending}", toxic) for number, (ending, toxic) in enumerate(cases * 10)]
+    known = documents(spark, rows, LABELLED)
+    kept = toxicity.drop_toxic(documents(spark, unseen, LABELLED), toxicity.fit_toxicity(known, known))
+    assert in_order(kept.collect()) == in_order(row for row in unseen if not row[2])
+
+
 def test_each_of_thousands_of_telling_terms_is_learnt(spark):
     insults = [f"{number:04}" for number in range(2100)]
     toxic = [(number, f"{prose(4, number)} {insult}", 1) for number, insult in enumerate(insults * 6)]

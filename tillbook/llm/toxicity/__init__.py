@@ -24,11 +24,10 @@ from tillbook.storage import materialize, short_lived_stages
 
 THRESHOLD = 0.5
 TRAINING_ROWS = 40_000
-COMMON_TERMS = 512
 
 # Among very many terms, one with this G statistic is about as likely to be chance as not. Weaker ones soon fade.
 _EVEN_EVIDENCE, _FADING = 15.0, 8
-_LEAST_EVIDENCE, _LEAST_LEEWAY = 10.0, 0.03
+_LEAST_LEEWAY = 0.03
 
 
 @dataclass(frozen=True)
@@ -90,8 +89,8 @@ def _entropy_sum(toxic: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return whole - sum(parts)
 
 
-def _leeway(features: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each term's log odds ratio, as far as its evidence can be trusted, and whether to search it for pairs."""
+def _leeway(features: SparseRows, labels: np.ndarray) -> np.ndarray:
+    """Each term's log odds ratio, as far as its evidence can be trusted."""
     all_texts, all_toxic = len(labels), labels.sum()
     texts, toxic = features.column_sums(np.column_stack([np.ones(all_texts), labels])).T
     prior = (all_toxic + 0.5) / (all_texts + 1)
@@ -99,9 +98,7 @@ def _leeway(features: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     evidence = 2 * (_entropy_sum(all_toxic, all_texts) - apart)
     log_odds = np.log((toxic / prior + 1) / ((texts - toxic) / (1 - prior) + 1))
     trust = 1 - 1 / (1 + (evidence / _EVEN_EVIDENCE) ** _FADING)
-    searched = evidence > _LEAST_EVIDENCE
-    searched[np.argsort(-texts, kind="stable")[:COMMON_TERMS]] = True
-    return np.abs(log_odds) * trust + _LEAST_LEEWAY, searched
+    return np.abs(log_odds) * trust + _LEAST_LEEWAY
 
 
 def fit_toxicity(
@@ -120,7 +117,7 @@ def fit_toxicity(
             return ToxicityModel(nothing, FactorizationMachine(np.array([-np.inf]), nothing, np.zeros((0, 1))))
         terms = _vocabulary(examples)
         features, toxic = _training_rows(examples, terms)
-    return ToxicityModel(terms, fit_machine(features, toxic, *_leeway(features, toxic), training))
+    return ToxicityModel(terms, fit_machine(features, toxic, _leeway(features, toxic), training))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

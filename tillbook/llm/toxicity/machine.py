@@ -108,11 +108,13 @@ class _Examples:
                 parameters[part] -= rate * speed * means[part] / (np.sqrt(squares[part]) + 1e-8)
         return machine
 
-    def interacting(self, additive: FactorizationMachine, searched: np.ndarray) -> np.ndarray:
-        """Whether each feature is in a pair of `searched` ones that clearly goes with an additive model's errors."""
-        expected = additive.probabilities(self.features)
+    def interacting(self, expected: np.ndarray) -> np.ndarray:
+        """Whether each feature is in a pair that clearly goes with the errors of an additive model's probabilities."""
         errors = self.labels - expected
         noise = (np.square(errors) + expected * (1 - expected)) / 2
+        # A row's noise is half its absolute error. So by the Cauchy-Schwarz inequality, the rows that hold a feature
+        # give any pair a squared evidence of at most twice their absolute errors.
+        searched = 2 * self.features.column_sums(np.abs(errors)) > _INTERACTION_EVIDENCE**2
         features, by_row = self.features.only(searched), np.column_stack([errors, noise])
         shares = features.column_sums(np.ones(len(errors))) / len(errors)
         alone, overall = features.column_sums(by_row).T, by_row.sum(axis=0)
@@ -130,12 +132,15 @@ class _Examples:
 
 
 def fit_machine(
-    features: SparseRows, labels: np.ndarray, leeway: np.ndarray, searched: np.ndarray, training: Training
+    features: SparseRows, labels: np.ndarray, leeway: np.ndarray, training: Training
 ) -> FactorizationMachine:
     """Fit a weight for every feature. `leeway` is the size of weight that each is expected to need.
 
     A feature that shows no bearing on the label, alone or in a pair, gets no factors: they would only learn noise.
+    Pairs are sought among all features, in what the telling ones leave unexplained. A model of all weights would
+    learn the rows of a rare pair by heart, and so hide it.
     """
-    examples, telling = _Examples(features, labels.astype(np.float32), leeway.astype(np.float32)), leeway > 0.5
-    additive = examples.descend(telling, replace(training, rank=0))
-    return examples.descend(telling | examples.interacting(additive, searched), training)
+    labels, leeway, telling = labels.astype(np.float32), leeway.astype(np.float32), leeway > 0.5
+    examples, plain = _Examples(features, labels, leeway), _Examples(features.only(telling), labels, leeway[telling])
+    additive = plain.descend(np.zeros(telling.sum(), bool), replace(training, rank=0))
+    return examples.descend(telling | examples.interacting(additive.probabilities(plain.features)), training)
