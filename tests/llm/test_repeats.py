@@ -98,3 +98,14 @@ def test_a_much_repeated_row_is_spread_over_many_blocks(spark, monkeypatch):
 
     monkeypatch.setattr(repeats, "_cut_out", cut_out_of_small_block)
     assert removed_by_spark(documents(spark, rows), block_bytes=20_000) == brute_force(rows, 50)
+
+
+def test_the_text_around_common_phrases_does_not_make_a_row_per_window(spark, monkeypatch):
+    chance, phrases = random.Random(1), [prose(20, seed)[:40] for seed in range(10)]
+    rows = [(number, "".join(chance.randbytes(20).hex() + phrase for phrase in phrases)) for number in range(300)]
+    rows += [(-1, rows[5][1][70:300]), (300, rows[9][1])]
+    docs = documents(spark, rows)
+    steps, map_in_arrow = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *step: steps.append(map_in_arrow(*step)) or steps[-1])
+    assert removed_by_spark(docs, crowd=50) == brute_force(rows, 50)
+    assert max(step.count() for step in steps) < 7 * len(phrases) * len(rows)

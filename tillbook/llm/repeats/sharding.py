@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import find_sorted, from_bytes, offsets_of, owners, ranges, run_offsets, scramble, to_bytes
 from tillbook.llm.winnowing import winnow
@@ -140,3 +141,12 @@ class Sharding:
             lambda rows, heard: self._cut_passages(rows, heard),
             "group long, split boolean, block long, start long, doc_id long, passage binary",
         )
+
+    def regroup(self, passages: DataFrame) -> DataFrame:
+        """Give passages that have one `anchor` each their `group`. A crowded anchor is split, as the first time."""
+        splits = F.ceil(F.least(F.count("*") / self.crowd, F.sqrt(F.count("*"))))
+        crowded = passages.groupBy("anchor").agg(splits.alias("splits")).where("splits > 1")
+        group = F.xxhash64("anchor", F.pmod(F.xxhash64("block", "start"), "splits"))
+        return passages.join(crowded, "anchor", "left").select(
+            group.alias("group"), F.isnotnull("splits").alias("split"), "block", "start", "doc_id", "passage"
+        )
