@@ -54,6 +54,21 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def compared_feed_rows(spark, monkeypatch) -> list[int]:
+    """How many whole feed rows go into each `distinct`."""
+    table = type(spark.range(0))
+    counts, distinct = [], table.distinct
+
+    def counted_distinct(rows):
+        if "email" in rows.columns:
+            counts.append(rows.count())
+        return distinct(rows)
+
+    monkeypatch.setattr(table, "distinct", counted_distinct)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.functions.columns import named, quoted
+from tillbook.operators.joins import fits_broadcast
 from tillbook.operators.shaping import stack
+from tillbook.operators.sifting import sift_repeats
 from tillbook.schemas import DATE_CELL
 
 DIGEST = ("digest_high", "digest_low")
@@ -68,13 +70,18 @@ def _comparable(rows: DataFrame, keep: Sequence[str] | None) -> DataFrame:
     return missing_as_null(rows)
 
 
-def drop_exact_duplicates(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+def drop_exact_duplicates(rows: DataFrame, keep: Sequence[str] | None = None, sift: bool = False) -> DataFrame:
     """Keep one of each set of rows that are equal in every column, missing values being equal.
 
     Each task collapses its own copies before the shuffle, so a row sent a billion times is no hot key.
     `keep` names the columns to return. The others still tell rows apart, but only their digest is shuffled.
+    `sift` suits wide rows in files: a large table is read three times, and only its possible copies are shuffled.
     """
-    return _comparable(rows, keep).distinct().drop(*DIGEST)
+    comparable = _comparable(rows, keep)
+    if not sift or fits_broadcast(rows):
+        return comparable.distinct().drop(*DIGEST)
+    suspects, singles = sift_repeats(comparable, comparable.columns)
+    return stack([singles, suspects.distinct()]).drop(*DIGEST)
 
 
 def count_copies(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:

@@ -12,6 +12,9 @@ from tillbook.storage import join_path, literal_path
 COMPLETE_MARKER = "_SUCCESS"
 _CASE_SETTING = "spark.sql.caseSensitive"
 
+# Hexadecimal pseudonyms are much of a fact row, and Snappy cannot shrink them.
+PARQUET_CODEC = "zstd"
+
 # RFC 4180 quoting in place of Spark's backslashes, with text left exactly as it is.
 CSV_DIALECT = {
     "encoding": "UTF-8",
@@ -35,7 +38,7 @@ def writer_for(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWr
 def write_parquet(rows: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet dataset and return it as stored."""
     path = join_path(root, name)
-    writer_for(rows, partition_by).mode("overwrite").parquet(path)
+    writer_for(rows, partition_by).mode("overwrite").parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).to(rows.schema.toNullable())
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.operators.shaping import stack
-from tillbook.sinks.files import COMPLETE_MARKER, writer_for
+from tillbook.sinks.files import COMPLETE_MARKER, PARQUET_CODEC, writer_for
 from tillbook.storage import join_path, literal_path, matching_paths
 
 # How many batches a span holds at each level of nesting.
@@ -88,7 +88,7 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, place: Part) -> None:
         writer = self.writer(rows.to(self.schema), self.partition_by if place.is_bulk else ())
-        writer.parquet(join_path(place.folder, f"attempt=id{uuid.uuid4().hex}"))
+        writer.parquet(join_path(place.folder, f"attempt=id{uuid.uuid4().hex}"), compression=PARQUET_CODEC)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Write a batch unless it is complete already, and merge any earlier span that still needs it."""

@@ -13,6 +13,7 @@ from tillbook.operators.cleaning import add_features, repair, valid_sales
 from tillbook.operators.feeds import DIGEST, drop_exact_duplicates, row_digest
 from tillbook.operators.joins import fits_broadcast
 from tillbook.operators.shaping import breakdown
+from tillbook.operators.sifting import sift_matches
 from tillbook.schemas import DOUBLE, FACT, FEED, INT, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, columns_of, layout
 from tillbook.sinks.exports import FACT_PARTITIONS
 from tillbook.sinks.tables import BatchTable, KeyedTable
@@ -96,10 +97,11 @@ class SalesLedger:
         """Clean raw rows, tagged with their `source`, and append those that the ledger has not seen."""
         sales = valid_sales(raw.select(*FEED.names, "source"))
         digest = row_digest(sales.schema, sales.columns)
-        fresh, batch = drop_exact_duplicates(sales).withColumns(digest), self.table.last_batch() + 1
-        if batch:
-            fresh = fresh.join(self._seen(sales.withColumns(digest)), list(DIGEST), "left_anti")
+        batch = self.table.last_batch() + 1
         with short_lived_stages():
+            fresh = drop_exact_duplicates(sales, sift=True).withColumns(digest)
+            if batch:
+                fresh = fresh.join(self._seen(sales.withColumns(digest)), list(DIGEST), "left_anti")
             self.table.append(batch, add_features(repair(fresh, products)))
 
     def _seen(self, sales: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ class SalesLedger:
         if fits_broadcast(sales):
             # A small delivery is sent to the stored digests, which are then never shuffled.
             return F.broadcast(stored.join(F.broadcast(sales.select(*DIGEST)), list(DIGEST), "left_semi"))
-        return stored
+        return sift_matches(stored, sales, DIGEST)[0]
 
     def table_of(self, summary: Summary) -> KeyedTable:
         """Where a summary of this ledger is stored."""
