@@ -5,7 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 
 from tests.builders import frame, landing, sale
-from tillbook.operators import star
+from tillbook.operators import corrections, star
 from tillbook.plans import warehouse
 from tillbook.schemas import FACT, FEED_NAMES
 
@@ -59,3 +59,21 @@ def test_every_correction_and_removal_is_logged(spark, tmp_path):
         ("product_name", 0, "Desk Lamp", "Desk Lmp"),
     ]
     assert removal[:4] == ("retail_data2", "removed", -1000, None) and '"product_name":"Desk Lmp"' in removal[4]
+
+
+def test_only_faulty_sales_are_shuffled_as_whole_rows(spark, tmp_path, as_if_large, compared_feed_rows, monkeypatch):
+    faulty = [sale(-1, price=0.0), sale(-2, category=None), sale(-3, product_name="desk lmp", product_id=None)]
+    sold = [*map(sale, range(100)), sale(5), sale(6, source="retail_data2"), *faulty]
+    folder = landing(tmp_path / "in", sold, product_details=[(2, 1, "desk lamp", "ELEC", 100.0)])
+    joined, lookup = [], corrections.lookup
+
+    def counted_lookup(rows, *how):
+        if "customer_name" in rows.columns:
+            joined.append(rows.count())
+        return lookup(rows, *how)
+
+    monkeypatch.setattr(corrections, "lookup", counted_lookup)
+    rows = warehouse.apply_audit_corrections(spark, folder, str(tmp_path)).collect()
+    expected = [(-3, "product_name"), (-2, "category"), (-1, "price"), *((number, "") for number in range(100))]
+    assert sorted((row.transaction_id, row.corrections) for row in rows) == expected
+    assert (compared_feed_rows, joined) == ([2], [3, 3])

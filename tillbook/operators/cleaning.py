@@ -111,15 +111,16 @@ def repair(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
 
 
 def clean_transactions(
-    raw: DataFrame, products: DataFrame | None = None, keep: Sequence[str] | None = None
+    raw: DataFrame, products: DataFrame | None = None, keep: Sequence[str] | None = None, sift: bool = False
 ) -> DataFrame:
     """Valid, de-duplicated, standardised and pseudonymised sales. Without `products`, no price is filled.
 
     Copies are judged on the raw values and the source, before any repair: a sale that both systems
     report, or that was retyped in another spelling, stays twice. Equal rows pass or fail the validity
-    rules together, so those run first, at the scan. `keep` narrows the result to some raw columns.
+    rules together, so those run first, at the scan. `keep` narrows the result to some raw columns,
+    and `sift` is that of `drop_exact_duplicates`.
     """
-    return repair(drop_exact_duplicates(valid_sales(raw), keep), products)
+    return repair(drop_exact_duplicates(valid_sales(raw), keep, sift), products)
 
 
 def add_features(clean: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -133,12 +134,14 @@ def add_features(clean: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) ->
     return clean.withColumns({name: features[name] for name in FEATURE_COLUMNS if name in columns})
 
 
-def sales_fact(raw: DataFrame, products: DataFrame | None, columns: Sequence[str] | None = None) -> DataFrame:
+def sales_fact(
+    raw: DataFrame, products: DataFrame | None, columns: Sequence[str] | None = None, sift: bool = False
+) -> DataFrame:
     """The table that every report reads: one row per clean sale, with revenue and calendar features.
 
     Spark cannot prune columns through a whole-row distinct. Naming the `columns` that a report needs
-    gives the same rows from a much narrower shuffle.
+    gives the same rows from a much narrower shuffle. A job that needs whole rows can `sift` them instead.
     """
     if not columns:
-        return add_features(clean_transactions(raw, products))
-    return add_features(clean_transactions(raw, products, raw_inputs(columns)), columns).select(*columns)
+        return add_features(clean_transactions(raw, products, sift=sift))
+    return add_features(clean_transactions(raw, products, raw_inputs(columns), sift), columns).select(*columns)

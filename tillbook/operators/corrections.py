@@ -1,5 +1,7 @@
 """Acting on the audits: counting each sale once, and correcting its price, category and product name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from tillbook.operators.audits import price_issue
 from tillbook.operators.joins import lookup
 from tillbook.operators.name_matching import match_product_names
 from tillbook.operators.pricing import current_products, sheet_order
-from tillbook.operators.shaping import repeat_rows
+from tillbook.operators.shaping import repeat_rows, stack
+from tillbook.operators.sifting import sift_matches, sift_repeats
 from tillbook.schemas import FACT, FEED_NAMES
 from tillbook.storage import materialize
 
@@ -18,12 +21,8 @@ CORRECTABLE = ("category", "price", "product_name")
 SALE_KEYS = ("transaction_id", "customer_id", "product_id", "transaction_date")
 
 
-def distinct_sales(fact: DataFrame) -> DataFrame:
-    """The fact rows without their source, once each, with `reports`: how many rows each source has, and keeps.
-
-    One row of a sale is kept, from the first feed that has any. Rows without a transaction id are all kept.
-    """
-    counts = {name: F.count_if(F.col("source") == name) for name in FEED_NAMES}
+def _reports(count: Callable[[Column], Column]) -> Column:
+    counts = {name: count(F.col("source") == name) for name in FEED_NAMES}
     first = F.coalesce(*(F.when(rows > 0, name) for name, rows in counts.items()))
     reports = (
         record(
@@ -33,21 +32,44 @@ def distinct_sales(fact: DataFrame) -> DataFrame:
         )
         for name, rows in counts.items()
     )
-    return fact.groupBy(*(name for name in FACT.names if name != "source")).agg(F.array(*reports).alias("reports"))
+    return F.array(*reports).alias("reports")
+
+
+def distinct_sales(fact: DataFrame) -> DataFrame:
+    """The fact rows without their source, once each, with `reports`: how many rows each source has, and keeps.
+
+    One row of a sale is kept, from the first feed that has any. Rows without a transaction id are all kept.
+    The fact rows are stored once, and only those that may share their `SALE_KEYS` are shuffled to be compared.
+    """
+    columns = [name for name in FACT.names if name != "source"]
+    suspects, singles = sift_repeats(materialize(fact), SALE_KEYS)
+    return stack([
+        singles.select(*columns, _reports(lambda reported: F.when(reported, 1).otherwise(0).cast("long"))),
+        materialize(suspects.groupBy(*columns).agg(_reports(F.count_if))),
+    ])
 
 
 def with_corrections(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Correct the values of `distinct_sales` and their revenue, keeping each earlier one as `<column>_before`."""
+    """Correct the values of `distinct_sales` and their revenue, keeping each earlier one as `<column>_before`.
+
+    The audits judge the distinct values first, so only the sales that may hold a faulty one are joined.
+    """
     listed = current_products(products, sheet_order(products)).select(
         "product_id", F.col("price").alias("list_price"), standardize_category("category").alias("list_category")
     )
-    names = match_product_names(sales, products).select("product_name", "catalog_name").dropna()
-    informed = lookup(lookup(sales, listed, ["product_id"]), materialize(names), ["product_name"])
+    names = materialize(match_product_names(sales, products).select("product_name", "catalog_name").dropna())
     proposed = {
         "category": F.when(F.col("list_category").isin(*STANDARD_CATEGORIES), F.col("list_category")),
         "price": F.when(F.isnotnull(price_issue()), F.col("list_price")),
         "product_name": F.col("catalog_name"),
     }
+    terms = ["product_id", "category", "price"]
+    miscategorised = F.isnotnull(proposed["category"]) & ~F.equal_null(proposed["category"], "category")
+    judged = lookup(materialize(sales.select(*terms).distinct()), listed, ["product_id"], "inner")
+    off_list, others = sift_matches(sales, judged.where(miscategorised | F.isnotnull(proposed["price"])), terms)
+    misspelt, sound = sift_matches(others, names, ["product_name"])
+    suspects = lookup(materialize(stack([off_list, misspelt])), listed, ["product_id"])
+    informed = stack([sound, materialize(lookup(suspects, names, ["product_name"]))])
     return (
         informed.withColumns({f"{name}_before": F.col(name) for name in (*CORRECTABLE, "revenue")})
         .withColumns({name: F.coalesce(value, name) for name, value in proposed.items()})

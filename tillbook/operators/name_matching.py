@@ -104,6 +104,8 @@ def closest_names(names: DataFrame) -> DataFrame:
     forked = materialize(_with_forks(numbered))
     known = (
         _remainders(forked.where("listed"))
+        # One shuffle serves both the grouping and the join.
+        .repartition("key_high", "key_low")
         .groupBy("key_high", "key_low", F.col("low").alias("known_low"), F.col("high").alias("known_high"))
         .agg(F.min("id").alias("match_id"))
     )

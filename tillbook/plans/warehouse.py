@@ -50,8 +50,8 @@ def apply_audit_corrections(spark: SparkSession, folder: str, output: str | None
     raw, products = raw_rows_and_products(spark, folder)
     root = output_folder(spark, output)
     with short_lived_stages():
-        sales = materialize(corrections.distinct_sales(cleaning.sales_fact(raw, products)))
-        corrected = materialize(corrections.with_corrections(sales, products))
+        sales = corrections.distinct_sales(cleaning.sales_fact(raw, products, sift=True))
+        corrected = corrections.with_corrections(sales, products)
         rows, log = run_together(spark, {
             "rows": partial(write_parquet, corrections.corrected_rows(corrected), root, "corrected_sales"),
             "log": partial(write_parquet, corrections.change_log(corrected), root, "change_log"),
