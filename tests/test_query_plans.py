@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tests.test_joins import fullest_partition
 from tillbook.functions.dates import MONTH_DAY_YEAR
 from tillbook.operators import pricing
+from tillbook.operators.dashboards import slicer_totals
 from tillbook.plans import dashboards, estimates, preparation, products, quality, sales
 from tillbook.schemas import FEED_NAMES
 from tillbook.storage import materialize
@@ -66,3 +68,15 @@ def test_the_stored_fact_table_is_pruned_and_serves_reports(spark, awkward_table
 def test_no_filter_makes_a_costly_repair_run_twice(spark, small_sample, job):
     plan = plan_of(job(spark, small_sample))
     assert plan.count(MONTH_DAY_YEAR) == 1 and plan.count("initcap") <= 1
+
+
+def test_more_customers_are_counted_by_more_tasks_not_by_fuller_ones(spark, monkeypatch):
+    fact = spark.range(3000).selectExpr(
+        *("id AS customer_id", "2024 AS year", "1 AS month", "'Toys' AS category", "'Northby' AS city"),
+        *("'online' AS purchase_location", "1L AS quantity", "1.00 AS revenue"),
+    )
+    held, distinct = [], type(fact).distinct
+    monkeypatch.setattr(type(fact), "distinct", lambda rows: held.append(distinct(rows)) or held[-1])
+    monkeypatch.setattr("tillbook.operators.dashboards.BUYERS_PER_TASK", 1000, raising=False)
+    assert [row.customers for row in slicer_totals(fact).collect()] == [3000] * 16
+    assert max(map(fullest_partition, held)) < 2000

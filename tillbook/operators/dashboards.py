@@ -32,6 +32,9 @@ REGION_PANELS = {
 }
 SLICERS = ("period", "category", "city", "purchase_location")
 
+# About how many pairs of a customer and a setting of the slicers one task holds while it counts customers.
+BUYERS_PER_TASK = 1_000_000
+
 
 def _with_period(fact: DataFrame) -> DataFrame:
     return fact.withColumn("period", period_label())
@@ -111,6 +114,7 @@ def slicer_totals(fact: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFram
     A `cube` would shuffle each customer once per subset to count them exactly. Here the sales are reduced
     to one row per customer and finest combination, which the slicers bound even for the busiest account.
     Those rows are brought together by customer, so all subsets are counted without another large shuffle.
+    Spark would size its tasks by the rows before they are repeated for each subset, so their number is set here.
     """
     sums = {name: total(name) for name in ("revenue", "units_sold", "row_count")}
     sales = _with_period(fact).withColumns({"units_sold": F.col("quantity"), "row_count": F.lit(1)})
@@ -125,7 +129,9 @@ def slicer_totals(fact: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFram
         )
 
     amounts = in_every_subset(with_blank_row(finest).groupBy(*slicers).agg(*named(sums)))
-    buyers = in_every_subset(finest.select(*slicers, "customer_id").repartition("customer_id")).distinct()
+    cores = fact.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, finest.count() * 2 ** len(slicers) // BUYERS_PER_TASK + 1)
+    buyers = in_every_subset(finest.select(*slicers, "customer_id").repartition(tasks, "customer_id")).distinct()
     customers = buyers.groupBy("subset", *slicers).agg(F.count("customer_id").alias("customers"))
     grain = F.lpad(F.bin("subset"), len(slicers), "0").alias("grain")
     return stack([amounts, customers]).groupBy(grain, *slicers).agg(*named(sums | {"customers": total("customers")}))
