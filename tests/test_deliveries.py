@@ -14,6 +14,7 @@ from tests.builders import RAW, arrival, deliver, frame, landing, product_sheet,
 from tests.comparing import assert_same_table, run_sql
 from tests.test_batch import contents
 from tillbook import schemas
+from tillbook.operators import pricing
 from tillbook.plans import batch, deliveries, sales, sql
 from tillbook.plans.uploads import ingest_workbook_transactions
 from tillbook.sinks import tables
@@ -205,3 +206,16 @@ def test_deliveries_leave_the_outputs_that_one_run_over_everything_would(spark,
     batch.run_feed_batch(spark, everything, str(tmp_path / "whole"))
     for zone in ("exports", "published/processed"):
         assert contents(root / zone) == contents(tmp_path / "whole" / zone)
+
+
+def test_a_large_delivery_run_shuffles_few_copies_and_does_not_copy_the_ledger(
+    spark, tmp_path, as_if_large, compared_feed_rows, monkeypatch
+):
+    sold = [*map(sale, range(50)), sale(5), sale(50, price=None)]
+    folder = landing(tmp_path / "in", sold, product_updates=[(1, NOON, 1, None, None, 30.0)])
+    staged, materialize = [], pricing.materialize
+    monkeypatch.setattr(pricing, "materialize", lambda rows: staged.extend(rows.inputFiles()) or materialize(rows))
+    lines = deliveries.run_delivery_batch(spark, folder, str(tmp_path / "out"), batches=1)
+    assert lines.where("report = 'kpi_revenue_by_city'").first()[1:4] == ("Northby", 5000.0, 5030.0)
+    assert compared_feed_rows == [2, 2]
+    assert staged and not any("sales_ledger" in file for file in staged)

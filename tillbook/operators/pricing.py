@@ -46,20 +46,22 @@ def impute_from_dimension(
     key: str = "product_id",
     value: str = "price",
     order_by: Sequence[str] = (),
+    is_stored: bool = False,
 ) -> DataFrame:
     """Fill a null `value` from the dimension. Unknown keys keep their null, and no row is added or lost.
 
     A key's last row in `order_by` counts. Without an order, rows that disagree about a key fail the job.
 
     A dimension that is too large to broadcast is joined only to the rows that need it, so the bulk of
-    the table is not shuffled for the lookup. `rows` is then stored first, so that it is computed only once.
+    the table is not shuffled for the lookup. `rows` is then stored first, so that it is computed only once,
+    unless it `is_stored` already.
     """
     listed = _listed_values(dimension, key, value, order_by)
     if fits_broadcast(listed):
         joined = rows.join(F.broadcast(listed), key, "left")
     else:
         wanting = F.isnull(value) & F.isnotnull(key)
-        stored = materialize(rows)
+        stored = rows if is_stored else materialize(rows)
         looked_up = salted_join(stored.where(wanting), listed, [key])
         joined = looked_up.unionByName(stored.where(~wanting), allowMissingColumns=True)
     return joined.withColumn(value, F.coalesce(value, f"list_{value}")).select(*rows.columns)

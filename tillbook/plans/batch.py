@@ -74,7 +74,7 @@ def process_feeds(
         write_parquet(funnel, audit, "cleaning_funnel")
 
     def deliver_sales() -> tuple[DataFrame, list[Published]]:
-        published_fact, fact = publisher.fact(cleaning.sales_fact(raw, products))
+        published_fact, fact = publisher.fact(cleaning.sales_fact(raw, products, sift=True))
         done = run_together(spark, {
             "reports": partial(export_and_publish, fact, root, publisher),
             "summary": lambda: write_parquet(reports.run_summary(raw, fact), audit, "run_summary"),

@@ -131,7 +131,7 @@ def run_delivery_batch(
         catalog.apply(updates)
 
     publisher = Publisher(publish_to or join_path(root, "published"))
-    _, fact = publisher.fact(add_features(impute_from_dimension(ledger.read(), catalog.read())))
+    _, fact = publisher.fact(add_features(impute_from_dimension(ledger.read(), catalog.read(), is_stored=True)))
     export_and_publish(fact, root, publisher)
     before = first_lines.read().withColumnRenamed("revenue", "revenue_before")
     lines = report_lines(spark, exported).join(before, ["report", "label"], "left")
